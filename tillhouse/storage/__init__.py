@@ -1,0 +1 @@
+"""Parquet tables that change all at once or not at all, and their entries in Spark's catalog."""

@@ -1,0 +1,49 @@
+"""Publishing tables and views in Spark's catalog, where dashboards and analysts find them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from tillhouse.storage.files import Location
+
+
+def _location(spark: SparkSession, path: str) -> str:
+    """A LOCATION clause. The path is made absolute: the catalog would resolve it elsewhere."""
+    escaped = str(Location(spark, path)).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
+def create_schema(spark: SparkSession, name: str, folder: str) -> None:
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {_location(spark, folder)}")
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def publish_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Point the external table `name` at finished Parquet data.
+
+    The entry is completed under a working name and then renamed, so the table is never seen
+    with only some of its partitions. Dropping an external table leaves its files alone.
+    """
+    draft = f"{name}__next"
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"DROP TABLE IF EXISTS {draft}")
+    spark.sql(
+        f"CREATE TABLE {draft} ({columns}) USING parquet {partitions} {_location(spark, path)}"
+    )
+    if partition_by:
+        spark.catalog.recoverPartitions(draft)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")

@@ -1,0 +1,38 @@
+"""The few file operations that jobs need, on whatever file system Spark is set up for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(given)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def matches(self) -> list[str]:
+        """The paths that match this one, read as a glob pattern."""
+        found = self._files.globStatus(self._path) or []
+        return [status.getPath().toString() for status in found]
+
+    def size(self) -> int:
+        """Bytes in the file, or in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def touch(self) -> None:
+        """Create an empty file; fails if it is already there."""
+        self._files.create(self._path, False).close()
+
+    def overlaps(self, other: Location) -> bool:
+        """Whether one of the two is, or lies inside, the other."""
+        shorter, longer = sorted((f"{self}/", f"{other}/"), key=len)
+        return longer.startswith(shorter)
