@@ -23,6 +23,11 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def on_date(value: date) -> Column:
+    """A date literal."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def day_of(timestamp: Column | str) -> Column:
     return _column(timestamp).cast("date")
 
@@ -58,11 +63,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("decimal(20, 6)")
 
 
-def within(day: Column | str, period: Period) -> Column:
-    return _column(day).between(F.lit(period.first), F.lit(period.last))
-
-
-def placed_within(period: Period) -> Column:
-    """Whether an order was placed in `period`, as a test that Parquet scans can apply."""
-    end = moment(period.last) + F.expr("INTERVAL 1 DAY")
-    return (F.col("placed_at") >= moment(period.first)) & (F.col("placed_at") < end)
+def within(timestamp: Column | str, period: Period) -> Column:
+    """Whether the timestamp falls on one of the period's days."""
+    return day_of(timestamp).between(on_date(period.first), on_date(period.last))

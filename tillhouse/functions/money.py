@@ -27,7 +27,12 @@ def cents(column: str) -> Column:
 
 def amount(in_cents: Column | str) -> Column:
     """Whole cents as the nearest double in currency units."""
-    return (F.col(in_cents) if isinstance(in_cents, str) else in_cents) / 100
+    return (F.col(in_cents) if isinstance(in_cents, str) else in_cents).cast("double") / 100
+
+
+def times(in_cents: Column, quantity: str) -> Column:
+    """Cents times a quantity, as a decimal wide enough for any mistyped quantity."""
+    return in_cents.cast("decimal(20, 0)") * F.col(quantity)
 
 
 def cents_per_usd(currency: str = "currency") -> Column:

@@ -15,10 +15,20 @@ _TIMESTAMP_LAYOUT = (
 _MISSING_TIMESTAMPS = ("", "NaT")
 
 
+def quoted_sql(text: str) -> str:
+    """Text as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def lower_sql(text: str) -> str:
+    """SQL for text in lower case by Unicode's own rules; a bare `lower` follows the JVM locale."""
+    return f"CAST(lower({text} COLLATE UNICODE) AS STRING)"
+
+
 def match_key(column: str) -> Column:
     """Text as people compare it: trimmed and lower-cased, and null if nothing is left."""
-    cleaned = F.lower(F.trim(column))
-    return F.when(cleaned != "", cleaned)
+    return F.expr(lower_sql(f"nullif(trim({column}), '')"))
 
 
 def read_timestamp(column: str) -> Column:

@@ -48,3 +48,8 @@ def order_contents(lines: DataFrame) -> DataFrame:
 def order_category_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """The categories of each order by revenue: its primary category and the runners-up."""
     return rank_categories(Staged(spark, source_dir).lines)
+
+
+def top_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category that each order is filed under, with the revenue that put it first."""
+    return order_category_ranking(spark, source_dir).where(F.col("rn") == 1)

@@ -1,7 +1,7 @@
 """Intermediate models: orders joined to their context, and each customer's orders summed up.
 
 They are written in SQL because that is what a catalog view stores. The same text serves the
-DataFrame functions; names in braces are the models it reads.
+DataFrame functions; names in braces are the inputs.
 
 Like staging, they keep repeated rows: a repeated line counts again, and an order appears once
 for each copy of its customer. The data tests report this rather than the models hiding it.
@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.money import cents_sql
 from tillhouse.models.staging import Staged, expose
 
-ORDER_TOTALS = f"""
+_ORDER_TOTALS = f"""
 SELECT order_id,
        sum({cents_sql("line_total")}) / 100 AS order_total,
        sum(quantity) AS total_items,
        count(*) AS total_lines
-FROM {{stg_order_lines}}
+FROM {{lines}}
 WHERE order_id IS NOT NULL
 GROUP BY order_id
 """
@@ -28,11 +28,22 @@ GROUP BY order_id
 # lets Spark split an order that was sent very many times.
 _ORDERS_WITH_TOTALS = """
 SELECT header.*, totals.* EXCEPT (order_id)
-FROM {stg_orders} header
-LEFT JOIN {order_totals} totals ON totals.order_id <=> header.order_id
+FROM {orders} header
+LEFT JOIN {totals} totals ON totals.order_id <=> header.order_id
 """
 
-ORDERS_ENRICHED = f"""
+# Spark can split the hot keys on both sides of an inner join, but only on one side of an outer
+# join. So an unknown customer gets a blank account, and every order finds a match.
+_ORDERS_ENRICHED = """
+WITH account AS (
+    SELECT customer_id, first_name, last_name, city, registered_at
+    FROM {customers}
+    WHERE customer_id IS NOT NULL
+    UNION ALL
+    SELECT customer_id, NULL, NULL, NULL, NULL
+    FROM (SELECT DISTINCT customer_id FROM {sales})
+    ANTI JOIN (SELECT DISTINCT customer_id FROM {customers}) USING (customer_id)
+)
 SELECT sale.order_id, sale.customer_id, sale.country, sale.currency,
        sale.status, sale.placed_at, sale.delivered_at,
        account.first_name, account.last_name, account.city,
@@ -40,13 +51,13 @@ SELECT sale.order_id, sale.customer_id, sale.country, sale.currency,
        sale.* EXCEPT (order_id, customer_id, country, currency, status, placed_at, delivered_at),
        datediff(sale.delivered_at, sale.placed_at) AS days_to_deliver,
        datediff(sale.placed_at, account.registered_at) AS days_since_registration
-FROM ({_ORDERS_WITH_TOTALS}) sale
-LEFT JOIN {{stg_customers}} account ON account.customer_id = sale.customer_id
+FROM {sales} sale
+JOIN account ON account.customer_id <=> sale.customer_id
 """
 
 # Orders are summed up before they meet the customers, and a customer's copies are counted rather
 # than joined. A busy or much-repeated customer therefore reaches the join as a handful of rows.
-CUSTOMER_ORDERS_SUMMARY = f"""
+_CUSTOMER_ORDERS_SUMMARY = f"""
 WITH trade AS (
     SELECT customer_id, country, currency,
            count(*) AS orders,
@@ -56,12 +67,12 @@ WITH trade AS (
            sum(if(status = 'delivered', {cents_sql("order_total")}, 0)) AS cents,
            min(placed_at) AS first_order_at,
            max(placed_at) AS last_order_at
-    FROM ({_ORDERS_WITH_TOTALS})
+    FROM {{sales}}
     GROUP BY customer_id, country, currency
 ),
 accounts AS (
     SELECT customer_id, city, registered_at, count(*) AS copies
-    FROM {{stg_customers}}
+    FROM {{customers}}
     GROUP BY customer_id, city, registered_at
 ),
 weighted AS (
@@ -73,7 +84,7 @@ SELECT customer_id, country, currency, city,
        orders * weight AS total_orders,
        delivered * weight AS delivered_orders,
        cancelled * weight AS cancelled_orders,
-       cents * weight / 100 AS total_revenue,
+       cents * CAST(weight AS DOUBLE) / 100 AS total_revenue,
        try_divide(cents, valued * 100) AS avg_order_value,
        first_order_at, last_order_at,
        orders * weight > 1 AS is_repeat_buyer,
@@ -83,30 +94,43 @@ FROM weighted
 """
 
 
+def view_queries(orders: str, customers: str, lines: str) -> dict[str, str]:
+    """The SQL of each intermediate view, given the names of the staging views."""
+    totals = f"({_ORDER_TOTALS.format(lines=lines)})"
+    sales = f"({_ORDERS_WITH_TOTALS.format(orders=orders, totals=totals)})"
+    views = {
+        "int_orders_enriched": _ORDERS_ENRICHED,
+        "int_customer_orders_summary": _CUSTOMER_ORDERS_SUMMARY,
+    }
+    return {name: query.format(sales=sales, customers=customers) for name, query in views.items()}
+
+
 def total_lines_by_order(lines: DataFrame) -> DataFrame:
     """One row per order_id with lines: their value, their items and their number."""
-    return lines.sparkSession.sql(ORDER_TOTALS, stg_order_lines=lines)
+    return lines.sparkSession.sql(_ORDER_TOTALS, lines=lines)
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame, totals: DataFrame) -> DataFrame:
-    """Orders with their customer, every column of `totals`, delivery time and customer tenure.
+def with_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Sales: the rows of `orders` with every column of `totals`, null for an order without lines."""
+    return orders.sparkSession.sql(_ORDERS_WITH_TOTALS, orders=orders, totals=totals)
 
-    Orders without a customer or without lines stay, with nulls.
-    """
-    return orders.sparkSession.sql(
-        ORDERS_ENRICHED, stg_orders=orders, stg_customers=customers, order_totals=totals
-    )
 
+def enrich_orders(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales with their customer, delivery time and customer tenure; nulls for unknown customers."""
+    return sales.sparkSession.sql(_ORDERS_ENRICHED, sales=sales, customers=customers)
 
-def summarise_customers(orders: DataFrame, customers: DataFrame, totals: DataFrame) -> DataFrame:
+
+def summarise_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Order counts, revenue and dates per customer_id, order country and order currency.
 
     Revenue is that of delivered orders. It is null only if all orders are delivered and none
     has a total. Cancelled orders count towards being a repeat buyer.
     """
-    return orders.sparkSession.sql(
-        CUSTOMER_ORDERS_SUMMARY, stg_orders=orders, stg_customers=customers, order_totals=totals
-    )
+    return sales.sparkSession.sql(_CUSTOMER_ORDERS_SUMMARY, sales=sales, customers=customers)
+
+
+def read_sales(shop: Staged) -> DataFrame:
+    return with_totals(shop.orders, total_lines_by_order(shop.lines))
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,12 +141,11 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def int_orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order with its customer, line totals, delivery time and the customer's tenure."""
     shop = Staged(spark, source_dir)
-    enriched = enrich_orders(shop.orders, shop.customers, total_lines_by_order(shop.lines))
-    return expose(enriched, "int_orders_enriched")
+    return expose(enrich_orders(read_sales(shop), shop.customers), "int_orders_enriched")
 
 
 def int_customer_orders_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's orders by status, revenue, first and last order, and repeat flag."""
     shop = Staged(spark, source_dir)
-    summary = summarise_customers(shop.orders, shop.customers, total_lines_by_order(shop.lines))
+    summary = summarise_customers(read_sales(shop), shop.customers)
     return expose(summary, "int_customer_orders_summary")

@@ -1,33 +1,46 @@
-"""Marts: the wide tables that dashboards read. Amounts stay in the order's own currency."""
+"""Marts: the wide tables that dashboards read. Amounts stay in the order's own currency.
+
+Every mart is a function of the same two inputs, the categorised sales and the staged customers,
+so a build goes through the order lines, by far the largest table, only once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, midnight, month_of, week_of
+from tillhouse.functions.dates import day_of, days_between, midnight, month_of, week_of
 from tillhouse.functions.money import amount, cents
 from tillhouse.models.categories import order_contents
-from tillhouse.models.intermediate import enrich_orders
+from tillhouse.models.intermediate import enrich_orders, summarise_customers, with_totals
 from tillhouse.models.orders import is_delivered
 from tillhouse.operators.joins import lookup
 from tillhouse.shop import HIGH_VALUE_REVENUE
+from tillhouse.sources import declared
 
-_CUSTOMER_CONTEXT = ("first_name", "last_name", "city", "customer_registered_at")
 
+def categorised_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of `orders` with their totals and primary category."""
+    return with_totals(orders, order_contents(lines))
 
-def order_facts(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+
+def order_facts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Enriched orders with their primary category and the calendar fields of `placed_at`.
 
     Weeks start on Monday; days of the week run from Sunday, 0, to Saturday, 6.
     """
-    contents = order_contents(lines)
-    measures = [column for column in contents.columns if column != "order_id"]
-    enriched = enrich_orders(orders, customers, contents).drop(*_CUSTOMER_CONTEXT)
     day = day_of("placed_at")
-    return enriched.select(
-        *(column for column in enriched.columns if column not in measures),
-        *measures,
+    return enrich_orders(sales, customers).select(
+        *declared.ORDERS.columns,
+        "days_to_deliver",
+        "days_since_registration",
+        "order_total",
+        "total_items",
+        "total_lines",
+        "primary_category",
         midnight(day).alias("placed_date"),
         midnight(week_of(day)).alias("placed_week"),
         midnight(month_of(day)).alias("placed_month"),
@@ -47,7 +60,7 @@ def segment(orders: Column, revenue: Column) -> Column:
     )
 
 
-def customer_dimension(customers: DataFrame, summary: DataFrame) -> DataFrame:
+def customer_dimension(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Every customer with their order summary and segment.
 
     Counts and revenue are 0 for customers without orders; averages and dates stay null. A
@@ -60,37 +73,54 @@ def customer_dimension(customers: DataFrame, summary: DataFrame) -> DataFrame:
         "last_order_at",
         "days_between_first_and_last_order",
     ]
+    summary = summarise_customers(sales, customers)
     behaviour = summary.select("customer_id", *kept_null, *zero_filled, "is_repeat_buyer")
-    accounts = customers.select(
-        "customer_id",
-        "first_name",
-        "last_name",
-        "email",
-        "country",
-        "currency",
-        "city",
-        "registered_at",
-        "is_active",
-    )
     return (
-        lookup(accounts, behaviour, "customer_id")
+        lookup(customers.select(*declared.CUSTOMERS.columns), behaviour, "customer_id")
         .fillna(0, zero_filled)
         .fillna(False, "is_repeat_buyer")
         .withColumn("customer_segment", segment(F.col("total_orders"), F.col("total_revenue")))
     )
 
 
-def daily_sales(facts: DataFrame) -> DataFrame:
-    """Delivered orders per day placed, country, currency and primary category."""
-    value = cents("order_total")
+def daily_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered orders per day placed, country, currency and primary category.
+
+    The figures are those of the order facts, where an order has a row for each copy of its
+    customer. Here it is weighted instead, so only the few repeated customers are joined.
+    """
+    repeated = customers.groupBy("customer_id").count().where(F.col("count") > 1)
+    weight = F.coalesce("count", F.lit(1))
+
+    def total(value: Column) -> Column:
+        return F.sum(value * weight)
+
+    def mean(value: Column, unit: int = 1) -> Column:
+        return total(value) / (F.sum(F.when(value.isNotNull(), weight)) * unit)
+
+    date = midnight(day_of("placed_at")).alias("date")
     return (
-        facts.where(is_delivered())
-        .groupBy(F.col("placed_date").alias("date"), "country", "currency", "primary_category")
+        lookup(sales.where(is_delivered()), repeated, "customer_id")
+        .groupBy(date, "country", "currency", "primary_category")
         .agg(
-            F.count("*").alias("total_orders"),
-            amount(F.sum(value)).alias("total_revenue"),
-            F.try_divide(F.sum(value), F.count(value) * 100).alias("avg_order_value"),
-            F.sum("total_items").alias("total_items_sold"),
-            F.avg("days_to_deliver").alias("avg_days_to_deliver"),
+            F.sum(weight).alias("total_orders"),
+            amount(total(cents("order_total"))).alias("total_revenue"),
+            mean(cents("order_total"), unit=100).alias("avg_order_value"),
+            total(F.col("total_items")).alias("total_items_sold"),
+            mean(days_between("placed_at", "delivered_at")).alias("avg_days_to_deliver"),
         )
     )
+
+
+@dataclass(frozen=True)
+class Mart:
+    name: str
+    build: Callable[[DataFrame, DataFrame], DataFrame]
+    revenue_column: str
+    partition_by: tuple[str, ...] = ()
+
+
+FCT_ORDERS = Mart("fct_orders", order_facts, "order_total", ("placed_year", "placed_month_number"))
+DIM_CUSTOMERS = Mart("dim_customers", customer_dimension, "total_revenue")
+SALES_DAILY = Mart("mart_sales_daily", daily_sales, "total_revenue")
+MARTS = (FCT_ORDERS, DIM_CUSTOMERS, SALES_DAILY)

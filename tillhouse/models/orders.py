@@ -1,4 +1,4 @@
-"""Orders and lines counted once each, as the analyses need them.
+"""Orders, lines and customers counted once each, as the analyses need them.
 
 Repeated rows are exact copies, so it is enough to deduplicate the columns a job uses. Spark does
 so on the map side first, which keeps a row that was sent a million times out of the shuffle.
@@ -52,22 +52,32 @@ def each_line(lines: DataFrame, *columns: Column | str) -> DataFrame:
     return wanted.distinct().drop("order_line_id")
 
 
+def each_payment(payments: DataFrame, *columns: Column | str) -> DataFrame:
+    """`payment_id`, the amount as `cents`, and `columns`, once per payment."""
+    return payments.select("payment_id", cents("amount").alias("cents"), *columns).distinct()
+
+
 def each_customer(customers: DataFrame, *columns: Column | str) -> DataFrame:
     """`customer_id` and `columns`, once per customer."""
     return customers.select("customer_id", *columns).distinct()
 
 
-def headers(orders: DataFrame) -> DataFrame:
-    """Each order once and already partitioned by `order_id`, ready for a join on it."""
-    return orders.dropDuplicates(["order_id"])
+def order_values(lines: DataFrame) -> DataFrame:
+    """Per `order_id`, its number of `lines` and their `cents`, null if none has a total."""
+    return (
+        each_line(lines)
+        .groupBy("order_id")
+        .agg(F.sum("cents").alias("cents"), F.count("*").alias("lines"))
+    )
 
 
-def order_values(lines: DataFrame) -> DataFrame:
-    """Per `order_id`, the `cents` of its lines; null if none of them has a total."""
-    return each_line(lines).groupBy("order_id").agg(F.sum("cents").alias("cents"))
+def valued_orders(orders: DataFrame, lines: DataFrame, *columns: Column | str) -> DataFrame:
+    """`order_id` and `columns` once per order, with its `lines` and `cents`, 0 without any."""
+    valued = each_order(orders, *columns).join(order_values(lines), "order_id", "left")
+    return valued.withColumns({"cents": or_zero("cents"), "lines": or_zero("lines")})
 
 
-def valued_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each order once, with the value of its lines as `cents`, 0 without any."""
-    valued = headers(orders).join(order_values(lines), "order_id", "left")
-    return valued.withColumn("cents", or_zero("cents"))
+def purchases(orders: DataFrame, lines: DataFrame, before: date) -> DataFrame:
+    """The valued, delivered orders that have a buyer and a currency with an exchange rate."""
+    wanted = is_delivered() & is_convertible() & has_buyer() & placed_before(before)
+    return valued_orders(orders.where(wanted), lines, "customer_id", "currency", "placed_at")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import is_missing_timestamp, read_timestamp
+from tillhouse.functions.text import is_missing_timestamp, lower_sql, read_timestamp
 from tillhouse.sources import declared
 from tillhouse.sources.declared import Source
 
@@ -21,7 +21,7 @@ def _typed(column: str, sql_type: str) -> str:
 
 
 def _lower(column: str) -> str:
-    return f"lower({column}) AS {column}"
+    return f"{lower_sql(column)} AS {column}"
 
 
 @dataclass(frozen=True)

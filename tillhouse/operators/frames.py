@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import on_date
 from tillhouse.shop import Period
 
+_NUMBERS_PER_BLOCK = 4096
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; columns that a frame lacks are null."""
@@ -23,6 +27,11 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def listing(spark: SparkSession, records: Sequence[dict[str, object]]) -> DataFrame:
+    """A few records stated in code, such as the declared tests, as a table to join with."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(records)))
+
+
 def each_of(values: Iterable[str]) -> Column:
     """A generator column: one output row for each of a few fixed values."""
     return F.explode(F.array(*map(F.lit, values)))
@@ -34,10 +43,21 @@ def as_rows(records: Sequence[dict[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def numbers_up_to(rows: DataFrame, limit: str, name: str) -> DataFrame:
+    """Repeat each row for every number from 1 to its positive `limit`, given as the column `name`.
+
+    A large limit is split into blocks that go to different tasks.
+    """
+    starts = F.explode(F.sequence(F.lit(1), limit, F.lit(_NUMBERS_PER_BLOCK)))
+    end = F.least(F.col("_start") + _NUMBERS_PER_BLOCK - 1, limit)
+    blocks = rows.withColumn("_start", starts).repartition(*rows.columns, "_start")
+    return blocks.withColumn(name, F.explode(F.sequence("_start", end))).drop("_start")
+
+
 def calendar(spark: SparkSession, period: Period) -> DataFrame:
     """One row per `day` of the period."""
     offsets = spark.range(period.days, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(period.first), F.col("id").cast("int")).alias("day"))
+    return offsets.select(F.date_add(on_date(period.first), F.col("id").cast("int")).alias("day"))
 
 
 def on_every_day(daily: DataFrame, period: Period, column: str, values: Sequence[str]) -> DataFrame:

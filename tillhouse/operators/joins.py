@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How many rows of one key's left side go to the same task in `tiled_join`.
+_TILE_ROWS = 256
+
 
 def lookup(
     rows: DataFrame,
@@ -40,3 +43,18 @@ def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Data
     """Add the boolean column `flag`: whether the row's key occurs in `parents`."""
     known = parents.select(key).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, known, key).fillna(False, flag)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
+    """An inner join that may produce far more rows for a key than it reads.
+
+    Adaptive execution judges a partition by its input, so it would leave such a key in one task.
+    Both sides say in the column `size` how many right rows the key has. A large key's left rows
+    are dealt into tiles, each of which meets its own copy of the right rows.
+    """
+    tiles = F.ceil(F.col(size) / _TILE_ROWS)
+    dealt = left.withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
+    copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
+    # A stated number of partitions keeps Spark from merging them again for being small.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(partitions, key, "_tile").join(copied, [key, "_tile"]).drop("_tile")

@@ -1,4 +1,4 @@
-"""Running totals and neighbouring rows within groups of any size.
+"""Ranks, running totals and neighbouring rows within groups of any size.
 
 A window function hands a whole group to one task, which fails for the trade account that places
 a third of all orders. Here the rows are cut into slices of similar size along their sort order.
@@ -9,9 +9,9 @@ group per boundary.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,78 +23,76 @@ from tillhouse.session import materialize
 _SLICE = "_slice"
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def top(
+    rows: DataFrame, count: int, key: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The first `count` rows of each group, numbered from 1 as `rank`.
 
+    For a count of up to a thousand Spark applies the limit before the shuffle as well as after
+    it, so a large group arrives already cut down.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("rank", place).where(F.col("rank") <= count)
 
-class Measure(Protocol):
-    """A window expression that can be computed in slices."""
 
-    per: tuple[str, ...]
-
-    def of_slice(self, position: Column) -> Column:
-        """Aggregate: what one slice passes on to the others."""
-
-    def carried(self, summary: str, slices: WindowSpec) -> Column:
-        """What a slice receives from the others."""
-
-    def of_row(self, carry: str, rows: WindowSpec) -> Column:
-        """The row's result, given the window over its own slice and the carry."""
+def _passed(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
-class RunningSum:
-    """The sum of `value` up to and including the row, kept apart for each value of `per`."""
+class Measure(ABC):
+    """A window expression over `value` that can be computed in slices.
+
+    `per` names further columns that divide the group for this measure alone.
+    """
 
     value: Column
     per: tuple[str, ...] = ()
 
+    @abstractmethod
     def of_slice(self, position: Column) -> Column:
-        return F.sum(self.value)
-
-    def carried(self, summary: str, slices: WindowSpec) -> Column:
-        return F.sum(summary).over(_earlier(slices))
+        """Aggregate: what one slice passes on to the others."""
 
-    def of_row(self, carry: str, rows: WindowSpec) -> Column:
-        so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return or_zero(carry) + or_zero(F.sum(self.value).over(so_far))
+    @abstractmethod
+    def gather(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        """Window: what a row receives from the other rows, or a slice from the other slices."""
 
+    def result(self, from_rows: Column, from_slices: Column) -> Column:
+        return F.coalesce(from_rows, from_slices)
 
-@dataclass(frozen=True)
-class Preceding:
-    """The latest non-null `value` before the row. A struct is never null, whatever it holds."""
 
-    value: Column
-    per: tuple[str, ...] = ()
+class RunningSum(Measure):
+    """The sum of `value` up to and including the row, 0 without values."""
 
     def of_slice(self, position: Column) -> Column:
-        return F.max_by(self.value, F.when(self.value.isNotNull(), position))
-
-    def carried(self, summary: str, slices: WindowSpec) -> Column:
-        return F.last(summary, ignorenulls=True).over(_earlier(slices))
+        return F.sum(self.value)
 
-    def of_row(self, carry: str, rows: WindowSpec) -> Column:
-        return F.coalesce(F.last(self.value, ignorenulls=True).over(_earlier(rows)), carry)
+    def gather(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        return F.sum(value).over(_passed(group, order))
 
+    def result(self, from_rows: Column, from_slices: Column) -> Column:
+        return or_zero(from_slices) + or_zero(from_rows) + or_zero(self.value)
 
-@dataclass(frozen=True)
-class Following:
-    """The `value` of the next row, null for the last."""
 
-    value: Column
-    per: tuple[str, ...] = ()
+class Preceding(Measure):
+    """The nearest non-null `value` before the row. A struct is never null, whatever it holds."""
 
     def of_slice(self, position: Column) -> Column:
-        return F.min_by(self._boxed(), position)
+        return F.max_by(self.value, F.when(self.value.isNotNull(), position))
+
+    def gather(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        return F.last(value, ignorenulls=True).over(_passed(group, order))
 
-    def carried(self, summary: str, slices: WindowSpec) -> Column:
-        return F.lead(summary).over(slices)
 
-    def of_row(self, carry: str, rows: WindowSpec) -> Column:
-        return F.coalesce(F.lead(self._boxed()).over(rows), carry)["value"]
+class Following(Measure):
+    """The nearest non-null `value` after the row."""
 
-    def _boxed(self) -> Column:
-        return F.struct(self.value.alias("value"))
+    def of_slice(self, position: Column) -> Column:
+        return F.min_by(self.value, F.when(self.value.isNotNull(), position))
+
+    def gather(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        # Spark recomputes a frame that runs to the group's end for every row, so look backwards.
+        return F.last(value, ignorenulls=True).over(_passed(group, [*map(F.desc, order)]))
 
 
 def row_number() -> RunningSum:
@@ -115,44 +113,34 @@ class Ordered:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
-    def where(self, condition: Column) -> Ordered:
-        return replace(self, sliced=self.sliced.where(condition))
-
     def with_measures(self, **measures: Measure) -> Ordered:
         """Add one column for each measure."""
+        carries = {f"_carry_{name}": measure for name, measure in measures.items()}
         rows = self.sliced
         for per in dict.fromkeys(measure.per for measure in measures.values()):
-            alike = {name: m for name, m in measures.items() if m.per == per}
-            carry = self._carry([*self.key, *per], alike)
-            rows = lookup(rows, carry, [*self.key, *per, _SLICE], nulls_match=True)
-        columns = {
-            name: measure.of_row(
-                f"_carry_{name}",
-                Window.partitionBy(*self.key, *measure.per, _SLICE).orderBy(*self.order),
-            )
-            for name, measure in measures.items()
-        }
-        measured = rows.withColumns(columns).drop(*(f"_carry_{name}" for name in measures))
-        return replace(self, sliced=measured)
-
-    def _carry(self, group: list[str], measures: dict[str, Measure]) -> DataFrame:
+            alike = {carry: measure for carry, measure in carries.items() if measure.per == per}
+            rows = lookup(rows, self._carry(per, alike), [*self.key, *per, _SLICE], nulls_match=True)
+        columns = {}
+        for name, (carry, measure) in zip(measures, carries.items()):
+            nearby = measure.gather(measure.value, [*self.key, *measure.per, _SLICE], self.order)
+            columns[name] = measure.result(nearby, F.col(carry))
+        return replace(self, sliced=rows.withColumns(columns).drop(*carries))
+
+    def _carry(self, per: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
         """What each slice of a group on a boundary receives from the group's other slices."""
         # One key per slice, so the broadcast is bounded by the number of partitions.
         crossing = lookup(
             self.sliced, F.broadcast(self.boundary_keys), self.key, "semi", nulls_match=True
         )
-        position = F.struct(*self.order)
+        group, position = [*self.key, *per], F.struct(*self.order)
         summaries = crossing.groupBy(*group, _SLICE).agg(
-            *(m.of_slice(position).alias(f"_summary_{name}") for name, m in measures.items())
+            *(measure.of_slice(position).alias(name) for name, measure in measures.items())
         )
-        slices = Window.partitionBy(*group).orderBy(_SLICE)
-        carried = summaries.select(
-            *group,
-            _SLICE,
-            *(m.carried(f"_summary_{n}", slices).alias(f"_carry_{n}") for n, m in measures.items()),
+        carried = summaries.withColumns(
+            {name: m.gather(F.col(name), group, [_SLICE]) for name, m in measures.items()}
         )
         # Without `per` there are at most two rows per slice; with it Spark checks the size.
-        return F.broadcast(carried) if len(group) == len(self.key) else carried
+        return carried if per else F.broadcast(carried)
 
 
 def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Ordered:

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results do not depend on any of these; they let Spark split hot keys and tidy up after itself.
@@ -48,7 +54,7 @@ def trial_name() -> str:
 
 
 def trial_folder(spark: SparkSession) -> str:
-    """A new place in the shared folder, for a job that was given no target."""
+    """A new place in the shared folder, for working data or a job that was given no target."""
     return f"{shared_folder(spark)}/{trial_name()}"
 
 
@@ -56,3 +62,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Store `rows` as Parquet in place of whatever `path` held, and return them as stored."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run independent Spark actions at once, so that a small one does not idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [one.result() for one in running]

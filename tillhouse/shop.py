@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 # The markets the shop trades in, with the currency each one pays in.
 CURRENCY_OF_COUNTRY = {"AU": "AUD", "US": "USD", "UK": "GBP"}
@@ -33,6 +33,13 @@ PAYMENT_STATUSES = ("completed", "refunded")
 SEGMENTS = ("no_orders", "one_time", "repeat", "high_value")
 HIGH_VALUE_REVENUE = 500
 
+# The behaviour the shop plans for: the share of buyers who come back, and of orders cancelled.
+TARGET_REPEAT_RATE = 0.35
+TARGET_CANCELLATION_RATE = 0.05
+
+# A buyer counts as lost after this many days without an order.
+CHURN_AFTER_DAYS = 90
+
 # The usual number of days from order to delivery.
 FASTEST_DELIVERY_DAYS = 2
 SLOWEST_DELIVERY_DAYS = 14
@@ -60,3 +67,6 @@ class Period:
 # What reports cover unless told otherwise: the trading period, seen from the day after it.
 TRADING_PERIOD = Period(date(2023, 1, 1), date(2024, 12, 31))
 REPORTING_DATE = TRADING_PERIOD.last + timedelta(1)
+
+# When the sources of that period were due to be checked for freshness.
+CHECK_TIME = datetime(2025, 1, 2)

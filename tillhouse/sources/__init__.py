@@ -1 +1 @@
-"""The shop's source files: their declared layouts, and loading, exporting and sampling them."""
+"""The shop's source files and their declared layouts."""

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tillhouse.session import side_by_side
 from tillhouse.storage.files import Location
 
 TEXT = StringType()
@@ -62,13 +63,9 @@ class Source:
         """The file with the columns it really has, for checking them against the declared ones."""
         return spark.read.parquet(self.path(source_dir))
 
-    def stream(
-        self, spark: SparkSession, source_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
-        """The source's files as a stream, in the order in which they arrive."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, spark: SparkSession, source_dir: str, batch_bytes: int) -> DataFrame:
+        """The source's files as they arrive, up to `batch_bytes` (or else one file) at a time."""
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         # By default a file is skipped if it is a week older than the newest one seen.
         reader = reader.option("maxFileAge", "36500d")
         # A stream accepts a folder or a pattern; as a pattern the source may be a single file.
@@ -140,7 +137,9 @@ PAYMENTS = Source(
 ENTITIES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES, PAYMENTS)
 
 # Later versions of whole rows. The later extracted_at is newer, then the greater update_id.
-ORDER_UPDATES = Source("order_updates", {"update_id": WHOLE, **ORDERS.columns, "extracted_at": TIME})
+ORDER_UPDATES = Source(
+    "order_updates", {"update_id": WHOLE, **ORDERS.columns, "extracted_at": TIME}
+)
 CUSTOMER_UPDATES = Source(
     "customer_updates", {"update_id": WHOLE, **CUSTOMERS.columns, "extracted_at": TIME}
 )
@@ -149,9 +148,21 @@ CUSTOMER_UPDATES = Source(
 LANDED_ORDERS = Source("landed_orders", {**ORDERS.columns, "placed_at": TEXT, "delivered_at": TEXT})
 
 
-def require_files(spark: SparkSession, source_dir: str, sources: Iterable[Source]) -> None:
-    """Raise `SourceError`, naming all that are missing, unless every source is there."""
-    paths = (source.path(source_dir) for source in sources)
-    missing = [path for path in paths if not Location(spark, path).exists()]
+def require_sources(
+    spark: SparkSession, source_dir: str, sources: Iterable[Source] = ENTITIES
+) -> None:
+    """Raise `SourceError`, naming all that is missing, unless every source is there and whole.
+
+    Spark would read a declared column that a file lacks as nulls, without a word.
+    """
+
+    def gaps(source: Source) -> list[str]:
+        path = source.path(source_dir)
+        if not Location(spark, path).exists():
+            return [path]
+        stored = {name.lower() for name in source.read_as_stored(spark, source_dir).columns}
+        return [f"column {name} of {path}" for name in source.columns if name not in stored]
+
+    missing = [gap for found in side_by_side(spark, gaps, sources) for gap in found]
     if missing:
-        raise SourceError(f"Missing source files: {', '.join(missing)}")
+        raise SourceError(f"Missing from the sources: {', '.join(missing)}")

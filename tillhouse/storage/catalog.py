@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.text import quoted_sql
 from tillhouse.storage.files import Location
 
 
 def _location(spark: SparkSession, path: str) -> str:
     """A LOCATION clause. The path is made absolute: the catalog would resolve it elsewhere."""
-    escaped = str(Location(spark, path)).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+    return f"LOCATION {quoted_sql(str(Location(spark, path)))}"
 
 
 def create_schema(spark: SparkSession, name: str, folder: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -36,3 +38,12 @@ class Location:
         """Whether one of the two is, or lies inside, the other."""
         shorter, longer = sorted((f"{self}/", f"{other}/"), key=len)
         return longer.startswith(shorter)
+
+
+def require_apart(spark: SparkSession, outputs: Iterable[str], inputs: Iterable[str]) -> None:
+    """Raise `ValueError` if replacing one of `outputs` would touch one of `inputs`."""
+    read = [Location(spark, path) for path in inputs]
+    for output in outputs:
+        written = Location(spark, output)
+        if clash := next((path for path in read if path.overlaps(written)), None):
+            raise ValueError(f"Cannot write to {written}: it overlaps the input {clash}")

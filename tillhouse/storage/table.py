@@ -10,18 +10,16 @@ counts only once an empty marker file, named after the new version, follows it:
     <path>/blue/_changes/_version=8/_version_8
     <path>/green/                        the full table before that; the next one to be written
 
-A change costs as much as the rows it touches, not as much as the table. One job at a time may
-write to a table.
+One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.operators.frames import empty, stack
 from tillhouse.operators.joins import lookup
@@ -29,7 +27,6 @@ from tillhouse.storage.files import Location
 
 NEVER_WRITTEN = -1
 
-_COPIES = ("blue", "green")
 _MARKER = "_version_"
 _VERSION = "_version"
 _REMOVED = "_removed"
@@ -40,129 +37,126 @@ _FOLD_AFTER_CHANGES = 16
 _FOLD_AT_SHARE = 0.25
 
 
-@dataclass(frozen=True)
-class _Contents:
-    """What the markers say: the live copy, its version, and the versions changed on top."""
+class Table:
+    """A stored table that is replaced as a whole."""
 
-    folder: str
-    base: int
-    changes: tuple[int, ...]
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        self.spark = spark
+        self.schema = StructType([StructField(field.name, field.dataType) for field in schema])
+        self.partition_by = list(partition_by)
+        root = Location(spark, path)
+        self._copies = (f"{root}/blue", f"{root}/green")
+
+    @property
+    def folder(self) -> str:
+        """The plain Parquet folder that holds the latest full copy."""
+        return max(self._copies, key=self._marked)
 
     @property
     def version(self) -> int:
-        return max(self.changes, default=self.base)
+        """The number of the latest finished write, counted from 0."""
+        return max(self._marked(self.folder), default=NEVER_WRITTEN)
 
-    def change_folder(self, version: int) -> str:
-        return f"{self.folder}/_changes/{_VERSION}={version}"
+    def exists(self) -> bool:
+        return self.version != NEVER_WRITTEN
 
+    def read(self) -> DataFrame:
+        return self._read_copy(self.folder)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table. `rows` may be read from the table itself."""
+        self._write_copy(rows, self.version + 1)
+
+    def _read_copy(self, folder: str) -> DataFrame:
+        if not self._marked(folder):
+            return empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
+
+    def _write_copy(self, rows: DataFrame, version: int) -> None:
+        (spare,) = set(self._copies) - {self.folder}
+        rows = rows.to(self.schema)
+        if self.partition_by:
+            # Without this every task writes a file to every partition. Large ones are split.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self.partition_by).parquet(spare)
+        self._mark(spare, version)
+
+    def _marked(self, folders: str) -> list[int]:
+        markers = Location(self.spark, f"{folders}/{_MARKER}*").matches()
+        return sorted(int(marker.rpartition(_MARKER)[2]) for marker in markers)
+
+    def _mark(self, folder: str, version: int) -> None:
+        Location(self.spark, f"{folder}/{_MARKER}{version}").touch()
 
-class Table:
-    """A stored table with a declared schema.
 
-    With a `key`, a change replaces all stored rows of the keys it brings; null is a key like
-    any other. Without one, a change adds its rows.
+class KeyedTable(Table):
+    """A table that also takes upserts, at the cost of the rows they touch.
+
+    An upsert replaces all stored rows of the keys it brings. Null is a key like any other.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
     ) -> None:
-        self.spark = spark
-        self.path = str(Location(spark, path))
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        super().__init__(spark, path, schema)
         self.key = list(key)
-        self.partition_by = list(partition_by)
 
     @property
     def version(self) -> int:
-        return self._contents().version
-
-    @property
-    def folder(self) -> str:
-        """The plain Parquet folder that holds the latest full copy."""
-        return self._contents().folder
+        return max(self._changed_versions(self.folder), default=super().version)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with `keys`, only those of the keys that occur there."""
-        contents = self._contents()
-        rows = self._only(self._base(contents), keys)
-        if not contents.changes:
+        folder = self.folder
+        rows = self._only(self._read_copy(folder), keys)
+        versions = self._changed_versions(folder)
+        if not versions:
             return rows
-        changes = self._only(self._changes(contents, contents.changes), keys)
-        rows = stack([rows.withColumn(_VERSION, F.lit(contents.base)), changes])
-        if self.key:
-            newest = changes.groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
-            rows = lookup(rows, newest, self.key, nulls_match=True).where(
-                F.col("_newest").isNull() | (F.col("_newest") == F.col(_VERSION))
-            )
-        return self._present(rows)
-
-    def last_change(self) -> DataFrame:
-        """The rows that the latest version wrote."""
-        contents = self._contents()
-        if not contents.changes:
-            return self._base(contents)
-        return self._present(self._changes(contents, [contents.version]))
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. `rows` may be read from the table itself."""
-        contents = self._contents()
-        self._write_copy(rows, contents, contents.version + 1)
-
-    def change(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
+        changes = self._only(self._read_changes(folder, versions), keys)
+        newest = changes.groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
+        rows = lookup(stack([rows, changes]), newest, self.key, nulls_match=True)
+        return self._present(rows.where(F.col(_VERSION).eqNullSafe(F.col("_newest"))))
+
+    def last_written(self) -> DataFrame:
+        """The rows that the latest version brought."""
+        folder = self.folder
+        versions = self._changed_versions(folder)
+        if not versions:
+            return self._read_copy(folder)
+        return self._present(self._read_changes(folder, versions[-1:]))
+
+    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Write `rows` as the next version; keys in `clear` lose their stored rows as well."""
-        contents = self._contents()
-        version = contents.version + 1
-        if contents.base == NEVER_WRITTEN:
-            self._write_copy(rows, contents, version)
+        version = self.version
+        if version == NEVER_WRITTEN:
+            self.overwrite(rows)
             return
-        if self._is_fragmented(contents):
-            self._write_copy(self.read(), contents, contents.version)
-            contents = self._contents()
-        rows = self._conform(rows)
+        if self._is_fragmented():
+            self._write_copy(self.read(), version)
+        rows = rows.to(self.schema)
         if clear is not None:
             rows = stack([rows, clear.select(*self.key, F.lit(True).alias(_REMOVED))])
-        rows.write.mode("overwrite").parquet(contents.change_folder(version))
-        self._mark(contents.change_folder(version), version)
+        change = f"{self.folder}/_changes/{_VERSION}={version + 1}"
+        rows.write.mode("overwrite").parquet(change)
+        self._mark(change, version + 1)
 
-    def _contents(self) -> _Contents:
-        copies = [f"{self.path}/{name}" for name in _COPIES]
-        bases = {folder: max(self._marked(folder), default=NEVER_WRITTEN) for folder in copies}
-        live = max(bases, key=bases.get)
-        return _Contents(live, bases[live], tuple(self._marked(f"{live}/_changes/*")))
+    def _changed_versions(self, folder: str) -> list[int]:
+        return self._marked(f"{folder}/_changes/*")
 
-    def _marked(self, pattern: str) -> list[int]:
-        markers = Location(self.spark, f"{pattern}/{_MARKER}*").matches()
-        return sorted(int(marker.rpartition(_MARKER)[2]) for marker in markers)
-
-    def _mark(self, folder: str, version: int) -> None:
-        Location(self.spark, f"{folder}/{_MARKER}{version}").touch()
-
-    def _write_copy(self, rows: DataFrame, contents: _Contents, version: int) -> None:
-        spare = next(f for name in _COPIES if (f := f"{self.path}/{name}") != contents.folder)
-        writer = self._conform(rows).write.mode("overwrite").partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "static").parquet(spare)
-        self._mark(spare, version)
-
-    def _is_fragmented(self, contents: _Contents) -> bool:
-        if len(contents.changes) < _FOLD_AFTER_CHANGES:
+    def _is_fragmented(self) -> bool:
+        folder = self.folder
+        if len(self._changed_versions(folder)) < _FOLD_AFTER_CHANGES:
             return False
-        changed = Location(self.spark, f"{contents.folder}/_changes").size()
-        return changed >= _FOLD_AT_SHARE * Location(self.spark, contents.folder).size()
+        changed = Location(self.spark, f"{folder}/_changes").size()
+        return changed >= _FOLD_AT_SHARE * Location(self.spark, folder).size()
 
-    def _base(self, contents: _Contents) -> DataFrame:
-        if contents.base == NEVER_WRITTEN:
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(contents.folder).select(*self.schema.names)
-
-    def _changes(self, contents: _Contents, versions: Sequence[int]) -> DataFrame:
+    def _read_changes(self, folder: str, versions: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_REMOVED, "boolean").add(_VERSION, "integer")
-        reader = self.spark.read.schema(schema).option("basePath", f"{contents.folder}/_changes")
-        return reader.parquet(*map(contents.change_folder, versions))
+        reader = self.spark.read.schema(schema).option("basePath", f"{folder}/_changes")
+        return reader.parquet(*(f"{folder}/_changes/{_VERSION}={version}" for version in versions))
 
     def _only(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         if keys is None:
@@ -171,6 +165,3 @@ class Table:
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema))
