@@ -1 +1,5 @@
-"""Reports on sales, products, payments and customers. Repeated rows count once in all of them."""
+"""Reports on sales, products, payments and customers. Repeated rows count once in all of them.
+
+Each report is a function of staged DataFrames, so it can be run on a warehouse's views or on the
+current orders as well. The job beside it applies it to the files of a source folder.
+"""

@@ -5,74 +5,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.orders import each_order, is_delivered
+from tillhouse.models.orders import is_delivered
 from tillhouse.models.staging import Staged
+from tillhouse.operators.baskets import Baskets, number_baskets
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.network import basket_network
-from tillhouse.session import materialize
+from tillhouse.operators.joins import with_key_in
+from tillhouse.operators.network import count_neighbours, page_rank
 
 
-def basket_contents(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per delivered order, as `basket`, and product on its lines, as `item`."""
+def delivered_baskets(orders: DataFrame, lines: DataFrame) -> Baskets:
+    """The products, known or not, on the lines of each delivered order."""
     bought = lines.select("order_id", "product_id").dropna().distinct()
-    delivered = each_order(orders.where(is_delivered()))
-    return materialize(lookup(bought, delivered, "order_id", "semi").toDF("basket", "item"))
+    return number_baskets(with_key_in(bought, orders.where(is_delivered()), "order_id"))
 
 
-def _count_baskets(contents: DataFrame) -> int:
-    return contents.select("basket").distinct().count()
-
-
-def products_bought_together(
-    spark: SparkSession, source_dir: str, min_orders: int = 3
-) -> DataFrame:
+def find_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
     """Pairs of products that share at least `min_orders` baskets, with confidence and lift.
 
     A lift above 1 means that the two are together more often than chance would have it.
     """
-    shop = Staged(spark, source_dir)
-    contents = basket_contents(shop.orders, shop.lines)
-    sides = [F.struct(f"{side}.item", f"{side}.baskets") for side in ("a", "b")]
-    first, second, together = F.least(*sides), F.greatest(*sides), F.col("together")
-    return frequent_pairs(contents, min_orders).select(
-        first.item.alias("product_a"),
-        second.item.alias("product_b"),
+    first, second, together = F.least("a", "b"), F.greatest("a", "b"), F.col("together")
+    return frequent_pairs(baskets, min_orders).select(
+        first["name"].alias("product_a"),
+        second["name"].alias("product_b"),
         together.alias("orders"),
-        first.baskets.alias("orders_a"),
-        second.baskets.alias("orders_b"),
-        (together / first.baskets).alias("confidence_a_to_b"),
-        (together / second.baskets).alias("confidence_b_to_a"),
-        (together / first.baskets * _count_baskets(contents) / second.baskets).alias("lift"),
+        first["holders"].alias("orders_a"),
+        second["holders"].alias("orders_b"),
+        (together / first["holders"]).alias("confidence_a_to_b"),
+        (together / second["holders"]).alias("confidence_b_to_a"),
+        (together / first["holders"] * baskets.count / second["holders"]).alias("lift"),
     )
 
 
+def find_bundles(baskets: Baskets, min_orders: int, min_products: int) -> DataFrame:
+    """All sets of `min_products` or more products that are in at least `min_orders` baskets."""
+    return frequent_sets(baskets, min_orders, min_products).select(
+        F.array_join("names", ",").alias("bundle"),
+        F.size("names").alias("products"),
+        F.col("together").alias("orders"),
+        (F.col("together") / baskets.count).alias("support"),
+    )
+
+
+def rank_by_centrality(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
+    """Each product's `neighbours` and weighted PageRank; one that always sells alone has no row."""
+    ranked = count_neighbours(baskets).join(page_rank(baskets, damping, tolerance), "item")
+    named = baskets.describe(ranked, "item")
+    return named.select(F.col("item.name").alias("product_id"), "neighbours", "score")
+
+
+def _read_baskets(spark: SparkSession, source_dir: str) -> Baskets:
+    shop = Staged(spark, source_dir)
+    return delivered_baskets(shop.orders, shop.lines)
+
+
+def products_bought_together(
+    spark: SparkSession, source_dir: str, min_orders: int = 3
+) -> DataFrame:
+    """Find the pairs of products that keep turning up in the same order, for cross-selling."""
+    return find_pairs(_read_baskets(spark, source_dir), min_orders)
+
+
 def frequent_product_bundles(
     spark: SparkSession, source_dir: str, min_orders: int = 5, min_products: int = 3
 ) -> DataFrame:
-    """All sets of `min_products` or more products that are in at least `min_orders` baskets."""
-    shop = Staged(spark, source_dir)
-    contents = basket_contents(shop.orders, shop.lines)
-    return (
-        frequent_sets(contents, min_orders)
-        .where(F.size("items") >= min_products)
-        .select(
-            F.array_join(F.sort_array("items"), ",").alias("bundle"),
-            F.size("items").alias("products"),
-            F.col("together").alias("orders"),
-            (F.col("together") / _count_baskets(contents)).alias("support"),
-        )
-    )
+    """Find the larger sets of products that are often ordered together, to sell as bundles."""
+    return find_bundles(_read_baskets(spark, source_dir), min_orders, min_products)
 
 
 def product_copurchase_rank(
     spark: SparkSession, source_dir: str, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
-    """Score how central each product is among products bought together, by weighted PageRank.
-
-    A product that only ever sells alone has no row.
-    """
-    shop = Staged(spark, source_dir)
-    network = basket_network(basket_contents(shop.orders, shop.lines))
-    ranked = network.neighbours().join(network.page_rank(damping, tolerance), "item")
-    return ranked.withColumnRenamed("item", "product_id")
+    """Score how central each product is among the products that are bought together."""
+    return rank_by_centrality(_read_baskets(spark, source_dir), damping, tolerance)

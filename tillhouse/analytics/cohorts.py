@@ -26,6 +26,8 @@ from tillhouse.models.staging import Staged
 from tillhouse.operators.ordered import top
 from tillhouse.shop import REPORTING_DATE
 
+_CELL = ("cohort_month", "months_since")
+
 
 def _cohorts(customers: DataFrame) -> DataFrame:
     registered = customers.where(F.col("registered_at").isNotNull())
@@ -41,10 +43,10 @@ def _since_registration(monthly: DataFrame, cohorts: DataFrame) -> DataFrame:
     )
 
 
-def _with_cohort_size(figures: DataFrame, cohorts: DataFrame) -> DataFrame:
+def _with_cohort_size(cells: DataFrame, cohorts: DataFrame) -> DataFrame:
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    key = ["cohort_month", "months_since"]
-    return figures.join(sizes, "cohort_month").select(*key, "cohort_size", *figures.drop(*key).columns)
+    figures = cells.drop(*_CELL).columns
+    return cells.join(sizes, "cohort_month").select(*_CELL, "cohort_size", *figures)
 
 
 def _active_months(orders: DataFrame) -> DataFrame:
@@ -52,33 +54,31 @@ def _active_months(orders: DataFrame) -> DataFrame:
     return orders.where(has_buyer()).select("customer_id", month).distinct()
 
 
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def retention_by_cohort(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The share of each registration month's customers who order in that and each later month."""
-    shop = Staged(spark, source_dir)
-    cohorts = _cohorts(shop.customers)
+    cohorts = _cohorts(customers)
     active = (
-        _since_registration(_active_months(shop.orders), cohorts)
-        .groupBy("cohort_month", "months_since")
+        _since_registration(_active_months(orders), cohorts)
+        .groupBy(*_CELL)
         .agg(F.count("*").alias("active_customers"))
     )
     rate = F.col("active_customers") / F.col("cohort_size")
     return _with_cohort_size(active, cohorts).withColumn("retention_rate", rate)
 
 
-def cohort_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How delivered revenue per registered customer builds up, in US dollars, for each cohort."""
-    shop = Staged(spark, source_dir)
-    cohorts = _cohorts(shop.customers)
-    delivered = shop.orders.where(is_delivered() & is_convertible() & has_buyer())
+def value_by_cohort(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each cohort's delivered revenue by month, in US dollars, and its running sum per customer."""
+    cohorts = _cohorts(customers)
+    delivered = orders.where(is_delivered() & is_convertible() & has_buyer())
     month = month_of("placed_at").alias("month")
     monthly = (
-        valued_orders(delivered, shop.lines, "customer_id", month, "currency")
+        valued_orders(delivered, lines, "customer_id", month, "currency")
         .groupBy("customer_id", "month", "currency")
         .agg(F.count("*").alias("orders"), F.sum("cents").alias("cents"))
     )
     sales = (
         _since_registration(monthly, cohorts)
-        .groupBy("cohort_month", "months_since")
+        .groupBy(*_CELL)
         .agg(F.sum("orders").alias("orders"), sum_in_usd(F.col("cents")).alias("revenue_usd"))
     )
     so_far = F.sum("revenue_usd").over(Window.partitionBy("cohort_month").orderBy("months_since"))
@@ -86,7 +86,7 @@ def cohort_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return _with_cohort_size(sales, cohorts).withColumn("value_per_customer_usd", value)
 
 
-def customer_lifecycle_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_lifecycle(orders: DataFrame) -> DataFrame:
     """Split each month's buyers into new, retained and returning, and count those who lapsed.
 
     Retained and lapsed customers both ordered in the month before. The report ends with the
@@ -106,7 +106,7 @@ def customer_lifecycle_monthly(spark: SparkSession, source_dir: str) -> DataFram
     )
     stages = ("new", "retained", "returning", "lapsed")
     counts = (
-        _active_months(Staged(spark, source_dir).orders)
+        _active_months(orders)
         .select(events.alias("events"))
         .select(F.inline("events"))
         .where(F.col("stage").isNotNull())
@@ -121,33 +121,31 @@ def customer_lifecycle_monthly(spark: SparkSession, source_dir: str) -> DataFram
     return counts.withColumn("has_sequel", has_sequel).where("has_sequel").drop("has_sequel")
 
 
-def second_order_survival(
-    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
-) -> DataFrame:
+def reorder_curves(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
     """Per country, the Kaplan-Meier curve of the days from a buyer's first order to the second.
 
     Buyers with one order are censored at `as_of`: they count as waiting for as long as they have
     been watched, rather than as never coming back.
     """
-    shop = Staged(spark, source_dir)
-    orders = each_order(
-        shop.orders.where(has_buyer() & placed_before(as_of)),
+    placed = each_order(
+        orders.where(has_buyer() & placed_before(as_of)),
         "customer_id",
         day_of("placed_at").alias("day"),
     )
     came_back = F.count("*") > 1
     watched_until = F.when(came_back, F.max("day")).otherwise(on_date(as_of))
+    country = Window.partitionBy("country")
     waits = (
-        top(orders, 2, ["customer_id"], ["day"])
+        top(placed, 2, ["customer_id"], ["day"])
         .groupBy("customer_id")
         .agg(came_back.alias("came_back"), days_between(F.min("day"), watched_until).alias("days"))
-        .join(each_customer(shop.customers, "country"), "customer_id")
+        .join(each_customer(customers, "country"), "customer_id")
         .groupBy("country", "days")
         .agg(F.count("*").alias("buyers"), F.count_if("came_back").alias("reordered"))
+        .withColumn("at_risk", F.sum("buyers").over(country.orderBy(F.desc("days"))))
     )
-    country = Window.partitionBy("country")
     still_waiting = 1 - F.col("reordered") / F.col("at_risk")
-    return waits.withColumn("at_risk", F.sum("buyers").over(country.orderBy(F.desc("days")))).select(
+    return waits.select(
         "country",
         "days",
         "at_risk",
@@ -155,3 +153,28 @@ def second_order_survival(
         (F.col("buyers") - F.col("reordered")).alias("censored"),
         F.product(still_waiting).over(country.orderBy("days")).alias("survival"),
     )
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how well the customers of each registration month keep ordering."""
+    shop = Staged(spark, source_dir)
+    return retention_by_cohort(shop.customers, shop.orders)
+
+
+def cohort_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how revenue per registered customer builds up, and so what a new one is worth."""
+    shop = Staged(spark, source_dir)
+    return value_by_cohort(shop.customers, shop.orders, shop.lines)
+
+
+def customer_lifecycle_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account for each month's change in buyers: new, retained, returning and lapsed."""
+    return monthly_lifecycle(Staged(spark, source_dir).orders)
+
+
+def second_order_survival(
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Estimate per country how long buyers take to order again, to time a reminder."""
+    shop = Staged(spark, source_dir)
+    return reorder_curves(shop.customers, shop.orders, as_of)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import or_zero, share_of, sum_or_zero
+from tillhouse.functions.aggregates import share_of, sum_or_zero
 from tillhouse.functions.dates import days_between, on_date
 from tillhouse.functions.money import amount
 from tillhouse.models.marts import segment
@@ -34,9 +34,11 @@ from tillhouse.shop import (
 _A_YEAR_EARLIER = REPORTING_DATE.replace(year=REPORTING_DATE.year - 1)
 
 
-def behaviour_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each order country's repeat and cancellation rates, and their ratios to the targets."""
-    orders = Staged(spark, source_dir).orders
+def compare_with_targets(orders: DataFrame) -> DataFrame:
+    """Each order country's repeat and cancellation rates, and their ratios to the targets.
+
+    A customer is a buyer, and perhaps a repeat buyer, in each country they ordered from.
+    """
     is_buyer = F.col("customer_id").isNotNull()
     countries = (
         each_order(orders, "country", "customer_id", is_cancelled().alias("is_cancelled"))
@@ -62,12 +64,11 @@ def behaviour_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The share of each country's customers, and of its buyers, who ordered more than once."""
-    shop = Staged(spark, source_dir)
-    placed = each_order(shop.orders, "customer_id").groupBy("customer_id").count()
+def repeat_rates(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per customer country, the share of customers, and of buyers, with several orders."""
+    placed = each_order(orders, "customer_id").groupBy("customer_id").count()
     return (
-        each_customer(shop.customers, "country")
+        each_customer(customers, "country")
         .join(placed, "customer_id", "left")
         .groupBy("country")
         .agg(
@@ -80,25 +81,19 @@ def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def churn_flags(
-    spark: SparkSession,
-    source_dir: str,
-    as_of: date = REPORTING_DATE,
-    limit_days: int = CHURN_AFTER_DAYS,
-) -> DataFrame:
+def flag_churn(customers: DataFrame, orders: DataFrame, as_of: date, limit_days: int) -> DataFrame:
     """Flag the customers whose last order before `as_of` is more than `limit_days` old.
 
     A customer who never ordered has not churned.
     """
-    shop = Staged(spark, source_dir)
     activity = (
-        each_order(shop.orders.where(placed_before(as_of)), "customer_id", "placed_at")
+        each_order(orders.where(placed_before(as_of)), "customer_id", "placed_at")
         .groupBy("customer_id")
         .agg(F.count("*").alias("orders"), F.max("placed_at").alias("last_order_at"))
     )
     idle_days = days_between("last_order_at", on_date(as_of))
     return (
-        each_customer(shop.customers)
+        each_customer(customers)
         .join(activity, "customer_id", "left")
         .fillna(0, "orders")
         .withColumn("days_since_last_order", idle_days)
@@ -106,14 +101,13 @@ def churn_flags(
     )
 
 
-def segment_migration(
-    spark: SparkSession, source_dir: str, since: date = _A_YEAR_EARLIER, as_of: date = REPORTING_DATE
+def count_migrations(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, since: date, as_of: date
 ) -> DataFrame:
     """Count the customers by the segment they were in on `since` and the one on `as_of`."""
-    shop = Staged(spark, source_dir)
-    orders = valued_orders(
-        shop.orders.where(placed_before(max(since, as_of))),
-        shop.lines,
+    valued = valued_orders(
+        orders.where(placed_before(max(since, as_of))),
+        lines,
         "customer_id",
         "placed_at",
         is_delivered().alias("is_delivered"),
@@ -123,11 +117,11 @@ def segment_migration(
         earned = F.when(placed_before(day) & F.col("is_delivered"), F.col("cents"))
         return segment(F.count_if(placed_before(day)), amount(sum_or_zero(earned)))
 
-    buyers = orders.groupBy("customer_id").agg(
+    buyers = valued.groupBy("customer_id").agg(
         segment_on(since).alias("from_segment"), segment_on(as_of).alias("to_segment")
     )
     return (
-        each_customer(shop.customers)
+        each_customer(customers)
         .join(buyers, "customer_id", "left")
         .fillna("no_orders", ["from_segment", "to_segment"])
         .groupBy("from_segment", "to_segment")
@@ -136,21 +130,20 @@ def segment_migration(
     )
 
 
-def customer_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+def sequence_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Number each customer's orders in time, with the gap to the one before and the spend so far.
 
     `running_revenue` adds up the delivered orders that share the row's currency.
     """
-    shop = Staged(spark, source_dir)
-    orders = valued_orders(
-        shop.orders.where(has_buyer()),
-        shop.lines,
+    valued = valued_orders(
+        orders.where(has_buyer()),
+        lines,
         "customer_id",
         "placed_at",
         "currency",
         is_delivered().alias("is_delivered"),
     )
-    sequence = in_order(orders, ["customer_id"], ["placed_at", "order_id"]).with_measures(
+    sequence = in_order(valued, ["customer_id"], ["placed_at", "order_id"]).with_measures(
         order_number=row_number(),
         previous_order_id=Preceding(F.col("order_id")),
         previous_placed_at=Preceding(F.col("placed_at")),
@@ -169,14 +162,13 @@ def customer_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def rfm_scores(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def score_buyers(orders: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
     """Score buyers from 1 to 5 on recency, frequency and spend, within each currency.
 
     5 is best. Equal values get equal scores, so the five groups may differ in size.
     """
-    shop = Staged(spark, source_dir)
     buyers = (
-        purchases(shop.orders, shop.lines, before=as_of)
+        purchases(orders, lines, before=as_of)
         .groupBy("customer_id", "currency")
         .agg(
             days_between(F.max("placed_at"), on_date(as_of)).alias("recency_days"),
@@ -190,3 +182,48 @@ def rfm_scores(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DAT
         "m_score": F.col("monetary"),
     }
     return with_quantile_scores(buyers, "currency", merits, levels=5)
+
+
+def behaviour_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare each country's repeat and cancellation rates with what the shop plans for."""
+    return compare_with_targets(Staged(spark, source_dir).orders)
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the share of each country's customers who come back for another order."""
+    shop = Staged(spark, source_dir)
+    return repeat_rates(shop.customers, shop.orders)
+
+
+def churn_flags(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: date = REPORTING_DATE,
+    limit_days: int = CHURN_AFTER_DAYS,
+) -> DataFrame:
+    """Flag the customers who have stopped ordering, as the audience for winning them back."""
+    shop = Staged(spark, source_dir)
+    return flag_churn(shop.customers, shop.orders, as_of, limit_days)
+
+
+def segment_migration(
+    spark: SparkSession,
+    source_dir: str,
+    since: date = _A_YEAR_EARLIER,
+    as_of: date = REPORTING_DATE,
+) -> DataFrame:
+    """Count how customers moved between the four segments from one date to another."""
+    shop = Staged(spark, source_dir)
+    return count_migrations(shop.customers, shop.orders, shop.lines, since, as_of)
+
+
+def customer_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lay out each customer's orders in time, to study the rhythm and growth of their spending."""
+    shop = Staged(spark, source_dir)
+    return sequence_orders(shop.orders, shop.lines)
+
+
+def rfm_scores(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Score buyers against each other on recency, frequency and spend, for aiming campaigns."""
+    shop = Staged(spark, source_dir)
+    return score_buyers(shop.orders, shop.lines, as_of)

@@ -43,12 +43,10 @@ def daily_orders(orders: DataFrame, period: Period) -> DataFrame:
     return on_every_day(counts, period, "country", COUNTRIES).fillna(0, "orders")
 
 
-def expected_demand(
-    spark: SparkSession, source_dir: str, period: Period = TRADING_PERIOD
-) -> DataFrame:
+def compare_with_calendar(orders: DataFrame, period: Period) -> DataFrame:
     """Each day's share of the period's orders, next to the share the demand calendar expects."""
-    counts = _orders_per_day(Staged(spark, source_dir).orders, period)
-    days = calendar(spark, period).join(counts, "day", "left").fillna(0, "orders")
+    counts = _orders_per_day(orders, period)
+    days = calendar(orders.sparkSession, period).join(counts, "day", "left").fillna(0, "orders")
     # The window runs over one row per day.
     whole_period = Window.partitionBy()
     weight = demand_weight(F.col("day"))
@@ -64,25 +62,37 @@ def expected_demand(
     )
 
 
-def daily_order_anomalies(
-    spark: SparkSession, source_dir: str, period: Period = TRADING_PERIOD
-) -> DataFrame:
+def flag_unusual_days(orders: DataFrame, period: Period) -> DataFrame:
     """Flag days on which a country's orders spike or drop against the four weeks before.
 
     The baseline is a median, so one broken extract does not hide the next.
     """
     before = Window.partitionBy("country").orderBy("day").rowsBetween(-BASELINE_DAYS, -1)
-    recent, orders, baseline = F.col("recent"), F.col("orders"), F.col("baseline")
+    recent, placed, baseline = F.col("recent"), F.col("orders"), F.col("baseline")
     median = (recent[(BASELINE_DAYS - 1) // 2] + recent[BASELINE_DAYS // 2]) / 2
     flag = (
         F.when(baseline.isNull() | (baseline == 0), "unknown")
-        .when(orders > baseline * ANOMALY_FACTOR, "spike")
-        .when(orders < baseline / ANOMALY_FACTOR, "drop")
+        .when(placed > baseline * ANOMALY_FACTOR, "spike")
+        .when(placed < baseline / ANOMALY_FACTOR, "drop")
         .otherwise("normal")
     )
     return (
-        daily_orders(Staged(spark, source_dir).orders, period)
+        daily_orders(orders, period)
         .withColumn("recent", F.sort_array(F.collect_list("orders").over(before)))
         .withColumn("baseline", F.when(F.size(recent) == BASELINE_DAYS, median))
         .select("country", "day", "orders", "baseline", flag.alias("flag"))
     )
+
+
+def expected_demand(
+    spark: SparkSession, source_dir: str, period: Period = TRADING_PERIOD
+) -> DataFrame:
+    """Compare each day's orders with the demand calendar, to see whether it still holds."""
+    return compare_with_calendar(Staged(spark, source_dir).orders, period)
+
+
+def daily_order_anomalies(
+    spark: SparkSession, source_dir: str, period: Period = TRADING_PERIOD
+) -> DataFrame:
+    """Flag the days with far more or fewer orders than usual, as after a broken extract."""
+    return flag_unusual_days(Staged(spark, source_dir).orders, period)

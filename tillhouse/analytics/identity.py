@@ -15,16 +15,16 @@ from tillhouse.models.orders import each_customer
 from tillhouse.models.staging import Staged
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup, tiled_join
-from tillhouse.session import materialize
+from tillhouse.operators.joins import lookup, tiled_join, with_key_in
+from tillhouse.session import scratch_table
 
 _NAME_AND_CITY = ("first_name", "last_name", "city")
 
 
-def duplicate_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+def shared_emails(customers: DataFrame) -> DataFrame:
     """The accounts that share an email, in any country, each with the one to keep: the oldest."""
-    customers = Staged(spark, source_dir).customers.where(F.col("email") != "")
-    accounts = each_customer(customers, "email", "country", "registered_at")
+    reachable = customers.where(F.col("email") != "")
+    accounts = each_customer(reachable, "email", "country", "registered_at")
     seniority = F.struct(F.col("registered_at").isNull(), "registered_at", "customer_id")
     shared = (
         accounts.groupBy("email")
@@ -48,24 +48,22 @@ def _cleaned(customers: DataFrame) -> DataFrame:
 def _links_by(accounts: DataFrame, *key: str) -> DataFrame:
     """Link each account to the first of those that share its `key`: n - 1 links for n accounts."""
     keyed = accounts.select("customer_id", *key).dropna()
-    groups = keyed.groupBy(*key).agg(F.min("customer_id").alias("first"), F.count("*").alias("rows"))
-    shared = groups.where(F.col("rows") > 1)
-    return lookup(keyed, shared, key, "inner").select("customer_id", "first")
+    first, last = F.min("customer_id"), F.max("customer_id")
+    groups = keyed.groupBy(*key).agg(first.alias("first"), (first < last).alias("is_shared"))
+    return lookup(keyed, groups.where("is_shared"), key, "inner").select("customer_id", "first")
 
 
-def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def cluster_accounts(customers: DataFrame) -> DataFrame:
     """Group the accounts that are joined by any chain of equal emails, or equal names and cities.
 
     Text is compared trimmed and in lower case. A cluster is named after its first customer_id.
     """
-    customers = Staged(spark, source_dir).customers
     accounts = _cleaned(customers)
     links = stack([_links_by(accounts, "email"), _links_by(accounts, *_NAME_AND_CITY)])
     followers = connected_components(links).toDF("customer_id", "cluster_id")
     sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    linked = stack(
-        [lookup(followers, sizes, "cluster_id"), sizes.withColumn("customer_id", sizes.cluster_id)]
-    )
+    leaders = sizes.withColumn("customer_id", F.col("cluster_id"))
+    linked = stack([lookup(followers, sizes, "cluster_id"), leaders])
     return (
         each_customer(customers)
         .join(linked, "customer_id", "left")
@@ -95,8 +93,9 @@ def _one_edit_apart(names: DataFrame) -> DataFrame:
     blanked = offers(skipped=1)
     left = blanked.select("pattern", F.col("name_id").alias("name_a"))
     right = stack([blanked, offers(skipped=0)]).withColumnRenamed("name_id", "name_b")
+    # Spark does not foresee that there are many more offers than names, and might broadcast them.
     matched = (
-        left.join(right, "pattern")
+        left.join(right.hint("merge"), "pattern")
         .where(F.col("is_shorter") | (F.col("name_a") < F.col("name_b")))
         .select("name_a", "name_b")
         .distinct()
@@ -104,36 +103,36 @@ def _one_edit_apart(names: DataFrame) -> DataFrame:
 
     # The offers are hashed to keep long names out of the shuffle, so each match is confirmed.
     for side in ("a", "b"):
-        details = F.struct("country", "city", "name").alias(side)
-        matched = matched.join(names.select(names.name_id.alias(f"name_{side}"), details), f"name_{side}")
+        key, details = f"name_{side}", F.struct("country", "city", "name")
+        matched = matched.join(names.select(F.col("name_id").alias(key), details.alias(side)), key)
     a, b = F.col("a"), F.col("b")
     same_place = (a["country"] == b["country"]) & (a["city"] == b["city"])
     return matched.where(same_place & (F.levenshtein(a["name"], b["name"], 1) == 1)).drop("a", "b")
 
 
-def near_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def similar_accounts(customers: DataFrame) -> DataFrame:
     """Pairs of accounts in one country and city whose full names are equal or one typo apart.
 
     The search runs over distinct names; accounts come in only to spell out the pairs it found.
     """
     place_and_name = ["country", "city", "name"]
-    named = _cleaned(Staged(spark, source_dir).customers).dropna(subset=["country", *_NAME_AND_CITY])
+    named = _cleaned(customers).dropna(subset=["country", *_NAME_AND_CITY])
     full_name = F.concat_ws(" ", "first_name", "last_name").alias("name")
-    accounts = materialize(each_customer(named, "country", "city", full_name, "email"))
-    names = materialize(
-        accounts.groupBy(*place_and_name).agg(
-            F.min("customer_id").alias("name_id"), F.count("*").alias("holders")
-        )
-    )
+    accounts = scratch_table(each_customer(named, "country", "city", full_name, "email"))
+    counted = accounts.groupBy(*place_and_name).agg(F.count("*").alias("holders"))
+    names = scratch_table(counted.withColumn("name_id", F.monotonically_increasing_id()))
     shared = names.where(F.col("holders") > 1).selectExpr("name_id AS name_a", "name_id AS name_b")
-    matches = stack([shared, _one_edit_apart(names)])
-    holders = lookup(accounts, names, place_and_name, "inner")
+    matches = scratch_table(stack([shared, _one_edit_apart(names)]))
+    involved = matches.select(F.explode(F.array("name_a", "name_b")).alias("name_id"))
+    matched_names = with_key_in(names, involved, "name_id")
+    holders = scratch_table(lookup(accounts, matched_names, place_and_name, "inner"))
 
     def account(side: str) -> list[Column]:
-        return [F.col("name_id").alias(f"name_{side}"), F.struct("customer_id", "email").alias(side)]
+        details = F.struct("customer_id", "email")
+        return [F.col("name_id").alias(f"name_{side}"), details.alias(side)]
 
-    sized = lookup(matches, names.selectExpr("name_id AS name_b", "holders"), "name_b", "inner")
-    left = holders.select(*account("a")).join(sized, "name_a")
+    sizes = holders.selectExpr("name_id AS name_b", "holders").distinct()
+    left = holders.select(*account("a")).join(lookup(matches, sizes, "name_b", "inner"), "name_a")
     pairs = tiled_join(left, holders.select(*account("b"), "holders"), "name_b", "holders")
 
     a, b = F.col("a"), F.col("b")
@@ -144,3 +143,18 @@ def near_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
         differ.cast("int").alias("distance"),
         F.coalesce(a.email == b.email, F.lit(False)).alias("same_email"),
     )
+
+
+def duplicate_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the accounts that break the rule of one account per email, and name the one to keep."""
+    return shared_emails(Staged(spark, source_dir).customers)
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the accounts of people who registered more than once, so that they count as one."""
+    return cluster_accounts(Staged(spark, source_dir).customers)
+
+
+def near_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List pairs of accounts in one city with all but the same name, for a person to look at."""
+    return similar_accounts(Staged(spark, source_dir).customers)

@@ -1,4 +1,4 @@
-"""Payments: those that the orders call for, and how the real ones split over methods."""
+"""Payments: those that the orders call for, how the real ones are made, and which are doubled."""
 
 from __future__ import annotations
 
@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import share_of, sum_or_zero
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import amount
-from tillhouse.models.orders import each_payment, is_cancelled, valued_orders
+from tillhouse.models.orders import each_payment, is_cancelled, order_values, valued_orders
 from tillhouse.models.staging import Staged
+from tillhouse.operators.joins import lookup, with_key_in
+from tillhouse.session import scratch_table
 from tillhouse.shop import PAYMENT_STATUSES
 
 
-def derived_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def payments_due(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The payment that each order calls for unless it is cancelled: its total, paid on placing."""
-    shop = Staged(spark, source_dir)
-    standing = shop.orders.where(F.col("status").isNull() | ~is_cancelled())
-    return valued_orders(standing, shop.lines, "customer_id", "currency", "placed_at").select(
+    standing = orders.where(F.col("status").isNull() | ~is_cancelled())
+    return valued_orders(standing, lines, "customer_id", "currency", "placed_at").select(
         "order_id",
         "customer_id",
         amount("cents").alias("amount"),
@@ -27,10 +28,10 @@ def derived_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def payments_by_method(payments: DataFrame) -> DataFrame:
     """Completed and refunded payments per month, currency and method, with each method's share."""
     settled = each_payment(
-        Staged(spark, source_dir).payments.where(F.col("status").isin(*PAYMENT_STATUSES)),
+        payments.where(F.col("status").isin(*PAYMENT_STATUSES)),
         month_of("paid_at").alias("month"),
         "currency",
         "payment_method",
@@ -48,3 +49,52 @@ def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("refund_rate", F.col("refunded_payments") / F.col("payments"))
         .withColumn("method_share", share_of("payments", "month", "currency"))
     )
+
+
+def find_double_charges(payments: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders whose full value was charged more than once in one currency, under different ids.
+
+    Equal instalments of a split payment are not the full value, and a row that was merely sent
+    twice is one charge. `owed` is what is left to give back once refunded charges are set aside.
+    """
+    settled = F.col("status").isin(*PAYMENT_STATUSES) & (F.col("amount") > 0)
+    charges = each_payment(payments.where(settled), "order_id", "currency", "status", "paid_at")
+    repeated = scratch_table(
+        charges.groupBy("order_id", "currency", "cents")
+        .agg(
+            F.count("*").alias("charges"),
+            F.count_if(F.col("status") == "refunded").alias("refunded_charges"),
+            F.min("paid_at").alias("first_paid_at"),
+            F.max("paid_at").alias("last_paid_at"),
+        )
+        .where(F.col("charges") > 1)
+    )
+    values = order_values(with_key_in(lines, repeated, "order_id"))
+    surplus = F.greatest(F.col("charges") - F.col("refunded_charges") - 1, F.lit(0))
+    return lookup(repeated, values, ["order_id", "cents"], "semi").select(
+        "order_id",
+        "currency",
+        amount("cents").alias("amount"),
+        "charges",
+        "refunded_charges",
+        "first_paid_at",
+        "last_paid_at",
+        amount(F.col("cents") * surplus).alias("owed"),
+    )
+
+
+def derived_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Derive the payments that the orders call for, to hold against the real ones."""
+    shop = Staged(spark, source_dir)
+    return payments_due(shop.orders, shop.lines)
+
+
+def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how customers pay from month to month, and how often each method is refunded."""
+    return payments_by_method(Staged(spark, source_dir).payments)
+
+
+def double_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the orders that were charged in full more than once, with the refund still owed."""
+    shop = Staged(spark, source_dir)
+    return find_double_charges(shop.payments, shop.lines)

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import amount, cents, from_usd, times
-from tillhouse.models.orders import each_line, each_order, is_convertible, is_delivered
+from tillhouse.functions.money import amount, cents, from_usd, sum_in_usd, times
+from tillhouse.models.orders import (
+    each_line,
+    each_order,
+    is_cancelled,
+    is_convertible,
+    is_delivered,
+)
 from tillhouse.models.staging import Staged
 from tillhouse.operators.frames import each_of
 from tillhouse.operators.joins import lookup
@@ -16,17 +22,17 @@ from tillhouse.operators.ordered import RunningSum, in_order, row_number, top
 from tillhouse.shop import CURRENCIES
 
 
-def priced_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def price_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Price every line from the catalogue in its order's currency, and compare the stored price.
 
     `price_difference` is stored minus computed. A line stays unpriced if its product or the
     product's price is unknown, or if its order has no currency with an exchange rate.
     """
-    shop = Staged(spark, source_dir)
-    lines = shop.lines.select("order_line_id", "order_id", "product_id", "quantity", "unit_price")
-    listed = lookup(lines.distinct(), shop.products, "product_id")
+    wanted = lines.select("order_line_id", "order_id", "product_id", "quantity", "unit_price")
+    prices = products.select("product_id", "base_price_usd")
+    listed = lookup(wanted.distinct(), prices, "product_id")
     price = from_usd(cents("base_price_usd"))
-    return lookup(listed, each_order(shop.orders, "currency"), "order_id").select(
+    return lookup(listed, each_order(orders, "currency"), "order_id").select(
         "order_line_id",
         "order_id",
         "product_id",
@@ -38,30 +44,36 @@ def priced_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _product_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _lines_of(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each line that names a product and one of `headers`, with that header's columns."""
+    named = each_line(lines.where(F.col("product_id").isNotNull()), "product_id", "quantity")
+    return lookup(named, headers, "order_id", "inner")
+
+
+def _product_sales(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The `cents` and `items_sold` of each product, by every column of `headers` but its id."""
-    sold = each_line(lines.where(F.col("product_id").isNotNull()), "product_id", "quantity")
     return (
-        lookup(sold, headers, "order_id", "inner")
+        _lines_of(headers, lines)
         .groupBy(*headers.drop("order_id").columns, "product_id")
         .agg(sum_or_zero("cents").alias("cents"), sum_or_zero("quantity").alias("items_sold"))
     )
 
 
-def top_products_monthly(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
+def best_sellers_by_month(
+    products: DataFrame, orders: DataFrame, lines: DataFrame, count: int
+) -> DataFrame:
     """The `count` products with the most delivered revenue in each month and currency.
 
     Products that the catalogue lacks still rank, without a name.
     """
-    shop = Staged(spark, source_dir)
     delivered = each_order(
-        shop.orders.where(is_delivered() & F.col("placed_at").isNotNull()),
+        orders.where(is_delivered() & F.col("placed_at").isNotNull()),
         month_of("placed_at").alias("month"),
         "currency",
     )
-    sales = _product_sales(shop.lines, delivered)
+    sales = _product_sales(delivered, lines)
     best = top(sales, count, ["month", "currency"], [F.desc("cents"), "product_id"])
-    return best.join(shop.products, "product_id", "left").select(
+    return best.join(products, "product_id", "left").select(
         "month",
         "currency",
         "rank",
@@ -72,13 +84,12 @@ def top_products_monthly(spark: SparkSession, source_dir: str, count: int = 10)
     )
 
 
-def product_revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+def rank_catalogue(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Rank the whole catalogue by delivered revenue in each currency, with the cumulative share."""
-    shop = Staged(spark, source_dir)
-    delivered = each_order(shop.orders.where(is_delivered() & is_convertible()), "currency")
+    delivered = each_order(orders.where(is_delivered() & is_convertible()), "currency")
     revenue = (
-        shop.products.select(each_of(CURRENCIES).alias("currency"), "product_id")
-        .join(_product_sales(shop.lines, delivered), ["currency", "product_id"], "left")
+        products.select(each_of(CURRENCIES).alias("currency"), "product_id")
+        .join(_product_sales(delivered, lines), ["currency", "product_id"], "left")
         .fillna(0, "cents")
         .select("currency", "product_id", "cents", F.negative("cents").alias("descending"))
     )
@@ -94,3 +105,60 @@ def product_revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
         amount("so_far").alias("cumulative_revenue"),
         F.try_divide("so_far", "total").alias("cumulative_share"),
     )
+
+
+def summarise_products(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The catalogue with each product's delivered and cancelled lines, and its delivered sales.
+
+    Counts and sums are 0 for a product that never sold; its dates and rate are null. A line in a
+    currency without an exchange rate counts everywhere but in `revenue_usd`.
+    """
+    settled = each_order(
+        orders.where(is_delivered() | is_cancelled()),
+        "currency",
+        "placed_at",
+        is_delivered().alias("is_sale"),
+    )
+    is_sale = F.col("is_sale")
+    totals = {
+        "delivered_lines": F.count_if(is_sale),
+        "cancelled_lines": F.count_if(~is_sale),
+        "items_sold": F.sum(F.when(is_sale, F.col("quantity"))),
+        "revenue_usd": sum_in_usd(F.when(is_sale, F.col("cents"))),
+    }
+    sold_at = F.when(is_sale, F.col("placed_at"))
+    sales = (
+        _lines_of(settled, lines)
+        .groupBy("product_id")
+        .agg(
+            *(total.alias(name) for name, total in totals.items()),
+            (F.count_if(~is_sale) / F.count("*")).alias("cancellation_rate"),
+            F.min(sold_at).alias("first_sold_at"),
+            F.max(sold_at).alias("last_sold_at"),
+        )
+    )
+    return products.join(sales, "product_id", "left").fillna(0, list(totals))
+
+
+def priced_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reprice every order line from the catalogue, to expose discounts and hand-set prices."""
+    shop = Staged(spark, source_dir)
+    return price_lines(shop.lines, shop.orders, shop.products)
+
+
+def top_products_monthly(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
+    """List the best-selling products of each month and currency."""
+    shop = Staged(spark, source_dir)
+    return best_sellers_by_month(shop.products, shop.orders, shop.lines, count)
+
+
+def product_revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how few products make most of the revenue, and which are dead stock."""
+    shop = Staged(spark, source_dir)
+    return rank_catalogue(shop.products, shop.orders, shop.lines)
+
+
+def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every product its sales, cancellations and last sale, for reviewing the range."""
+    shop = Staged(spark, source_dir)
+    return summarise_products(shop.products, shop.orders, shop.lines)

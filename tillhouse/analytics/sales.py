@@ -24,14 +24,13 @@ from tillhouse.shop import CURRENCIES, SLOWEST_DELIVERY_DAYS, TRADING_PERIOD, Pe
 _YEAR_AGO_DAYS = 364
 
 
-def category_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_category(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Delivered orders, lines, items and revenue by the line's category and the order's currency.
 
     An order counts in each of its categories. `revenue_share` is within the currency.
     """
-    shop = Staged(spark, source_dir)
     per_order = (
-        each_line(shop.lines, "category", "quantity")
+        each_line(lines, "category", "quantity")
         .groupBy("order_id", "category")
         .agg(
             F.count("*").alias("lines"),
@@ -39,7 +38,7 @@ def category_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
             F.sum("cents").alias("cents"),
         )
     )
-    delivered = each_order(shop.orders.where(is_delivered()), "currency")
+    delivered = each_order(orders.where(is_delivered()), "currency")
     totals = (
         lookup(per_order, delivered, "order_id", "inner")
         .groupBy("category", "currency")
@@ -54,16 +53,15 @@ def category_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals.withColumns(money).drop("cents")
 
 
-def sales_overview_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+def roll_up_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Delivered sales in US dollars at four levels: category, country, month and the total.
 
     Each level has its own distinct orders and buyers. Columns below a row's `level` are null.
     """
-    shop = Staged(spark, source_dir)
     # With a row for each order and one for each of its categories, distinct orders are a plain
     # count at every level, and only the buyers need a distinct aggregate.
     parts = (
-        each_line(shop.lines, "category", "quantity")
+        each_line(lines, "category", "quantity")
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(
             (F.grouping("category") == 1).alias("is_whole_order"),
@@ -72,7 +70,7 @@ def sales_overview_usd(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     delivered = each_order(
-        shop.orders.where(is_delivered() & is_convertible()),
+        orders.where(is_delivered() & is_convertible()),
         "customer_id",
         "country",
         "currency",
@@ -87,7 +85,7 @@ def sales_overview_usd(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("country", F.when(level.isin("category", "country"), F.col("country")))
     )
     return (
-        stack([by_level, listing(spark, [{"level": "total"}])])
+        stack([by_level, listing(orders.sparkSession, [{"level": "total"}])])
         .groupBy("level", "month", "country", "category")
         .agg(
             F.count("order_id").alias("orders"),
@@ -98,14 +96,14 @@ def sales_overview_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def sales_daily_trend(
-    spark: SparkSession, source_dir: str, period: Period = TRADING_PERIOD
-) -> DataFrame:
-    """Delivered revenue for every day and currency, with moving, year-to-date and year-ago sums."""
-    shop = Staged(spark, source_dir)
-    delivered = shop.orders.where(is_delivered() & is_convertible() & within("placed_at", period))
+def daily_trend(orders: DataFrame, lines: DataFrame, period: Period) -> DataFrame:
+    """Delivered revenue for every day and currency, with moving, year-to-date and year-ago sums.
+
+    Nothing before `period` is counted, so its first days have shorter moving sums.
+    """
+    delivered = orders.where(is_delivered() & is_convertible() & within("placed_at", period))
     daily = (
-        valued_orders(delivered, shop.lines, "currency", day_of("placed_at").alias("day"))
+        valued_orders(delivered, lines, "currency", day_of("placed_at").alias("day"))
         .groupBy("currency", "day")
         .agg(F.count("*").alias("orders"), F.sum("cents").alias("cents"))
     )
@@ -125,7 +123,7 @@ def sales_daily_trend(
     )
 
 
-def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_times(orders: DataFrame) -> DataFrame:
     """Days to delivery per country and month: mean, exact median and 90th percentile, late share.
 
     An order is measured if it has both times and was not delivered before the day it was placed.
@@ -133,7 +131,7 @@ def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     taken = days_between("placed_at", "delivered_at")
     delivered = each_order(
-        Staged(spark, source_dir).orders.where(is_delivered()),
+        orders.where(is_delivered()),
         "country",
         month_of("placed_at").alias("month"),
         F.when(taken >= 0, taken).alias("days"),
@@ -161,3 +159,28 @@ def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
         late.alias("late_orders"),
         (late / F.sum(measured)).alias("late_share"),
     )
+
+
+def category_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show which categories bring the delivered revenue and items, in each currency."""
+    shop = Staged(spark, source_dir)
+    return sales_by_category(shop.orders, shop.lines)
+
+
+def sales_overview_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the sales dashboard its totals and subtotals by month, country and category."""
+    shop = Staged(spark, source_dir)
+    return roll_up_sales(shop.orders, shop.lines)
+
+
+def sales_daily_trend(
+    spark: SparkSession, source_dir: str, period: Period = TRADING_PERIOD
+) -> DataFrame:
+    """Give daily revenue without gaps, with the sums that show its trend through weekly swings."""
+    shop = Staged(spark, source_dir)
+    return daily_trend(shop.orders, shop.lines, period)
+
+
+def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report how long deliveries take in each country and month, and how many are late."""
+    return delivery_times(Staged(spark, source_dir).orders)

@@ -45,9 +45,7 @@ def _distinct_in_last(days: int) -> Column:
     return or_zero(F.hll_sketch_estimate(F.coalesce(F.hll_union(*parts), *parts)))
 
 
-def approx_active_customers(
-    spark: SparkSession, source_dir: str, period: Period = TRADING_PERIOD
-) -> DataFrame:
+def estimate_active_buyers(orders: DataFrame, period: Period) -> DataFrame:
     """Estimate the distinct buyers of the last 1, 30 and 365 days, for every day and country.
 
     The country 'ALL' covers orders from anywhere. Only one HyperLogLog sketch per day and country
@@ -56,8 +54,7 @@ def approx_active_customers(
     covered = period.starting_earlier(364)
     listed = F.when(F.col("country").isin(*COUNTRIES), F.col("country"))
     daily = (
-        Staged(spark, source_dir)
-        .orders.where(has_buyer() & within("placed_at", covered))
+        orders.where(has_buyer() & within("placed_at", covered))
         .groupBy(day_of("placed_at").alias("day"), listed.alias("country"))
         .agg(F.hll_sketch_agg(F.xxhash64("customer_id"), _REGISTER_BITS).alias("sketch"))
         .withColumn("country", F.explode(F.array("country", F.lit(ALL_COUNTRIES))))
@@ -74,17 +71,16 @@ def approx_active_customers(
     return estimates.where(within("day", period))
 
 
-def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def estimate_value_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of delivered orders' value per month.
 
     Currencies are kept apart. Each estimate is the total of a real order.
     """
-    shop = Staged(spark, source_dir)
     month = month_of("placed_at").alias("month")
     quantiles = F.percentile_approx("cents", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        each_order(shop.orders.where(is_delivered()), month, "currency")
-        .join(order_values(shop.lines.where(F.col("line_total").isNotNull())), "order_id")
+        each_order(orders.where(is_delivered()), month, "currency")
+        .join(order_values(lines.where(F.col("line_total").isNotNull())), "order_id")
         .groupBy("month", "currency")
         .agg(
             F.count("*").alias("orders"),
@@ -93,7 +89,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def approx_best_sellers(spark: SparkSession, source_dir: str, share: float = 0.005) -> DataFrame:
+def estimate_best_sellers(lines: DataFrame, share: float) -> DataFrame:
     """Find the products that hold at least `share` of all rows of order lines, in one pass.
 
     Repeated rows count. No such product is missed, and a count is off by at most a twentieth of
@@ -101,8 +97,7 @@ def approx_best_sellers(spark: SparkSession, source_dir: str, share: float = 0.0
     """
     counters = math.ceil(_COUNTERS_PER_SHARE / share)
     sketch = (
-        Staged(spark, source_dir)
-        .lines.where(F.col("product_id").isNotNull())
+        lines.where(F.col("product_id").isNotNull())
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(
             F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"),
@@ -114,7 +109,23 @@ def approx_best_sellers(spark: SparkSession, source_dir: str, share: float = 0.0
         )
     )
     frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"))
-    return (
-        sketch.select(frequent.alias("product_id", "estimated_lines"), "total_lines")
-        .where(F.col("estimated_lines") / F.col("total_lines") >= share)
-    )
+    estimates = sketch.select(frequent.alias("product_id", "estimated_lines"), "total_lines")
+    return estimates.where(F.col("estimated_lines") / F.col("total_lines") >= share)
+
+
+def approx_active_customers(
+    spark: SparkSession, source_dir: str, period: Period = TRADING_PERIOD
+) -> DataFrame:
+    """Estimate the daily, monthly and yearly active buyers of every day, per country and in all."""
+    return estimate_active_buyers(Staged(spark, source_dir).orders, period)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimate what a typical and a large order are worth, which bulk orders hide in an average."""
+    shop = Staged(spark, source_dir)
+    return estimate_value_quantiles(shop.orders, shop.lines)
+
+
+def approx_best_sellers(spark: SparkSession, source_dir: str, share: float = 0.005) -> DataFrame:
+    """Find the products that fill a notable share of all order lines, without shuffling them."""
+    return estimate_best_sellers(Staged(spark, source_dir).lines, share)

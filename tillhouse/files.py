@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -26,14 +27,17 @@ class Location:
         found = self._files.globStatus(self._path) or []
         return [status.getPath().toString() for status in found]
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def touch(self) -> None:
         """Create an empty file; fails if it is already there."""
         self._files.create(self._path, False).close()
 
+    def new_scratch_folder(self) -> str:
+        """Make a folder with a new name inside this one. It goes when the application ends."""
+        made = self._path.suffix(f"/scratch_{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return made.toString()
+
     def overlaps(self, other: Location) -> bool:
         """Whether one of the two is, or lies inside, the other."""
         shorter, longer = sorted((f"{self}/", f"{other}/"), key=len)

@@ -3,45 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.incremental.feed import DEFAULT_BATCHES, as_originals, in_batches, newest, recency
+from tillhouse.incremental.feed import DEFAULT_BATCHES, as_originals, in_batches, superseding
 from tillhouse.models.staging import Staged
 from tillhouse.session import trial_folder
-from tillhouse.sources import declared
-from tillhouse.storage.table import KeyedTable
+from tillhouse.sinks.table import KeyedTable
+from tillhouse.sources.declared import ORDERS, TIME, WHOLE
 
-VERSIONED_ORDER = (
-    declared.ORDERS.schema.add("update_id", declared.WHOLE).add("extracted_at", declared.TIME)
-)
-
-
-def superseding(table: KeyedTable, updates: DataFrame) -> DataFrame:
-    """The updates that are newer than what `table` holds, one per order.
-
-    The column `replaced` has the stored row, or null if the order is new.
-    """
-    stored = table.read(keys=updates).select(
-        "order_id", recency().alias("stored_recency"), F.struct("*").alias("replaced")
-    )
-    return (
-        newest(updates, "order_id")
-        .join(stored, "order_id", "left")
-        .where(F.col("replaced").isNull() | (recency() > F.col("stored_recency")))
-        .drop("stored_recency")
-    )
+_VERSIONED_ORDER = ORDERS.schema.add("update_id", WHOLE).add("extracted_at", TIME)
 
 
 class CurrentOrders:
     """A stored table with one row per order."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = KeyedTable(spark, f"{target}/current_orders", VERSIONED_ORDER, ["order_id"])
+        self.table = KeyedTable(spark, f"{target}/current_orders", _VERSIONED_ORDER, ["order_id"])
+
+    def is_started(self) -> bool:
+        return self.table.exists()
 
     def start(self, orders: DataFrame) -> None:
-        """Load the staged orders, unless an earlier run has."""
-        if not self.table.exists():
-            self.table.overwrite(as_originals(orders))
+        """Fill the table with the staged orders, unless an earlier run has."""
+        if not self.is_started():
+            self.table.overwrite(as_originals(orders, "order_id"))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of staged updates. Only the orders that change are written."""
@@ -61,7 +45,8 @@ def upsert_orders(
     """
     shop = Staged(spark, source_dir)
     orders = CurrentOrders(spark, target or trial_folder(spark))
-    orders.start(shop.orders)
+    if not orders.is_started():
+        orders.start(shop.orders)
     for batch in in_batches(shop.order_updates, batches):
         orders.merge(batch)
     return orders.read()

@@ -11,8 +11,8 @@ from tillhouse.models.staging import Staged
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ordered import Following, Preceding, RunningSum, in_order
 from tillhouse.session import trial_folder
+from tillhouse.sinks.table import KeyedTable
 from tillhouse.sources import declared
-from tillhouse.storage.table import KeyedTable
 
 _ATTRIBUTES = [name for name in declared.CUSTOMERS.columns if name != "customer_id"]
 
@@ -49,11 +49,14 @@ class CustomerHistory:
     def __init__(self, spark: SparkSession, target: str) -> None:
         self.table = KeyedTable(spark, f"{target}/customer_history", _STATES, ["customer_id"])
 
+    def is_started(self) -> bool:
+        return self.table.exists()
+
     def start(self, customers: DataFrame) -> None:
         """Store the staged customers as first versions, unless an earlier run has."""
-        if not self.table.exists():
+        if not self.is_started():
             first = {"version": F.lit(1), "valid_to": F.lit(None).cast(declared.TIME)}
-            self.table.overwrite(as_originals(customers).withColumns(first))
+            self.table.overwrite(as_originals(customers, "customer_id").withColumns(first))
 
     def merge(self, updates: DataFrame) -> None:
         """Fit a batch of staged updates in, rewriting only the customers it names."""
@@ -73,43 +76,26 @@ class CustomerHistory:
         )
 
 
-def customer_history_snapshot(
-    spark: SparkSession, source_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """Keep the full history of each account as numbered versions with validity periods.
-
-    A null `valid_from` means from the beginning. `valid_to` is exclusive, and null for the
-    current version. Of updates extracted at the same instant only the last counts.
-    """
-    shop = Staged(spark, source_dir)
-    history = CustomerHistory(spark, target or trial_folder(spark))
-    history.start(shop.customers)
-    for batch in in_batches(shop.customer_updates, batches):
-        history.merge(batch)
-    return history.read()
-
-
-def orders_with_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Attach to each order the customer's details as they were known when it was placed.
+def attach_versions(orders: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Give each order the latest version of its customer that was extracted by `placed_at`.
 
     Orders and versions are sorted into one timeline per customer, and each order takes the
     version before it. Joining them would pair every order of a customer with every version.
     """
-    shop = Staged(spark, source_dir)
     details = ("last_name", "email", "city", "is_active")
-    originals = as_originals(shop.customers.select("customer_id", *details))
-    updates = shop.customer_updates.select(*originals.columns).distinct()
-    versions = stack([originals, updates]).select(
+    originals = as_originals(customers.select("customer_id", *details), "customer_id")
+    versions = stack([originals, updates.select(*originals.columns).distinct()]).select(
         "customer_id",
         F.col("extracted_at").alias("time"),
         "update_id",
         F.struct("update_id", *details).alias("account"),
     )
-    orders = each_order(shop.orders, "customer_id", F.col("placed_at").alias("time"))
+    placed = each_order(orders, "customer_id", F.col("placed_at").alias("time"))
     # Nulls sort first: the original before any time, and a version before an order of its instant.
-    timeline = in_order(stack([versions, orders]), ["customer_id"], ["time", "order_id", "update_id"])
+    sequence = ["time", "order_id", "update_id"]
+    timeline = in_order(stack([versions, placed]), ["customer_id"], sequence)
     known = F.col("known")
-    source = F.when(known.isNull(), "none").when(known.update_id.isNull(), "raw").otherwise("update")
+    source = F.when(known.isNull(), "none").when(known.update_id.isNull(), "raw")
     return (
         timeline.with_measures(known=Preceding(F.col("account")))
         .rows.where(F.col("account").isNull())
@@ -117,7 +103,30 @@ def orders_with_customer_version(spark: SparkSession, source_dir: str) -> DataFr
             "order_id",
             "customer_id",
             F.col("time").alias("placed_at"),
-            source.alias("version_source"),
+            source.otherwise("update").alias("version_source"),
             "known.*",
         )
     )
+
+
+def customer_history_snapshot(
+    spark: SparkSession, source_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Keep the full history of each account as numbered versions with validity periods.
+
+    A null `valid_from` means from the beginning. `valid_to` is exclusive, and null for the
+    current version. Of updates extracted at the same instant only the last counts.
+    """
+    shop = Staged(spark, source_dir)
+    history = CustomerHistory(spark, target or trial_folder(spark))
+    if not history.is_started():
+        history.start(shop.customers)
+    for batch in in_batches(shop.customer_updates, batches):
+        history.merge(batch)
+    return history.read()
+
+
+def orders_with_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attach to each order the customer's details as they were known when it was placed."""
+    shop = Staged(spark, source_dir)
+    return attach_versions(shop.orders, shop.customers, shop.customer_updates)

@@ -1,4 +1,9 @@
-"""Daily sales that follow the orders as they change, one affected day at a time."""
+"""Daily sales that follow the orders as they change.
+
+A changed order takes back what its previous version added, and adds what the new one does. Sums
+are in whole cents, so this is exact, and it touches only the days that the order left or came
+to. The other orders of those days are not read again.
+"""
 
 from __future__ import annotations
 
@@ -6,49 +11,72 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.dates import day_of, midnight
 from tillhouse.functions.money import amount, cents
-from tillhouse.incremental.feed import DEFAULT_BATCHES, as_originals, in_batches
-from tillhouse.incremental.current_orders import superseding
+from tillhouse.incremental.feed import DEFAULT_BATCHES, as_originals, in_batches, superseding
 from tillhouse.models.categories import order_contents
 from tillhouse.models.orders import is_delivered
 from tillhouse.models.staging import Staged
-from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.frames import as_rows
+from tillhouse.operators.joins import with_key_in
 from tillhouse.session import trial_folder
-from tillhouse.storage.table import KeyedTable
+from tillhouse.sinks.table import KeyedTable
+from tillhouse.sinks.totals import add_to
+
+_KEY = ("date", "country", "currency", "primary_category")
+_GROUP = "date timestamp_ntz, country string, currency string, primary_category string"
 
-# What each order adds to the sales, and what the version that it replaced had added.
-_ORDERS = """
+# What an order adds to the sales, and what the version that it replaced had added; each is null
+# unless that version was delivered.
+_SALE = f"struct<{_GROUP}, cents bigint, items bigint>"
+_ORDERS = f"""
     order_id string, update_id bigint, extracted_at timestamp_ntz,
-    date timestamp_ntz, is_sale boolean, earlier_date timestamp_ntz, was_sale boolean,
-    country string, currency string, primary_category string, order_total double, total_items bigint
+    sale {_SALE}, replaced_sale {_SALE}
 """
-_SALES = """
-    date timestamp_ntz, country string, currency string, primary_category string,
-    total_orders bigint, total_revenue double, total_items_sold bigint
+
+# A sum is unknown rather than 0 while no order has a value for it, so such orders are counted.
+_SALES = f"""
+    {_GROUP}, total_orders bigint,
+    cents bigint, orders_with_cents bigint, items bigint, orders_with_items bigint
 """
 
 
-def _date(placed_at: str) -> Column:
-    return midnight(day_of(placed_at))
+def _with_sale(versions: DataFrame, lines: DataFrame) -> DataFrame:
+    wanted = lines.select("order_line_id", "order_id", "category", "quantity", "line_total")
+    sale = F.struct(
+        midnight(day_of("placed_at")).alias("date"),
+        "country",
+        "currency",
+        "primary_category",
+        cents("order_total").alias("cents"),
+        F.col("total_items").alias("items"),
+    )
+    valued = versions.join(order_contents(wanted.distinct()), "order_id", "left")
+    return valued.withColumn("sale", F.when(is_delivered(), sale))
 
 
-def _contributions(versions: DataFrame, lines: DataFrame) -> DataFrame:
-    once = lines.select("order_line_id", "order_id", "category", "quantity", "line_total").distinct()
-    valued = versions.join(order_contents(once), "order_id", "left")
-    return valued.withColumns({"date": _date("placed_at"), "is_sale": is_delivered()})
+def _net_change(orders: DataFrame) -> DataFrame:
+    """What newly stored orders add to the groups that they are in, and take from those left."""
+    entries = [
+        {"sign": F.lit(1), "entry": F.col("sale")},
+        {"sign": F.lit(-1), "entry": F.col("replaced_sale")},
+    ]
+    sign = F.col("sign")
 
+    def net(figure: str) -> list[Column]:
+        known = F.when(F.col(figure).isNotNull(), sign)
+        return [
+            sum_or_zero(sign * F.col(figure)).alias(figure),
+            sum_or_zero(known).alias(f"orders_with_{figure}"),
+        ]
 
-def _sum_up(orders: DataFrame) -> DataFrame:
     return (
-        orders.where("is_sale")
-        .groupBy("date", "country", "currency", "primary_category")
-        .agg(
-            F.count("*").alias("total_orders"),
-            amount(F.sum(cents("order_total"))).alias("total_revenue"),
-            F.sum("total_items").alias("total_items_sold"),
-        )
+        orders.select(as_rows(entries))
+        .where(F.col("entry").isNotNull())
+        .select("sign", "entry.*")
+        .groupBy(*_KEY)
+        .agg(F.sum(sign).alias("total_orders"), *net("cents"), *net("items"))
     )
 
 
@@ -60,43 +88,41 @@ class DailySales:
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        folder = f"{target}/daily_sales"
-        self.orders = KeyedTable(spark, f"{folder}/orders", StructType.fromDDL(_ORDERS), ["order_id"])
-        self.sales = KeyedTable(spark, f"{folder}/sales", StructType.fromDDL(_SALES), ["date"])
+        orders, sales = StructType.fromDDL(_ORDERS), StructType.fromDDL(_SALES)
+        self.orders = KeyedTable(spark, f"{target}/daily_sales/orders", orders, ["order_id"])
+        self.sales = KeyedTable(spark, f"{target}/daily_sales/sales", sales, _KEY)
+
+    def is_started(self) -> bool:
+        return self.orders.exists()
 
     def start(self, orders: DataFrame, lines: DataFrame) -> None:
         """Build both tables from the staged orders and lines, unless an earlier run has."""
-        if not self.orders.exists():
-            originals = _contributions(as_originals(orders), lines)
-            nothing_replaced = {"earlier_date": F.col("date"), "was_sale": F.lit(False)}
-            self.orders.overwrite(originals.withColumns(nothing_replaced))
-        self._catch_up()
+        if not self.is_started():
+            originals = _with_sale(as_originals(orders, "order_id"), lines)
+            self.orders.overwrite(originals.withColumn("replaced_sale", F.lit(None).cast(_SALE)))
+        self.catch_up()
 
     def merge(self, updates: DataFrame, lines: DataFrame) -> None:
         """Apply a batch of staged updates, and refresh the days that orders came to or left."""
-        self._catch_up()
-        changed = superseding(self.orders, updates).withColumns(
-            {"earlier_date": F.col("replaced.date"), "was_sale": F.col("replaced.is_sale")}
-        )
-        their_lines = lookup(lines, updates.select("order_id").distinct(), "order_id", "semi")
-        self.orders.upsert(_contributions(changed, their_lines))
-        self._catch_up()
+        self.catch_up()
+        changed = superseding(self.orders, updates)
+        changed = changed.withColumn("replaced_sale", F.col("replaced.sale"))
+        self.orders.upsert(_with_sale(changed, with_key_in(lines, updates, "order_id")))
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Add the latest version of the orders to the sales, if that is still to be done."""
+        if self.sales.version < self.orders.version:
+            change = _net_change(self.orders.last_written())
+            add_to(self.sales, change, remove_if=F.col("total_orders") == 0)
 
     def read(self) -> DataFrame:
-        return self.sales.read()
-
-    def _catch_up(self) -> None:
-        if self.sales.version == self.orders.version:
-            return
-        changed = self.orders.last_written()
-        if not self.sales.exists():
-            self.sales.overwrite(_sum_up(changed))
-            return
-        came_to = changed.where("is_sale").select("date")
-        left = changed.where("was_sale").select(F.col("earlier_date").alias("date"))
-        days = stack([came_to, left]).distinct()
-        on_those_days = lookup(self.orders.read(), days, "date", "semi", nulls_match=True)
-        self.sales.upsert(_sum_up(on_those_days), clear=days)
+        return self.sales.read().select(
+            *_KEY,
+            "total_orders",
+            F.when(F.col("orders_with_cents") > 0, amount("cents")).alias("total_revenue"),
+            F.when(F.col("orders_with_items") > 0, F.col("items")).alias("total_items_sold"),
+        )
 
 
 def incremental_sales_daily(
@@ -104,12 +130,15 @@ def incremental_sales_daily(
 ) -> DataFrame:
     """Keep delivered sales per day, country, currency and primary category current.
 
-    Only the days that an update touches are summed again. Unlike in the daily mart, repeated
-    rows count once.
+    Only the days that an update touches are written. Unlike in the daily mart, repeated rows
+    count once.
     """
     shop = Staged(spark, source_dir)
     sales = DailySales(spark, target or trial_folder(spark))
-    sales.start(shop.orders, shop.lines)
+    if sales.is_started():
+        sales.catch_up()
+    else:
+        sales.start(shop.orders, shop.lines)
     for batch in in_batches(shop.order_updates, batches):
         sales.merge(batch, shop.lines)
     return sales.read()

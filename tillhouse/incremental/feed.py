@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sinks.table import KeyedTable
+
 DEFAULT_BATCHES = 2
 
 
-def in_batches(updates: DataFrame, count: int) -> Iterator[DataFrame]:
+def in_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     """The whole feed as up to `count` batches of consecutive `update_id`s.
 
     That is the order in which the updates were sent, which is not always that of their age.
@@ -19,25 +19,43 @@ def in_batches(updates: DataFrame, count: int) -> Iterator[DataFrame]:
         raise ValueError(f"There must be at least one batch, not {count}")
     first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
     if first is None:
-        return
+        return []
     width = (last - first) // count + 1
-    for start in range(first, last + 1, width):
-        yield updates.where(F.col("update_id").between(start, min(start + width - 1, last)))
+    return [
+        updates.where(F.col("update_id").between(start, min(start + width - 1, last)))
+        for start in range(first, last + 1, width)
+    ]
 
 
-def recency() -> Column:
+def _recency() -> Column:
     """Sorts versions from old to new. An original row has neither field, and comes first."""
     return F.struct("extracted_at", "update_id")
 
 
 def newest(versions: DataFrame, *key: str) -> DataFrame:
     """The newest version for each `key`. As an aggregate, it thins a hot key before the shuffle."""
-    payload = F.struct(*versions.drop(*key).columns)
-    return versions.groupBy(*key).agg(F.max_by(payload, recency()).alias("row")).select(*key, "row.*")
+    row = F.max_by(F.struct(*versions.drop(*key).columns), _recency())
+    return versions.groupBy(*key).agg(row.alias("row")).select(*key, "row.*")
+
+
+def superseding(table: KeyedTable, updates: DataFrame) -> DataFrame:
+    """The updates that are newer than the one row that `table` holds per key, one per key.
+
+    The column `replaced` has the stored row, or null if the key is new.
+    """
+    stored = table.read(keys=updates).select(
+        *table.key, _recency().alias("stored_recency"), F.struct("*").alias("replaced")
+    )
+    return (
+        newest(updates, *table.key)
+        .join(stored, table.key, "left")
+        .where(F.col("stored_recency").isNull() | (_recency() > F.col("stored_recency")))
+        .drop("stored_recency")
+    )
 
 
-def as_originals(rows: DataFrame) -> DataFrame:
-    """Source rows, once each, as the versions that every update is newer than."""
-    return rows.distinct().withColumns(
+def as_originals(rows: DataFrame, key: str) -> DataFrame:
+    """Source rows, once per `key`, as the versions that every update is newer than."""
+    return rows.dropDuplicates([key]).withColumns(
         {"update_id": F.lit(None).cast("bigint"), "extracted_at": F.lit(None).cast("timestamp_ntz")}
     )

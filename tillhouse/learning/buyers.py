@@ -12,7 +12,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.dates import days_between, on_date
 from tillhouse.functions.money import sum_in_usd
 from tillhouse.learning.linear import STABLE_DECIMALS, fit_probability, fit_rate
@@ -75,14 +74,11 @@ def _habits(horizon: int) -> list[Column]:
     ]
 
 
-def churn_prediction(
-    spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF, days: int = CHURN_AFTER_DAYS
-) -> DataFrame:
+def predict_churn(orders: DataFrame, cut_off: date, days: int) -> DataFrame:
     """How likely each buyer is to place no order in the `days` from the cut-off on.
 
     `churned` is what then happened.
     """
-    orders = Staged(spark, source_dir).orders
     known = orders.where(has_buyer() & placed_before(cut_off + timedelta(days)))
     training, buyers = _snapshots(each_order(known, "customer_id", "placed_at"), cut_off, days)
     churned = F.col("later_orders") == 0
@@ -94,21 +90,18 @@ def churn_prediction(
     )
 
 
-def customer_value_forecast(
-    spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF, days: int = 90
-) -> DataFrame:
+def predict_value(orders: DataFrame, lines: DataFrame, cut_off: date, days: int) -> DataFrame:
     """Each buyer's expected delivered revenue, in US dollars, in the `days` from the cut-off on.
 
     It is a learned number of orders times the buyer's usual order value. `actual_usd` is what
     they then spent.
     """
-    shop = Staged(spark, source_dir)
     revenue = [
         sum_in_usd(F.when(_is_past(), F.col("cents"))).alias("past_usd"),
         sum_in_usd(F.when(~_is_past(), F.col("cents"))).alias("actual_usd"),
     ]
-    orders = purchases(shop.orders, shop.lines, before=cut_off + timedelta(days))
-    training, buyers = _snapshots(orders, cut_off, days, revenue)
+    bought = purchases(orders, lines, before=cut_off + timedelta(days))
+    training, buyers = _snapshots(bought, cut_off, days, revenue)
     expected_orders = fit_rate(training, F.col("later_orders"), _habits(days))
 
     spent = F.greatest("past_usd", F.lit(0.0))
@@ -116,3 +109,18 @@ def customer_value_forecast(
     usual_value = (spent + (average or 0) * _PRIOR_ORDERS) / (F.col("orders") + _PRIOR_ORDERS)
     predicted = (expected_orders * usual_value).alias("predicted_usd")
     return buyers.select("customer_id", "past_usd", "actual_usd", predicted)
+
+
+def churn_prediction(
+    spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF, days: int = CHURN_AFTER_DAYS
+) -> DataFrame:
+    """Learn which buyers are about to stop ordering, while there is still time to keep them."""
+    return predict_churn(Staged(spark, source_dir).orders, cut_off, days)
+
+
+def customer_value_forecast(
+    spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF, days: int = 90
+) -> DataFrame:
+    """Predict what each buyer will spend in the coming quarter."""
+    shop = Staged(spark, source_dir)
+    return predict_value(shop.orders, shop.lines, cut_off, days)

@@ -21,22 +21,22 @@ from tillhouse.shop import COUNTRIES, ORDER_STATUSES
 _USUAL_LINES = 5
 
 
-def _orders_in_context(shop: Staged) -> DataFrame:
+def _in_context(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The settled orders, with their value and when their customer registered and first ordered."""
     # Orders of any status count as a first order, so no outcome leaks into the features.
-    first_orders = shop.orders.groupBy("customer_id").agg(F.min("placed_at").alias("first_at"))
-    buyers = first_orders.join(each_customer(shop.customers, "registered_at"), "customer_id", "left")
+    first_orders = orders.groupBy("customer_id").agg(F.min("placed_at").alias("first_at"))
+    buyers = first_orders.join(each_customer(customers, "registered_at"), "customer_id", "left")
     settled = F.col("status").isin(*ORDER_STATUSES) & F.col("placed_at").isNotNull()
-    orders = valued_orders(
-        shop.orders.where(settled),
-        shop.lines,
+    valued = valued_orders(
+        orders.where(settled),
+        lines,
         "customer_id",
         "country",
         "currency",
         "placed_at",
         is_cancelled().alias("is_cancelled"),
     )
-    return lookup(orders, buyers, "customer_id").drop("customer_id")
+    return lookup(valued, buyers, "customer_id").drop("customer_id")
 
 
 def _features() -> list[Column]:
@@ -53,13 +53,21 @@ def _features() -> list[Column]:
     ]
 
 
-def cancellation_risk(spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
+def predict_cancellations(
+    orders: DataFrame, lines: DataFrame, customers: DataFrame, cut_off: date
+) -> DataFrame:
     """How likely each order from the cut-off on is to be cancelled, learned from earlier orders.
 
     `is_cancelled` is what then happened.
     """
-    orders = materialize(_orders_in_context(Staged(spark, source_dir)))
-    risk = fit_probability(orders.where(placed_before(cut_off)), F.col("is_cancelled"), _features())
-    return orders.where(~placed_before(cut_off)).select(
+    settled, is_history = materialize(_in_context(orders, lines, customers)), placed_before(cut_off)
+    risk = fit_probability(settled.where(is_history), F.col("is_cancelled"), _features())
+    return settled.where(~is_history).select(
         "order_id", "is_cancelled", risk.alias("cancel_probability")
     )
+
+
+def cancellation_risk(spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
+    """Learn which new orders are likely to be cancelled, so that they are confirmed first."""
+    shop = Staged(spark, source_dir)
+    return predict_cancellations(shop.orders, shop.lines, shop.customers, cut_off)

@@ -36,7 +36,8 @@ def _standardised(buyers: DataFrame) -> list[Column]:
         )
     ).first()
     return [
-        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
     ]
 
 
@@ -66,20 +67,15 @@ def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Col
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def customer_behaviour_clusters(
-    spark: SparkSession,
-    source_dir: str,
-    as_of: date = REPORTING_DATE,
-    clusters: int = 5,
-    seed: int = 42,
+def cluster_buyers(
+    orders: DataFrame, lines: DataFrame, as_of: date, clusters: int, seed: int
 ) -> DataFrame:
     """Group buyers by recency, frequency and spend in US dollars, with k-means.
 
     Clusters are numbered from 0, the most recent buyers first.
     """
-    shop = Staged(spark, source_dir)
     buyers = materialize(
-        purchases(shop.orders, shop.lines, before=as_of)
+        purchases(orders, lines, before=as_of)
         .groupBy("customer_id")
         .agg(
             days_between(F.max("placed_at"), on_date(as_of)).alias("recency_days"),
@@ -89,3 +85,15 @@ def customer_behaviour_clusters(
     )
     point = _standardised(buyers)
     return buyers.withColumn("cluster", _nearest(point, _centres(buyers, point, clusters, seed)))
+
+
+def customer_behaviour_clusters(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: date = REPORTING_DATE,
+    clusters: int = 5,
+    seed: int = 42,
+) -> DataFrame:
+    """Learn groups of buyers who behave alike, as an alternative to the four fixed segments."""
+    shop = Staged(spark, source_dir)
+    return cluster_buyers(shop.orders, shop.lines, as_of, clusters, seed)

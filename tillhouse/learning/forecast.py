@@ -32,15 +32,13 @@ def _calendar_features(opening_day: date) -> list[Column]:
     ]
 
 
-def daily_demand_forecast(
-    spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF, period: Period = TRADING_PERIOD
-) -> DataFrame:
+def forecast_orders(orders: DataFrame, cut_off: date, period: Period) -> DataFrame:
     """Forecast each country's daily orders from the cut-off to the end of `period`.
 
     The shape is learned from the period's earlier days, and its level is set to match the four
     weeks before the cut-off. Their plain mean is given as a baseline to judge the forecast by.
     """
-    days = materialize(daily_orders(Staged(spark, source_dir).orders, period))
+    days = materialize(daily_orders(orders, period))
     is_history = F.col("day") < on_date(cut_off)
     shape = fit_rate(days.where(is_history), F.col("orders"), _calendar_features(period.first))
 
@@ -62,3 +60,10 @@ def daily_demand_forecast(
         )
         .where(~is_history)
     )
+
+
+def daily_demand_forecast(
+    spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF, period: Period = TRADING_PERIOD
+) -> DataFrame:
+    """Forecast each country's daily orders through the late-November peak, to plan capacity."""
+    return forecast_orders(Staged(spark, source_dir).orders, cut_off, period)

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.models.orders import each_order, has_buyer, is_delivered, placed_before
 from tillhouse.models.staging import Staged
+from tillhouse.operators.baskets import number_baskets
 from tillhouse.operators.frames import as_rows, numbers_up_to, stack
 from tillhouse.operators.itemsets import frequent_pairs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import in_order, row_number, top
-from tillhouse.session import materialize
+from tillhouse.session import scratch_table
 
 CUT_OFF = date(2024, 10, 1)
 
@@ -29,22 +30,22 @@ _RULE_MIN_BASKETS = 2
 _RULE_MIN_CONFIDENCE = 0.02
 
 
-def _history(shop: Staged, cut_off: date) -> DataFrame:
-    """One row per delivered order before the cut-off and catalogue product on it, with the buyer."""
-    delivered = shop.orders.where(is_delivered() & has_buyer() & placed_before(cut_off))
-    bought = shop.lines.select("order_id", "product_id").distinct()
-    listed = lookup(bought, shop.products.select("product_id"), "product_id", "semi")
+def _history(orders: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date) -> DataFrame:
+    """One row per delivered order before the cut-off and listed product on it, with the buyer."""
+    delivered = orders.where(is_delivered() & has_buyer() & placed_before(cut_off))
+    bought = lines.select("order_id", "product_id").distinct()
+    listed = lookup(bought, products.select("product_id"), "product_id", "semi")
     return lookup(listed, each_order(delivered, "customer_id"), "order_id", "inner")
 
 
 def _rules(history: DataFrame) -> DataFrame:
     """For a `product_id`, the share of its baskets, or `confidence`, that hold a `companion`."""
-    baskets = history.selectExpr("order_id AS basket", "product_id AS item")
+    baskets = number_baskets(history.select("order_id", "product_id"))
     both_ways = [
         {
-            "product_id": F.col(f"{given}.item"),
-            "companion": F.col(f"{other}.item"),
-            "confidence": F.col("together") / F.col(f"{given}.baskets"),
+            "product_id": F.col(f"{given}.name"),
+            "companion": F.col(f"{other}.name"),
+            "confidence": F.col("together") / F.col(f"{given}.holders"),
         }
         for given, other in (("a", "b"), ("b", "a"))
     ]
@@ -63,13 +64,13 @@ def _chart(owned: DataFrame) -> DataFrame:
     return ordered.with_measures(place=row_number()).rows.select("product_id", "buyers", "place")
 
 
-def product_recommendations(
-    spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF, count: int = 10
+def recommend(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date, count: int
 ) -> DataFrame:
     """Recommend to each buyer `count` products that they had not bought by the cut-off."""
-    history = materialize(_history(Staged(spark, source_dir), cut_off))
-    owned = materialize(history.select("customer_id", "product_id").distinct())
-    chart = materialize(_chart(owned))
+    history = scratch_table(_history(orders, lines, products, cut_off))
+    owned = scratch_table(history.select("customer_id", "product_id").distinct())
+    chart = scratch_table(_chart(owned))
     buyers = owned.groupBy("customer_id").agg((F.count("*") + count).alias("chart_depth"))
 
     by_rule = owned.join(_rules(history), "product_id")
@@ -89,3 +90,11 @@ def product_recommendations(
     score = F.col("affinity").cast("double") + F.col("buyers") / buyers.count()
     best = top(candidates, count, ["customer_id"], [score.desc(), "place"])
     return best.select("customer_id", "rank", "product_id")
+
+
+def product_recommendations(
+    spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF, count: int = 10
+) -> DataFrame:
+    """Pick for each buyer the products they are most likely to want next."""
+    shop = Staged(spark, source_dir)
+    return recommend(shop.orders, shop.lines, shop.products, cut_off, count)

@@ -24,12 +24,14 @@ WHERE order_id IS NOT NULL
 GROUP BY order_id
 """
 
-# Totals have no null order_id, so <=> matches what = would; as in operators.joins.lookup, it
-# lets Spark split an order that was sent very many times.
+# The second condition changes no match. It gives the join shuffles of its own, which lets Spark
+# split an order that was sent very many times; see operators.joins.lookup. A query that uses none
+# of the totals does not read the lines at all.
 _ORDERS_WITH_TOTALS = """
 SELECT header.*, totals.* EXCEPT (order_id)
 FROM {orders} header
-LEFT JOIN {totals} totals ON totals.order_id <=> header.order_id
+LEFT JOIN {totals} totals
+       ON totals.order_id = header.order_id AND isnull(totals.order_id) = isnull(header.order_id)
 """
 
 # Spark can split the hot keys on both sides of an inner join, but only on one side of an outer
@@ -111,7 +113,7 @@ def total_lines_by_order(lines: DataFrame) -> DataFrame:
 
 
 def with_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
-    """Sales: the rows of `orders` with every column of `totals`, null for an order without lines."""
+    """Sales: the rows of `orders` with every column of `totals`, null without lines."""
     return orders.sparkSession.sql(_ORDERS_WITH_TOTALS, orders=orders, totals=totals)
 
 

@@ -2,6 +2,7 @@
 
 Repeated rows are exact copies, so it is enough to deduplicate the columns a job uses. Spark does
 so on the map side first, which keeps a row that was sent a million times out of the shuffle.
+Orders and customers come out partitioned by their id, so a join on it needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def placed_before(day: date) -> Column:
 
 def each_order(orders: DataFrame, *columns: Column | str) -> DataFrame:
     """`order_id` and `columns`, once per order."""
-    return orders.select("order_id", *columns).distinct()
+    return orders.select("order_id", *columns).dropDuplicates(["order_id"])
 
 
 def each_line(lines: DataFrame, *columns: Column | str) -> DataFrame:
@@ -59,7 +60,7 @@ def each_payment(payments: DataFrame, *columns: Column | str) -> DataFrame:
 
 def each_customer(customers: DataFrame, *columns: Column | str) -> DataFrame:
     """`customer_id` and `columns`, once per customer."""
-    return customers.select("customer_id", *columns).distinct()
+    return customers.select("customer_id", *columns).dropDuplicates(["customer_id"])
 
 
 def order_values(lines: DataFrame) -> DataFrame:

@@ -42,6 +42,9 @@ class StagingModel:
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
         return self.stage(self.source.read(spark, source_dir))
 
+    def stream(self, spark: SparkSession, source_dir: str, batch_bytes: int) -> DataFrame:
+        return self.stage(self.source.stream(spark, source_dir, batch_bytes))
+
     def query(self, raw_table: str) -> str:
         return f"SELECT {', '.join(self.expressions)} FROM {raw_table}"
 

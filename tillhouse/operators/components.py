@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import as_rows
 from tillhouse.operators.joins import lookup
-from tillhouse.session import trial_folder, write_and_read
+from tillhouse.session import scratch_folder, write_and_read
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(
         F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     ).where(F.col("node") != F.col("root"))
-    folder = trial_folder(edges.sparkSession)
+    folder = scratch_folder(edges.sparkSession)
     for step in count():
         # Unlike a checkpoint, a file resets Spark's size estimate, which squares at each join.
         links = write_and_read(links.distinct(), f"{folder}/links_{step % 2}")

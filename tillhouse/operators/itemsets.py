@@ -1,4 +1,4 @@
-"""Frequent pairs and larger sets of items, from distinct (`basket`, `item`) rows.
+"""Frequent pairs and larger sets of items.
 
 Counts are exact and baskets of any size take part. A basket is never gathered into one row, and
 a huge one is never paired with itself: it is only asked about pairs that were seen elsewhere.
@@ -9,89 +9,88 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.baskets import SMALL_BASKET, Baskets
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup, tiled_join
+from tillhouse.operators.joins import lookup, tiled_join, with_count
 from tillhouse.operators.ordered import top
-from tillhouse.session import materialize
+from tillhouse.session import scratch_table
 
-# Up to this size, listing a basket's pairs costs only a few rows per item.
-SMALL_BASKET = 16
 
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The pairs that are `together` in at least `min_baskets`.
 
-def with_count(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the number of rows that share the row's `key`."""
-    return lookup(rows, rows.groupBy(key).agg(F.count("*").alias(name)), key, "inner")
-
-
-def pair_occurrences(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """Every (`basket`, `a`, `b`) of each pair that shares `min_baskets`, and some of rarer pairs.
-
-    `a` and `b` are structs of an item's number of `baskets` and the `item`, the rarer item first.
-
-    This is prefix filtering. Of the baskets that hold a frequent pair, the smallest cannot be
-    among the `min_baskets - 1` largest of either item. Each item therefore sits those out while
-    pairs are listed, and they are looked at afterwards for the pairs that came up.
+    `a`, the rarer item, and `b` are structs of an item's `name` and its number of `holders`.
     """
-    frequent = with_count(contents, "item", "baskets").where(F.col("baskets") >= min_baskets)
-    ranked = frequent.select("basket", F.struct("baskets", "item").alias("item"))
-    members = materialize(with_count(ranked, "basket", "size"))
-
-    large = members.where(F.col("size") > SMALL_BASKET)
-    sat_out = top(large, min_baskets - 1, ["item"], [F.desc("size"), "basket"])
-    sat_out = sat_out.select("basket", "item")
-    listed = stack(
-        [
-            members.where(F.col("size") <= SMALL_BASKET),
-            large.join(sat_out, ["basket", "item"], "anti"),
-        ]
+    pairs = (
+        _pair_occurrences(baskets, min_baskets)
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("together"))
+        .where(F.col("together") >= min_baskets)
     )
+    return baskets.describe(baskets.describe(pairs, "a"), "b")
 
-    def as_side(rows: DataFrame, side: str) -> DataFrame:
-        return rows.withColumnRenamed("item", side)
-
-    found = tiled_join(as_side(listed, "a"), as_side(listed, "b"), "basket", "size")
-    found = materialize(found.where(F.col("a") < F.col("b")).select("basket", "a", "b"))
-
-    pairs = found.select("a", "b").distinct()
-    missed = [
-        pairs.join(as_side(sat_out, one), one).join(as_side(large, other), ["basket", other], "semi")
-        for one, other in (("a", "b"), ("b", "a"))
-    ]
-    return stack([found, stack(missed).distinct()])
-
-
-def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs `a`, `b`, as in `pair_occurrences`, that are `together` in `min_baskets` or more."""
-    counted = pair_occurrences(contents, min_baskets).groupBy("a", "b").count()
-    return counted.where(F.col("count") >= min_baskets).withColumnRenamed("count", "together")
 
-
-def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """All sets of two or more `items` that are `together` in at least `min_baskets`.
+def frequent_sets(baskets: Baskets, min_baskets: int, min_items: int = 2) -> DataFrame:
+    """The sorted `names` of all sets of `min_items` or more that are `together` in `min_baskets`.
 
     Sets grow by one item at each pass: two frequent sets in a basket that differ only in their
     last item make a candidate. Items go from rare to common, so a set is only ever extended by
     items commoner than its own, and a best seller adds next to nothing to the join.
     """
-    occurrences = pair_occurrences(contents, min_baskets).select(
-        "basket", F.array("a.item").alias("stem"), F.col("b").alias("last")
+    if min_items < 2:
+        raise ValueError(f"A set has at least two items, not {min_items}")
+    candidates = _pair_occurrences(baskets, min_baskets).select(
+        "basket", F.array("a").alias("stem"), F.col("b").alias("last")
     )
     levels = []
-    while True:
-        counted = occurrences.groupBy("stem", "last").agg(F.count("*").alias("together"))
-        frequent = materialize(counted.where(F.col("together") >= min_baskets))
+    while not levels or not levels[-1].isEmpty():
+        frequent = scratch_table(with_count(candidates, ["stem", "last"], "together", min_baskets))
         levels.append(frequent)
-        forks = with_count(frequent, "stem", "branches").where(F.col("branches") > 1)
-        if forks.isEmpty():
-            break
-        viable = materialize(occurrences.join(forks, ["stem", "last"], "semi"))
-        occurrences = (
-            viable.join(viable.withColumnRenamed("last", "next"), ["basket", "stem"])
+        siblings = frequent.select("basket", "stem", F.col("last").alias("next"))
+        candidates = (
+            frequent.join(siblings, ["basket", "stem"])
             .where(F.col("last") < F.col("next"))
-            .select("basket", _items().alias("stem"), F.col("next").alias("last"))
+            .select("basket", _whole_set().alias("stem"), F.col("next").alias("last"))
         )
-    return stack(levels).select(_items().alias("items"), "together")
+    sets = stack(levels).select(_whole_set().alias("items"), "together")
+    wanted = sets.where(F.size("items") >= min_items).distinct()
+    # Each list below is as long as its set.
+    return (
+        baskets.describe(wanted.withColumn("item", F.explode("items")), "item")
+        .groupBy("items", "together")
+        .agg(F.sort_array(F.collect_list("item.name")).alias("names"))
+        .drop("items")
+    )
+
+
+def _whole_set() -> Column:
+    return F.concat("stem", F.array("last"))
+
+
+def _as_side(members: DataFrame, side: str) -> DataFrame:
+    return members.withColumnRenamed("item", side)
 
 
-def _items() -> Column:
-    return F.concat("stem", F.array("last.item"))
+def _pair_occurrences(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """Every (`basket`, `a`, `b`) of each pair that shares `min_baskets`, and some of rarer pairs.
+
+    This is prefix filtering. Of the baskets that hold a frequent pair, the smallest cannot be
+    among the `min_baskets - 1` largest of either item. Each item therefore sits those out while
+    pairs are listed, and they are looked at afterwards for the pairs that came up.
+    """
+    members = baskets.members.where(F.col("holders") >= min_baskets).drop("holders")
+    is_large = F.col("size") > SMALL_BASKET
+    large = members.where(is_large)
+    largest = top(large, min_baskets - 1, ["item"], [F.desc("size"), "basket"])
+    sat_out = largest.select("basket", "item")
+    listed = stack([members.where(~is_large), large.join(sat_out, ["basket", "item"], "anti")])
+
+    met = tiled_join(_as_side(listed, "a"), _as_side(listed, "b"), "basket", "size")
+    found = scratch_table(met.where(F.col("a") < F.col("b")).select("basket", "a", "b"))
+
+    def missed(absent: str, other: str) -> DataFrame:
+        pairs = found.select("a", "b").distinct()
+        possible = lookup(pairs, _as_side(sat_out, absent), absent, "inner")
+        return possible.join(_as_side(large, other), ["basket", other], "semi")
+
+    return stack([found, stack([missed("a", "b"), missed("b", "a")]).distinct()])

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import stack
+
 # How many rows of one key's left side go to the same task in `tiled_join`.
 _TILE_ROWS = 256
 
@@ -39,6 +41,20 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def with_key_in(
+    rows: DataFrame, others: DataFrame, on: str | Sequence[str], *, nulls_match: bool = False
+) -> DataFrame:
+    """The `rows` whose key occurs in `others`, however often it does so there."""
+    keys = [on] if isinstance(on, str) else list(on)
+    return lookup(rows, others.select(*keys).distinct(), keys, "semi", nulls_match=nulls_match)
+
+
+def with_count(rows: DataFrame, on: Sequence[str], name: str, at_least: int = 1) -> DataFrame:
+    """Add the number of rows that share the row's key, and keep the keys that have `at_least`."""
+    counts = rows.groupBy(*on).agg(F.count("*").alias(name))
+    return lookup(rows, counts.where(F.col(name) >= at_least), on, "inner")
+
+
 def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column `flag`: whether the row's key occurs in `parents`."""
     known = parents.select(key).distinct().withColumn(flag, F.lit(True))
@@ -52,9 +68,11 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFr
     Both sides say in the column `size` how many right rows the key has. A large key's left rows
     are dealt into tiles, each of which meets its own copy of the right rows.
     """
-    tiles = F.ceil(F.col(size) / _TILE_ROWS)
+    tiles, is_large = F.ceil(F.col(size) / _TILE_ROWS), F.col(size) > _TILE_ROWS
     dealt = left.withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
-    copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
+    filled = dealt.where(is_large).select(key, "_tile").distinct()
+    single = right.where(~is_large).withColumn("_tile", F.lit(0))
+    copied = stack([single, right.where(is_large).join(filled, key)]).drop(size)
     # A stated number of partitions keeps Spark from merging them again for being small.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return dealt.repartition(partitions, key, "_tile").join(copied, [key, "_tile"]).drop("_tile")

@@ -1,105 +1,129 @@
 """The network in which items are linked once for each basket they share.
 
-It is given as distinct (`basket`, `item`) rows. A basket of n items stands for n * (n - 1) links,
-so only small baskets are ever spelled out; a large one is worked on as a whole.
+A basket of n items stands for n * (n - 1) links. PageRank never spells them out, and the count
+of neighbours leaves out each item's largest basket, so a huge basket costs only its rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import or_zero
+from tillhouse.operators.baskets import SMALL_BASKET, Baskets
 from tillhouse.operators.frames import stack
-from tillhouse.operators.itemsets import SMALL_BASKET, with_count
 from tillhouse.operators.joins import lookup, tiled_join
 from tillhouse.operators.ordered import top
-from tillhouse.session import materialize
+from tillhouse.session import scratch_folder, scratch_table, write_and_read
 
 
-@dataclass(frozen=True)
-class Network:
-    """Make one with `basket_network`.
+def _linked(baskets: Baskets) -> DataFrame:
+    return baskets.members.where(F.col("size") > 1).select("basket", "item", "size")
 
-    `links` has `item`, `other` and `weight` for the small baskets, in both directions.
-    `large` has `basket`, `item` and `size` for the others.
-    """
 
-    links: DataFrame
-    large: DataFrame
-
-    def neighbours(self) -> DataFrame:
-        """For each linked `item`, the exact number of other items it shares a basket with.
-
-        An item's largest basket brings all its other members, which need not be listed to be
-        counted. The item's remaining neighbours count if that basket does not hold them.
-        """
-        home = top(self.large, 1, ["item"], [F.desc("size"), "basket"]).drop("rank")
-        members = self.large.withColumnRenamed("item", "other")
-        away = tiled_join(self.large.join(home, ["basket", "item"], "anti"), members, "basket", "size")
-        met = stack(rows.select("item", "other") for rows in (self.links, away)).distinct()
-        outside = lookup(met, home, "item").join(members, ["basket", "other"], "anti")
-        counts = [outside.selectExpr("item", "1L AS met"), home.selectExpr("item", "size - 1 AS met")]
-        return stack(counts).groupBy("item").agg(F.sum("met").alias("neighbours"))
-
-    def page_rank(self, damping: float, tolerance: float) -> DataFrame:
-        """Each linked `item`'s weighted PageRank as `score`, within a relative `tolerance`.
-
-        Scores average 1. Links are symmetric, so Chebyshev's semi-iteration applies, which needs
-        under a third of the plain power iteration's passes on the hardest networks.
-        """
-        state = self._strengths().select("item", "strength", F.lit(1.0).alias("score"))
-        state, momentum = state.withColumn("before", F.col("score")), 1.0
-        while True:
-            state, error = self._assess(state, damping)
-            if error <= tolerance:
-                return state.select("item", F.col("implied").alias("score"))
-            score = F.col("before") + momentum * (F.col("implied") - F.col("before"))
-            state = state.select("item", "strength", score.alias("score"), state.score.alias("before"))
-            momentum = 1 / (1 - damping**2 * (momentum / 4 if momentum > 1 else 0.5))
-
-    def _strengths(self) -> DataFrame:
-        weights = stack([self.links, self.large.selectExpr("item", "size - 1 AS weight")])
-        return weights.groupBy("item").agg(F.sum("weight").alias("strength"))
-
-    def _assess(self, state: DataFrame, damping: float) -> tuple[DataFrame, float]:
-        """Add the score `implied` by the neighbours' scores, and bound its relative error."""
-        offers = state.select("item", (F.col("score") / F.col("strength")).alias("offer"))
-        direct = self.links.join(offers, "item").selectExpr("other AS item", "offer * weight AS flow")
-        # Each member of a large basket receives what all of them offer, less its own offer.
-        pooled = self.large.join(offers, "item").groupBy("basket").agg(F.sum("offer").alias("flow"))
-        shared = lookup(self.large, pooled, "basket").selectExpr("item", "flow", "1 AS pools")
-        own = {name: F.max(name) for name in ("strength", "score", "before")}
-        inflow = F.sum("flow") - or_zero(F.sum("pools")) * own["score"] / own["strength"]
-        assessed = (
-            stack([state, direct, shared])
-            .groupBy("item")
-            .agg(
-                *(value.alias(name) for name, value in own.items()),
-                (1 - damping + damping * inflow).alias("implied"),
-            )
-        )
-        # Per unit of strength, one pass shrinks the greatest error by the factor `damping`.
-        progress = Observation()
-        step = F.max(F.abs(F.col("implied") - F.col("score")) / F.col("strength"))
-        floor = F.min(F.col("implied") / F.col("strength"))
-        assessed = materialize(assessed.observe(progress, step.alias("step"), floor.alias("floor")))
-        step, floor = progress.get["step"], progress.get["floor"]
-        if step is None:
-            return assessed, 0.0
-        error = step * damping / (1 - damping)
-        return assessed, error / (floor - error) if floor > error else float("inf")
-
-
-def basket_network(contents: DataFrame) -> Network:
-    members = materialize(with_count(contents, "basket", "size").where(F.col("size") > 1))
-    small = members.where(F.col("size") <= SMALL_BASKET).drop("size")
-    links = (
-        small.join(small.withColumnRenamed("item", "other"), "basket")
+def count_neighbours(baskets: Baskets) -> DataFrame:
+    """For each linked `item`, the exact number of `neighbours` it shares a basket with.
+
+    An item's largest basket brings all its other members, which need not be listed to be
+    counted. The item's remaining neighbours count if that basket does not hold them.
+    """
+    members = _linked(baskets)
+    others = members.withColumnRenamed("item", "other")
+    is_large = F.col("size") > SMALL_BASKET
+    large = members.where(is_large)
+    home = top(large, 1, ["item"], [F.desc("size"), "basket"]).drop("rank")
+    away = stack([members.where(~is_large), large.join(home, ["basket", "item"], "anti")])
+    met = (
+        tiled_join(away, others, "basket", "size")
         .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other")
-        .agg(F.count("*").alias("weight"))
+        .select("item", "other")
+        .distinct()
     )
-    return Network(materialize(links), materialize(members.where(F.col("size") > SMALL_BASKET)))
+    outside = lookup(met, home, "item").join(others.where(is_large), ["basket", "other"], "anti")
+    counts = [outside.selectExpr("item", "1L AS met"), home.selectExpr("item", "size - 1 AS met")]
+    return stack(counts).groupBy("item").agg(F.sum("met").alias("neighbours"))
+
+
+def page_rank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
+    """Each linked `item`'s weighted PageRank as `score`, within a relative `tolerance`.
+
+    Scores average 1. They solve score - damping * inflow(score) = 1 - damping. Links are
+    symmetric, so the method of conjugate gradients applies and needs a fraction of the passes of
+    the usual power iteration. This is its form with one set of sums per pass, from Chronopoulos
+    and Gear, "s-step iterative methods for symmetric linear systems" (1989).
+    """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("The damping must be from 0 to below 1, and the tolerance above 0")
+    members = _linked(baskets)
+    state = _first_guess(members, damping)
+    folder = scratch_folder(members.sparkSession)
+    last_norm, stride = float("inf"), 1.0
+    for turn in count():
+        state = write_and_read(_with_effect(state, members, damping), f"{folder}/state_{turn % 2}")
+        sums = _measure(state, damping)
+        if sums.error is None or sums.error <= tolerance / (1 + tolerance):
+            return state.select("item", "score")
+        memory, last_norm = sums.norm / last_norm, sums.norm
+        stride = sums.norm / (sums.curvature - memory * sums.norm / stride)
+        direction = F.col("residual") + memory * F.col("direction")
+        direction_effect = F.col("effect") + memory * F.col("direction_effect")
+        state = state.withColumns(
+            {
+                "score": F.col("score") + stride * direction,
+                "residual": F.col("residual") - stride * direction_effect,
+                "direction": direction,
+                "direction_effect": direction_effect,
+            }
+        ).drop("effect")
+
+
+def _first_guess(members: DataFrame, damping: float) -> DataFrame:
+    """Scores in proportion to each item's links, or `strength`; they equal their own inflow."""
+    links = F.sum(F.col("size") - 1).cast("double").alias("strength")
+    items = scratch_table(members.groupBy("item").agg(links))
+    (mean,) = items.agg(F.avg("strength")).first()
+    guess = F.col("strength") / (mean or 1.0)
+    return items.withColumns(
+        {
+            "guess": guess,
+            "score": guess,
+            "residual": (1 - damping) * (1 - guess),
+            "direction": F.lit(0.0),
+            "direction_effect": F.lit(0.0),
+        }
+    )
+
+
+def _with_effect(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
+    """Add `effect`, which is residual - damping * inflow(residual).
+
+    Items offer their value, divided by their strength, to each of their baskets. An item's inflow
+    is what its baskets were offered in all, less its own offers.
+    """
+    offer = F.col("residual") / F.col("strength")
+    offered = members.join(state.select("item", offer.alias("offer")), "item")
+    pools = offered.groupBy("basket").agg(F.sum("offer").alias("pool"))
+    received = (
+        lookup(members.drop("size"), pools, "basket", "inner")
+        .groupBy("item")
+        .agg(F.sum("pool").alias("pooled"), F.count("*").alias("pools"))
+    )
+    inflow = F.col("pooled") - F.col("pools") * offer
+    effect = (F.col("residual") - damping * inflow).alias("effect")
+    return state.join(received, "item").select(*state.columns, effect)
+
+
+def _measure(state: DataFrame, damping: float) -> Row:
+    """The two sums that the next step needs, and a bound on the scores' relative `error`.
+
+    If no residual exceeds r * (1 - damping) * (1 + guess), no score is further than
+    r * (true score + guess) from the truth.
+    """
+    residual, guess = F.col("residual"), F.col("guess")
+    slack = F.max(F.abs(residual) / (1 + guess)) / (1 - damping)
+    return state.agg(
+        F.sum(residual * residual / F.col("strength")).alias("norm"),
+        F.sum(residual * F.col("effect") / F.col("strength")).alias("curvature"),
+        (slack * F.max(1 + guess / F.greatest("score", F.lit(1 - damping)))).alias("error"),
+    ).first()

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import or_zero
+from tillhouse.operators.frames import empty
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 
@@ -119,7 +120,8 @@ class Ordered:
         rows = self.sliced
         for per in dict.fromkeys(measure.per for measure in measures.values()):
             alike = {carry: measure for carry, measure in carries.items() if measure.per == per}
-            rows = lookup(rows, self._carry(per, alike), [*self.key, *per, _SLICE], nulls_match=True)
+            piece = [*self.key, *per, _SLICE]
+            rows = lookup(rows, self._carry(per, alike), piece, nulls_match=True)
         columns = {}
         for name, (carry, measure) in zip(measures, carries.items()):
             nearby = measure.gather(measure.value, [*self.key, *measure.per, _SLICE], self.order)
@@ -150,4 +152,6 @@ def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Order
         rows.repartitionByRange(*key, *order).withColumn(_SLICE, F.spark_partition_id())
     )
     last_keys = sliced.groupBy(_SLICE).agg(F.max(F.struct(*key)).alias("key")).select("key.*")
+    if sliced.rdd.getNumPartitions() <= 1:
+        last_keys = empty(rows.sparkSession, last_keys.schema)
     return Ordered(sliced, tuple(key), tuple(order), last_keys)

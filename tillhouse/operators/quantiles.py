@@ -23,7 +23,7 @@ def with_quantile_scores(
     the rows are then compared with these thresholds where they lie.
     """
     rows = materialize(rows)
-    values = [{"merit": F.lit(name), "value": value.cast("double")} for name, value in merits.items()]
+    values = [{"merit": F.lit(name), "value": merits[name].cast("double")} for name in merits]
     histogram = rows.select(key, as_rows(values)).groupBy(key, "merit", "value").count()
     ordered = in_order(histogram, [key, "merit"], ["value"])
     sizes = ordered.rows.groupBy(key, "merit").agg(F.sum("count").alias("size"))
@@ -44,4 +44,5 @@ def with_quantile_scores(
         .groupBy(key)
         .agg(*(threshold(name, level) for name in merits for level in upper_levels))
     )
-    return lookup(rows, thresholds, key, nulls_match=True).select(*rows.columns, *map(score, merits))
+    compared = lookup(rows, thresholds, key, nulls_match=True)
+    return compared.select(*rows.columns, *map(score, merits))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import require_apart
 from tillhouse.functions.money import amount, cents
 from tillhouse.operators.frames import stack
 from tillhouse.session import side_by_side, trial_folder, write_and_read
 from tillhouse.sources import declared
-from tillhouse.sources.declared import ENTITIES, Source, require_sources
-from tillhouse.storage.files import require_apart
+from tillhouse.sources.declared import ENTITIES, Source, entity_files, require_sources
 
 _CHECKSUM_COLUMNS = {
     declared.PRODUCTS: "base_price_usd",
@@ -38,13 +38,13 @@ def export_entity_files(
     The datasets are plain folders under `target`, replacing an earlier export. Each is complete
     once it holds Spark's `_SUCCESS` file. The totals are taken from what was written.
     """
-    folder = target or trial_folder(spark)
-    paths = {source: f"{folder}/{source.entity}" for source in ENTITIES}
-    require_sources(spark, source_dir)
-    require_apart(spark, paths.values(), (source.path(source_dir) for source in ENTITIES))
+    files = entity_files(source_dir)
+    datasets = entity_files(target or trial_folder(spark), "{entity}")
+    require_sources(spark, files)
+    require_apart(spark, datasets.values(), files.values())
 
     def export(source: Source) -> DataFrame:
-        written = write_and_read(source.read(spark, source_dir), paths[source])
+        written = write_and_read(source.read(spark, source_dir), datasets[source])
         return _control_totals(source, written)
 
     return stack(side_by_side(spark, export, ENTITIES))

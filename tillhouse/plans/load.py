@@ -7,29 +7,39 @@ from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from tillhouse.files import require_apart
 from tillhouse.operators.frames import stack
 from tillhouse.plans.warehouse import SOURCES, Warehouse
 from tillhouse.session import side_by_side
-from tillhouse.sources.declared import ENTITIES, Source, SourceError, require_sources
+from tillhouse.sources.declared import ENTITIES, FILE_NAMES, Source, entity_files, require_sources
 
 
 def raw_name(source: Source) -> str:
     return source.entity.upper()
 
 
-def load(warehouse: Warehouse, source_dir: str) -> dict[Source, DataFrame]:
+def _raw_columns(source: Source) -> StructType:
+    return StructType([StructField(name.upper(), kind) for name, kind in source.columns.items()])
+
+
+def load(
+    warehouse: Warehouse, source_dir: str, file_names: str = FILE_NAMES
+) -> dict[Source, DataFrame]:
     """Replace the five raw tables, giving them upper-case column names, and return them.
 
     All files are checked first, so a missing one leaves every table as it was.
     """
     spark = warehouse.spark
-    require_sources(spark, source_dir)
+    files = entity_files(source_dir, file_names)
+    require_sources(spark, files)
     raw = warehouse.raw()
+    require_apart(spark, [raw.folder], files.values())
 
     def land(source: Source) -> DataFrame:
-        rows = source.read(spark, source_dir)
-        return raw.store(raw_name(source), rows.toDF(*map(str.upper, rows.columns)))
+        rows = source.read_file(spark, files[source])
+        return raw.store(raw_name(source), rows.toDF(*_raw_columns(source).names))
 
     return dict(zip(ENTITIES, side_by_side(spark, land, ENTITIES)))
 
@@ -38,22 +48,16 @@ def loaded_tables(warehouse: Warehouse) -> dict[Source, str]:
     """The catalog names of the raw tables, entering those that this catalog has not seen."""
     raw = warehouse.raw()
     for source in ENTITIES:
-        table = raw.table(raw_name(source), source.schema)
-        if not table.exists():
-            raise SourceError(f"{raw_name(source)} has not been loaded into {raw.folder}")
-        if not warehouse.spark.catalog.tableExists(raw.qualify(raw_name(source))):
-            raw.attach(raw_name(source), table.folder, table.schema)
+        raw.open(raw_name(source), _raw_columns(source))
     return {source: raw.qualify(raw_name(source)) for source in ENTITIES}
 
 
 def attached_sources(warehouse: Warehouse, environment: str, source_dir: str) -> dict[Source, str]:
     """Catalog names for source files read where they lie, such as a sample for development."""
-    require_sources(warehouse.spark, source_dir)
+    files = entity_files(source_dir)
+    require_sources(warehouse.spark, files)
     schema = warehouse.layer(environment, SOURCES)
-    return {
-        source: schema.attach(raw_name(source), source.path(source_dir), source.schema)
-        for source in ENTITIES
-    }
+    return {s: schema.attach(raw_name(s), path, s.schema) for s, path in files.items()}
 
 
 def _describe(name: str, rows: DataFrame) -> DataFrame:
@@ -66,7 +70,12 @@ def _describe(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def load_raw_tables(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Land the five source files in the raw layer, and report each table as it was stored."""
-    tables = load(Warehouse.at(spark, target), source_dir)
+def load_raw_tables(
+    spark: SparkSession, source_dir: str, target: str | None = None, file_names: str = FILE_NAMES
+) -> DataFrame:
+    """Land the five source files in the raw layer, and report each table as it was stored.
+
+    With '{entity}' as `file_names` it loads an export of `export_entity_files`.
+    """
+    tables = load(Warehouse.at(spark, target), source_dir, file_names)
     return stack(_describe(raw_name(source), rows) for source, rows in tables.items())

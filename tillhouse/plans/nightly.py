@@ -24,6 +24,7 @@ from tillhouse.quality.data_tests import run_tests
 from tillhouse.quality.freshness import check_freshness
 from tillhouse.quality.suites import ALL_TESTS
 from tillhouse.shop import CHECK_TIME
+from tillhouse.sources.declared import FILE_NAMES
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ def nightly_refresh(
     target: str | None = None,
     environment: str = PROD,
     check_time: datetime = CHECK_TIME,
+    file_names: str = FILE_NAMES,
 ) -> DataFrame:
     """Load, check freshness, build and test; return each mart's control totals and test counts.
 
@@ -42,23 +44,25 @@ def nightly_refresh(
     """
     environment = environment_name(environment)
     warehouse = Warehouse.at(spark, target)
-    raw = load(warehouse, source_dir)
+    raw = load(warehouse, source_dir, file_names)
 
     audit = warehouse.layer(environment, AUDIT)
-    _log_findings("Stale source", audit.store("source_freshness", check_freshness(raw, check_time)))
+    freshness = audit.store("source_freshness", check_freshness(raw, check_time))
+    _log_findings("Stale sources", freshness, "{source} ({status})")
 
     built = build(warehouse, environment, loaded_tables(warehouse))
     models = {model.name: model.rows for model in built}
 
     results = audit.store("test_results", run_tests(ALL_TESTS, models))
-    _log_findings("Failed test", results)
+    _log_findings("Failed tests", results, "{model}.{column_name} {test} ({failures})")
     return _mart_summary(models, results)
 
 
-def _log_findings(label: str, report: DataFrame) -> None:
+def _log_findings(label: str, report: DataFrame, layout: str) -> None:
     """Log what did not pass. A report has one row per declared check, whatever the data's size."""
-    for finding in report.where(F.col("status") != "pass").collect():
-        log.warning("%s: %s", label, " ".join(f"{k}={v}" for k, v in finding.asDict().items()))
+    failed = report.where(F.col("status") != "pass").collect()
+    if failed:
+        log.warning("%s: %s", label, ", ".join(sorted(layout.format_map(row) for row in failed)))
 
 
 def _mart_summary(models: Mapping[str, DataFrame], results: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import require_apart
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.models.orders import each_customer
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import with_key_in
 from tillhouse.session import trial_folder, write_and_read
 from tillhouse.sources import declared
-from tillhouse.sources.declared import ENTITIES, Source, require_sources
-from tillhouse.storage.files import require_apart
+from tillhouse.sources.declared import Source, entity_files, require_sources
 
 _LOTS = 1_000_000
 _COUNTS = ("order_rows", "line_rows", "payment_rows")
@@ -31,11 +31,12 @@ def write_sample(
     """
     if not 0 <= share <= 1:
         raise ValueError(f"The share must be from 0 to 1, not {share}")
-    require_sources(spark, source_dir)
-    require_apart(spark, (s.path(target) for s in ENTITIES), (s.path(source_dir) for s in ENTITIES))
+    files = entity_files(source_dir)
+    require_sources(spark, files)
+    require_apart(spark, entity_files(target).values(), files.values())
 
     def write_related(source: Source, written: DataFrame, key: str) -> DataFrame:
-        rows = lookup(source.read(spark, source_dir), written.select(key).distinct(), key, "semi")
+        rows = with_key_in(source.read(spark, source_dir), written, key)
         return write_and_read(rows, source.path(target))
 
     drawn = declared.CUSTOMERS.read(spark, source_dir).where(_is_drawn(share, seed))

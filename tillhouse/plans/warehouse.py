@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.session import shared_folder, trial_name
-from tillhouse.storage import catalog
-from tillhouse.storage.table import Table
+from tillhouse.sinks import catalog
+from tillhouse.sinks.table import Table
 
 RAW = "RAW"
 SOURCES = "SOURCES"
@@ -32,6 +32,10 @@ DEV = "DEV"
 PROD = "PROD"
 
 
+class MissingTableError(RuntimeError):
+    """A job needs a table that has not been loaded or built."""
+
+
 @dataclass(frozen=True)
 class Schema:
     """A schema in the catalog, and the folder that holds its tables."""
@@ -49,10 +53,25 @@ class Schema:
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table `name` and return it as stored. The old rows serve until then."""
         table = self.table(name, rows.schema, partition_by)
+        entry = self.qualify(name)
+        if table.exists() and catalog.points_elsewhere(self.spark, entry, table.folder):
+            # A run stopped before publishing, so readers are still on the copy to be reused.
+            self.attach(name, table.folder, table.schema, partition_by)
         table.overwrite(rows)
         self.attach(name, table.folder, table.schema, partition_by)
         return table.read()
 
+    def open(self, name: str, columns: StructType, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Return a table that an earlier run stored, entering it if this catalog lacks it."""
+        table = self.table(name, columns, partition_by)
+        if not table.exists():
+            raise MissingTableError(f"{self.folder} has no table {name} yet")
+        entry = self.qualify(name)
+        is_listed = self.spark.catalog.tableExists(entry)
+        if not is_listed or catalog.points_elsewhere(self.spark, entry, table.folder):
+            self.attach(name, table.folder, table.schema, partition_by)
+        return table.read()
+
     def attach(
         self, name: str, path: str, columns: StructType, partition_by: Sequence[str] = ()
     ) -> str:
@@ -99,5 +118,5 @@ def environment_name(environment: str) -> str:
     """The environment as it appears in schema and folder names."""
     name = environment.upper()
     if name == RAW or not re.fullmatch(r"[A-Z][A-Z0-9_]*", name):
-        raise ValueError(f"{environment!r} cannot name an environment; use one like {DEV} or {PROD}")
+        raise ValueError(f"{environment!r} cannot name an environment, as {DEV} or {PROD} can")
     return name

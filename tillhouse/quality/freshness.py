@@ -42,5 +42,5 @@ def check_freshness(tables: Mapping[Source, DataFrame], check_time: datetime) ->
 def source_freshness(
     spark: SparkSession, source_dir: str, check_time: datetime = CHECK_TIME
 ) -> DataFrame:
-    """Tell whether the newest rows are recent enough: a warning after 24 hours, an error after 48."""
+    """Tell whether the newest rows are recent enough: a warning after a day, an error after two."""
     return check_freshness({s: s.read(spark, source_dir) for s in _CLOCKS}, check_time)

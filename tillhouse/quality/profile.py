@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StructField
 
 from tillhouse.operators.frames import listing, stack
 from tillhouse.sources.declared import ENTITIES
@@ -16,14 +16,8 @@ _COUNTS = ("row_count", "null_rows", "distinct_values", "top_value_rows")
 
 def _cells(number: int, rows: DataFrame, field: StructField) -> DataFrame:
     """One column's values, under a name for their type, so that none is turned into text."""
-    value = f"`{field.name}`"
-    length = f"length({value})" if isinstance(field.dataType, StringType) else "int(NULL)"
-    return rows.selectExpr(
-        f"{number} AS number",
-        f"{value} IS NULL AS is_null",
-        f"{length} AS length",
-        f"{value} AS `value_{field.dataType.simpleString()}`",
-    )
+    value = f"`{field.name}` AS `value_{field.dataType.simpleString()}`"
+    return rows.selectExpr(f"{number} AS number", f"`{field.name}` IS NULL AS is_null", value)
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,6 +28,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = [(name, field) for name, rows in tables.items() for field in rows.schema]
     cells = stack(_cells(n, tables[name], field) for n, (name, field) in enumerate(columns))
     value_rows = F.when(~F.col("is_null"), F.col("count"))
+    text = F.col("value_string") if "value_string" in cells.columns else F.lit(None)
     profiles = (
         cells.groupBy(*cells.columns)
         .count()
@@ -43,7 +38,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_rows"),
             F.count(value_rows).alias("distinct_values"),
             F.max(value_rows).alias("top_value_rows"),
-            F.max("length").alias("max_length"),
+            F.max(F.length(text)).alias("max_length"),
         )
     )
     names = [

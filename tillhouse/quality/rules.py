@@ -17,21 +17,15 @@ def check_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     A rule is true where it holds, false where it is broken, and null where a value that it
     compares is missing; such a row is not checked.
     """
-    counts = rows.agg(
-        *(
-            F.struct(F.count(holds).alias("checked"), F.count_if(~holds).alias("broken")).alias(name)
-            for name, holds in rules.items()
-        )
-    )
     records = [
-        {"rule": F.lit(name), "checked": F.col(name).checked, "violations": F.col(name).broken}
-        for name in rules
+        {"rule": F.lit(name), "checked": F.count(holds), "violations": F.count_if(~holds)}
+        for name, holds in rules.items()
     ]
-    return counts.select(as_rows(records))
+    return rows.agg(as_rows(records))
 
 
 def check_unique(rows: DataFrame, column: str, rule: str = "id_unique") -> DataFrame:
-    """The rule that no other row has a row's value of `column`; all rows that share one break it."""
+    """The rule that no two rows share a value of `column`. All rows that do so break it."""
     occurrences = rows.where(F.col(column).isNotNull()).groupBy(column).count()
     return occurrences.agg(
         F.lit(rule).alias("rule"),

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import shop
 from tillhouse.models.intermediate import enrich_orders, summarise_customers
 from tillhouse.models.marts import MARTS, categorised_sales
 from tillhouse.models.staging import STAGING_MODELS, Staged
-from tillhouse.quality.data_tests import NOT_NULL, declare, failing_values, run_tests
+from tillhouse.quality.data_tests import (
+    ACCEPTED_VALUES,
+    NOT_NULL,
+    RELATIONSHIPS,
+    UNIQUE,
+    DataTest,
+    declare,
+    failing_values,
+    run_tests,
+)
 from tillhouse.session import materialize
 
 STAGING_TESTS = (
@@ -98,20 +109,51 @@ def _derived_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
     }
 
 
+def run_on_sources(spark: SparkSession, source_dir: str, tests: Sequence[DataTest]) -> DataFrame:
+    """Run any of the tests over a source folder, building only the layers that they need."""
+    models = _staging_models(spark, source_dir)
+    if any(test.model not in models for test in tests):
+        models |= _derived_models(spark, source_dir)
+    return run_tests(tests, models)
+
+
+def _of_kind(kind: str) -> list[DataTest]:
+    return [test for test in ALL_TESTS if test.kind == kind]
+
+
 def dq_staging_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the tests of the staging layer, and count the failures of each."""
-    return run_tests(STAGING_TESTS, _staging_models(spark, source_dir))
+    return run_on_sources(spark, source_dir, STAGING_TESTS)
 
 
 def dq_model_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the tests of the intermediate models and marts, and count the failures of each."""
-    return run_tests(MODEL_TESTS, _derived_models(spark, source_dir))
+    return run_on_sources(spark, source_dir, MODEL_TESTS)
 
 
 def dq_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the tests of all layers together, to judge an extract before it is loaded."""
-    models = _staging_models(spark, source_dir) | _derived_models(spark, source_dir)
-    return run_tests(ALL_TESTS, models)
+    return run_on_sources(spark, source_dir, ALL_TESTS)
+
+
+def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run only the uniqueness tests, to see how far repeated rows spread through the layers."""
+    return run_on_sources(spark, source_dir, _of_kind(UNIQUE))
+
+
+def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run only the tests for missing values, in all layers."""
+    return run_on_sources(spark, source_dir, _of_kind(NOT_NULL))
+
+
+def dq_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run only the tests for unlisted codes, as after a source system has changed its own."""
+    return run_on_sources(spark, source_dir, _of_kind(ACCEPTED_VALUES))
+
+
+def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run only the tests for ids without a parent, to see whether the five files fit together."""
+    return run_on_sources(spark, source_dir, _of_kind(RELATIONSHIPS))
 
 
 def dq_failing_values(spark: SparkSession, source_dir: str) -> DataFrame:

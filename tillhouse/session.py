@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.files import Location
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -54,16 +56,30 @@ def trial_name() -> str:
 
 
 def trial_folder(spark: SparkSession) -> str:
-    """A new place in the shared folder, for working data or a job that was given no target."""
+    """A new place in the shared folder for the tables of a job that was given no target."""
     return f"{shared_folder(spark)}/{trial_name()}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new place in the shared folder for data that is only needed while the application runs."""
+    return Location(spark, shared_folder(spark)).new_scratch_folder()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows that will be joined again and again.
+
+    A Parquet table tells Spark its true size, where a checkpoint keeps the estimate of the plan
+    that it replaces.
+    """
+    return write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as Parquet in place of whatever `path` held, and return them as stored."""
     rows.write.mode("overwrite").parquet(path)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.files import Location
 from tillhouse.functions.text import quoted_sql
-from tillhouse.storage.files import Location
 
 
 def _location(spark: SparkSession, path: str) -> str:
@@ -24,6 +26,15 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
+def points_elsewhere(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether the catalog has a table `name` that reads another folder than `path`."""
+    if not spark.catalog.tableExists(name):
+        return False
+    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
+    published = unquote(urlsplit(json.loads(description)["location"]).path)
+    return not str(Location(spark, path)).endswith(published)
+
+
 def publish_table(
     spark: SparkSession,
     name: str,

@@ -1,4 +1,4 @@
-"""A Parquet table that a stopped job can never leave half-written.
+"""Parquet tables that a stopped job can never leave half-written.
 
 A plain overwrite deletes the old files before the new ones exist, and a plain append doubles
 rows when it is retried. Here every write goes to a folder that readers do not look at yet, and
@@ -17,25 +17,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillhouse.files import Location
 from tillhouse.operators.frames import empty, stack
-from tillhouse.operators.joins import lookup
-from tillhouse.storage.files import Location
+from tillhouse.operators.joins import lookup, with_key_in
 
 NEVER_WRITTEN = -1
 
+# Once this many upserts have gathered, they are folded into a new full copy.
+FOLD_AFTER = 32
+
 _MARKER = "_version_"
 _VERSION = "_version"
 _REMOVED = "_removed"
 
-# Changes are folded into a new full copy once they are both many and heavy, so the cost of
-# rewriting stays proportional to the amount changed.
-_FOLD_AFTER_CHANGES = 16
-_FOLD_AT_SHARE = 0.25
-
 
 class Table:
     """A stored table that is replaced as a whole."""
@@ -93,9 +91,9 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table that also takes upserts, at the cost of the rows they touch.
+    """A table that also takes upserts, which write only the rows they bring.
 
-    An upsert replaces all stored rows of the keys it brings. Null is a key like any other.
+    An upsert replaces all stored rows of its keys. Null is a key like any other.
     """
 
     def __init__(
@@ -106,7 +104,8 @@ class KeyedTable(Table):
 
     @property
     def version(self) -> int:
-        return max(self._changed_versions(self.folder), default=super().version)
+        folder = self.folder
+        return max(self._marked(folder) + self._changed_versions(folder), default=NEVER_WRITTEN)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with `keys`, only those of the keys that occur there."""
@@ -128,40 +127,32 @@ class KeyedTable(Table):
             return self._read_copy(folder)
         return self._present(self._read_changes(folder, versions[-1:]))
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
-        """Write `rows` as the next version; keys in `clear` lose their stored rows as well."""
+    def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> None:
+        """Write `rows` as the next version. Those that meet `remove_if` only clear their key."""
+        rows = rows.withColumn(_REMOVED, F.lit(False) if remove_if is None else remove_if)
         version = self.version
         if version == NEVER_WRITTEN:
-            self.overwrite(rows)
+            self.overwrite(self._present(rows))
             return
-        if self._is_fragmented():
+        if len(self._changed_versions(self.folder)) >= FOLD_AFTER:
             self._write_copy(self.read(), version)
-        rows = rows.to(self.schema)
-        if clear is not None:
-            rows = stack([rows, clear.select(*self.key, F.lit(True).alias(_REMOVED))])
         change = f"{self.folder}/_changes/{_VERSION}={version + 1}"
-        rows.write.mode("overwrite").parquet(change)
+        rows.to(self._change_schema()).write.mode("overwrite").parquet(change)
         self._mark(change, version + 1)
 
+    def _change_schema(self) -> StructType:
+        return StructType(list(self.schema)).add(_REMOVED, "boolean")
+
     def _changed_versions(self, folder: str) -> list[int]:
         return self._marked(f"{folder}/_changes/*")
 
-    def _is_fragmented(self) -> bool:
-        folder = self.folder
-        if len(self._changed_versions(folder)) < _FOLD_AFTER_CHANGES:
-            return False
-        changed = Location(self.spark, f"{folder}/_changes").size()
-        return changed >= _FOLD_AT_SHARE * Location(self.spark, folder).size()
-
     def _read_changes(self, folder: str, versions: Sequence[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_REMOVED, "boolean").add(_VERSION, "integer")
+        schema = self._change_schema().add(_VERSION, "integer")
         reader = self.spark.read.schema(schema).option("basePath", f"{folder}/_changes")
         return reader.parquet(*(f"{folder}/_changes/{_VERSION}={version}" for version in versions))
 
     def _only(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-        if keys is None:
-            return rows
-        return lookup(rows, keys.select(*self.key).distinct(), self.key, "semi", nulls_match=True)
+        return rows if keys is None else with_key_in(rows, keys, self.key, nulls_match=True)
 
     def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)
+        return rows.where(~F.col(_REMOVED).eqNullSafe(True)).select(*self.schema.names)

@@ -7,7 +7,7 @@ repeated; rows with the same id are always exact copies. Any other column may be
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tillhouse.files import Location
 from tillhouse.session import side_by_side
-from tillhouse.storage.files import Location
+
+# What the files of the five entities are called, unless a load is told otherwise.
+FILE_NAMES = "raw_{entity}.parquet"
 
 TEXT = StringType()
 TIME = TimestampNTZType()
@@ -57,7 +60,10 @@ class Source:
         return f"{source_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(source_dir))
+        return self.read_file(spark, self.path(source_dir))
+
+    def read_file(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(path)
 
     def read_as_stored(self, spark: SparkSession, source_dir: str) -> DataFrame:
         """The file with the columns it really has, for checking them against the declared ones."""
@@ -148,21 +154,26 @@ CUSTOMER_UPDATES = Source(
 LANDED_ORDERS = Source("landed_orders", {**ORDERS.columns, "placed_at": TEXT, "delivered_at": TEXT})
 
 
-def require_sources(
-    spark: SparkSession, source_dir: str, sources: Iterable[Source] = ENTITIES
-) -> None:
+def entity_files(source_dir: str, file_names: str = FILE_NAMES) -> dict[Source, str]:
+    """The path of each entity's file. `{entity}` in `file_names` stands for 'orders' and so on."""
+    if "{entity}" not in file_names:
+        raise ValueError(f"The file names must contain {{entity}}, as {FILE_NAMES} does")
+    return {s: f"{source_dir}/{file_names.format(entity=s.entity)}" for s in ENTITIES}
+
+
+def require_sources(spark: SparkSession, files: Mapping[Source, str]) -> None:
     """Raise `SourceError`, naming all that is missing, unless every source is there and whole.
 
     Spark would read a declared column that a file lacks as nulls, without a word.
     """
 
     def gaps(source: Source) -> list[str]:
-        path = source.path(source_dir)
+        path = files[source]
         if not Location(spark, path).exists():
             return [path]
-        stored = {name.lower() for name in source.read_as_stored(spark, source_dir).columns}
+        stored = {name.lower() for name in spark.read.parquet(path).columns}
         return [f"column {name} of {path}" for name in source.columns if name not in stored]
 
-    missing = [gap for found in side_by_side(spark, gaps, sources) for gap in found]
+    missing = [gap for found in side_by_side(spark, gaps, files) for gap in found]
     if missing:
         raise SourceError(f"Missing from the sources: {', '.join(missing)}")

@@ -1,8 +1,9 @@
 """Tables that follow the source files as they arrive, built on Structured Streaming.
 
 A job takes up the files that have arrived since its last run, in batches of bounded size, and
-ends. Run it as often as the table has to be current; it keeps its place in its target folder.
+then ends or keeps polling. It keeps its place in its target folder.
 
-No job has a watermark. Rows come weeks late and copies come at any distance, and each must still
-count exactly once, so the ids that were seen stay in the state store, on disk.
+Rows come weeks late and copies come at any distance, and each must still count exactly once, so
+no watermark could ever release Spark's own state. The jobs keep none. Each batch is an ordinary
+Spark job over Parquet tables, with partial aggregation and adaptive execution for its hot keys.
 """

@@ -11,48 +11,58 @@ from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import amount, cents
 from tillhouse.models import staging
 from tillhouse.models.orders import each_order, is_delivered
-from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
-from tillhouse.streaming.runner import BATCH_BYTES, StreamJob, add_to
+from tillhouse.operators.joins import lookup, with_key_in
+from tillhouse.sinks.totals import add_to
+from tillhouse.streaming.runner import BATCH_BYTES, StreamJob
 
 _KEY = ("day", "country", "currency", "category")
-_TOTALS = """
-    day date, country string, currency string, category string,
-    lines bigint, items_sold bigint, cents bigint
-"""
+_GROUP = "day date, country string, currency string, category string"
+_SOLD_LINES = f"{_GROUP}, order_line_id string, quantity int, cents bigint"
+_TOTALS = f"{_GROUP}, lines bigint, items_sold bigint, cents bigint"
 
 
-def _sales_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """What a batch of new lines adds to the totals."""
-    lines = materialize(lines)
+def _sold(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of delivered orders, each with the group that it counts in."""
     # The orders are cut down to those of the batch before any of them is shuffled.
-    named = lookup(orders.where(is_delivered()), each_order(lines), "order_id", "semi")
+    named = with_key_in(orders.where(is_delivered()), lines, "order_id")
     headers = each_order(named, day_of("placed_at").alias("day"), "country", "currency")
-    return (
-        lookup(lines, headers, "order_id", "inner")
-        .groupBy(*_KEY)
-        .agg(
-            F.count("*").alias("lines"),
-            sum_or_zero("quantity").alias("items_sold"),
-            sum_or_zero(cents("line_total")).alias("cents"),
-        )
-    )
+    sold = lookup(lines, headers, "order_id", "inner")
+    return sold.select(*_KEY, "order_line_id", "quantity", cents("line_total").alias("cents"))
 
 
-def stream_daily_sales(
-    spark: SparkSession, source_dir: str, target: str | None = None, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Keep delivered sales per day, country, currency and line category current as lines arrive.
+def follow_category_sales(job: StreamJob, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Keep delivered sales per day placed, country, currency and line category, and return them.
 
-    The orders are read as a table: a line counts if its header is there when the line arrives.
+    `orders` is a table, not a stream: a line counts only if its header is in it.
     """
-    job = StreamJob.named("category_sales", spark, source_dir, target, batch_bytes)
-    orders = staging.ORDERS.read(spark, source_dir)
-    new_lines = (
-        job.arrivals(staging.ORDER_LINES)
-        .select("order_line_id", "order_id", "category", "quantity", "line_total")
-        .dropDuplicates(["order_line_id"])
-    )
+    lines = lines.select("order_line_id", "order_id", "category", "quantity", "line_total")
+    ledger = job.ledger(StructType.fromDDL(_SOLD_LINES), ["order_line_id"], "day")
     table = job.table(StructType.fromDDL(_TOTALS), _KEY)
-    totals = job.apply(new_lines, table, lambda lines: add_to(table, _sales_of(lines, orders)))
+
+    def add_lines(batch: DataFrame, number: int) -> None:
+        sales = (
+            ledger.admit(_sold(batch, orders), number)
+            .groupBy(*_KEY)
+            .agg(
+                F.count("*").alias("lines"),
+                sum_or_zero("quantity").alias("items_sold"),
+                sum_or_zero("cents").alias("cents"),
+            )
+        )
+        add_to(table, sales)
+
+    totals = job.keep_current(table, lines, add_lines)
     return totals.withColumn("revenue", amount("cents")).drop("cents")
+
+
+def stream_daily_sales(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Keep the daily sales of each category current as order lines arrive."""
+    job = StreamJob.named("category_sales", spark, target, poll_seconds)
+    lines = staging.ORDER_LINES.stream(spark, source_dir, batch_bytes)
+    return follow_category_sales(job, lines, staging.ORDERS.read(spark, source_dir))

@@ -2,102 +2,150 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import day_of, days_between, seconds_between
 from tillhouse.models import staging
 from tillhouse.models.orders import has_buyer, is_cancelled, is_delivered
+from tillhouse.operators.frames import stack
+from tillhouse.sinks.totals import add_to
 from tillhouse.sources import declared
 from tillhouse.streaming.runner import BATCH_BYTES, StreamJob
 
 # Orders of one customer belong to the same burst if no more than this lies between them.
 BURST_GAP_MINUTES = 30
 
+_SUMMARIES = """
+    customer_id string, total_orders bigint, delivered_orders bigint, cancelled_orders bigint,
+    first_order_at timestamp_ntz, last_order_at timestamp_ntz
+"""
+_BURSTS = """
+    customer_id string, started_at timestamp_ntz, ended_at timestamp_ntz,
+    orders bigint, cancelled_orders bigint
+"""
+
+
+def ingest_orders(job: StreamJob, orders: DataFrame) -> DataFrame:
+    """Append each order of the stream, the first time it arrives, to a table; return the table."""
+    orders = orders.select(*declared.ORDERS.columns, day_of("placed_at").alias("placed_date"))
+    ledger = job.ledger(orders.schema, ["order_id"], "placed_at")
+    job.run(orders, ledger.admit)
+    return ledger.read()
+
+
+def follow_customers(job: StreamJob, orders: DataFrame) -> DataFrame:
+    """Keep a summary per customer_id and return it. A batch writes only the customers it names."""
+    orders = orders.where(F.col("customer_id").isNotNull())
+    orders = orders.select("order_id", "customer_id", "status", "placed_at")
+    ledger = job.ledger(orders.schema, ["order_id"], "placed_at")
+    table = job.table(StructType.fromDDL(_SUMMARIES), ["customer_id"])
+
+    def add_orders(batch: DataFrame, number: int) -> None:
+        summaries = (
+            ledger.admit(batch, number)
+            .groupBy("customer_id")
+            .agg(
+                F.count("*").alias("total_orders"),
+                F.count_if(is_delivered()).alias("delivered_orders"),
+                F.count_if(is_cancelled()).alias("cancelled_orders"),
+                F.min("placed_at").alias("first_order_at"),
+                F.max("placed_at").alias("last_order_at"),
+            )
+        )
+        add_to(table, summaries, combine={"first_order_at": F.min, "last_order_at": F.max})
+
+    is_repeat = F.col("total_orders") > 1
+    span = F.when(is_repeat, days_between("first_order_at", "last_order_at"))
+    return job.keep_current(table, orders, add_orders).withColumns(
+        {"is_repeat_buyer": is_repeat, "days_between_first_and_last_order": span}
+    )
+
+
+def _as_one_burst(bursts: GroupedData) -> DataFrame:
+    return bursts.agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("orders").alias("orders"),
+        F.sum("cancelled_orders").alias("cancelled_orders"),
+    )
+
+
+def _by_half_hour(orders: DataFrame) -> DataFrame:
+    """The orders of a customer within one half hour of the clock are always in the same burst."""
+    minute_of_day = F.hour("placed_at") * 60 + F.minute("placed_at")
+    singles = orders.select(
+        "customer_id",
+        day_of("placed_at").alias("day"),
+        F.floor(minute_of_day / BURST_GAP_MINUTES).alias("slot"),
+        F.col("placed_at").alias("started_at"),
+        F.col("placed_at").alias("ended_at"),
+        F.lit(1).alias("orders"),
+        is_cancelled().eqNullSafe(True).cast("int").alias("cancelled_orders"),
+    )
+    return _as_one_burst(singles.groupBy("customer_id", "day", "slot")).drop("day", "slot")
+
+
+def _join_bursts(pieces: DataFrame) -> DataFrame:
+    """Join each customer's pieces that overlap or follow closely upon each other."""
+    timeline = Window.partitionBy("customer_id").orderBy("started_at")
+    reached = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    follows_pause = seconds_between(reached, "started_at") > BURST_GAP_MINUTES * 60
+    marked = pieces.withColumn("follows_pause", follows_pause)
+    numbered = marked.withColumn("burst", F.count_if("follows_pause").over(timeline))
+    return _as_one_burst(numbered.groupBy("customer_id", "burst")).drop("burst")
+
+
+def follow_bursts(job: StreamJob, orders: DataFrame) -> DataFrame:
+    """Keep every customer's bursts, and return those of several orders.
+
+    Single orders are stored as well, since a late order may join them to a burst or join two
+    bursts into one. However busy a customer is, they have at most 48 bursts and 48 half hours a
+    day, so the calendar bounds what a window sees of them.
+    """
+    orders = orders.where(has_buyer()).select("order_id", "customer_id", "status", "placed_at")
+    ledger = job.ledger(orders.schema, ["order_id"], "placed_at")
+    table = job.table(StructType.fromDDL(_BURSTS), ["customer_id"])
 
-def _new_orders(job: StreamJob, *columns: str) -> DataFrame:
-    """`order_id` and `columns` of each order, the first time that it arrives."""
-    return job.arrivals(staging.ORDERS).select("order_id", *columns).dropDuplicates(["order_id"])
+    def add_orders(batch: DataFrame, number: int) -> None:
+        new = ledger.admit(batch, number)
+        table.upsert(_join_bursts(stack([table.read(keys=new), _by_half_hour(new)])))
+
+    return job.keep_current(table, orders, add_orders).where(F.col("orders") > 1)
 
 
 def stream_load_orders(
-    spark: SparkSession, source_dir: str, target: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Ingest arriving order files into a staged table that holds each order exactly once."""
-    job = StreamJob.named("staged_orders", spark, source_dir, target, batch_bytes)
-    orders = _new_orders(job, *list(declared.ORDERS.columns)[1:])
-    return job.append(orders.withColumn("placed_date", day_of("placed_at")))
+    job = StreamJob.named("staged_orders", spark, target, poll_seconds)
+    return ingest_orders(job, staging.ORDERS.stream(spark, source_dir, batch_bytes))
 
 
 def stream_customer_summary(
-    spark: SparkSession, source_dir: str, target: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each customer's order counts, first and last order and repeat flag current.
-
-    A batch writes only the customers who have an order in it.
-    """
-    job = StreamJob.named("customer_summary", spark, source_dir, target, batch_bytes)
-    first, last, is_repeat = F.min("placed_at"), F.max("placed_at"), F.count("*") > 1
-    summaries = (
-        _new_orders(job, "customer_id", "status", "placed_at")
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.count_if(is_delivered()).alias("delivered_orders"),
-            F.count_if(is_cancelled()).alias("cancelled_orders"),
-            first.alias("first_order_at"),
-            last.alias("last_order_at"),
-            is_repeat.alias("is_repeat_buyer"),
-            F.when(is_repeat, days_between(first, last)).alias("days_between_first_and_last_order"),
-        )
-    )
-    return job.upsert(summaries, ["customer_id"])
-
-
-def _join_slots(slots: DataFrame) -> DataFrame:
-    """Join each customer's neighbouring slots into bursts, and keep those of several orders."""
-    timeline = Window.partitionBy("customer_id").orderBy("started_at")
-    pause = seconds_between(F.lag("ended_at").over(timeline), "started_at")
-    return (
-        slots.withColumn("follows_pause", pause > BURST_GAP_MINUTES * 60)
-        .withColumn("burst", F.count_if("follows_pause").over(timeline))
-        .groupBy("customer_id", "burst")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("orders").alias("orders"),
-            F.sum("cancelled_orders").alias("cancelled_orders"),
-        )
-        .where(F.col("orders") > 1)
-        .drop("burst")
-    )
+    """Keep each customer's order counts, first and last order and repeat flag current."""
+    job = StreamJob.named("customer_summary", spark, target, poll_seconds)
+    return follow_customers(job, staging.ORDERS.stream(spark, source_dir, batch_bytes))
 
 
 def stream_order_bursts(
-    spark: SparkSession, source_dir: str, target: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Spot customers who place several orders in quick succession, such as double submissions.
-
-    The stream keeps totals per customer and half hour of the clock. Orders within such a slot
-    are always in one burst, so bursts are runs of slots, and a late order can still join two of
-    them. However busy a customer is, they have at most 48 slots a day.
-    """
-    job = StreamJob.named("order_bursts", spark, source_dir, target, batch_bytes)
-    minute_of_day = F.hour("placed_at") * 60 + F.minute("placed_at")
-    slots = (
-        _new_orders(job, "customer_id", "status", "placed_at")
-        .where(has_buyer())
-        .groupBy(
-            "customer_id",
-            day_of("placed_at").alias("day"),
-            F.floor(minute_of_day / BURST_GAP_MINUTES).alias("slot"),
-        )
-        .agg(
-            F.min("placed_at").alias("started_at"),
-            F.max("placed_at").alias("ended_at"),
-            F.count("*").alias("orders"),
-            F.count_if(is_cancelled()).alias("cancelled_orders"),
-        )
-    )
-    return _join_slots(job.upsert(slots, ["customer_id", "day", "slot"]))
+    """Spot customers who place several orders in quick succession, such as double submissions."""
+    job = StreamJob.named("order_bursts", spark, target, poll_seconds)
+    return follow_bursts(job, staging.ORDERS.stream(spark, source_dir, batch_bytes))

@@ -9,17 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.aggregates import or_zero
 from tillhouse.functions.dates import day_of, seconds_between
 from tillhouse.models import staging
-from tillhouse.models.orders import each_order, is_delivered
+from tillhouse.models.orders import is_delivered
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import flag_known, lookup
+from tillhouse.operators.joins import flag_known, lookup, with_key_in
 from tillhouse.session import materialize
 from tillhouse.shop import PAYMENT_METHODS, PAYMENT_STATUSES
-from tillhouse.storage.table import KeyedTable
-from tillhouse.streaming.runner import BATCH_BYTES, StreamJob, add_to
+from tillhouse.sinks.totals import add_to
+from tillhouse.streaming.ledger import BATCH
+from tillhouse.streaming.runner import BATCH_BYTES, StreamJob
 
-PAYMENT_DUE_HOURS = 24
+# A payment matches its order from the moment of placing until this much later, both included.
+PAYMENT_DUE_DAYS = 1
+
+_MATCHES = """
+    order_id string, payment_id string, placed_at timestamp_ntz, paid_at timestamp_ntz,
+    amount double, is_matched boolean
+"""
 
 _REQUIRED = ("order_id", "amount", "payment_method", "status")
 _COUNTS = """
@@ -28,89 +36,118 @@ _COUNTS = """
 """
 
 
-def _store_matches(table: KeyedTable, events: DataFrame) -> None:
-    """An order is stored as unmatched when it arrives; its first match takes that row's place."""
-    events = materialize(events)
-    matches = events.where("is_matched")
-    settled = each_order(matches)
-    waiting = events.where(~F.col("is_matched")).join(settled, "order_id", "anti")
-    unmatched_rows = settled.withColumn("payment_id", F.lit(None).cast("string"))
-    table.upsert(stack([matches, waiting]), clear=unmatched_rows)
+def _as_events(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders that are due and payments as one stream, in which an order has no `payment_id`."""
+    placed = orders.where(is_delivered()).select("order_id", F.col("placed_at").alias("time"))
+    paid = payments.select("order_id", "payment_id", "amount", F.col("paid_at").alias("time"))
+    return stack([placed, paid]).dropna(subset=["order_id", "time"])
 
 
-def stream_order_payment_match(
-    spark: SparkSession, source_dir: str, target: str | None = None, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Match delivered orders with the payments made within 24 hours of their being placed.
+def _new_matches(events: DataFrame) -> DataFrame:
+    """The payments made in time, with their order, where at least one of the two `is_new`."""
+    is_order = F.col("payment_id").isNull()
+    orders = events.where(is_order).select(
+        "order_id", F.col("time").alias("placed_at"), F.col("is_new").alias("is_new_order")
+    )
+    payments = events.where(~is_order).withColumnRenamed("time", "paid_at")
+    in_time = seconds_between("placed_at", "paid_at").between(0, PAYMENT_DUE_DAYS * 24 * 3600)
+    return (
+        lookup(payments, orders, "order_id", "inner")
+        .where(in_time & (F.col("is_new") | F.col("is_new_order")))
+        .withColumn("is_matched", F.lit(True))
+    )
+
+
+def _unmatched_rows(new_events: DataFrame, matches: DataFrame) -> DataFrame:
+    """A row for each new order without a match, and an obsolete one for each older order paid."""
+    placed = new_events.where(F.col("payment_id").isNull()).withColumnRenamed("time", "placed_at")
+    waiting = placed.join(matches.select("order_id").distinct(), "order_id", "anti")
+    paid_since = matches.where(~F.col("is_new_order")).select("order_id").distinct()
+    rows = stack([waiting, paid_since.withColumn("is_obsolete", F.lit(True))])
+    return rows.withColumn("is_matched", F.lit(False))
+
+
+def match_payments(job: StreamJob, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Keep delivered orders matched with the payments made in time for them, and return them.
 
     An order has a row for each such payment, or a single row with `is_matched` false for as long
-    as it has none. Either side may arrive first, at any distance.
+    as it has none. Either side may arrive first, at any distance. Partners lie close in time, so
+    only the months around a batch are searched for them.
     """
-    job = StreamJob.named("payment_matches", spark, source_dir, target, batch_bytes)
-    orders = (
-        job.arrivals(staging.ORDERS)
-        .where(is_delivered() & F.col("placed_at").isNotNull())
-        .select("order_id", "placed_at")
-        .dropDuplicates(["order_id"])
-    )
-    payments = (
-        job.arrivals(staging.PAYMENTS)
-        .select("order_id", "payment_id", "paid_at", "amount")
-        .dropna(subset=["order_id", "paid_at"])
-        .dropDuplicates(["payment_id"])
-    )
-    in_time = seconds_between("placed_at", "paid_at").between(0, PAYMENT_DUE_HOURS * 3600)
-    # An outer join of streams needs a watermark, so the orders come along beside the matches.
-    events = stack([orders.join(payments, "order_id").where(in_time), orders]).select(
-        "order_id",
-        "payment_id",
-        "placed_at",
-        "paid_at",
-        "amount",
-        F.col("payment_id").isNotNull().alias("is_matched"),
-    )
-    table = job.table(events.schema, ["order_id", "payment_id"])
-    return job.apply(events, table, lambda batch: _store_matches(table, batch))
-
-
-def _count_failures(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """A batch's counts per day, from its arriving rows and its first sightings of a payment."""
-    events = materialize(events)
-    named = lookup(orders, each_order(events), "order_id", "semi")
-    arrived = ~F.col("is_first")
-    lacks_value = reduce(or_, map(F.isnull, _REQUIRED))
-    is_orphan = F.col("order_id").isNotNull() & ~F.col("has_order")
-    tested = flag_known(events.where(arrived), named, "order_id", "has_order")
-    return (
-        stack([tested, events.where("is_first")])
-        .groupBy(day_of("paid_at").alias("day"))
+    events = _as_events(orders, payments)
+    key = ["order_id", "payment_id"]
+    ledger = job.ledger(events.schema, key, "time")
+    table = job.table(StructType.fromDDL(_MATCHES), key)
+
+    def add_events(batch: DataFrame, number: int) -> None:
+        new = ledger.admit(batch, number)
+        related = new.withColumn("is_new", F.lit(True))
+        if number > 0:
+            earlier = ledger.around(new, PAYMENT_DUE_DAYS).where(F.col(BATCH) < number)
+            partners = with_key_in(earlier, new, "order_id").withColumn("is_new", F.lit(False))
+            related = stack([related, partners])
+        matches = materialize(_new_matches(related))
+        changes = stack([matches, _unmatched_rows(new, matches)])
+        table.upsert(changes, remove_if=F.col("is_obsolete"))
+
+    return job.keep_current(table, events, add_events)
+
+
+def _count_failures(payments: DataFrame, new: DataFrame, orders: DataFrame) -> DataFrame:
+    """A batch's counts per day. `new` has its payments that were never seen before, once each."""
+    named = with_key_in(orders, payments, "order_id")
+    tested = (
+        flag_known(payments, named, "order_id", "has_order")
+        .groupBy("day")
         .agg(
-            F.count_if(arrived).alias("row_count"),
-            (F.count_if(arrived) - F.count_if("is_first")).alias("repeated_rows"),
-            F.count_if(arrived & lacks_value).alias("null_rows"),
+            F.count("*").alias("row_count"),
+            F.count_if(reduce(or_, map(F.isnull, _REQUIRED))).alias("null_rows"),
             F.count_if(~F.col("payment_method").isin(*PAYMENT_METHODS)).alias("bad_method_rows"),
             F.count_if(~F.col("status").isin(*PAYMENT_STATUSES)).alias("bad_status_rows"),
-            F.count_if(is_orphan).alias("orphan_rows"),
+            F.count_if(F.col("order_id").isNotNull() & ~F.col("has_order")).alias("orphan_rows"),
         )
     )
+    counted = lookup(tested, new.groupBy("day").count(), "day", nulls_match=True)
+    return counted.withColumn("repeated_rows", F.col("row_count") - or_zero("count")).drop("count")
 
 
-def stream_payment_quality(
-    spark: SparkSession, source_dir: str, target: str | None = None, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Apply the payment tests to every arriving row, and keep the failures per day of payment.
+def follow_payment_quality(job: StreamJob, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Keep the failures of the payment tests per day of payment, and return them.
 
-    A row may fail several tests. The orders are read as a table, as they are when a row arrives.
+    Every arriving row counts, and may fail several tests. `orders` is a table, not a stream.
     """
-    job = StreamJob.named("payment_quality", spark, source_dir, target, batch_bytes)
-    orders = staging.ORDERS.read(spark, source_dir)
-    payments = job.arrivals(staging.PAYMENTS)
-    first_sightings = payments.select("payment_id", "paid_at").dropDuplicates(["payment_id"])
-    events = stack(
-        [
-            payments.select("paid_at", *_REQUIRED, F.lit(False).alias("is_first")),
-            first_sightings.select("paid_at", F.lit(True).alias("is_first")),
-        ]
-    )
+    payments = payments.select("payment_id", day_of("paid_at").alias("day"), *_REQUIRED)
+    ledger = job.ledger(payments.select("payment_id", "day").schema, ["payment_id"], "day")
     table = job.table(StructType.fromDDL(_COUNTS), ["day"])
-    return job.apply(events, table, lambda batch: add_to(table, _count_failures(batch, orders)))
+
+    def add_payments(batch: DataFrame, number: int) -> None:
+        new = ledger.admit(batch.select(*ledger.schema.names), number)
+        add_to(table, _count_failures(batch, new, orders))
+
+    return job.keep_current(table, payments, add_payments)
+
+
+def stream_order_payment_match(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Match arriving orders and payments, to show the orders that were not paid within a day."""
+    job = StreamJob.named("payment_matches", spark, target, poll_seconds)
+    orders = staging.ORDERS.stream(spark, source_dir, batch_bytes)
+    return match_payments(job, orders, staging.PAYMENTS.stream(spark, source_dir, batch_bytes))
+
+
+def stream_payment_quality(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Apply the payment tests to every arriving row, so that a bad feed shows the same day."""
+    job = StreamJob.named("payment_quality", spark, target, poll_seconds)
+    payments = staging.PAYMENTS.stream(spark, source_dir, batch_bytes)
+    return follow_payment_quality(job, payments, staging.ORDERS.read(spark, source_dir))

@@ -1,115 +1,75 @@
-"""Running a stream into a stored table so that every batch takes effect exactly once."""
+"""Running a stream into stored tables so that every batch takes effect exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.models.staging import StagingModel
-from tillhouse.operators.frames import empty, stack
-from tillhouse.session import materialize, trial_folder
-from tillhouse.storage.table import KeyedTable
-
-# The most input that one batch takes. It also bounds what any one key can send to a task.
-BATCH_BYTES = 8 * 1024**3
-
-# State grows with the data, so it belongs on disk rather than on the executors' heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query starts."""
-    open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+from tillhouse.session import trial_folder
+from tillhouse.sinks.table import KeyedTable
+from tillhouse.streaming.ledger import Ledger
+
+# The most input that one batch takes, and so the most work that a stop can undo.
+BATCH_BYTES = 1024**4
+
+Step = Callable[[DataFrame, int], object]
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """One stream's source folder, and the folder that holds its table and its checkpoint."""
+    """The folder that holds one stream's tables and checkpoint, and how long the stream runs.
+
+    With `poll_seconds` it looks for new input at that interval until it is stopped. Without, it
+    ends once it has taken up what was there at the start.
+    """
 
     spark: SparkSession
-    source_dir: str
     folder: str
-    batch_bytes: int
+    poll_seconds: int | None = None
 
     @classmethod
     def named(
-        cls, name: str, spark: SparkSession, source_dir: str, target: str | None, batch_bytes: int
+        cls, name: str, spark: SparkSession, target: str | None, poll_seconds: int | None
     ) -> StreamJob:
-        return cls(spark, source_dir, f"{target or trial_folder(spark)}/{name}", batch_bytes)
+        return cls(spark, f"{target or trial_folder(spark)}/{name}", poll_seconds)
 
-    def arrivals(self, model: StagingModel) -> DataFrame:
-        """The staged rows of a source, as a stream."""
-        return model.stage(model.source.stream(self.spark, self.source_dir, self.batch_bytes))
+    def ledger(self, schema: StructType, key: Sequence[str], time: str) -> Ledger:
+        return Ledger(self.spark, f"{self.folder}/ledger", schema, tuple(key), time)
 
     def table(self, schema: StructType, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/table", schema, key)
 
-    def append(self, stream: DataFrame) -> DataFrame:
-        """Add the stream's rows to a Parquet table, and return the whole table."""
-        path = f"{self.folder}/table"
-        self._run(stream.writeStream.format("parquet").option("path", path))
-        return self.spark.read.schema(stream.schema).parquet(path)
-
-    def upsert(self, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Store the groups of a streaming aggregate as they change, and return the whole table."""
-        table = self.table(aggregate.schema, key)
-        return self.apply(aggregate, table, table.upsert, mode="update")
-
-    def apply(
-        self,
-        stream: DataFrame,
-        table: KeyedTable,
-        write: Callable[[DataFrame], None],
-        mode: str = "append",
-    ) -> DataFrame:
-        """Have `write` turn each batch into one version of `table`, and return the whole table."""
-
-        def once(batch: DataFrame, number: int) -> None:
-            if number <= table.version:
-                # Stored before a stop. It is run all the same, to bring the state up to date.
-                batch.write.format("noop").mode("overwrite").save()
-            else:
-                # The union moves the batch to the job's session. The stream's own has adaptive
-                # execution turned off, and so cannot split hot keys.
-                write(stack([empty(self.spark, batch.schema), batch]))
-
-        self._run(stream.writeStream.outputMode(mode).foreachBatch(once))
-        return table.read()
-
-    def _run(self, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_on_disk(self.spark):
-            query = writer.trigger(availableNow=True).start()
+    def run(self, stream: DataFrame, step: Step) -> None:
+        """Call `step` with each batch and its number. After a stop the last batch may recur."""
+        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        if self.poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        query = writer.foreachBatch(step).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def keep_current(self, table: KeyedTable, stream: DataFrame, step: Step) -> DataFrame:
+        """Have `step` turn each batch into one version of `table`, and return the whole table.
+
+        Versions and batches are numbered alike, so a batch that recurs is seen to be done.
+        """
 
-def add_to(table: KeyedTable, increments: DataFrame) -> None:
-    """Add one batch's counts and sums to the stored ones of the same key."""
-    if table.exists():
-        increments = materialize(increments)
-        sums = (F.sum(name).alias(name) for name in table.schema.names if name not in table.key)
-        increments = stack([table.read(keys=increments), increments]).groupBy(*table.key).agg(*sums)
-    table.upsert(increments)
+        def unless_stored(batch: DataFrame, number: int) -> None:
+            version = table.version
+            if version == number - 1:
+                step(batch, number)
+            elif version != number:
+                raise RuntimeError(
+                    f"Batch {number} cannot follow version {version} of the table in "
+                    f"{self.folder}; the table and the checkpoint are not of the same stream"
+                )
+
+        self.run(stream, unless_stored)
+        return table.read()
