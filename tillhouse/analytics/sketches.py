@@ -103,6 +103,8 @@ def estimate_best_sellers(lines: DataFrame, share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"),
             F.count("*").alias("lines"),
         )
+        # Without a grouping key, an empty partition would try to combine no sketches, and fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("lines").alias("total_lines"),

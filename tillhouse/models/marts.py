@@ -120,7 +120,8 @@ class Mart:
     partition_by: tuple[str, ...] = ()
 
 
-FCT_ORDERS = Mart("fct_orders", order_facts, "order_total", ("placed_year", "placed_month_number"))
+# The catalog lists partition columns last and in this order, so it must be that of the facts.
+FCT_ORDERS = Mart("fct_orders", order_facts, "order_total", ("placed_month_number", "placed_year"))
 DIM_CUSTOMERS = Mart("dim_customers", customer_dimension, "total_revenue")
 SALES_DAILY = Mart("mart_sales_daily", daily_sales, "total_revenue")
 MARTS = (FCT_ORDERS, DIM_CUSTOMERS, SALES_DAILY)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_missing_timestamp, lower_sql, read_timestamp
 from tillhouse.sources import declared
-from tillhouse.sources.declared import Source
+from tillhouse.sources.declared import Source, SourceError
 
 
 def _typed(column: str, sql_type: str) -> str:
@@ -156,17 +156,17 @@ def stage_landed_orders(landed: DataFrame, strict: bool = False) -> DataFrame:
     """Stage order headers whose timestamps are text.
 
     Text that is neither missing nor a real timestamp becomes null and clears `is_readable`.
-    With `strict` it fails the job instead, naming the order.
+    With `strict` all rows are checked at once, and such text raises `SourceError`.
     """
     times = ("placed_at", "delivered_at")
     placed_ok, delivered_ok = (
         is_missing_timestamp(column) | read_timestamp(column).isNotNull() for column in times
     )
     readable = placed_ok & delivered_ok
-    if strict:
-        message = F.format_string("Unreadable timestamp in order %s: %s, %s", "order_id", *times)
-        # A filter runs whichever columns the caller goes on to select.
-        landed = landed.where(F.assert_true(readable, message).isNull())
+    if strict and (bad := landed.where(~readable).select("order_id", *times).first()):
+        raise SourceError(
+            f"Unreadable timestamp in order {bad.order_id}: {bad.placed_at!r}, {bad.delivered_at!r}"
+        )
     parsed = landed.withColumns(
         {"is_readable": readable, **{column: read_timestamp(column) for column in times}}
     )

@@ -1,22 +1,24 @@
-WITH judged AS (
-    SELECT 'customers' AS entity, map {
-        'id_unique': count(*) OVER (PARTITION BY customer_id) = 1,
-        'email_unique': if(email IS NULL, NULL, count(*) OVER (PARTITION BY email) = 1),
-        'country_accepted': country IN ('AU', 'US', 'UK'),
-        'currency_accepted': currency IN ('AUD', 'USD', 'GBP'),
-        'currency_matches_country': country || '/' || currency IN ('AU/AUD', 'US/USD', 'UK/GBP'),
-        'registered_in_range': year(registered_at) IN (2023, 2024)
-    } AS holds
-    FROM $stg_customers
-    UNION ALL
-    SELECT 'products', map {
-        'id_unique': count(*) OVER (PARTITION BY product_id) = 1,
-        'category_accepted': category IN ('Kitchen', 'Personal Care', 'Accessories',
-                                          'Electronics', 'Stationery', 'Home', 'Fitness', 'Clothing'),
-        'price_in_range': base_price_usd BETWEEN 5 AND 120
-    }
-    FROM raw_products
+(
+    WITH judged AS (
+        SELECT count(*) OVER (PARTITION BY customer_id) = 1 AS id_unique,
+               if(email IS NULL, NULL, count(*) OVER (PARTITION BY email) = 1) AS email_unique,
+               country IN ('AU', 'US', 'UK') AS country_accepted,
+               currency IN ('AUD', 'USD', 'GBP') AS currency_accepted,
+               country || '/' || currency IN ('AU/AUD', 'US/USD', 'UK/GBP')
+                   AS currency_matches_country,
+               year(registered_at) IN (2023, 2024) AS registered_in_range
+        FROM $stg_customers
+    )
+    SELECT 'customers' AS entity, * FROM $_rule_counts
+)
+UNION ALL
+(
+    WITH judged AS (
+        SELECT count(*) OVER (PARTITION BY product_id) = 1 AS id_unique,
+               category IN ('Kitchen', 'Personal Care', 'Accessories', 'Electronics',
+                            'Stationery', 'Home', 'Fitness', 'Clothing') AS category_accepted,
+               base_price_usd BETWEEN 5 AND 120 AS price_in_range
+        FROM raw_products
+    )
+    SELECT 'products' AS entity, * FROM $_rule_counts
 )
-SELECT entity, key AS rule, count(value) AS checked, count(*) FILTER (NOT value) AS violations
-FROM (SELECT entity, unnest(map_entries(holds), recursive := true) FROM judged)
-GROUP BY ALL

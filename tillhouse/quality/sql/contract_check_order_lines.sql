@@ -14,6 +14,4 @@ WITH judged AS (
     LEFT JOIN raw_products product ON product.product_id = line.product_id
     LEFT JOIN $_rates USING (currency)
 )
-SELECT rule, count(holds) AS checked, count(*) FILTER (NOT holds) AS violations
-FROM judged UNPIVOT INCLUDE NULLS (holds FOR rule IN (COLUMNS(*)))
-GROUP BY ALL
+SELECT * FROM $_rule_counts

@@ -12,7 +12,5 @@ WITH judged AS (
     FROM $stg_orders header
     LEFT JOIN $_customers account ON account.customer_id = header.customer_id
 )
-SELECT rule, if(rule = 'delivery_2_to_14_days', 'warn', 'error') AS severity,
-       count(holds) AS checked, count(*) FILTER (NOT holds) AS violations
-FROM judged UNPIVOT INCLUDE NULLS (holds FOR rule IN (COLUMNS(*)))
-GROUP BY ALL
+SELECT rule, if(rule = 'delivery_2_to_14_days', 'warn', 'error') AS severity, checked, violations
+FROM $_rule_counts

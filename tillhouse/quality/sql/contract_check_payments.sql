@@ -9,6 +9,4 @@ WITH judged AS (
     FROM $stg_payments payment
     LEFT JOIN $_valued_orders header ON header.order_id = payment.order_id
 )
-SELECT rule, count(holds) AS checked, count(*) FILTER (NOT holds) AS violations
-FROM judged UNPIVOT INCLUDE NULLS (holds FOR rule IN (COLUMNS(*)))
-GROUP BY ALL
+SELECT * FROM $_rule_counts

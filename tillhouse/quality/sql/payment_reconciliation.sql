@@ -1,7 +1,8 @@
 WITH accounts AS (
     SELECT order_id, header.order_id IS NOT NULL AS has_header, header.status AS order_status,
            count(payment_id) AS payments, coalesce(sum(amount), 0) AS received,
-           count(payment_id) FILTER (payment.currency IS DISTINCT FROM header.currency) AS foreign_payments
+           count(payment_id) FILTER (payment.currency IS DISTINCT FROM header.currency)
+               AS foreign_payments
     FROM $_orders header FULL JOIN $_payments payment USING (order_id)
     WHERE order_id IS NOT NULL
     GROUP BY ALL

@@ -56,6 +56,9 @@ class Period:
         if self.last < self.first:
             raise ValueError(f"The period ends on {self.last}, before it starts on {self.first}")
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
     @property
     def days(self) -> int:
         return (self.last - self.first).days + 1

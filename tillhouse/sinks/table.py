@@ -78,7 +78,7 @@ class Table:
         if self.partition_by:
             # Without this every task writes a file to every partition. Large ones are split.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
         writer.partitionBy(*self.partition_by).parquet(spare)
         self._mark(spare, version)
 

@@ -51,7 +51,7 @@ class Ledger:
             rows = lookup(rows, copies, self.key, "anti", nulls_match=True)
         folder = f"{self.path}/{BATCH}={batch}"
         writer = rows.withColumn(_MONTH, _month_number(day_of(self.time))).write
-        writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", _MONTH)
+        writer.option("partitionOverwriteMode", "STATIC").parquet(folder, "overwrite", _MONTH)
         return self._stored(folder).select(*self.schema.names)
 
     def read(self) -> DataFrame:
