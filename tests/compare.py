@@ -1,4 +1,4 @@
-"""Comparing a job's result with its SQL definition, as run by DuckDB."""
+"""Reading results, and comparing them with each other or with a job's SQL definition."""
 
 from __future__ import annotations
 
@@ -9,18 +9,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.rows import SOURCES
 from tillhouse.definitions import definition
-from tillhouse.sources import declared
-
-SOURCES = (
-    *declared.ENTITIES,
-    declared.ORDER_UPDATES,
-    declared.CUSTOMER_UPDATES,
-    declared.LANDED_ORDERS,
-)
 
 
 def run_sql(query: str, source_dir: str) -> pa.Table:
+    """Run `query` in DuckDB, with each source of the folder as a view."""
     with duckdb.connect() as database:
         for source in SOURCES:
             path = Path(source.path(source_dir))
@@ -32,11 +26,19 @@ def run_sql(query: str, source_dir: str) -> pa.Table:
 
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """The rows as dictionaries. By way of Arrow, timestamps never meet the local time zone."""
-    return (rows.orderBy(*order) if order else rows).toArrow().to_pylist()
+    table = rows.toArrow()
+    return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
+
+
+def keyed(rows: DataFrame, key: str | tuple[str, ...], value: str | tuple[str, ...]) -> dict:
+    """The rows as a mapping from one or several columns to one or several others."""
 
+    def pick(row: dict, columns: str | tuple[str, ...]) -> object:
+        return row[columns] if isinstance(columns, str) else tuple(row[name] for name in columns)
 
-def keyed(rows: DataFrame, key: str, value: str) -> dict:
-    return {row[key]: row[value] for row in records(rows)}
+    pairs = [(pick(row, key), pick(row, value)) for row in records(rows)]
+    assert len(dict(pairs)) == len(pairs), f"{key} is not a key of {pairs}"
+    return dict(pairs)
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -48,7 +50,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert row == other or all(map(_is_close, row, other)), f"{row} is not {other}"
 
 
-def assert_as_defined(actual: DataFrame, name: str, source_dir: str) -> None:
+def assert_as_defined(actual: DataFrame | pa.Table, name: str, source_dir: str) -> None:
     assert_same(actual, run_sql(definition(name), source_dir))
 
 
