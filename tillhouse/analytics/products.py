@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import amount, cents, from_usd, sum_in_usd, times
-from tillhouse.models.orders import (
-    each_line,
-    each_order,
-    is_cancelled,
-    is_convertible,
-    is_delivered,
-)
+from tillhouse.models.orders import each_order, is_cancelled, is_convertible, is_delivered, lines_of
 from tillhouse.models.staging import Staged
+from tillhouse.operators.copies import join_distinct
 from tillhouse.operators.frames import each_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import RunningSum, in_order, row_number, top
@@ -29,10 +24,9 @@ def price_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     product's price is unknown, or if its order has no currency with an exchange rate.
     """
     wanted = lines.select("order_line_id", "order_id", "product_id", "quantity", "unit_price")
-    prices = products.select("product_id", "base_price_usd")
-    listed = lookup(wanted.distinct(), prices, "product_id")
+    ordered = join_distinct(wanted, each_order(orders, "currency"), "order_id", "left")
     price = from_usd(cents("base_price_usd"))
-    return lookup(listed, each_order(orders, "currency"), "order_id").select(
+    return lookup(ordered, products.select("product_id", "base_price_usd"), "product_id").select(
         "order_line_id",
         "order_id",
         "product_id",
@@ -44,16 +38,14 @@ def price_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     )
 
 
-def _lines_of(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line that names a product and one of `headers`, with that header's columns."""
-    named = each_line(lines.where(F.col("product_id").isNotNull()), "product_id", "quantity")
-    return lookup(named, headers, "order_id", "inner")
+def _product_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    return lines_of(headers, lines.where(F.col("product_id").isNotNull()), "product_id", "quantity")
 
 
 def _product_sales(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The `cents` and `items_sold` of each product, by every column of `headers` but its id."""
     return (
-        _lines_of(headers, lines)
+        _product_lines(headers, lines)
         .groupBy(*headers.drop("order_id").columns, "product_id")
         .agg(sum_or_zero("cents").alias("cents"), sum_or_zero("quantity").alias("items_sold"))
     )
@@ -128,7 +120,7 @@ def summarise_products(products: DataFrame, orders: DataFrame, lines: DataFrame)
     }
     sold_at = F.when(is_sale, F.col("placed_at"))
     sales = (
-        _lines_of(settled, lines)
+        _product_lines(settled, lines)
         .groupBy("product_id")
         .agg(
             *(total.alias(name) for name, total in totals.items()),

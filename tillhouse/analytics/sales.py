@@ -9,15 +9,14 @@ from tillhouse.functions.aggregates import or_zero, share_of, sum_or_zero
 from tillhouse.functions.dates import day_of, days_between, month_of, within
 from tillhouse.functions.money import amount, sum_in_usd
 from tillhouse.models.orders import (
-    each_line,
     each_order,
     is_convertible,
     is_delivered,
+    lines_of,
     valued_orders,
 )
 from tillhouse.models.staging import Staged
 from tillhouse.operators.frames import listing, on_every_day, stack
-from tillhouse.operators.joins import lookup
 from tillhouse.shop import CURRENCIES, SLOWEST_DELIVERY_DAYS, TRADING_PERIOD, Period
 
 # 52 weeks, so that a day is compared with the same weekday.
@@ -29,18 +28,15 @@ def sales_by_category(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     An order counts in each of its categories. `revenue_share` is within the currency.
     """
-    per_order = (
-        each_line(lines, "category", "quantity")
-        .groupBy("order_id", "category")
+    delivered = each_order(orders.where(is_delivered()), "currency")
+    totals = (
+        lines_of(delivered, lines, "category", "quantity")
+        .groupBy("order_id", "category", "currency")
         .agg(
             F.count("*").alias("lines"),
             F.sum("quantity").alias("items"),
             F.sum("cents").alias("cents"),
         )
-    )
-    delivered = each_order(orders.where(is_delivered()), "currency")
-    totals = (
-        lookup(per_order, delivered, "order_id", "inner")
         .groupBy("category", "currency")
         .agg(
             F.count("*").alias("orders"),
@@ -58,17 +54,6 @@ def roll_up_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     Each level has its own distinct orders and buyers. Columns below a row's `level` are null.
     """
-    # With a row for each order and one for each of its categories, distinct orders are a plain
-    # count at every level, and only the buyers need a distinct aggregate.
-    parts = (
-        each_line(lines, "category", "quantity")
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
-        .agg(
-            (F.grouping("category") == 1).alias("is_whole_order"),
-            F.sum("quantity").alias("items"),
-            F.sum("cents").alias("cents"),
-        )
-    )
     delivered = each_order(
         orders.where(is_delivered() & is_convertible()),
         "customer_id",
@@ -76,11 +61,20 @@ def roll_up_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "currency",
         month_of("placed_at").alias("month"),
     )
-    levels = F.when(F.col("is_whole_order"), F.lit(["country", "month", "total"]))
+    # With a row for each order and one for each of its categories, distinct orders are a plain
+    # count at every level, and only the buyers need a distinct aggregate.
+    is_whole_order = F.col("is_whole_order")
+    parts = (
+        lines_of(delivered, lines, "category", "quantity")
+        .withColumn("is_whole_order", F.explode(F.lit([False, True])))
+        .withColumn("category", F.when(~is_whole_order, F.col("category")))
+        .groupBy(*delivered.columns, "is_whole_order", "category")
+        .agg(F.sum("quantity").alias("items"), F.sum("cents").alias("cents"))
+    )
+    levels = F.when(is_whole_order, F.lit(["country", "month", "total"]))
     level = F.col("level")
     by_level = (
-        lookup(parts, delivered, "order_id", "inner")
-        .withColumn("level", F.explode(levels.otherwise(F.lit(["category"]))))
+        parts.withColumn("level", F.explode(levels.otherwise(F.lit(["category"]))))
         .withColumn("month", F.when(level != "total", F.col("month")))
         .withColumn("country", F.when(level.isin("category", "country"), F.col("country")))
     )

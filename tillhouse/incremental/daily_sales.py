@@ -15,9 +15,10 @@ from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.dates import day_of, midnight
 from tillhouse.functions.money import amount, cents
 from tillhouse.incremental.feed import DEFAULT_BATCHES, as_originals, in_batches, superseding
-from tillhouse.models.categories import order_contents
+from tillhouse.models.categories import CONTENT_COLUMNS, order_contents
 from tillhouse.models.orders import is_delivered
 from tillhouse.models.staging import Staged
+from tillhouse.operators.copies import distinct_by
 from tillhouse.operators.frames import as_rows
 from tillhouse.operators.joins import with_key_in
 from tillhouse.session import trial_folder
@@ -42,8 +43,7 @@ _SALES = f"""
 """
 
 
-def _with_sale(versions: DataFrame, lines: DataFrame) -> DataFrame:
-    wanted = lines.select("order_line_id", "order_id", "category", "quantity", "line_total")
+def _with_sale(versions: DataFrame, distinct_lines: DataFrame) -> DataFrame:
     sale = F.struct(
         midnight(day_of("placed_at")).alias("date"),
         "country",
@@ -52,7 +52,7 @@ def _with_sale(versions: DataFrame, lines: DataFrame) -> DataFrame:
         cents("order_total").alias("cents"),
         F.col("total_items").alias("items"),
     )
-    valued = versions.join(order_contents(wanted.distinct()), "order_id", "left")
+    valued = versions.join(order_contents(distinct_lines), "order_id", "left")
     return valued.withColumn("sale", F.when(is_delivered(), sale))
 
 
@@ -98,7 +98,8 @@ class DailySales:
     def start(self, orders: DataFrame, lines: DataFrame) -> None:
         """Build both tables from the staged orders and lines, unless an earlier run has."""
         if not self.is_started():
-            originals = _with_sale(as_originals(orders, "order_id"), lines)
+            all_lines = distinct_by(lines.select(*CONTENT_COLUMNS), "order_id")
+            originals = _with_sale(as_originals(orders, "order_id"), all_lines)
             self.orders.overwrite(originals.withColumn("replaced_sale", F.lit(None).cast(_SALE)))
         self.catch_up()
 
@@ -107,7 +108,8 @@ class DailySales:
         self.catch_up()
         changed = superseding(self.orders, updates)
         changed = changed.withColumn("replaced_sale", F.col("replaced.sale"))
-        self.orders.upsert(_with_sale(changed, with_key_in(lines, updates, "order_id")))
+        their_lines = with_key_in(lines.select(*CONTENT_COLUMNS), updates, "order_id").distinct()
+        self.orders.upsert(_with_sale(changed, their_lines))
         self.catch_up()
 
     def catch_up(self) -> None:

@@ -4,6 +4,9 @@ A product's score for a buyer is the share of all buyers who have it, plus the c
 association rule that leads to it from one of the buyer's products. The best scores are found
 exactly without scoring the whole catalogue: a product that no rule leads to can only make the
 list by being among the most popular ones that the buyer lacks.
+
+Along the way a product is known by its `place` in the chart of popularity, and a buyer by a
+number, since there are many candidates for each and their ids are long.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.models.orders import each_order, has_buyer, is_delivered, placed_before
 from tillhouse.models.staging import Staged
 from tillhouse.operators.baskets import number_baskets
+from tillhouse.operators.copies import join_distinct
 from tillhouse.operators.frames import as_rows, numbers_up_to, stack
 from tillhouse.operators.itemsets import frequent_pairs
 from tillhouse.operators.joins import lookup
@@ -29,31 +33,15 @@ CUT_OFF = date(2024, 10, 1)
 _RULE_MIN_BASKETS = 2
 _RULE_MIN_CONFIDENCE = 0.02
 
-
-def _history(orders: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date) -> DataFrame:
-    """One row per delivered order before the cut-off and listed product on it, with the buyer."""
-    delivered = orders.where(is_delivered() & has_buyer() & placed_before(cut_off))
-    bought = lines.select("order_id", "product_id").distinct()
-    listed = lookup(bought, products.select("product_id"), "product_id", "semi")
-    return lookup(listed, each_order(delivered, "customer_id"), "order_id", "inner")
+# Confidences are whole millionths, so that they add up to the same score in any order.
+_CERTAIN = 1_000_000
 
 
-def _rules(history: DataFrame) -> DataFrame:
-    """For a `product_id`, the share of its baskets, or `confidence`, that hold a `companion`."""
-    baskets = number_baskets(history.select("order_id", "product_id"))
-    both_ways = [
-        {
-            "product_id": F.col(f"{given}.name"),
-            "companion": F.col(f"{other}.name"),
-            "confidence": F.col("together") / F.col(f"{given}.holders"),
-        }
-        for given, other in (("a", "b"), ("b", "a"))
-    ]
-    rules = frequent_pairs(baskets, _RULE_MIN_BASKETS).select(as_rows(both_ways))
-    # Decimals add up to the same score in any order, so ties are broken the same way every time.
-    return rules.where(F.col("confidence") >= _RULE_MIN_CONFIDENCE).withColumn(
-        "confidence", F.col("confidence").cast("decimal(7, 6)")
-    )
+def _history(orders: DataFrame, lines: DataFrame, cut_off: date) -> DataFrame:
+    """One row per delivered order before the cut-off and product on it, with the buyer."""
+    delivered = orders.where(is_delivered() & has_buyer() & placed_before(cut_off))
+    bought = lines.select("order_id", "product_id").dropna()
+    return join_distinct(bought, each_order(delivered, "customer_id"), "order_id", "inner")
 
 
 def _chart(owned: DataFrame) -> DataFrame:
@@ -64,32 +52,62 @@ def _chart(owned: DataFrame) -> DataFrame:
     return ordered.with_measures(place=row_number()).rows.select("product_id", "buyers", "place")
 
 
-def recommend(
-    orders: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date, count: int
-) -> DataFrame:
-    """Recommend to each buyer `count` products that they had not bought by the cut-off."""
-    history = scratch_table(_history(orders, lines, products, cut_off))
-    owned = scratch_table(history.select("customer_id", "product_id").distinct())
-    chart = scratch_table(_chart(owned))
-    buyers = owned.groupBy("customer_id").agg((F.count("*") + count).alias("chart_depth"))
+def _rules(history: DataFrame, chart: DataFrame) -> DataFrame:
+    """For a `given` place, the `confidence` that one of its baskets holds another `place`."""
+    contents = lookup(history, chart, "product_id", "inner").select("order_id", "place")
+    both_ways = [
+        {
+            "given": F.col(f"{given}.name"),
+            "place": F.col(f"{other}.name"),
+            "share": F.col("together") / F.col(f"{given}.holders"),
+        }
+        for given, other in (("a", "b"), ("b", "a"))
+    ]
+    return (
+        frequent_pairs(number_baskets(contents), _RULE_MIN_BASKETS)
+        .select(as_rows(both_ways))
+        .where(F.col("share") >= _RULE_MIN_CONFIDENCE)
+        .select("given", "place", (F.col("share") * _CERTAIN).cast("bigint").alias("confidence"))
+    )
+
 
-    by_rule = owned.join(_rules(history), "product_id")
-    by_popularity = numbers_up_to(buyers, "chart_depth", "place").join(chart, "place")
+def _candidates(
+    buyers: DataFrame, owned: DataFrame, chart: DataFrame, rules: DataFrame, count: int
+) -> DataFrame:
+    """The places that may be among a `buyer`'s best `count`, with their `confidence` in all."""
+    listed = lookup(lookup(owned, chart, "product_id", "inner"), buyers, "customer_id", "inner")
+    has = scratch_table(listed.select("buyer", F.col("place").alias("given")))
+    depths = buyers.select("buyer", (F.col("products") + count).alias("depth"))
     evidence = [
-        by_rule.select("customer_id", F.col("companion").alias("product_id"), "confidence"),
-        by_popularity.select("customer_id", "product_id"),
-        owned.withColumn("is_owned", F.lit(True)),
+        has.join(rules, "given"),
+        numbers_up_to(depths, "depth", "place"),
+        has.select("buyer", F.col("given").alias("place"), F.lit(True).alias("is_owned")),
     ]
-    candidates = (
+    return (
         stack(evidence)
-        .groupBy("customer_id", "product_id")
-        .agg(sum_or_zero("confidence").alias("affinity"), F.count("is_owned").alias("owned"))
+        .groupBy("buyer", "place")
+        .agg(sum_or_zero("confidence").alias("confidence"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
-        .join(chart, "product_id")
     )
-    score = F.col("affinity").cast("double") + F.col("buyers") / buyers.count()
-    best = top(candidates, count, ["customer_id"], [score.desc(), "place"])
-    return best.select("customer_id", "rank", "product_id")
+
+
+def recommend(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date, count: int
+) -> DataFrame:
+    """Recommend to each buyer `count` catalogue products that they had not bought by the cut-off."""
+    history = scratch_table(_history(orders, lines, cut_off))
+    listed = lookup(history, products.select("product_id"), "product_id", "semi")
+    owned = scratch_table(listed.select("customer_id", "product_id").distinct())
+    chart = scratch_table(_chart(owned))
+    sizes = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
+    buyers = scratch_table(sizes.withColumn("buyer", F.monotonically_increasing_id()))
+
+    rules = scratch_table(_rules(history, chart))
+    candidates = _candidates(buyers, owned, chart, rules, count)
+    scored = candidates.join(chart.select("place", "buyers"), "place")
+    score = F.col("confidence") / _CERTAIN + F.col("buyers") / buyers.count()
+    best = top(scored, count, ["buyer"], [score.desc(), "place"]).select("buyer", "rank", "place")
+    return best.join(buyers, "buyer").join(chart, "place").select("customer_id", "rank", "product_id")
 
 
 def product_recommendations(

@@ -9,6 +9,9 @@ from tillhouse.functions.money import amount, cents
 from tillhouse.models.staging import Staged
 from tillhouse.shop import CATEGORIES
 
+# What `order_contents` needs of a line, with the id that tells it from a similar one.
+CONTENT_COLUMNS = ("order_line_id", "order_id", "category", "quantity", "line_total")
+
 
 def _by_category(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id", "category").agg(F.sum(cents("line_total")).alias("cents"))

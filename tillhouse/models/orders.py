@@ -2,7 +2,8 @@
 
 Repeated rows are exact copies, so it is enough to deduplicate the columns a job uses. Spark does
 so on the map side first, which keeps a row that was sent a million times out of the shuffle.
-Orders and customers come out partitioned by their id, so a join on it needs no further shuffle.
+Orders and customers come out partitioned by their id, and so do an order's lines unless one order
+is hot, so grouping or joining by that id needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import or_zero
 from tillhouse.functions.dates import moment
 from tillhouse.functions.money import cents
+from tillhouse.operators.copies import distinct_by, join_distinct
 from tillhouse.shop import CURRENCIES
 
 
@@ -45,12 +47,15 @@ def each_order(orders: DataFrame, *columns: Column | str) -> DataFrame:
     return orders.select("order_id", *columns).dropDuplicates(["order_id"])
 
 
-def each_line(lines: DataFrame, *columns: Column | str) -> DataFrame:
-    """`order_id`, the line's value as `cents`, and `columns`, once per line that names an order."""
-    wanted = lines.where(F.col("order_id").isNotNull()).select(
-        "order_line_id", "order_id", cents("line_total").alias("cents"), *columns
+def _in_cents(lines: DataFrame, *columns: str) -> DataFrame:
+    return lines.where(F.col("order_id").isNotNull()).select(
+        "order_id", "order_line_id", cents("line_total").alias("cents"), *columns
     )
-    return wanted.distinct().drop("order_line_id")
+
+
+def lines_of(headers: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
+    """Once per line of the distinct `headers`: its value as `cents`, `columns`, and its header."""
+    return join_distinct(_in_cents(lines, *columns), headers, "order_id", "inner")
 
 
 def each_payment(payments: DataFrame, *columns: Column | str) -> DataFrame:
@@ -66,7 +71,7 @@ def each_customer(customers: DataFrame, *columns: Column | str) -> DataFrame:
 def order_values(lines: DataFrame) -> DataFrame:
     """Per `order_id`, its number of `lines` and their `cents`, null if none has a total."""
     return (
-        each_line(lines)
+        distinct_by(_in_cents(lines), "order_id")
         .groupBy("order_id")
         .agg(F.sum("cents").alias("cents"), F.count("*").alias("lines"))
     )

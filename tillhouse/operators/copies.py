@@ -1,0 +1,39 @@
+"""Removing repeated rows in the same shuffle that the next steps need, where that is safe.
+
+`distinct` shuffles by the whole row, so grouping or joining by a key afterwards shuffles all rows
+again. One shuffle by the key serves every step, but sends all rows of a key to one task. The
+partitions that it would make are therefore counted first, from the key column alone, and with a
+hot key the rows take the longer way. The result is the same on either.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import lookup
+from tillhouse.session import shuffle_partitions
+
+# How many times the mean number of rows a partition may hold.
+_TOLERATED_IMBALANCE = 2
+
+
+def spreads_evenly(rows: DataFrame, key: str) -> bool:
+    """Whether a shuffle by `key` would give partitions of similar size. This runs a Spark job."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(partitions))).count()
+    # One number per partition.
+    counts = [count for _, count in sizes.collect()]
+    return max(counts, default=0) * partitions <= _TOLERATED_IMBALANCE * sum(counts)
+
+
+def distinct_by(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct `rows`, ready to be grouped by `key`."""
+    return (rows.repartition(key) if spreads_evenly(rows, key) else rows).distinct()
+
+
+def join_distinct(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Join the distinct `rows` to `table`, which has one row per `key`."""
+    if spreads_evenly(rows, key):
+        return rows.repartition(key).distinct().join(table, key, how)
+    return lookup(rows.distinct(), table, key, how)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
+from tillhouse.session import shuffle_partitions
 
 # How many rows of one key's left side go to the same task in `tiled_join`.
 _TILE_ROWS = 256
@@ -74,5 +75,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFr
     single = right.where(~is_large).withColumn("_tile", F.lit(0))
     copied = stack([single, right.where(is_large).join(filled, key)]).drop(size)
     # A stated number of partitions keeps Spark from merging them again for being small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     return dealt.repartition(partitions, key, "_tile").join(copied, [key, "_tile"]).drop("_tile")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import or_zero, sum_or_zero
 from tillhouse.functions.money import amount, cents
+from tillhouse.models.categories import CONTENT_COLUMNS
 from tillhouse.models.marts import categorised_sales, order_facts
 from tillhouse.models.orders import each_order, each_payment, is_delivered, order_values
 from tillhouse.models.staging import Staged
+from tillhouse.operators.copies import distinct_by
 from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
@@ -132,16 +134,13 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def rebuild_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the order facts with a rerun, and with a build from sources without repeated rows."""
     shop = Staged(spark, source_dir)
-    inputs = (
-        shop.orders,
-        shop.lines.select("order_line_id", "order_id", "category", "quantity", "line_total"),
-        shop.customers.drop("email"),
-    )
+    lines = shop.lines.select(*CONTENT_COLUMNS)
+    as_sent = (shop.orders, lines, shop.customers)
+    once = (shop.orders.distinct(), distinct_by(lines, "order_id"), shop.customers.distinct())
 
     def build(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
         return order_facts(categorised_sales(orders, lines), customers)
 
     # Stored first, or Spark would compute both equal plans once and compare a build with itself.
-    first = materialize(build(*inputs))
-    deduplicated = build(*(rows.distinct() for rows in inputs))
-    return compare_builds(first, {"rerun": build(*inputs), "deduplicated": deduplicated})
+    first = materialize(build(*as_sent))
+    return compare_builds(first, {"rerun": build(*as_sent), "deduplicated": build(*once)})
