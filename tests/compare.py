@@ -24,6 +24,10 @@ def run_sql(query: str, source_dir: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
+def defined_rows(name: str, source_dir: str) -> list[dict]:
+    return run_sql(definition(name), source_dir).to_pylist()
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """The rows as dictionaries. By way of Arrow, timestamps never meet the local time zone."""
     table = rows.toArrow()

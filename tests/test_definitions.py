@@ -12,11 +12,11 @@ from tillhouse.jobs import JOBS
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, spread_out, awkward_dir):
     """The selected cases, all started at once: on so few rows, one job leaves most cores idle."""
 
     def run(name, source_dir):
-        return JOBS[name](spark, source_dir).toArrow()
+        return JOBS[name](spread_out if source_dir == awkward_dir else spark, source_dir).toArrow()
 
     cases = [i.callspec.params for i in request.session.items if i.module is request.module]
     runs = [(case["name"], request.getfixturevalue(case["sources"])) for case in cases]

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import pytest
-
 from tests.awkward import awkward_sources
 from tests.compare import assert_as_defined, keyed
 from tests.rows import at, customer, deliver, line, order, version
 from tests.stops import stopped_before_commit
 from tillhouse.incremental.current_orders import CurrentOrders, upsert_orders
 from tillhouse.incremental.customer_history import CustomerHistory, attach_versions
-from tillhouse.incremental.daily_sales import DailySales, incremental_sales_daily
+from tillhouse.incremental.daily_sales import DailySales, contents_for, incremental_sales_daily
 from tillhouse.models.staging import Staged
 from tillhouse.sources import declared
 
@@ -57,7 +55,8 @@ def test_only_the_days_that_orders_leave_or_come_to_are_written(shop, tmp_path):
     sales = DailySales(shop.spark, str(tmp_path))
     sales.start(shop.orders(*orders), lines)
     moved = [version(on_day(name, 4), n, "2024-04-01") for n, name in enumerate(["moves", "alone"])]
-    sales.merge(shop.order_updates(*moved), lines)
+    updates = shop.order_updates(*moved)
+    sales.merge(updates, contents_for(updates, lines))
 
     assert keyed(sales.read(), "date", ("total_orders", "total_revenue")) == {
         at("2024-03-01"): (1, None),

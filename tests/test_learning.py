@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import datetime, time
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.awkward import awkward_sources
-from tests.compare import run_sql
+from tests.compare import assert_as_defined, defined_rows
 from tests.rows import line, order, write_sources
 from tillhouse.jobs import JOBS
 from tillhouse.learning import buyers, forecast, recommendations
@@ -28,11 +30,15 @@ MODELS = {
     "customer_behaviour_clusters": (["customer_id"], "cluster", REPORTING_DATE),
     "product_recommendations": (["customer_id", "rank"], "product_id", recommendations.CUT_OFF),
 }
-PURCHASES = """
-SELECT DISTINCT customer_id, product_id, placed_at < '2024-10-01' AS is_history
-FROM raw_orders JOIN raw_order_lines USING (order_id) SEMI JOIN raw_products USING (product_id)
-WHERE lower(status) = 'delivered' AND customer_id IS NOT NULL AND placed_at IS NOT NULL
-"""
+
+# The SQL that states each model's other columns.
+OUTCOMES = {
+    "churn_prediction": "_churn_outcomes",
+    "customer_value_forecast": "_spending_outcomes",
+    "daily_demand_forecast": "_demand_outcomes",
+    "cancellation_risk": "_cancellation_outcomes",
+    "customer_behaviour_clusters": "_buyer_traits",
+}
 
 
 def run_models(spark, source_dir_of):
@@ -85,7 +91,7 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 def purchases(source_dir):
     """Each customer's products before the cut-off, and from then on."""
     history, future = defaultdict(set), defaultdict(set)
-    for row in run_sql(PURCHASES, source_dir).to_pylist():
+    for row in defined_rows("_purchases", source_dir):
         (history if row["is_history"] else future)[row["customer_id"]].add(row["product_id"])
     return history, future
 
@@ -144,10 +150,10 @@ def test_recommendations_are_bought_more_often_than_best_sellers(learned, large_
     history, future = purchases(large_dir)
     owners = Counter(product for owned in history.values() for product in owned)
     chart = sorted(owners, key=lambda product: (-owners[product], product))
-    by_chart = sum(
-        len(future[buyer].intersection([p for p in chart[: len(owned) + 10] if p not in owned][:10]))
-        for buyer, owned in history.items()
-    )
+    by_chart = 0
+    for buyer, owned in history.items():
+        lacking = (product for product in chart if product not in owned)
+        by_chart += len(future[buyer].intersection(islice(lacking, 10)))
     rows = learned["product_recommendations"].itertuples()
     assert sum(row.product_id in future[row.customer_id] for row in rows) >= 1.1 * by_chart
 
@@ -165,6 +171,12 @@ def test_every_buyer_gets_ten_new_products_unless_they_run_out(on_awkward_rows,
         assert set(picks.product_id) <= sold - owned
 
 
+@pytest.mark.parametrize("name", OUTCOMES)
+def test_what_is_not_learned_is_exact(on_awkward_rows, awkward_dir, name):
+    known = on_awkward_rows[name].drop(columns=MODELS[name][1])
+    assert_as_defined(pa.Table.from_pandas(known), OUTCOMES[name], awkward_dir)
+
+
 def test_predictions_stay_in_range_on_awkward_rows(on_awkward_rows):
     assert on_awkward_rows["churn_prediction"].churn_probability.between(0, 1).all()
     assert on_awkward_rows["cancellation_risk"].cancel_probability.between(0, 1).all()

@@ -53,10 +53,9 @@ def test_null_keys_match_only_when_asked_to(spark):
 def test_a_tiled_join_spreads_one_key_over_several_tasks(spread_out):
     rows = spread_out.range(2000).selectExpr("id", "'hot' AS key", "2000 AS size")
     joined = tiled_join(rows.where("id < 40"), rows.withColumnRenamed("id", "other"), "key", "size")
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("id", "other"))
-    sizes = [(rows, distinct) for _, rows, distinct in tasks.collect()]
-    assert sum(rows for rows, _ in sizes) == sum(distinct for _, distinct in sizes) == 40 * 2000
-    assert len(sizes) > 2
+    task_of_pair = keyed(joined.withColumn("task", F.spark_partition_id()), ("id", "other"), "task")
+    assert len(task_of_pair) == 40 * 2000
+    assert len(set(task_of_pair.values())) > 2
 
 
 def test_numbers_run_across_blocks(spark):
@@ -103,8 +102,8 @@ def test_sliced_measures_equal_plain_windows(spread_out):
 def test_quantile_scores_count_the_strictly_smaller(spread_out):
     random = Random(3)
     rows = [
-        {"id": n, "key": random.choice(["a", "a", "b", None]), "value": int(random.expovariate(0.1))}
-        for n in range(300)
+        {"id": number, "key": key, "value": int(random.expovariate(0.1))}
+        for number, key in enumerate(random.choices(["a", "a", "b", None], k=300))
     ]
     scored = with_quantile_scores(listing(spread_out, rows), "key", {"score": F.col("value")}, 5)
 

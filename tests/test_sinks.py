@@ -69,6 +69,14 @@ def test_readers_keep_a_whole_table_through_two_stops_in_a_row(spark, stock, tar
     assert records(spark.table("RAW.STOCK")) == [{"key": "a", "amount": 2}]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, stock, target):
+    raw = Warehouse(spark, target).raw()
+    stock({"theirs": 1}).write.saveAsTable("RAW.STOCK")
+    with pytest.raises(ValueError, match="managed table"):
+        raw.store("STOCK", stock({"ours": 2}))
+    assert keyed(spark.table("RAW.STOCK"), "key", "amount") == {"theirs": 1}
+
+
 def test_working_data_goes_to_the_folder_that_the_session_names(spark, stock):
     folder = shared_folder(spark)
     assert all(folder in path for path in scratch_table(stock({"a": 1})).inputFiles())

@@ -4,39 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tests.compare import keyed, records, run_sql
+from tests.compare import defined_rows, keyed, records
 from tillhouse.analytics import sketches
-from tillhouse.definitions import definition
 
 pytestmark = pytest.mark.parametrize("sources", ["awkward_dir", "large_dir", "empty_dir"])
 
-ACTIVE_BUYERS = f"""
-WITH visits AS (
-    SELECT DISTINCT placed_at::DATE AS visited, customer_id, unnest([country, 'ALL']) AS country
-    FROM raw_orders
-)
-SELECT day, grid.country,
-       [count(DISTINCT customer_id) FILTER (visited = day),
-        count(DISTINCT customer_id) FILTER (visited > day - 30),
-        count(DISTINCT customer_id)] AS buyers
-FROM (SELECT day, unnest(['AU', 'US', 'UK', 'ALL']) AS country FROM ({definition("_days")})) grid
-LEFT JOIN visits ON visits.country = grid.country AND visited BETWEEN day - 364 AND day
-GROUP BY 1, 2
-"""
-ORDER_VALUES = f"""
-SELECT month, currency, list(total::DOUBLE) AS totals
-FROM (
-    SELECT order_id, month, currency, sum(line_total) AS total
-    FROM ({definition("_delivered_lines")})
-    GROUP BY ALL
-)
-WHERE total IS NOT NULL
-GROUP BY ALL
-"""
-PRODUCT_LINES = """
-SELECT product_id, count(*) AS lines FROM raw_order_lines WHERE product_id IS NOT NULL GROUP BY 1
-"""
-
 
 @pytest.fixture
 def source_dir(request, sources):
@@ -46,17 +18,17 @@ def source_dir(request, sources):
 def test_active_buyers_are_within_five_percent(spark, source_dir):
     windows = ("active_1d", "active_30d", "active_365d")
     found = keyed(sketches.approx_active_customers(spark, source_dir), ("day", "country"), windows)
-    exact = run_sql(ACTIVE_BUYERS, source_dir).to_pylist()
+    exact = defined_rows("_exact_active_buyers", source_dir)
     assert len(found) == len(exact) == 731 * 4
     for row in exact:
-        for estimate, buyers in zip(found[row["day"], row["country"]], row["buyers"]):
+        for estimate, buyers in zip(found[row["day"], row["country"]], map(row.get, windows)):
             assert abs(estimate - buyers) <= (max(2, 0.05 * buyers) if buyers else 0), row
 
 
 def test_quantiles_are_real_totals_of_nearly_the_right_rank(spark, source_dir):
     estimates = sketches.approx_order_value_quantiles(spark, source_dir)
     found = keyed(estimates, ("month", "currency"), ("orders", "p50", "p90", "p99"))
-    exact = run_sql(ORDER_VALUES, source_dir).to_pylist()
+    exact = defined_rows("_order_totals_by_month", source_dir)
     assert len(found) == len(exact)
     for row in exact:
         orders, *quantiles = found[row["month"], row["currency"]]
@@ -67,10 +39,10 @@ def test_quantiles_are_real_totals_of_nearly_the_right_rank(spark, source_dir):
             assert sum(total <= value for total in row["totals"]) >= (share - 0.005) * orders
 
 
-def test_no_best_seller_is_missed(spark, source_dir):
-    lines = {r["product_id"]: r["lines"] for r in run_sql(PRODUCT_LINES, source_dir).to_pylist()}
+def test_no_best_seller_is_missed(spread_out, source_dir):
+    lines = {r["product_id"]: r["lines"] for r in defined_rows("_lines_per_product", source_dir)}
     total = sum(lines.values())
-    found = records(sketches.approx_best_sellers(spark, source_dir))
+    found = records(sketches.approx_best_sellers(spread_out, source_dir))
     notable = {product for product, count in lines.items() if count >= 0.005 * total}
     assert notable <= {row["product_id"] for row in found}
     for row in found:

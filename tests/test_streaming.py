@@ -91,7 +91,8 @@ def test_a_late_order_joins_two_bursts(spark, tmp_path):
 
 def test_either_side_of_a_match_may_come_first_and_in_another_month(spark, tmp_path):
     def matches_after(orders, payments):
-        deliver(tmp_path, ORDERS, [order(name, placed_at=at("2024-01-31 12:00")) for name in orders])
+        month_end = at("2024-01-31 12:00")
+        deliver(tmp_path, ORDERS, [order(name, placed_at=month_end) for name in orders])
         deliver(tmp_path, PAYMENTS, [payment(name, paid_at=at(time)) for name, time in payments])
         found = stream_order_payment_match(spark, str(tmp_path), str(tmp_path / "tables"))
         return keyed(found, "order_id", "is_matched")

@@ -82,7 +82,7 @@ def test_environments_are_built_apart_from_each_other(spark, awkward_dir, clean_
 
 def test_a_stopped_refresh_is_simply_run_again(spark, awkward_dir, clean_dir, target, caplog):
     nightly_refresh(spark, clean_dir, target, check_time=at("2023-01-01"))
-    assert not caplog.messages
+    assert "WARNING" not in caplog.text
 
     with stopped_before_commit("fct_orders", version=1):
         nightly_refresh(spark, awkward_dir, target)

@@ -151,6 +151,6 @@ def product_revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give every product its sales, cancellations and last sale, for reviewing the range."""
+    """Give every product its sales, cancellations and last sale, to decide what to stock."""
     shop = Staged(spark, source_dir)
     return summarise_products(shop.products, shop.orders, shop.lines)

@@ -1,5 +1,6 @@
 WITH buyers AS (
-    SELECT customer_id, currency, (DATE '2025-01-01' - max(placed_at)::DATE)::INTEGER AS recency_days,
+    SELECT customer_id, currency,
+           (DATE '2025-01-01' - max(placed_at)::DATE)::INTEGER AS recency_days,
            count(*) AS frequency, sum(total)::DOUBLE AS monetary
     FROM $_valued_orders JOIN $_rates USING (currency)
     WHERE status = 'delivered' AND placed_at < '2025-01-01' AND customer_id IS NOT NULL

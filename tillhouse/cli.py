@@ -101,7 +101,8 @@ def _run(job: Job, options: dict[str, Any], output: str | None) -> DataFrame:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that `arguments` name, print its result, and return the exit status."""
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     options = vars(_parser().parse_args(arguments))
     job, output, show = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
     try:

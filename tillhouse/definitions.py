@@ -2,8 +2,8 @@
 
 They are written for DuckDB over the source tables, as directly as possible and with no thought
 for scale. Each lies in the `sql` folder beside its job, under the job's name. `$name` in a
-statement stands for another statement; those whose file name starts with an underscore are only
-used that way.
+statement stands for another statement. Those whose name starts with an underscore are not a job's
+whole result: they are such parts, or the exact figures that an estimate is held against.
 """
 
 from __future__ import annotations

@@ -18,10 +18,10 @@ from tillhouse.incremental.feed import DEFAULT_BATCHES, as_originals, in_batches
 from tillhouse.models.categories import CONTENT_COLUMNS, order_contents
 from tillhouse.models.orders import is_delivered
 from tillhouse.models.staging import Staged
-from tillhouse.operators.copies import distinct_by
+from tillhouse.operators.copies import colocate
 from tillhouse.operators.frames import as_rows
 from tillhouse.operators.joins import with_key_in
-from tillhouse.session import trial_folder
+from tillhouse.session import scratch_table, trial_folder
 from tillhouse.sinks.table import KeyedTable
 from tillhouse.sinks.totals import add_to
 
@@ -43,7 +43,13 @@ _SALES = f"""
 """
 
 
-def _with_sale(versions: DataFrame, distinct_lines: DataFrame) -> DataFrame:
+def contents_for(updates: DataFrame, lines: DataFrame) -> DataFrame:
+    """The totals and primary category of the orders in `updates`, from one scan of the lines."""
+    their_lines = with_key_in(lines.select(*CONTENT_COLUMNS), updates, "order_id")
+    return scratch_table(order_contents(scratch_table(their_lines.distinct())))
+
+
+def _with_sale(versions: DataFrame, contents: DataFrame) -> DataFrame:
     sale = F.struct(
         midnight(day_of("placed_at")).alias("date"),
         "country",
@@ -52,7 +58,7 @@ def _with_sale(versions: DataFrame, distinct_lines: DataFrame) -> DataFrame:
         cents("order_total").alias("cents"),
         F.col("total_items").alias("items"),
     )
-    valued = versions.join(order_contents(distinct_lines), "order_id", "left")
+    valued = versions.join(contents, "order_id", "left")
     return valued.withColumn("sale", F.when(is_delivered(), sale))
 
 
@@ -98,18 +104,20 @@ class DailySales:
     def start(self, orders: DataFrame, lines: DataFrame) -> None:
         """Build both tables from the staged orders and lines, unless an earlier run has."""
         if not self.is_started():
-            all_lines = distinct_by(lines.select(*CONTENT_COLUMNS), "order_id")
-            originals = _with_sale(as_originals(orders, "order_id"), all_lines)
+            all_lines = colocate(lines.select(*CONTENT_COLUMNS), "order_id").distinct()
+            originals = _with_sale(as_originals(orders, "order_id"), order_contents(all_lines))
             self.orders.overwrite(originals.withColumn("replaced_sale", F.lit(None).cast(_SALE)))
         self.catch_up()
 
-    def merge(self, updates: DataFrame, lines: DataFrame) -> None:
-        """Apply a batch of staged updates, and refresh the days that orders came to or left."""
+    def merge(self, updates: DataFrame, contents: DataFrame) -> None:
+        """Apply a batch of staged updates, and refresh the days that orders came to or left.
+
+        `contents` comes from `contents_for`, for this batch or for the whole feed.
+        """
         self.catch_up()
         changed = superseding(self.orders, updates)
         changed = changed.withColumn("replaced_sale", F.col("replaced.sale"))
-        their_lines = with_key_in(lines.select(*CONTENT_COLUMNS), updates, "order_id").distinct()
-        self.orders.upsert(_with_sale(changed, their_lines))
+        self.orders.upsert(_with_sale(changed, contents))
         self.catch_up()
 
     def catch_up(self) -> None:
@@ -141,6 +149,8 @@ def incremental_sales_daily(
         sales.catch_up()
     else:
         sales.start(shop.orders, shop.lines)
-    for batch in in_batches(shop.order_updates, batches):
-        sales.merge(batch, shop.lines)
+    updates = shop.order_updates
+    contents = contents_for(updates, shop.lines)
+    for batch in in_batches(updates, batches):
+        sales.merge(batch, contents)
     return sales.read()

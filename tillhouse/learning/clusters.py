@@ -20,8 +20,8 @@ from tillhouse.shop import REPORTING_DATE
 
 _TRAITS = ("recency_days", "frequency", "revenue_usd")
 
-# K-means runs on a grid with this many cells per standard deviation, weighted by their buyers.
-# The grid stays the same size as buyers are added, and so do the iterations.
+# K-means runs on a grid with this many cells per standard deviation. A cell stands for the mean of
+# its buyers and weighs as much as they do. The grid stays the same size as buyers are added.
 _CELLS_PER_UNIT = 25
 _GRID_PARTITIONS = 8
 
@@ -44,14 +44,15 @@ def _standardised(buyers: DataFrame) -> list[Column]:
 def _centres(
     buyers: DataFrame, point: Sequence[Column], clusters: int, seed: int
 ) -> list[list[float]]:
-    cell = F.array(*(F.rint(axis * _CELLS_PER_UNIT) / _CELLS_PER_UNIT for axis in point))
+    cell = F.array(*(F.floor(axis * _CELLS_PER_UNIT) for axis in point))
+    mean = F.array(*(F.round(F.avg(axis), STABLE_DECIMALS) for axis in point))
     # The starting centres are drawn partition by partition, so the layout is made repeatable.
     grid = materialize(
         buyers.groupBy(cell.alias("cell"))
-        .count()
+        .agg(F.count("*").alias("count"), mean.alias("mean"))
         .repartition(_GRID_PARTITIONS, "cell")
         .sortWithinPartitions("cell")
-        .withColumn("features", array_to_vector("cell"))
+        .withColumn("features", array_to_vector("mean"))
     )
     if grid.isEmpty():
         return [[0.0] * len(point)]

@@ -94,7 +94,7 @@ def _candidates(
 def recommend(
     orders: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date, count: int
 ) -> DataFrame:
-    """Recommend to each buyer `count` catalogue products that they had not bought by the cut-off."""
+    """For each buyer, `count` catalogue products that they had not bought by the cut-off."""
     history = scratch_table(_history(orders, lines, cut_off))
     listed = lookup(history, products.select("product_id"), "product_id", "semi")
     owned = scratch_table(listed.select("customer_id", "product_id").distinct())
@@ -107,7 +107,8 @@ def recommend(
     scored = candidates.join(chart.select("place", "buyers"), "place")
     score = F.col("confidence") / _CERTAIN + F.col("buyers") / buyers.count()
     best = top(scored, count, ["buyer"], [score.desc(), "place"]).select("buyer", "rank", "place")
-    return best.join(buyers, "buyer").join(chart, "place").select("customer_id", "rank", "product_id")
+    named = best.join(buyers, "buyer").join(chart, "place")
+    return named.select("customer_id", "rank", "product_id")
 
 
 def product_recommendations(

@@ -73,9 +73,10 @@ WITH trade AS (
     GROUP BY customer_id, country, currency
 ),
 accounts AS (
-    SELECT customer_id, city, registered_at, count(*) AS copies
+    SELECT customer_id, any_value(city) AS city, any_value(registered_at) AS registered_at,
+           count(*) AS copies
     FROM {{customers}}
-    GROUP BY customer_id, city, registered_at
+    GROUP BY customer_id
 ),
 weighted AS (
     SELECT trade.*, city, registered_at, coalesce(copies, 1) AS weight

@@ -1,7 +1,7 @@
 """Marts: the wide tables that dashboards read. Amounts stay in the order's own currency.
 
 Every mart is a function of the same two inputs, the categorised sales and the staged customers,
-so a build goes through the order lines, by far the largest table, only once.
+so a build sums up the order lines, by far the largest table, only once.
 """
 
 from __future__ import annotations

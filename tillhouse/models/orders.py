@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import or_zero
 from tillhouse.functions.dates import moment
 from tillhouse.functions.money import cents
-from tillhouse.operators.copies import distinct_by, join_distinct
+from tillhouse.operators.copies import colocate, join_distinct
 from tillhouse.shop import CURRENCIES
 
 
@@ -71,7 +71,8 @@ def each_customer(customers: DataFrame, *columns: Column | str) -> DataFrame:
 def order_values(lines: DataFrame) -> DataFrame:
     """Per `order_id`, its number of `lines` and their `cents`, null if none has a total."""
     return (
-        distinct_by(_in_cents(lines), "order_id")
+        colocate(_in_cents(lines), "order_id")
+        .distinct()
         .groupBy("order_id")
         .agg(F.sum("cents").alias("cents"), F.count("*").alias("lines"))
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_missing_timestamp, lower_sql, read_timestamp
 from tillhouse.sources import declared

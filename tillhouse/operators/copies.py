@@ -27,9 +27,9 @@ def spreads_evenly(rows: DataFrame, key: str) -> bool:
     return max(counts, default=0) * partitions <= _TOLERATED_IMBALANCE * sum(counts)
 
 
-def distinct_by(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct `rows`, ready to be grouped by `key`."""
-    return (rows.repartition(key) if spreads_evenly(rows, key) else rows).distinct()
+def colocate(rows: DataFrame, key: str) -> DataFrame:
+    """`rows`, partitioned by `key` unless it is hot, to be deduplicated and grouped by it."""
+    return rows.repartition(key) if spreads_evenly(rows, key) else rows
 
 
 def join_distinct(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:

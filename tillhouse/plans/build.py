@@ -14,7 +14,7 @@ from tillhouse.models.staging import Staged
 from tillhouse.operators.frames import stack
 from tillhouse.plans.load import attached_sources, loaded_tables
 from tillhouse.plans.warehouse import DEV, INTERMEDIATE, MARTS, STAGING, Warehouse, environment_name
-from tillhouse.session import materialize, side_by_side
+from tillhouse.session import scratch_table, side_by_side
 from tillhouse.sources.declared import Source
 
 
@@ -48,7 +48,7 @@ def build(
     views = {name: intermediate_schema.define(name, query) for name, query in queries.items()}
 
     mart_schema = warehouse.layer(environment, MARTS)
-    sales = materialize(
+    sales = scratch_table(
         categorised_sales(staged[staging.ORDERS.name], staged[staging.ORDER_LINES.name])
     )
 

@@ -45,6 +45,7 @@ def nightly_refresh(
     environment = environment_name(environment)
     warehouse = Warehouse.at(spark, target)
     raw = load(warehouse, source_dir, file_names)
+    log.info("Loaded %s into %s", source_dir, warehouse.root)
 
     audit = warehouse.layer(environment, AUDIT)
     freshness = audit.store("source_freshness", check_freshness(raw, check_time))
@@ -52,6 +53,7 @@ def nightly_refresh(
 
     built = build(warehouse, environment, loaded_tables(warehouse))
     models = {model.name: model.rows for model in built}
+    log.info("Built %d models in %s", len(models), environment)
 
     results = audit.store("test_results", run_tests(ALL_TESTS, models))
     _log_findings("Failed tests", results, "{model}.{column_name} {test} ({failures})")

@@ -53,10 +53,9 @@ class Schema:
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table `name` and return it as stored. The old rows serve until then."""
         table = self.table(name, rows.schema, partition_by)
-        entry = self.qualify(name)
-        if table.exists() and catalog.points_elsewhere(self.spark, entry, table.folder):
-            # A run stopped before publishing, so readers are still on the copy to be reused.
-            self.attach(name, table.folder, table.schema, partition_by)
+        if table.exists():
+            # If a run stopped before publishing, readers are still on the copy to be reused.
+            self._publish(name, table)
         table.overwrite(rows)
         self.attach(name, table.folder, table.schema, partition_by)
         return table.read()
@@ -66,10 +65,7 @@ class Schema:
         table = self.table(name, columns, partition_by)
         if not table.exists():
             raise MissingTableError(f"{self.folder} has no table {name} yet")
-        entry = self.qualify(name)
-        is_listed = self.spark.catalog.tableExists(entry)
-        if not is_listed or catalog.points_elsewhere(self.spark, entry, table.folder):
-            self.attach(name, table.folder, table.schema, partition_by)
+        self._publish(name, table)
         return table.read()
 
     def attach(
@@ -84,6 +80,10 @@ class Schema:
         catalog.publish_view(self.spark, self.qualify(name), query)
         return self.spark.table(self.qualify(name))
 
+    def _publish(self, name: str, table: Table) -> None:
+        if not catalog.is_published(self.spark, self.qualify(name), table.folder):
+            self.attach(name, table.folder, table.schema, table.partition_by)
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -13,7 +13,7 @@ from tillhouse.models.categories import CONTENT_COLUMNS
 from tillhouse.models.marts import categorised_sales, order_facts
 from tillhouse.models.orders import each_order, each_payment, is_delivered, order_values
 from tillhouse.models.staging import Staged
-from tillhouse.operators.copies import distinct_by
+from tillhouse.operators.copies import colocate
 from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
@@ -64,7 +64,8 @@ def reconcile_payments(orders: DataFrame, lines: DataFrame, payments: DataFrame)
 def bridge_revenue(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Per currency, the steps from delivered revenue counted once to the revenue in the marts."""
     values = (
-        lines.groupBy("order_line_id", "order_id", cents("line_total").alias("cents"))
+        colocate(lines.where(F.col("order_id").isNotNull()), "order_id")
+        .groupBy("order_line_id", "order_id", cents("line_total").alias("cents"))
         .count()
         .groupBy("order_id")
         .agg(F.sum("cents").alias("once"), F.sum(F.col("cents") * F.col("count")).alias("as_sent"))
@@ -136,7 +137,7 @@ def rebuild_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Staged(spark, source_dir)
     lines = shop.lines.select(*CONTENT_COLUMNS)
     as_sent = (shop.orders, lines, shop.customers)
-    once = (shop.orders.distinct(), distinct_by(lines, "order_id"), shop.customers.distinct())
+    once = [rows.distinct() for rows in (shop.orders, colocate(lines, "order_id"), shop.customers)]
 
     def build(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
         return order_facts(categorised_sales(orders, lines), customers)

@@ -1,7 +1,8 @@
 WITH sales AS (
     SELECT currency, total AS once, coalesce(order_total::DECIMAL(18, 2), 0) AS as_sent,
            (SELECT count(*) FROM raw_orders WHERE order_id = sale.order_id) AS m,
-           (SELECT greatest(count(*), 1) FROM raw_customers WHERE customer_id = sale.customer_id) AS k
+           (SELECT greatest(count(*), 1) FROM raw_customers WHERE customer_id = sale.customer_id)
+               AS k
     FROM $_valued_orders sale LEFT JOIN $order_totals USING (order_id)
     WHERE status = 'delivered'
 )

@@ -20,7 +20,7 @@ from tillhouse.quality.data_tests import (
     failing_values,
     run_tests,
 )
-from tillhouse.session import materialize
+from tillhouse.session import scratch_table
 
 STAGING_TESTS = (
     *declare(
@@ -101,7 +101,8 @@ def _staging_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
 def _derived_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The intermediate models and marts as they would be built, without storing them."""
     staged = Staged(spark, source_dir)
-    sales, customers = materialize(categorised_sales(staged.orders, staged.lines)), staged.customers
+    sales = scratch_table(categorised_sales(staged.orders, staged.lines))
+    customers = staged.customers
     return {
         "int_orders_enriched": enrich_orders(sales, customers),
         "int_customer_orders_summary": summarise_customers(sales, customers),

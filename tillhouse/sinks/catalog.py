@@ -26,13 +26,18 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def points_elsewhere(spark: SparkSession, name: str, path: str) -> bool:
-    """Whether the catalog has a table `name` that reads another folder than `path`."""
+def _describe(spark: SparkSession, name: str) -> dict:
+    """The catalog's entry for a table; empty if there is none."""
     if not spark.catalog.tableExists(name):
-        return False
+        return {}
     (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
-    published = unquote(urlsplit(json.loads(description)["location"]).path)
-    return not str(Location(spark, path)).endswith(published)
+    return json.loads(description)
+
+
+def is_published(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether the catalog has a table `name` that reads the folder `path`."""
+    location = _describe(spark, name).get("location")
+    return bool(location) and str(Location(spark, path)).endswith(unquote(urlsplit(location).path))
 
 
 def publish_table(
@@ -45,8 +50,11 @@ def publish_table(
     """Point the external table `name` at finished Parquet data.
 
     The entry is completed under a working name and then renamed, so the table is never seen
-    with only some of its partitions. Dropping an external table leaves its files alone.
+    with only some of its partitions. Dropping an external table leaves its files alone. A managed
+    table of that name would lose its files, so it is not replaced.
     """
+    if _describe(spark, name).get("type") == "MANAGED":
+        raise ValueError(f"{name} is a managed table that this warehouse did not make")
     draft = f"{name}__next"
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
