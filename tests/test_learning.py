@@ -14,7 +14,7 @@ import pytest
 
 from tests.awkward import awkward_sources
 from tests.compare import assert_as_defined, defined_rows
-from tests.rows import line, order, write_sources
+from tests.rows import clean_sources, line, order, write_sources
 from tillhouse.jobs import JOBS
 from tillhouse.learning import buyers, forecast, recommendations
 from tillhouse.session import side_by_side
@@ -196,3 +196,10 @@ def test_models_run_without_any_orders(spark, empty_dir):
     results = run_models(spark, lambda _: empty_dir)
     assert results.pop("daily_demand_forecast").forecast_orders.tolist() == [0.0] * 183
     assert all(rows.empty for rows in results.values())
+
+
+def test_models_run_on_a_single_order(spark, tmp_path):
+    source_dir = write_sources(tmp_path, clean_sources())
+    results = run_models(spark, lambda _: source_dir)
+    assert results["customer_behaviour_clusters"].cluster.tolist() == [0]
+    assert results["churn_prediction"].churn_probability.between(0, 1).tolist() == [True]

@@ -77,6 +77,15 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, stock, target):
     assert keyed(spark.table("RAW.STOCK"), "key", "amount") == {"theirs": 1}
 
 
+def test_a_second_warehouse_does_not_take_over_the_first_ones_names(spark, stock, target):
+    Warehouse(spark, target).raw().store("STOCK", stock({"first": 1}))
+    second = Warehouse(spark, f"{target} 2").raw()
+    second.store("STOCK", stock({"second": 2}))
+    assert Warehouse(spark, f"{target}/").raw().name == "RAW"
+    assert keyed(spark.table("RAW.STOCK"), "key", "amount") == {"first": 1}
+    assert keyed(spark.table(second.qualify("STOCK")), "key", "amount") == {"second": 2}
+
+
 def test_working_data_goes_to_the_folder_that_the_session_names(spark, stock):
     folder = shared_folder(spark)
     assert all(folder in path for path in scratch_table(stock({"a": 1})).inputFiles())

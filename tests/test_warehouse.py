@@ -13,7 +13,7 @@ from tests.compare import assert_as_defined, assert_same, keyed, records, run_sq
 from tests.rows import as_table, at, clean_sources, deliver, order, write_sources
 from tests.stops import stopped_before_commit
 from tillhouse.plans.build import build_warehouse
-from tillhouse.plans.environments import compare_environments, open_marts
+from tillhouse.plans.environments import compare_environments, dq_warehouse_report, open_marts
 from tillhouse.plans.export import export_entity_files
 from tillhouse.plans.load import load_raw_tables
 from tillhouse.plans.nightly import nightly_refresh
@@ -74,6 +74,8 @@ def test_environments_are_built_apart_from_each_other(spark, awkward_dir, clean_
         assert_as_defined(spark.table(name), model["model"], awkward_dir)
 
     assert len(side_by_side(spark, check, models)) == 10
+    assert_as_defined(dq_warehouse_report(spark, awkward_dir, target), "dq_report", awkward_dir)
+    assert dq_warehouse_report(spark, None, target, "prod").where("failures > 0").isEmpty()
     differences = compare_environments(spark, target)
     assert keyed(differences, "mart", ("only_left", "only_right")) == {
         model["model"]: (1, model["row_count"]) for model in models[-3:]
@@ -101,6 +103,7 @@ def test_a_stopped_refresh_is_simply_run_again(spark, awkward_dir, clean_dir, ta
 def test_a_build_needs_a_loaded_raw_layer(spark, target):
     with pytest.raises(MissingTableError, match="CUSTOMERS"):
         build_warehouse(spark, None, target)
+    assert not Path(target).exists()
 
 
 @pytest.mark.parametrize("name", ["raw", "", "../PROD", "DEV; SELECT 1"])

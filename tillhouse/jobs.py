@@ -47,6 +47,7 @@ CHECKS: dict[Job, str] = {
     suites.dq_not_null: _FAILED_TEST,
     suites.dq_accepted_values: _FAILED_TEST,
     suites.dq_relationships: _FAILED_TEST,
+    environments.dq_warehouse_report: _FAILED_TEST,
     freshness.source_freshness: "status = 'error'",
     schemas.contract_schema_check: "status != 'pass'",
     contracts.contract_check_master_data: _BROKEN_RULE,

@@ -54,8 +54,8 @@ def _centres(
         .sortWithinPartitions("cell")
         .withColumn("features", array_to_vector("mean"))
     )
-    if grid.isEmpty():
-        return [[0.0] * len(point)]
+    if len(few := grid.take(clusters + 1)) <= clusters:
+        return sorted(cell["mean"] for cell in few) or [[0.0] * len(point)]
     learner = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=0.005)
     return sorted(c.round(STABLE_DECIMALS).tolist() for c in learner.fit(grid).clusterCenters())
 

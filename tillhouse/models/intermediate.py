@@ -96,16 +96,17 @@ SELECT customer_id, country, currency, city,
 FROM weighted
 """
 
+_MODELS = {
+    "int_orders_enriched": _ORDERS_ENRICHED,
+    "int_customer_orders_summary": _CUSTOMER_ORDERS_SUMMARY,
+}
+
 
 def view_queries(orders: str, customers: str, lines: str) -> dict[str, str]:
     """The SQL of each intermediate view, given the names of the staging views."""
     totals = f"({_ORDER_TOTALS.format(lines=lines)})"
     sales = f"({_ORDERS_WITH_TOTALS.format(orders=orders, totals=totals)})"
-    views = {
-        "int_orders_enriched": _ORDERS_ENRICHED,
-        "int_customer_orders_summary": _CUSTOMER_ORDERS_SUMMARY,
-    }
-    return {name: query.format(sales=sales, customers=customers) for name, query in views.items()}
+    return {name: query.format(sales=sales, customers=customers) for name, query in _MODELS.items()}
 
 
 def total_lines_by_order(lines: DataFrame) -> DataFrame:
@@ -132,6 +133,12 @@ def summarise_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return sales.sparkSession.sql(_CUSTOMER_ORDERS_SUMMARY, sales=sales, customers=customers)
 
 
+def intermediate_models(sales: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """Both intermediate models by name."""
+    run = sales.sparkSession.sql
+    return {name: run(query, sales=sales, customers=customers) for name, query in _MODELS.items()}
+
+
 def read_sales(shop: Staged) -> DataFrame:
     return with_totals(shop.orders, total_lines_by_order(shop.lines))
 

@@ -89,8 +89,7 @@ def _pair_occurrences(baskets: Baskets, min_baskets: int) -> DataFrame:
     found = scratch_table(met.where(F.col("a") < F.col("b")).select("basket", "a", "b"))
 
     def missed(absent: str, other: str) -> DataFrame:
-        pairs = found.select("a", "b").distinct()
-        possible = lookup(pairs, _as_side(sat_out, absent), absent, "inner")
+        possible = lookup(found.drop("basket"), _as_side(sat_out, absent), absent, "inner")
         return possible.join(_as_side(large, other), ["basket", other], "semi")
 
     return stack([found, stack([missed("a", "b"), missed("b", "a")]).distinct()])

@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import or_zero
-from tillhouse.operators.frames import empty
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import materialize, scratch_table
 
 _SLICE = "_slice"
 
@@ -108,7 +107,7 @@ class Ordered:
     sliced: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    boundary_keys: DataFrame
+    slices: int
 
     @property
     def rows(self) -> DataFrame:
@@ -120,20 +119,23 @@ class Ordered:
         rows = self.sliced
         for per in dict.fromkeys(measure.per for measure in measures.values()):
             alike = {carry: measure for carry, measure in carries.items() if measure.per == per}
-            piece = [*self.key, *per, _SLICE]
-            rows = lookup(rows, self._carry(per, alike), piece, nulls_match=True)
+            rows = self._with_carry(rows, per, alike)
         columns = {}
         for name, (carry, measure) in zip(measures, carries.items()):
             nearby = measure.gather(measure.value, [*self.key, *measure.per, _SLICE], self.order)
             columns[name] = measure.result(nearby, F.col(carry))
         return replace(self, sliced=rows.withColumns(columns).drop(*carries))
 
-    def _carry(self, per: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-        """What each slice of a group on a boundary receives from the group's other slices."""
+    def _with_carry(
+        self, rows: DataFrame, per: Sequence[str], measures: dict[str, Measure]
+    ) -> DataFrame:
+        """Add what the row's slice receives from the other slices of its group, if it has any."""
+        if self.slices <= 1:
+            return rows.withColumns(dict.fromkeys(measures, F.lit(None)))
+        last_keys = self.sliced.groupBy(_SLICE).agg(F.max(F.struct(*self.key)).alias("key"))
         # One key per slice, so the broadcast is bounded by the number of partitions.
-        crossing = lookup(
-            self.sliced, F.broadcast(self.boundary_keys), self.key, "semi", nulls_match=True
-        )
+        on_boundary = F.broadcast(last_keys.select("key.*"))
+        crossing = lookup(self.sliced, on_boundary, self.key, "semi", nulls_match=True)
         group, position = [*self.key, *per], F.struct(*self.order)
         summaries = crossing.groupBy(*group, _SLICE).agg(
             *(measure.of_slice(position).alias(name) for name, measure in measures.items())
@@ -141,8 +143,7 @@ class Ordered:
         carried = summaries.withColumns(
             {name: m.gather(F.col(name), group, [_SLICE]) for name, m in measures.items()}
         )
-        # Without `per` there are at most two rows per slice; with it Spark checks the size.
-        return carried if per else F.broadcast(carried)
+        return lookup(rows, scratch_table(carried), [*group, _SLICE], nulls_match=True)
 
 
 def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Ordered:
@@ -151,7 +152,4 @@ def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Order
     sliced = materialize(
         rows.repartitionByRange(*key, *order).withColumn(_SLICE, F.spark_partition_id())
     )
-    last_keys = sliced.groupBy(_SLICE).agg(F.max(F.struct(*key)).alias("key")).select("key.*")
-    if sliced.rdd.getNumPartitions() <= 1:
-        last_keys = empty(rows.sparkSession, last_keys.schema)
-    return Ordered(sliced, tuple(key), tuple(order), last_keys)
+    return Ordered(sliced, tuple(key), tuple(order), sliced.rdd.getNumPartitions())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import as_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import RunningSum, in_order
-from tillhouse.session import materialize
+from tillhouse.session import materialize, scratch_table
 
 
 def with_quantile_scores(
@@ -44,5 +44,5 @@ def with_quantile_scores(
         .groupBy(key)
         .agg(*(threshold(name, level) for name in merits for level in upper_levels))
     )
-    compared = lookup(rows, thresholds, key, nulls_match=True)
+    compared = lookup(rows, scratch_table(thresholds), key, nulls_match=True)
     return compared.select(*rows.columns, *map(score, merits))

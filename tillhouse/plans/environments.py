@@ -1,4 +1,4 @@
-"""Reading the marts of an environment, and comparing those of two before a change goes live."""
+"""Built environments: reading their marts, testing them, and comparing one with another."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.models import marts, staging
+from tillhouse.models.intermediate import intermediate_models, total_lines_by_order, with_totals
 from tillhouse.models.marts import Mart, categorised_sales
 from tillhouse.operators.frames import empty, stack
+from tillhouse.plans.load import loaded_tables
 from tillhouse.plans.warehouse import DEV, MARTS, PROD, Warehouse
+from tillhouse.quality.data_tests import run_tests
 from tillhouse.quality.reconciliation import compare_builds
+from tillhouse.quality.suites import ALL_TESTS
 
 
 def _columns(spark: SparkSession, mart: Mart) -> StructType:
@@ -29,6 +33,24 @@ def open_marts(spark: SparkSession, target: str, environment: str = PROD) -> dic
     }
 
 
+def dq_warehouse_report(
+    spark: SparkSession, source_dir: str | None, target: str, environment: str = DEV
+) -> DataFrame:
+    """Run all data tests on an environment that has been built, with its marts as stored.
+
+    `source_dir` is the folder that it was built from; without one, that is the raw layer.
+    """
+    if source_dir is None:
+        raw = loaded_tables(Warehouse(spark, target))
+        staged = {m.name: m.stage(spark.table(raw[m.source])) for m in staging.STAGING_MODELS}
+    else:
+        staged = {m.name: m.read(spark, source_dir) for m in staging.STAGING_MODELS}
+    totals = total_lines_by_order(staged[staging.ORDER_LINES.name])
+    sales = with_totals(staged[staging.ORDERS.name], totals)
+    views = staged | intermediate_models(sales, staged[staging.CUSTOMERS.name])
+    return run_tests(ALL_TESTS, views | open_marts(spark, target, environment))
+
+
 def compare_environments(
     spark: SparkSession, target: str, left: str = PROD, right: str = DEV
 ) -> DataFrame:

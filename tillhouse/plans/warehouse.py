@@ -10,13 +10,16 @@ DEV cannot reach the dashboards that read PROD:
 
 from __future__ import annotations
 
+import logging
 import re
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.files import Location
 from tillhouse.session import shared_folder, trial_name
 from tillhouse.sinks import catalog
 from tillhouse.sinks.table import Table
@@ -31,6 +34,8 @@ AUDIT = "AUDIT"
 DEV = "DEV"
 PROD = "PROD"
 
+log = logging.getLogger(__name__)
+
 
 class MissingTableError(RuntimeError):
     """A job needs a table that has not been loaded or built."""
@@ -38,7 +43,7 @@ class MissingTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Schema:
-    """A schema in the catalog, and the folder that holds its tables."""
+    """A schema in the catalog, and the folder that holds its tables. Both are made when needed."""
 
     spark: SparkSession
     name: str
@@ -72,11 +77,13 @@ class Schema:
         self, name: str, path: str, columns: StructType, partition_by: Sequence[str] = ()
     ) -> str:
         """Enter existing Parquet data in the catalog, and return the table's full name."""
+        catalog.create_schema(self.spark, self.name, self.folder)
         catalog.publish_table(self.spark, self.qualify(name), path, columns, partition_by)
         return self.qualify(name)
 
     def define(self, name: str, query: str) -> DataFrame:
         """Create or replace the view `name`, and return its rows."""
+        catalog.create_schema(self.spark, self.name, self.folder)
         catalog.publish_view(self.spark, self.qualify(name), query)
         return self.spark.table(self.qualify(name))
 
@@ -109,8 +116,11 @@ class Warehouse:
 
     def _schema(self, *parts: str) -> Schema:
         name = (self.prefix + "_".join(parts)).upper()
-        folder = "/".join([self.root, *parts])
-        catalog.create_schema(self.spark, name, folder)
+        folder = str(Location(self.spark, "/".join([self.root, *parts])))
+        if catalog.belongs_elsewhere(self.spark, name, folder):
+            # Taking the name over would send another warehouse's readers to these tables.
+            taken, name = name, f"{name}_{zlib.crc32(folder.encode()):08X}"
+            log.warning("The schema %s belongs to another warehouse; using %s", taken, name)
         return Schema(self.spark, name, folder)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import shop
-from tillhouse.models.intermediate import enrich_orders, summarise_customers
+from tillhouse.models.intermediate import intermediate_models
 from tillhouse.models.marts import MARTS, categorised_sales
 from tillhouse.models.staging import STAGING_MODELS, Staged
 from tillhouse.quality.data_tests import (
@@ -103,11 +103,8 @@ def _derived_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
     staged = Staged(spark, source_dir)
     sales = scratch_table(categorised_sales(staged.orders, staged.lines))
     customers = staged.customers
-    return {
-        "int_orders_enriched": enrich_orders(sales, customers),
-        "int_customer_orders_summary": summarise_customers(sales, customers),
-        **{mart.name: mart.build(sales, customers) for mart in MARTS},
-    }
+    marts = {mart.name: mart.build(sales, customers) for mart in MARTS}
+    return intermediate_models(sales, customers) | marts
 
 
 def run_on_sources(spark: SparkSession, source_dir: str, tests: Sequence[DataTest]) -> DataFrame:

@@ -78,10 +78,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for rows that will be joined again and again.
+    """Like `materialize`, for rows that will be joined or read a few columns at a time.
 
-    A Parquet table tells Spark its true size, where a checkpoint keeps the estimate of the plan
-    that it replaces.
+    A checkpoint keeps the size estimate of the plan that it replaces. A Parquet table tells Spark
+    its true size, so a small one is broadcast before the other side of a join is shuffled.
     """
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +18,18 @@ def _location(spark: SparkSession, path: str) -> str:
     return f"LOCATION {quoted_sql(str(Location(spark, path)))}"
 
 
+def _is_at(spark: SparkSession, uri: str, path: str) -> bool:
+    """Whether a location, as the catalog spells it, is `path`."""
+    return str(Location(spark, unquote(uri))) == str(Location(spark, path))
+
+
+def belongs_elsewhere(spark: SparkSession, name: str, folder: str) -> bool:
+    """Whether the catalog already has a schema `name` for another folder."""
+    if not spark.catalog.databaseExists(name):
+        return False
+    return not _is_at(spark, spark.catalog.getDatabase(name).locationUri, folder)
+
+
 def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {_location(spark, folder)}")
 
@@ -37,7 +49,7 @@ def _describe(spark: SparkSession, name: str) -> dict:
 def is_published(spark: SparkSession, name: str, path: str) -> bool:
     """Whether the catalog has a table `name` that reads the folder `path`."""
     location = _describe(spark, name).get("location")
-    return bool(location) and str(Location(spark, path)).endswith(unquote(urlsplit(location).path))
+    return location is not None and _is_at(spark, location, path)
 
 
 def publish_table(

@@ -12,7 +12,7 @@ from tillhouse.files import Location
 from tillhouse.functions.dates import day_of
 from tillhouse.operators.frames import empty
 from tillhouse.operators.joins import lookup, with_key_in
-from tillhouse.session import materialize
+from tillhouse.session import write_and_read
 
 BATCH = "batch"
 _MONTH = "year_month"
@@ -44,7 +44,7 @@ class Ledger:
         """
         rows = rows.distinct()
         if batch > 0:
-            rows = materialize(rows)
+            rows = write_and_read(rows, f"{self.path}_incoming")
             earlier = self.around(rows).where(F.col(BATCH) < batch)
             # An anti join with the ledger itself would shuffle it, however small the batch.
             copies = with_key_in(earlier.select(*self.key), rows, self.key, nulls_match=True)
