@@ -37,8 +37,9 @@ _QUICK_START = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session(_SETTINGS | _QUICK_START)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session(_SETTINGS | _QUICK_START | catalog)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

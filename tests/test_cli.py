@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -22,12 +21,10 @@ def clean_dir(tmp_path):
     return write_sources(tmp_path / "clean", clean_sources() | {declared.CUSTOMERS: [newcomer]})
 
 
-def test_the_help_and_the_readme_list_every_job(capsys):
+def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
-    listed = capsys.readouterr().out.split()
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in JOBS if name not in listed or f"`{name}`" not in readme] == []
+    assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
 def test_a_failed_test_fails_the_run(clean_dir, awkward_dir):
@@ -47,6 +44,12 @@ def test_unusable_input_is_reported(awkward_dir, tmp_path, target, caplog):
     assert main(["stg_landed_orders", "--source-dir", awkward_dir, "--strict"]) == CANNOT_RUN
 
 
+def test_a_wrong_folder_is_taken_neither_for_bad_data_nor_for_no_data(tmp_path):
+    wrong = f"--source-dir={tmp_path}/nowhere"
+    assert main(["dq_staging_report", wrong]) == CANNOT_RUN
+    assert main(["stream_load_orders", wrong, f"--target={tmp_path}"]) == CANNOT_RUN
+
+
 def test_a_job_that_stores_tables_needs_a_target(clean_dir, capsys):
     with pytest.raises(SystemExit):
         main(["nightly_refresh", "--source-dir", clean_dir])

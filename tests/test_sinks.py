@@ -71,6 +71,7 @@ def test_readers_keep_a_whole_table_through_two_stops_in_a_row(spark, stock, tar
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, stock, target):
     raw = Warehouse(spark, target).raw()
+    catalog.create_schema(spark, raw.name, raw.folder)
     stock({"theirs": 1}).write.saveAsTable("RAW.STOCK")
     with pytest.raises(ValueError, match="managed table"):
         raw.store("STOCK", stock({"ours": 2}))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import NumberFormatException
 
 from tests.compare import keyed, records
-from tests.rows import at, customer, order
+from tests.rows import at, customer, line, order
 from tillhouse.models import staging
 from tillhouse.sources import declared
 from tillhouse.sources.declared import SourceError
@@ -65,6 +66,15 @@ def test_columns_that_were_landed_as_text_are_typed(spark):
     assert (staged["registered_at"], staged["is_active"]) == (at("2023-10-01 02:15"), False)
 
 
+def test_a_quantity_is_rounded_and_bad_text_fails_the_job(spark):
+    def staged(quantity):
+        return staging.ORDER_LINES.stage(spark.createDataFrame([line("1", quantity=quantity)]))
+
+    assert staged("2.6").first().quantity == 3
+    with pytest.raises(NumberFormatException):
+        staged("a few").collect()
+
+
 def test_a_staging_job_leaves_a_view(spark, awkward_dir):
     staged = staging.stg_orders(spark, awkward_dir)
     assert spark.sql("SELECT count(*) FROM stg_orders").first()[0] == staged.count()

@@ -1,7 +1,7 @@
 """The command line: `python -m tillhouse JOB --source-dir FOLDER [options]`.
 
 A job's options are the parameters of its function. The exit status is 0 on success, 1 if a check
-failed the data, and 2 if the job was given arguments or input that it cannot run on.
+failed the data, and 2 if the job could not be completed.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(job: Job, options: dict[str, Any], output: str | None) -> DataFrame:
+def _result(job: Job, options: dict[str, Any], output: str | None) -> DataFrame:
     spark = build_session()
     if output and Location(spark, output).exists():
         raise ValueError(f"The output folder {output} already exists")
@@ -99,6 +99,14 @@ def _run(job: Job, options: dict[str, Any], output: str | None) -> DataFrame:
     return materialize(result) if job in CHECKS else result
 
 
+def _report(job: Job, result: DataFrame, show: int) -> int:
+    result.show(show, truncate=False)
+    if job in CHECKS and (failed := result.where(CHECKS[job]).count()):
+        log.error("%s: %d of %d checks failed", job.__name__, failed, result.count())
+        return CHECK_FAILED
+    return SUCCEEDED
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that `arguments` name, print its result, and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -106,12 +114,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     job, output, show = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
     try:
-        result = _run(job, options, output)
+        return _report(job, _result(job, options, output), show)
     except (SourceError, MissingTableError, ValueError) as problem:
         log.error("%s", problem)
-        return CANNOT_RUN
-    result.show(show, truncate=False)
-    if job in CHECKS and (failed := result.where(CHECKS[job]).count()):
-        log.error("%s: %d of %d checks failed", job.__name__, failed, result.count())
-        return CHECK_FAILED
-    return SUCCEEDED
+    except Exception:
+        # Python's own exit status for a crash is the one that means a failed check.
+        log.exception("%s did not finish", job.__name__)
+    return CANNOT_RUN

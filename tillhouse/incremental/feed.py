@@ -9,6 +9,9 @@ from tillhouse.sinks.table import KeyedTable
 
 DEFAULT_BATCHES = 2
 
+# The columns that sort versions from old to new. An original row has neither, and comes first.
+AGE = ("extracted_at", "update_id")
+
 
 def in_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     """The whole feed as up to `count` batches of consecutive `update_id`s.
@@ -27,14 +30,14 @@ def in_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     ]
 
 
-def _recency() -> Column:
-    """Sorts versions from old to new. An original row has neither field, and comes first."""
-    return F.struct("extracted_at", "update_id")
+def recency() -> Column:
+    """A value that is greater for a newer version."""
+    return F.struct(*AGE)
 
 
 def newest(versions: DataFrame, *key: str) -> DataFrame:
     """The newest version for each `key`. As an aggregate, it thins a hot key before the shuffle."""
-    row = F.max_by(F.struct(*versions.drop(*key).columns), _recency())
+    row = F.max_by(F.struct(*versions.drop(*key).columns), recency())
     return versions.groupBy(*key).agg(row.alias("row")).select(*key, "row.*")
 
 
@@ -44,12 +47,12 @@ def superseding(table: KeyedTable, updates: DataFrame) -> DataFrame:
     The column `replaced` has the stored row, or null if the key is new.
     """
     stored = table.read(keys=updates).select(
-        *table.key, _recency().alias("stored_recency"), F.struct("*").alias("replaced")
+        *table.key, recency().alias("stored_recency"), F.struct("*").alias("replaced")
     )
     return (
         newest(updates, *table.key)
         .join(stored, table.key, "left")
-        .where(F.col("stored_recency").isNull() | (_recency() > F.col("stored_recency")))
+        .where(F.col("stored_recency").isNull() | (recency() > F.col("stored_recency")))
         .drop("stored_recency")
     )
 

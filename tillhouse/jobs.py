@@ -17,7 +17,7 @@ from tillhouse.analytics import (
     sales,
     sketches,
 )
-from tillhouse.incremental import current_orders, customer_history, daily_sales
+from tillhouse.incremental import changes, current_orders, customer_history, daily_sales
 from tillhouse.learning import buyers, cancellations, clusters, forecast, recommendations
 from tillhouse.models import categories, intermediate, staging
 from tillhouse.plans import build, environments, export, load, nightly, sample
@@ -89,6 +89,8 @@ _QUALITY = (
     reconciliation.payment_reconciliation,
     reconciliation.revenue_reconciliation,
     profile.raw_column_profile,
+    changes.order_status_changes,
+    changes.revenue_restatement,
 )
 _REPORTS = (
     sales.category_breakdown,

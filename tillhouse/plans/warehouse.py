@@ -61,6 +61,9 @@ class Schema:
         if table.exists():
             # If a run stopped before publishing, readers are still on the copy to be reused.
             self._publish(name, table)
+        if partition_by:
+            # Without this every task writes a file to every partition. Large ones are split.
+            rows = rows.hint("rebalance", *partition_by)
         table.overwrite(rows)
         self.attach(name, table.folder, table.schema, partition_by)
         return table.read()

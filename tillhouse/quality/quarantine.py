@@ -35,7 +35,8 @@ def _reasons() -> Column:
         "no_placed_at": F.col("placed_at").isNull(),
         "unknown_customer": unmet(rules["customer_known"]),
     }
-    return F.array_compact(F.array(*(F.when(faults[name], name) for name in sorted(faults))))
+    found = F.array(*(F.when(faults[name], name).otherwise("") for name in sorted(faults)))
+    return F.array_remove(found, "")
 
 
 def screen_orders(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:

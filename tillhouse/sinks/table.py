@@ -74,12 +74,8 @@ class Table:
 
     def _write_copy(self, rows: DataFrame, version: int) -> None:
         (spare,) = set(self._copies) - {self.folder}
-        rows = rows.to(self.schema)
-        if self.partition_by:
-            # Without this every task writes a file to every partition. Large ones are split.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
-        writer.partitionBy(*self.partition_by).parquet(spare)
+        writer = rows.to(self.schema).write.option("partitionOverwriteMode", "STATIC")
+        writer.mode("overwrite").partitionBy(*self.partition_by).parquet(spare)
         self._mark(spare, version)
 
     def _marked(self, folders: str) -> list[int]:

@@ -36,7 +36,7 @@ FLAG = BooleanType()
 
 
 class SourceError(RuntimeError):
-    """A source file is missing or lacks declared columns."""
+    """A source is missing, lacks declared columns, or holds text that cannot be read."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,6 +71,8 @@ class Source:
 
     def stream(self, spark: SparkSession, source_dir: str, batch_bytes: int) -> DataFrame:
         """The source's files as they arrive, up to `batch_bytes` (or else one file) at a time."""
+        if not Location(spark, self.path(source_dir)).exists():
+            raise SourceError(f"Missing from the sources: {self.path(source_dir)}")
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         # By default a file is skipped if it is a week older than the newest one seen.
         reader = reader.option("maxFileAge", "36500d")
