@@ -7,12 +7,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.compare import assert_as_defined
 from tests.rows import customer, deliver, line, order
 from tillhouse.jobs import JOBS
 from tillhouse.models.intermediate import int_orders_enriched
 from tillhouse.models.orders import order_values, valued_orders
 from tillhouse.models.staging import Staged
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.frames import empty
+from tillhouse.operators.joins import lookup, with_key_in
 from tillhouse.sources.declared import CUSTOMERS, ORDER_LINES, ORDERS
 
 
@@ -63,6 +65,12 @@ def test_the_lines_of_a_hot_order_are_summed_before_they_meet(spread_out, awkwar
     assert "REPARTITION" not in plan_of(values)
 
 
+def test_a_join_to_a_table_that_is_not_there_yet_reads_nothing(spark, small_dir):
+    orders = Staged(spark, small_dir).orders
+    joined = with_key_in(empty(spark, orders.schema), orders, "order_id", nulls_match=True)
+    assert plan_of(joined).startswith("LocalTableScan <empty>")
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spread_out, small_dir):
     plan = plan_of(JOBS["top_products_monthly"](spread_out, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
@@ -86,3 +94,15 @@ def test_enriching_splits_a_repeated_order_and_a_repeated_customer(quick_to_spli
     assert len(enriched.collect()) == 16000
     assert plan_of(enriched).count("skew=true") == 2
     assert plan_of(enriched).count(" skewed") == 3
+
+
+@pytest.mark.parametrize("name", ["customer_order_sequence", "products_bought_together"])
+def test_a_result_outlives_everything_that_executors_held(spark, awkward_dir, name):
+    rows = JOBS[name](spark, awkward_dir)
+    rows.collect()
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    assert_as_defined(rows, name, awkward_dir)

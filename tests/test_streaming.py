@@ -113,6 +113,29 @@ def test_a_batch_is_compared_only_with_the_months_it_touches(shop, tmp_path):
     assert keyed(nearby, "order_id", "batch") == {"march": 0, "undated": 0}
 
 
+def test_a_polling_stream_takes_up_files_that_arrive_while_it_runs(spark, tmp_path):
+    def step(batch, number):
+        if number > 0:
+            raise OSError(f"stopped by the test at {batch.first().order_id}")
+        deliver(tmp_path, ORDERS, [order("the later order")])
+
+    deliver(tmp_path, ORDERS, [order("first")])
+    job = StreamJob(spark, str(tmp_path / "job"), poll_seconds=1)
+    with pytest.raises(StreamingQueryException, match="stopped by the test at the later order"):
+        job.run(ORDERS.stream(spark, str(tmp_path), batch_bytes=1), step)
+
+
+def test_a_table_that_is_ahead_of_its_checkpoint_is_not_added_to(shop, tmp_path):
+    deliver(tmp_path, ORDERS, [order("1")])
+    job, stored = StreamJob(shop.spark, str(tmp_path / "job")), shop.orders(order("2"))
+    table = job.table(stored.schema, ["order_id"])
+    for _ in range(2):
+        table.upsert(stored)
+    arrivals = ORDERS.stream(shop.spark, str(tmp_path), batch_bytes=1)
+    with pytest.raises(StreamingQueryException, match="Batch 0 cannot follow version 1"):
+        job.keep_current(table, arrivals, lambda batch, _: table.upsert(batch))
+
+
 def test_batches_run_with_adaptive_execution(spark, tmp_path):
     deliver(tmp_path, ORDERS, [order("1")])
     seen = []

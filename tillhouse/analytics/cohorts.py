@@ -24,6 +24,7 @@ from tillhouse.models.orders import (
 )
 from tillhouse.models.staging import Staged
 from tillhouse.operators.ordered import top
+from tillhouse.session import materialize
 from tillhouse.shop import REPORTING_DATE
 
 _CELL = ("cohort_month", "months_since")
@@ -105,7 +106,7 @@ def monthly_lifecycle(orders: DataFrame) -> DataFrame:
         F.struct("month", arrival.alias("stage")), F.when(~after.eqNullSafe(next_month), lapse)
     )
     stages = ("new", "retained", "returning", "lapsed")
-    counts = (
+    counts = materialize(
         _active_months(orders)
         .select(events.alias("events"))
         .select(F.inline("events"))
@@ -117,8 +118,7 @@ def monthly_lifecycle(orders: DataFrame) -> DataFrame:
         )
     )
     # Everyone seems to lapse in the month after the data ends, which is always the last row.
-    has_sequel = F.lead("month").over(Window.orderBy("month")).isNotNull()
-    return counts.withColumn("has_sequel", has_sequel).where("has_sequel").drop("has_sequel")
+    return counts.where(F.col("month") < counts.agg(F.max("month")).scalar())
 
 
 def reorder_curves(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:

@@ -9,6 +9,7 @@ from tillhouse.functions.dates import day_of, within
 from tillhouse.models.orders import each_order
 from tillhouse.models.staging import Staged
 from tillhouse.operators.frames import calendar, on_every_day
+from tillhouse.session import materialize
 from tillhouse.shop import COUNTRIES, TRADING_PERIOD, Period
 
 # The demand calendar: a yearly swing that starts rising in spring, a bell-shaped peak in late
@@ -47,17 +48,15 @@ def compare_with_calendar(orders: DataFrame, period: Period) -> DataFrame:
     """Each day's share of the period's orders, next to the share the demand calendar expects."""
     counts = _orders_per_day(orders, period)
     days = calendar(orders.sparkSession, period).join(counts, "day", "left").fillna(0, "orders")
-    # The window runs over one row per day.
-    whole_period = Window.partitionBy()
-    weight = demand_weight(F.col("day"))
-    share = weight / F.sum(weight).over(whole_period)
-    all_orders = F.sum("orders").over(whole_period)
+    days = materialize(days.withColumn("weight", demand_weight(F.col("day"))))
+    all_weights, all_orders = days.agg(F.sum("weight"), F.sum("orders")).first()
+    share = F.col("weight") / all_weights
     return days.select(
         "day",
-        weight.alias("weight"),
+        "weight",
         share.alias("expected_share"),
         "orders",
-        F.try_divide("orders", all_orders).alias("actual_share"),
+        F.try_divide("orders", F.lit(all_orders)).alias("actual_share"),
         (share * all_orders).alias("expected_orders"),
     )
 

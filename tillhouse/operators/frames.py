@@ -24,7 +24,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions around it."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).where(F.lit(False)).select(*nulls)
 
 
 def listing(spark: SparkSession, records: Sequence[dict[str, object]]) -> DataFrame:
