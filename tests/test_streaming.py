@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
@@ -89,6 +90,14 @@ def test_a_late_order_joins_two_bursts(spark, tmp_path):
     assert bursts_after("11:00", "10:05") == [("10:00:00", 6)]
 
 
+def test_a_burst_may_last_for_months(spark, tmp_path):
+    times = [at("2024-01-31 23:30") + timedelta(minutes=30 * n) for n in range(29 * 48 + 2)]
+    apart = [at("2024-03-31 23:59:59.999999"), at("2024-04-01 00:30")]
+    deliver(tmp_path, ORDERS, [order(str(time), placed_at=time) for time in times + apart])
+    found = keyed(stream_order_bursts(spark, str(tmp_path)), "orders", ("started_at", "ended_at"))
+    assert found == {len(times): (at("2024-01-31 23:30"), at("2024-03-01 00:00"))}
+
+
 def test_either_side_of_a_match_may_come_first_and_in_another_month(spark, tmp_path):
     def matches_after(orders, payments):
         month_end = at("2024-01-31 12:00")

@@ -74,6 +74,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFr
     filled = dealt.where(is_large).select(key, "_tile").distinct()
     single = right.where(~is_large).withColumn("_tile", F.lit(0))
     copied = stack([single, right.where(is_large).join(filled, key)]).drop(size)
-    # A stated number of partitions keeps Spark from merging them again for being small.
-    partitions = shuffle_partitions(left.sparkSession)
-    return dealt.repartition(partitions, key, "_tile").join(copied, [key, "_tile"]).drop("_tile")
+    # Left to itself, Spark would merge the tiles again for being small, or broadcast them.
+    spread = dealt.repartition(shuffle_partitions(left.sparkSession), key, "_tile")
+    return spread.join(copied.hint("merge"), [key, "_tile"]).drop("_tile")

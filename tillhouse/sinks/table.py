@@ -111,8 +111,10 @@ class KeyedTable(Table):
         if not versions:
             return rows
         changes = self._only(self._read_changes(folder, versions), keys)
-        newest = changes.groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
-        rows = lookup(stack([rows, changes]), newest, self.key, nulls_match=True)
+        # As a struct, the key gets a shuffle apart from that of `_only`, so a hot one can be split.
+        key = F.struct(*self.key).alias("_key")
+        newest = changes.groupBy(key).agg(F.max(_VERSION).alias("_newest"))
+        rows = lookup(stack([rows, changes]).select("*", key), newest, "_key")
         return self._present(rows.where(F.col(_VERSION).eqNullSafe(F.col("_newest"))))
 
     def last_written(self) -> DataFrame:

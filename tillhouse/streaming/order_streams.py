@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import day_of, days_between, seconds_between
+from tillhouse.functions.dates import day_of, days_between, month_of, seconds_between
 from tillhouse.models import staging
 from tillhouse.models.orders import has_buyer, is_cancelled, is_delivered
 from tillhouse.operators.frames import stack
@@ -22,7 +22,7 @@ _SUMMARIES = """
     first_order_at timestamp_ntz, last_order_at timestamp_ntz
 """
 _BURSTS = """
-    customer_id string, started_at timestamp_ntz, ended_at timestamp_ntz,
+    customer_id string, month date, started_at timestamp_ntz, ended_at timestamp_ntz,
     orders bigint, cancelled_orders bigint
 """
 
@@ -77,6 +77,7 @@ def _by_half_hour(orders: DataFrame) -> DataFrame:
     minute_of_day = F.hour("placed_at") * 60 + F.minute("placed_at")
     singles = orders.select(
         "customer_id",
+        "month",
         day_of("placed_at").alias("day"),
         F.floor(minute_of_day / BURST_GAP_MINUTES).alias("slot"),
         F.col("placed_at").alias("started_at"),
@@ -84,35 +85,43 @@ def _by_half_hour(orders: DataFrame) -> DataFrame:
         F.lit(1).alias("orders"),
         is_cancelled().eqNullSafe(True).cast("int").alias("cancelled_orders"),
     )
-    return _as_one_burst(singles.groupBy("customer_id", "day", "slot")).drop("day", "slot")
+    return _as_one_burst(singles.groupBy("customer_id", "month", "day", "slot")).drop("day", "slot")
 
 
-def _join_bursts(pieces: DataFrame) -> DataFrame:
-    """Join each customer's pieces that overlap or follow closely upon each other."""
-    timeline = Window.partitionBy("customer_id").orderBy("started_at")
+def _join_bursts(pieces: DataFrame, *key: str) -> DataFrame:
+    """Join the pieces of each `key` that overlap or follow closely upon each other."""
+    timeline = Window.partitionBy(*key).orderBy("started_at")
     reached = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     follows_pause = seconds_between(reached, "started_at") > BURST_GAP_MINUTES * 60
     marked = pieces.withColumn("follows_pause", follows_pause)
     numbered = marked.withColumn("burst", F.count_if("follows_pause").over(timeline))
-    return _as_one_burst(numbered.groupBy("customer_id", "burst")).drop("burst")
+    return _as_one_burst(numbered.groupBy(*key, "burst")).drop("burst")
+
+
+def _join_months(bursts: DataFrame) -> DataFrame:
+    """Join bursts across the turn of a month. Only those close to one can be affected."""
+    gap = F.make_dt_interval(mins=F.lit(BURST_GAP_MINUTES))
+    is_near_turn = month_of(F.col("started_at") - gap) != month_of(F.col("ended_at") + gap)
+    joined = _join_bursts(bursts.where(is_near_turn), "customer_id")
+    return stack([joined, bursts.where(~is_near_turn).drop("month")])
 
 
 def follow_bursts(job: StreamJob, orders: DataFrame) -> DataFrame:
     """Keep every customer's bursts, and return those of several orders.
 
     Single orders are stored as well, since a late order may join them to a burst or join two
-    bursts into one. However busy a customer is, they have at most 48 bursts and 48 half hours a
-    day, so the calendar bounds what a window sees of them.
+    bursts into one. They are stored by month and joined across months on reading. However busy a
+    customer is, a window therefore sees only one month's half hours, or two bursts per month.
     """
     orders = orders.where(has_buyer()).select("order_id", "customer_id", "status", "placed_at")
     ledger = job.ledger(orders.schema, ["order_id"], "placed_at")
-    table = job.table(StructType.fromDDL(_BURSTS), ["customer_id"])
+    table = job.table(StructType.fromDDL(_BURSTS), ["customer_id", "month"])
 
     def add_orders(batch: DataFrame, number: int) -> None:
-        new = ledger.admit(batch, number)
-        table.upsert(_join_bursts(stack([table.read(keys=new), _by_half_hour(new)])))
+        new = ledger.admit(batch, number).withColumn("month", month_of("placed_at"))
+        table.upsert(_join_bursts(stack([table.read(keys=new), _by_half_hour(new)]), *table.key))
 
-    return job.keep_current(table, orders, add_orders).where(F.col("orders") > 1)
+    return _join_months(job.keep_current(table, orders, add_orders)).where(F.col("orders") > 1)
 
 
 def stream_load_orders(
