@@ -12,10 +12,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, keyed, records
-from tillhouse.operators.baskets import SMALL_BASKET, number_baskets
+from tillhouse.operators.baskets import number_baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import listing, numbers_up_to
-from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
+from tillhouse.operators.itemsets import SMALL_BASKET, frequent_pairs, frequent_sets
 from tillhouse.operators.joins import lookup, tiled_join
 from tillhouse.operators.network import count_neighbours, page_rank
 from tillhouse.operators.ordered import Following, Preceding, RunningSum, in_order, row_number

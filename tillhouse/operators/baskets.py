@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize, scratch_table, side_by_side
 
-# Up to this size, listing a basket's pairs costs only a few rows per item.
-SMALL_BASKET = 16
-
 
 @dataclass(frozen=True)
 class Baskets:

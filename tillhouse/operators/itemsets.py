@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import SMALL_BASKET, Baskets
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup, tiled_join, with_count
 from tillhouse.operators.ordered import top
 from tillhouse.session import scratch_table
 
+# Up to this size, listing a basket's pairs costs only a few rows per item.
+SMALL_BASKET = 16
+
 
 def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The pairs that are `together` in at least `min_baskets`.

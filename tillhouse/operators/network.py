@@ -1,20 +1,20 @@
 """The network in which items are linked once for each basket they share.
 
 A basket of n items stands for n * (n - 1) links. PageRank never spells them out, and the count
-of neighbours leaves out each item's largest basket, so a huge basket costs only its rows.
+of neighbours does not for huge baskets, so these cost only their rows.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import SMALL_BASKET, Baskets
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup, tiled_join
-from tillhouse.operators.ordered import top
+from tillhouse.operators.joins import lookup, tiled_join, with_count
 from tillhouse.session import scratch_folder, scratch_table, write_and_read
 
 
@@ -25,26 +25,44 @@ def _linked(baskets: Baskets) -> DataFrame:
 def count_neighbours(baskets: Baskets) -> DataFrame:
     """For each linked `item`, the exact number of `neighbours` it shares a basket with.
 
-    An item's largest basket brings all its other members, which need not be listed to be
-    counted. The item's remaining neighbours count if that basket does not hold them.
+    A basket is huge if it has more links than all baskets together have members. Items that lie
+    in the same huge baskets form a `circle`, and meet whole other circles there. Only the other
+    baskets are gone through item by item, for the neighbours that no huge basket has brought.
     """
     members = _linked(baskets)
-    others = members.withColumnRenamed("item", "other")
-    is_large = F.col("size") > SMALL_BASKET
-    large = members.where(is_large)
-    home = top(large, 1, ["item"], [F.desc("size"), "basket"]).drop("rank")
-    away = stack([members.where(~is_large), large.join(home, ["basket", "item"], "anti")])
+    is_huge = F.col("size") > math.isqrt(members.count())
+    # There is room for no more huge baskets than that square root, which bounds these lists.
+    circle = F.sort_array(F.collect_list("basket")).alias("circle")
+    circles = scratch_table(members.where(is_huge).groupBy("item").agg(circle))
+
+    rest = lookup(members.where(~is_huge), circles, "item")
+    others = rest.withColumnsRenamed({"item": "other", "circle": "other_circle"})
+    met_in_huge = F.arrays_overlap("circle", "other_circle").eqNullSafe(True)
     met = (
-        tiled_join(away, others, "basket", "size")
-        .where(F.col("item") != F.col("other"))
+        tiled_join(rest, others, "basket", "size")
+        .where((F.col("item") != F.col("other")) & ~met_in_huge)
         .select("item", "other")
         .distinct()
     )
-    outside = lookup(met, home, "item").join(others.where(is_large), ["basket", "other"], "anti")
-    counts = [outside.selectExpr("item", "1L AS met"), home.selectExpr("item", "size - 1 AS met")]
+    counts = [met.withColumn("met", F.lit(1)), lookup(circles, _reach(circles), "circle")]
     return stack(counts).groupBy("item").agg(F.sum("met").alias("neighbours"))
 
 
+def _reach(circles: DataFrame) -> DataFrame:
+    """How many other items are `met` in the huge baskets of each `circle`."""
+    sizes = circles.groupBy("circle").agg(F.count("*").alias("items"))
+    present = with_count(sizes.withColumn("basket", F.explode("circle")), ["basket"], "size")
+    present = scratch_table(present)
+    others = present.withColumnRenamed("circle", "other_circle")
+    return (
+        tiled_join(present.drop("items"), others, "basket", "size")
+        .select("circle", "other_circle", "items")
+        .distinct()
+        .groupBy("circle")
+        .agg((F.sum("items") - 1).alias("met"))
+    )
+
+
 def page_rank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     """Each linked `item`'s weighted PageRank as `score`, within a relative `tolerance`.
 
