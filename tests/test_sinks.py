@@ -69,6 +69,17 @@ def test_readers_keep_a_whole_table_through_two_stops_in_a_row(spark, stock, tar
     assert records(spark.table("RAW.STOCK")) == [{"key": "a", "amount": 2}]
 
 
+def test_a_refresh_keeps_the_catalog_entry_unless_the_columns_change(spark, stock, target):
+    raw = Warehouse(spark, target).raw()
+    raw.store("STOCK", stock({"a": 1}))
+    spark.sql("COMMENT ON TABLE RAW.STOCK IS 'counted by hand'")
+    raw.store("STOCK", stock({"a": 2}))
+    assert spark.catalog.getTable("RAW.STOCK").description == "counted by hand"
+    assert records(spark.table("RAW.STOCK")) == [{"key": "a", "amount": 2}]
+    raw.store("STOCK", stock({"a": 3}).withColumnRenamed("amount", "units"))
+    assert records(spark.table("RAW.STOCK")) == [{"key": "a", "units": 3}]
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, stock, target):
     raw = Warehouse(spark, target).raw()
     catalog.create_schema(spark, raw.name, raw.folder)

@@ -61,12 +61,25 @@ def publish_table(
 ) -> None:
     """Point the external table `name` at finished Parquet data.
 
-    The entry is completed under a working name and then renamed, so the table is never seen
-    with only some of its partitions. Dropping an external table leaves its files alone. A managed
-    table of that name would lose its files, so it is not replaced.
+    A managed table of that name would lose its files, so it is not replaced.
     """
-    if _describe(spark, name).get("type") == "MANAGED":
+    entry = _describe(spark, name)
+    if entry.get("type") == "MANAGED":
         raise ValueError(f"{name} is a managed table that this warehouse did not make")
+    has_partitions = partition_by or entry.get("partition_columns")
+    if entry and not has_partitions and spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE {name} SET {_location(spark, path)}")
+    else:
+        _replace_entry(spark, name, path, schema, partition_by)
+
+
+def _replace_entry(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]
+) -> None:
+    """Complete the entry under a working name, so that nobody sees only some of its partitions.
+
+    Dropping an external table leaves its files alone.
+    """
     draft = f"{name}__next"
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
