@@ -10,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_sources
 from tests.compare import assert_as_defined, keyed, records
-from tests.rows import at, deliver, order, payment
+from tests.rows import at, deliver, line, order, payment
 from tests.stops import stopped_before_commit
 from tillhouse.jobs import JOBS
+from tillhouse.models import staging
 from tillhouse.session import side_by_side
 from tillhouse.sources.declared import ORDER_LINES, ORDERS, PAYMENTS
+from tillhouse.streaming.line_streams import follow_category_sales
 from tillhouse.streaming.order_streams import stream_customer_summary, stream_order_bursts
 from tillhouse.streaming.payment_streams import stream_order_payment_match
 from tillhouse.streaming.runner import StreamJob
@@ -113,6 +115,19 @@ def test_either_side_of_a_match_may_come_first_and_in_another_month(spark, tmp_p
     assert matches_after(["payment first"], [])["payment first"]
 
 
+def test_each_batch_of_lines_sees_the_orders_that_are_there_by_then(shop, tmp_path):
+    sent_twice = line("later order")
+    for _ in range(2):
+        deliver(tmp_path, ORDER_LINES, [sent_twice, line("first order")])
+    tables = iter([["first order"], ["first order", "later order"]])
+    sales = follow_category_sales(
+        StreamJob(shop.spark, str(tmp_path / "job")),
+        staging.ORDER_LINES.stream(shop.spark, str(tmp_path), batch_bytes=1),
+        read_orders=lambda: shop.orders(*map(order, next(tables))),
+    )
+    assert keyed(sales, "category", "lines") == {"Kitchen": 3}
+
+
 def test_a_batch_is_compared_only_with_the_months_it_touches(shop, tmp_path):
     times = {"january": at("2024-01-10"), "march": at("2024-03-10"), "undated": None}
     orders = shop.orders(*(order(name, placed_at=time) for name, time in times.items()))

@@ -36,6 +36,14 @@ _HELP = {
     "period": "the days to cover, as FIRST..LAST",
     "as_of": "only orders placed before this day count",
     "cut_off": "learn from the orders placed before this day",
+    "since": "the earlier of the two days to compare",
+    "days": "how many days from the cut-off to predict",
+    "limit_days": "the most days without an order that still count as active",
+    "count": "how many products to list",
+    "min_orders": "the fewest orders that must hold the products together",
+    "min_products": "the fewest products that make a bundle",
+    "damping": "how much of a score is passed on to the neighbours",
+    "tolerance": "the greatest relative error of a score",
     "strict": "fail if any timestamp cannot be read",
     "batches": "how many batches to merge the updates in",
     "batch_bytes": "the most input that one batch takes",

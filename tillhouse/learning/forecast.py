@@ -36,7 +36,7 @@ def forecast_orders(orders: DataFrame, cut_off: date, period: Period) -> DataFra
     """Forecast each country's daily orders from the cut-off to the end of `period`.
 
     The shape is learned from the period's earlier days, and its level is set to match the four
-    weeks before the cut-off. Their plain mean is given as a baseline to judge the forecast by.
+    weeks before the cut-off. Their plain mean is given as a baseline for the forecast to beat.
     """
     days = materialize(daily_orders(orders, period))
     is_history = F.col("day") < on_date(cut_off)

@@ -1,9 +1,10 @@
 """Orders, lines and customers counted once each, as the analyses need them.
 
-Repeated rows are exact copies, so it is enough to deduplicate the columns a job uses. Spark does
-so on the map side first, which keeps a row that was sent a million times out of the shuffle.
-Orders and customers come out partitioned by their id, and so do an order's lines unless one order
-is hot, so grouping or joining by that id needs no further shuffle.
+Repeated rows are exact copies, so it is enough to deduplicate the columns a job uses. A row that
+was sent a million times is thinned on the map side, before any shuffle.
+
+Orders and customers come out partitioned by their id, and lines by their order unless one order
+is hot. Grouping or joining by that id then needs no further shuffle.
 """
 
 from __future__ import annotations

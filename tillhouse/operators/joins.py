@@ -65,7 +65,7 @@ def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Data
 def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
     """An inner join that may produce far more rows for a key than it reads.
 
-    Adaptive execution judges a partition by its input, so it would leave such a key in one task.
+    Adaptive execution sizes a partition by its input, so it would leave such a key in one task.
     Both sides say in the column `size` how many right rows the key has. A large key's left rows
     are dealt into tiles, each of which meets its own copy of the right rows.
     """

@@ -43,14 +43,14 @@ def screen_orders(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order once with its raw values, its `copies`, `reasons` and `is_accepted`."""
     counted = raw_orders.groupBy(*declared.ORDERS.columns).agg(F.count("*").alias("copies"))
     staged = staging.ORDERS.stage(counted, "copies", "status AS raw_status")
-    judged = with_account(staged, customers).withColumn("reasons", _reasons())
-    return judged.withColumn("status", F.col("raw_status")).select(
+    checked = with_account(staged, customers).withColumn("reasons", _reasons())
+    return checked.withColumn("status", F.col("raw_status")).select(
         *declared.ORDERS.columns, "copies", "reasons", (F.size("reasons") == 0).alias("is_accepted")
     )
 
 
 def quarantine_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Split the orders into an accepted and a quarantine table, and return each one's verdict.
+    """Split the orders into an accepted and a quarantine table, and return each one's outcome.
 
     The two tables of the raw layer are the two partitions of one write. They are replaced
     together, so no stop can leave an order in both or in neither.
@@ -58,8 +58,8 @@ def quarantine_orders(spark: SparkSession, source_dir: str, target: str | None =
     screened = screen_orders(
         declared.ORDERS.read(spark, source_dir), staging.CUSTOMERS.read(spark, source_dir)
     )
-    verdict = F.when(F.col("is_accepted"), ACCEPTED).otherwise(QUARANTINE)
-    routed = screened.withColumn("destination", verdict)
+    destination = F.when(F.col("is_accepted"), ACCEPTED).otherwise(QUARANTINE)
+    routed = screened.withColumn("destination", destination)
 
     raw = Warehouse.at(spark, target).raw()
     table = raw.table(SCREENED, routed.schema, partition_by=["destination"])

@@ -1,5 +1,5 @@
 (
-    WITH judged AS (
+    WITH rules_kept AS (
         SELECT count(*) OVER (PARTITION BY customer_id) = 1 AS id_unique,
                if(email IS NULL, NULL, count(*) OVER (PARTITION BY email) = 1) AS email_unique,
                country IN ('AU', 'US', 'UK') AS country_accepted,
@@ -13,7 +13,7 @@
 )
 UNION ALL
 (
-    WITH judged AS (
+    WITH rules_kept AS (
         SELECT count(*) OVER (PARTITION BY product_id) = 1 AS id_unique,
                category IN ('Kitchen', 'Personal Care', 'Accessories', 'Electronics',
                             'Stationery', 'Home', 'Fitness', 'Clothing') AS category_accepted,

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH rules_kept AS (
     SELECT count(*) OVER (PARTITION BY order_line_id) = 1 AS id_unique,
            if(line.order_id IS NULL, NULL, header.order_id IS NOT NULL) AS order_known,
            if(line.product_id IS NULL, NULL, product.product_id IS NOT NULL) AS product_known,

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH rules_kept AS (
     SELECT count(*) OVER (PARTITION BY order_id) = 1 AS id_unique,
            if(header.customer_id IS NULL, NULL, account.customer_id IS NOT NULL) AS customer_known,
            header.country IN ('AU', 'US', 'UK') AS country_accepted,

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH rules_kept AS (
     SELECT count(*) OVER (PARTITION BY payment_id) = 1 AS id_unique,
            if(payment.order_id IS NULL, NULL, header.order_id IS NOT NULL) AS order_known,
            header.status = 'delivered' AS order_delivered,

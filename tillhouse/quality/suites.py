@@ -130,7 +130,7 @@ def dq_model_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the tests of all layers together, to judge an extract before it is loaded."""
+    """Run the tests of all layers together, to vet an extract before it is loaded."""
     return run_on_sources(spark, source_dir, ALL_TESTS)
 
 

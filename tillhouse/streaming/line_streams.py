@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,10 +32,12 @@ def _sold(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return sold.select(*_KEY, "order_line_id", "quantity", cents("line_total").alias("cents"))
 
 
-def follow_category_sales(job: StreamJob, lines: DataFrame, orders: DataFrame) -> DataFrame:
+def follow_category_sales(
+    job: StreamJob, lines: DataFrame, read_orders: Callable[[], DataFrame]
+) -> DataFrame:
     """Keep delivered sales per day placed, country, currency and line category, and return them.
 
-    `orders` is a table, not a stream: a line counts only if its header is in it.
+    The orders are read as a table for each batch. A line counts only if its header is there.
     """
     lines = lines.select("order_line_id", "order_id", "category", "quantity", "line_total")
     ledger = job.ledger(StructType.fromDDL(_SOLD_LINES), ["order_line_id"], "day")
@@ -41,7 +45,7 @@ def follow_category_sales(job: StreamJob, lines: DataFrame, orders: DataFrame) -
 
     def add_lines(batch: DataFrame, number: int) -> None:
         sales = (
-            ledger.admit(_sold(batch, orders), number)
+            ledger.admit(_sold(batch, read_orders()), number)
             .groupBy(*_KEY)
             .agg(
                 F.count("*").alias("lines"),
@@ -65,4 +69,4 @@ def stream_daily_sales(
     """Keep the daily sales of each category current as order lines arrive."""
     job = StreamJob.named("category_sales", spark, target, poll_seconds)
     lines = staging.ORDER_LINES.stream(spark, source_dir, batch_bytes)
-    return follow_category_sales(job, lines, staging.ORDERS.read(spark, source_dir))
+    return follow_category_sales(job, lines, lambda: staging.ORDERS.read(spark, source_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -111,10 +112,12 @@ def _count_failures(payments: DataFrame, new: DataFrame, orders: DataFrame) -> D
     return counted.withColumn("repeated_rows", F.col("row_count") - or_zero("count")).drop("count")
 
 
-def follow_payment_quality(job: StreamJob, payments: DataFrame, orders: DataFrame) -> DataFrame:
+def follow_payment_quality(
+    job: StreamJob, payments: DataFrame, read_orders: Callable[[], DataFrame]
+) -> DataFrame:
     """Keep the failures of the payment tests per day of payment, and return them.
 
-    Every arriving row counts, and may fail several tests. `orders` is a table, not a stream.
+    Every arriving row counts, and may fail several tests. The orders are read for each batch.
     """
     payments = payments.select("payment_id", day_of("paid_at").alias("day"), *_REQUIRED)
     ledger = job.ledger(payments.select("payment_id", "day").schema, ["payment_id"], "day")
@@ -122,7 +125,7 @@ def follow_payment_quality(job: StreamJob, payments: DataFrame, orders: DataFram
 
     def add_payments(batch: DataFrame, number: int) -> None:
         new = ledger.admit(batch.select(*ledger.schema.names), number)
-        add_to(table, _count_failures(batch, new, orders))
+        add_to(table, _count_failures(batch, new, read_orders()))
 
     return job.keep_current(table, payments, add_payments)
 
@@ -150,4 +153,4 @@ def stream_payment_quality(
     """Apply the payment tests to every arriving row, so that a bad feed shows the same day."""
     job = StreamJob.named("payment_quality", spark, target, poll_seconds)
     payments = staging.PAYMENTS.stream(spark, source_dir, batch_bytes)
-    return follow_payment_quality(job, payments, staging.ORDERS.read(spark, source_dir))
+    return follow_payment_quality(job, payments, lambda: staging.ORDERS.read(spark, source_dir))
