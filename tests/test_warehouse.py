@@ -117,6 +117,15 @@ def test_a_sample_never_replaces_its_own_sources(spark, clean_dir):
         dev_customer_sample(spark, clean_dir, clean_dir)
 
 
+def test_other_peoples_files_are_not_replaced(spark, awkward_dir, clean_dir, tmp_path):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "notes.txt").touch()
+    with pytest.raises(ValueError, match="Spark did not write"):
+        export_entity_files(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="Spark did not write"):
+        dev_customer_sample(spark, awkward_dir, clean_dir)
+
+
 def test_sampled_customers_are_complete(spark, awkward_dir, tmp_path):
     report = dev_customer_sample(spark, awkward_dir, str(tmp_path), share=0.5)
 

@@ -38,6 +38,11 @@ class Location:
         self._files.deleteOnExit(made)
         return made.toString()
 
+    def holds_only_spark_output(self) -> bool:
+        """Whether this is a folder with nothing in it but what a Spark write leaves."""
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return all(name.startswith(("part-", "_")) for name in names)
+
     def overlaps(self, other: Location) -> bool:
         """Whether one of the two is, or lies inside, the other."""
         shorter, longer = sorted((f"{self}/", f"{other}/"), key=len)
@@ -51,3 +56,11 @@ def require_apart(spark: SparkSession, outputs: Iterable[str], inputs: Iterable[
         written = Location(spark, output)
         if clash := next((path for path in read if path.overlaps(written)), None):
             raise ValueError(f"Cannot write to {written}: it overlaps the input {clash}")
+
+
+def require_replaceable(spark: SparkSession, outputs: Iterable[str]) -> None:
+    """Raise `ValueError` if one of `outputs` holds anything but the result of an earlier write."""
+    for output in outputs:
+        written = Location(spark, output)
+        if written.exists() and not written.holds_only_spark_output():
+            raise ValueError(f"Cannot replace {written}: it holds files that Spark did not write")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.files import require_apart
+from tillhouse.files import require_apart, require_replaceable
 from tillhouse.functions.money import amount, cents
 from tillhouse.operators.frames import stack
 from tillhouse.session import side_by_side, trial_folder, write_and_read
@@ -42,6 +42,7 @@ def export_entity_files(
     datasets = entity_files(target or trial_folder(spark), "{entity}")
     require_sources(spark, files)
     require_apart(spark, datasets.values(), files.values())
+    require_replaceable(spark, datasets.values())
 
     def export(source: Source) -> DataFrame:
         written = write_and_read(source.read(spark, source_dir), datasets[source])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.files import require_apart
+from tillhouse.files import require_apart, require_replaceable
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.models.orders import each_customer
 from tillhouse.operators.joins import with_key_in
@@ -31,9 +31,10 @@ def write_sample(
     """
     if not 0 <= share <= 1:
         raise ValueError(f"The share must be from 0 to 1, not {share}")
-    files = entity_files(source_dir)
+    files, outputs = entity_files(source_dir), entity_files(target).values()
     require_sources(spark, files)
-    require_apart(spark, entity_files(target).values(), files.values())
+    require_apart(spark, outputs, files.values())
+    require_replaceable(spark, outputs)
 
     def write_related(source: Source, written: DataFrame, key: str) -> DataFrame:
         rows = with_key_in(source.read(spark, source_dir), written, key)
