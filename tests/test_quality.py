@@ -70,6 +70,11 @@ def test_each_kind_of_test_counts_its_own_unit(spark):
     assert keyed(failing_values(tests[-1:], models), "value", "row_count") == {"x": 2, "": 1}
 
 
+def test_a_test_cannot_be_declared_twice(shop):
+    with pytest.raises(ValueError, match="more than once"):
+        run_tests(declare("orders", unique=["order_id"] * 2), {"orders": shop.orders()})
+
+
 @pytest.mark.parametrize(
     ("limit", "within", "beyond"), [(24, "pass", "warn"), (48, "warn", "error")]
 )

@@ -1,9 +1,9 @@
 """Four kinds of data test, and a way to run any number of them together.
 
 However many tests there are, each model is scanned once and there is one large shuffle. A row
-puts forward a value only for the tests it might fail. The values are counted per test, on the
-map side first, so a value that fills a third of a table costs no more than any other. For a
-relationship the parent's keys join the same count to vouch for their value, which spares a join.
+puts forward a value only for the tests it might fail. The values are counted in pools, on the
+map side first, so a value that fills a third of a table costs no more than any other. A child's
+keys are counted in the pool of its parent's ids, which spares a join.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import or_zero
 from tillhouse.functions.text import quoted_sql
-from tillhouse.operators.frames import listing, stack
+from tillhouse.operators.frames import as_rows, listing, stack
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -24,6 +24,15 @@ ACCEPTED_VALUES = "accepted_values"
 RELATIONSHIPS = "relationships"
 
 
+@dataclass(frozen=True)
+class Pool:
+    """The values of a model's column in the rows that meet the SQL condition `suspect`."""
+
+    model: str
+    column: str
+    suspect: str
+
+
 @dataclass(frozen=True)
 class DataTest:
     """One test of one column. `suspect` is the SQL condition on rows that might fail it."""
@@ -34,6 +43,11 @@ class DataTest:
     suspect: str
     parent: str | None = None
 
+    @property
+    def pool(self) -> Pool:
+        """What the test counts. Relationships share the pool of their parent's uniqueness test."""
+        return Pool(self.parent or self.model, self.column, self.suspect)
+
 
 def declare(
     model: str,
@@ -90,25 +104,43 @@ def _named(results: DataFrame, tests: Sequence[DataTest], how: str) -> DataFrame
 
 def _failures(tests: Sequence[DataTest], models: Mapping[str, DataFrame]) -> DataFrame:
     """The failing `value`s of each test, by its `number` in `tests`, with their `row_count`."""
+    if len(set(tests)) < len(tests):
+        raise ValueError("A test is declared more than once")
+    pools = list(dict.fromkeys(test.pool for test in tests))
+    children = {number: test for number, test in enumerate(tests) if test.parent}
     involved = dict.fromkeys(name for test in tests for name in (test.model, test.parent) if name)
     tally = (
-        stack(_evidence(name, models[name], tests) for name in involved)
-        .groupBy("number", "value")
-        .agg(F.count_if(~F.col("vouches")).alias("row_count"), F.bool_or("vouches").alias("known"))
+        stack(_evidence(name, models[name], pools, children) for name in involved)
+        .groupBy("pool", "value")
+        .agg(
+            F.count_if(F.col("child").isNull()).alias("own_rows"),
+            *(F.count_if(F.col("child") == n).alias(f"rows_{n}") for n in children),
+        )
     )
-    may_occur_once = F.col("number").isin([n for n, t in enumerate(tests) if t.kind == UNIQUE])
-    allowed_rows = F.when(may_occur_once, 1).otherwise(0)
-    return tally.where((F.col("row_count") > allowed_rows) & ~F.col("known")).drop("known")
-
-
-def _evidence(model: str, rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
-    """The values that the rows of `model` put forward, as suspects or to vouch for a child's."""
-
-    def entry(number: int, test: DataTest, vouches: bool) -> str:
-        fields = f"{number} AS number, string(`{test.column}`) AS value, {vouches} AS vouches"
-        return f"if({test.suspect}, struct({fields}), NULL)"
 
-    entries = [entry(n, test, False) for n, test in enumerate(tests) if test.model == model]
-    entries += [entry(n, test, True) for n, test in enumerate(tests) if test.parent == model]
+    own_tests = {test.pool: number for number, test in enumerate(tests) if not test.parent}
+    own_test = F.array(*(F.lit(own_tests.get(pool)) for pool in pools))[F.col("pool")]
+    may_occur_once = own_test.isin([n for n, test in enumerate(tests) if test.kind == UNIQUE])
+    own_rows = F.col("own_rows")
+    is_failure = own_test.isNotNull() & (own_rows > may_occur_once.cast("int"))
+    findings = [{"number": own_test, "row_count": F.when(is_failure, own_rows)}]
+    for number in children:
+        orphans = F.when(own_rows == 0, F.col(f"rows_{number}"))
+        findings.append({"number": F.lit(number), "row_count": orphans})
+    return tally.select("value", as_rows(findings)).where(F.col("row_count") > 0)
+
+
+def _evidence(
+    model: str, rows: DataFrame, pools: Sequence[Pool], children: Mapping[int, DataTest]
+) -> DataFrame:
+    """The values that `model` puts forward: to its own pools, and as a `child` to its parents'."""
+
+    def entry(pool: Pool, child: int | str) -> str:
+        value = f"string(`{pool.column}`) AS value"
+        fields = f"{pools.index(pool)} AS pool, {value}, int({child}) AS child"
+        return f"if({pool.suspect}, struct({fields}), NULL)"
+
+    entries = [entry(pool, "NULL") for pool in pools if pool.model == model]
+    entries += [entry(test.pool, n) for n, test in children.items() if test.model == model]
     exploded = rows.selectExpr(f"explode(array({', '.join(entries)})) AS entry")
     return exploded.where("entry IS NOT NULL").select("entry.*")
