@@ -54,7 +54,7 @@ def _reach(circles: DataFrame) -> DataFrame:
     present = with_count(sizes.withColumn("basket", F.explode("circle")), ["basket"], "size")
     present = scratch_table(present)
     others = present.withColumnRenamed("circle", "other_circle")
-    return (
+    return scratch_table(
         tiled_join(present.drop("items"), others, "basket", "size")
         .select("circle", "other_circle", "items")
         .distinct()
