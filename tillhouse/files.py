@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,16 @@ class Location:
         self._files.deleteOnExit(made)
         return made.toString()
 
+    @contextmanager
+    def passing_folder(self) -> Iterator[str]:
+        """Make a folder with a new name inside this one. It goes when the block ends."""
+        made = self._path.suffix(f"/scratch_{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
     def holds_only_spark_output(self) -> bool:
         """Whether this is a folder with nothing in it but what a Spark write leaves."""
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))

@@ -22,6 +22,9 @@ from tillhouse.session import materialize, scratch_table
 
 _SLICE = "_slice"
 
+# The key of rows that all form one group.
+_WHOLE = "_whole"
+
 
 def top(
     rows: DataFrame, count: int, key: Sequence[str], order: Sequence[Column | str]
@@ -107,11 +110,11 @@ class Ordered:
     sliced: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    slices: int
+    is_sliced: bool
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _WHOLE)
 
     def with_measures(self, **measures: Measure) -> Ordered:
         """Add one column for each measure."""
@@ -130,7 +133,7 @@ class Ordered:
         self, rows: DataFrame, per: Sequence[str], measures: dict[str, Measure]
     ) -> DataFrame:
         """Add what the row's slice receives from the other slices of its group, if it has any."""
-        if self.slices <= 1:
+        if not self.is_sliced:
             return rows.withColumns(dict.fromkeys(measures, F.lit(None)))
         last_keys = self.sliced.groupBy(_SLICE).agg(F.max(F.struct(*self.key)).alias("key"))
         # One key per slice, so the broadcast is bounded by the number of partitions.
@@ -147,9 +150,15 @@ class Ordered:
 
 
 def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Ordered:
-    """Sort `rows` into slices by `key`, then `order`; together these must identify a row."""
+    """Sort `rows` into slices by `key`, then `order`; together these must identify a row.
+
+    With an empty `key` all rows are one group.
+    """
+    if not key:
+        rows, key = rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE]
     # Range boundaries come from a sample, so the slices are pinned before they are read twice.
     sliced = materialize(
         rows.repartitionByRange(*key, *order).withColumn(_SLICE, F.spark_partition_id())
     )
-    return Ordered(sliced, tuple(key), tuple(order), sliced.rdd.getNumPartitions())
+    is_sliced = bool(sliced.agg(F.max(_SLICE)).first()[0])
+    return Ordered(sliced, tuple(key), tuple(order), is_sliced)
