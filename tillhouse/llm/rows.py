@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from tillhouse.operators.joins import lookup
 
 Outputs = Callable[[Column], dict[str, Column]]
 
+# The struct in which `set_aside` keeps a row's other columns.
+REST = "rest"
+
 
 def _spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
@@ -40,3 +43,29 @@ def with_answers(
     keyed = rows.withColumns({spare: on[key] for key, spare in keys.items()})
     joined = lookup(keyed, packed, list(keys.values()), nulls_match=True)
     return joined.withColumns(outputs(F.col(name))).drop(*packed.columns)
+
+
+def set_aside(rows: DataFrame, worked_on: Collection[str]) -> DataFrame:
+    """The columns `worked_on`, and all the others in the struct `REST`, where no name can clash."""
+    numbered = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    named = list(zip(numbered.columns, rows.columns))
+    others = (number for number, name in named if name not in worked_on)
+    return numbered.select(
+        *(F.col(number).alias(name) for number, name in named if name in worked_on),
+        # Parquet cannot store a struct without fields.
+        F.struct(F.lit(True).alias("present"), *others).alias(REST),
+    )
+
+
+def taken_back(
+    rows: DataFrame, original: DataFrame, worked_on: Collection[str], **added: Column
+) -> DataFrame:
+    """Undo `set_aside(original, worked_on)`, with `added` in place of any columns of their names."""
+    return rows.select(
+        *(
+            F.col(name if name in worked_on else f"{REST}._{place}").alias(name)
+            for place, name in enumerate(original.columns)
+            if name.lower() not in added
+        ),
+        *(value.alias(name) for name, value in added.items()),
+    )
