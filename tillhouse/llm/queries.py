@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import quality_rules, url_filter
 from tillhouse.llm.boilerplate import strip_boilerplate
+from tillhouse.llm.importance import with_quality
+from tillhouse.llm.jaccard import with_groups
 from tillhouse.llm.licences import with_licences
+from tillhouse.llm.mixing import plan_mix, weights_in_turn
 from tillhouse.llm.notices import BY_NAME
+from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.storage import stored
+from tillhouse.llm.tokens import Tokenizer
 from tillhouse.llm.url_filter import ALLOW, BLOCK, Rule
 
 URL_RULES = (
@@ -42,6 +47,30 @@ def texts_without_boilerplate(spark: SparkSession, corpus_dir: str) -> DataFrame
     return stripped.select("doc_id", "source", "n_lines", "n_dropped", "text")
 
 
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a checksum of what is left."""
+    return remove_repeats(read_table(spark, corpus_dir, "documents"), window=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def mix_usage(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The words taken from each document by a mix in which sources weigh 1, 2 and 3 in turn."""
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "source", "text")
+    usage = plan_mix(docs, weights_in_turn(docs)).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def quality_sample(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's likeness to those labelled clean, and whether resampling keeps it."""
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    return with_quality(docs, labels).select("doc_id", "log_weight", "sample_rank", "kept")
+
+
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's signs of junk, and its verdict under rules calibrated per language."""
     docs = read_table(spark, corpus_dir, "documents").select("doc_id", "lang", "text")
@@ -60,6 +89,12 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def encoded_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text again."""
+    encoded = Tokenizer(spark).with_tokens(read_table(spark, corpus_dir, "documents"))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips")
+
+
 def licence_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The licences that each document declares. The base columns cover those it names outright."""
     scanned = with_licences(read_table(spark, corpus_dir, "documents"))
@@ -74,3 +109,9 @@ def licence_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 90% of their three-word shingles."""
+    grouped = with_groups(read_table(spark, corpus_dir, "documents"), shingle_words=3, threshold=0.9)
+    return grouped.select("doc_id", "n_shingles", "component_id")
