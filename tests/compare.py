@@ -9,18 +9,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.rows import SOURCES
 from tillhouse.definitions import definition
 
 
 def run_sql(query: str, source_dir: str) -> pa.Table:
-    """Run `query` in DuckDB, with each source of the folder as a view."""
+    """Run `query` in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as database:
-        for source in SOURCES:
-            path = Path(source.path(source_dir))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {source.name} AS FROM read_parquet('{files}')")
+        for path in Path(source_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(query).to_arrow_table()
 
 
@@ -45,6 +42,11 @@ def keyed(rows: DataFrame, key: str | tuple[str, ...], value: str | tuple[str, .
     return dict(pairs)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, as it was finally run."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order and up to floating-point noise."""
     got, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -60,13 +60,20 @@ def shop(spark: SparkSession) -> Shop:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def small_dir(data_dir: str) -> str:
+    return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_dir: str) -> str:
+    return f"{data_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file as it is now. One that is written again under its name compares as another."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -28,6 +37,28 @@ class Location:
         found = self._files.globStatus(self._path) or []
         return [status.getPath().toString() for status in found]
 
+    def data_files(self) -> list[DataFile]:
+        """This file, or those in this folder and below it, without the ones that Spark skips."""
+
+        def walk(path: object) -> Iterator[DataFile]:
+            for status in self._files.listStatus(path):
+                found = status.getPath()
+                if found.getName().startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    yield from walk(found)
+                elif size := status.getLen():
+                    yield DataFile(found.toString(), size, status.getModificationTime())
+
+        return sorted(walk(self._path))
+
+    def last_bytes(self, count: int) -> bytes:
+        """The end of this file, or all of it if it is shorter."""
+        size = self._files.getFileStatus(self._path).getLen()
+        with closing(self._files.open(self._path)) as stream:
+            stream.seek(max(size - count, 0))
+            return bytes(stream.readAllBytes())
+
     def touch(self) -> None:
         """Create an empty file; fails if it is already there."""
         self._files.create(self._path, False).close()

@@ -66,3 +66,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def within(timestamp: Column | str, period: Period) -> Column:
     """Whether the timestamp falls on one of the period's days."""
     return day_of(timestamp).between(on_date(period.first), on_date(period.last))
+
+
+def from_nanoseconds(column: str) -> Column:
+    """Nanoseconds since 1970 as a zoneless timestamp, rounded down to the microsecond."""
+    microseconds = f"({column} - pmod({column}, 1000)) DIV 1000"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {microseconds} * INTERVAL '0.000001' SECOND")
+
+
+def month_number(day: Column | str) -> Column:
+    """202403 for a date in March 2024, and 0 without a date."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +29,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The values that open `with_setting` blocks have replaced, the session's own first.
+_replaced: dict[tuple[SparkSession, str], list[str]] = {}
+_replacing = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""
@@ -34,6 +40,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tillhouse").config(map=options).getOrCreate()
 
 
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a SQL setting for a block. Threads that ask for the same value may overlap."""
+    with _replacing:
+        _replaced.setdefault((spark, name), []).append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _replacing:
+            spark.conf.set(name, _replaced[spark, name].pop())
+            if not _replaced[spark, name]:
+                del _replaced[spark, name]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, before Spark merges the small ones."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
