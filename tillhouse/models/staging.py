@@ -6,7 +6,9 @@ source sent. The casts take text as well as native types, and fail on text they
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,11 @@ class StagingModel:
     def stream(self, spark: SparkSession, source_dir: str, batch_bytes: int) -> DataFrame:
         return self.stage(self.source.stream(spark, source_dir, batch_bytes))
 
+    def reader(self, spark: SparkSession, source_dir: str) -> Callable[[], DataFrame]:
+        """Check the source now, and return a function that reads it as it is when called."""
+        self.read(spark, source_dir)
+        return lambda: self.read(spark, source_dir)
+
     def query(self, raw_table: str) -> str:
         return f"SELECT {', '.join(self.expressions)} FROM {raw_table}"
 
@@ -115,37 +122,37 @@ STAGING_MODELS = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES, PAYMENTS)
 
 @dataclass(frozen=True)
 class Staged:
-    """The staged tables of one source folder. A file is opened only when it is asked for."""
+    """The staged tables of one source folder. A source is opened once, when first asked for."""
 
     spark: SparkSession
     source_dir: str
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return CUSTOMERS.read(self.spark, self.source_dir)
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return PRODUCTS.read(self.spark, self.source_dir)
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
         return ORDERS.read(self.spark, self.source_dir)
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
         return ORDER_LINES.read(self.spark, self.source_dir)
 
-    @property
+    @cached_property
     def payments(self) -> DataFrame:
         return PAYMENTS.read(self.spark, self.source_dir)
 
-    @property
+    @cached_property
     def order_updates(self) -> DataFrame:
         raw = declared.ORDER_UPDATES.read(self.spark, self.source_dir)
         return ORDERS.stage(raw, "update_id", "extracted_at")
 
-    @property
+    @cached_property
     def customer_updates(self) -> DataFrame:
         raw = declared.CUSTOMER_UPDATES.read(self.spark, self.source_dir)
         return CUSTOMERS.stage(raw, "update_id", "extracted_at")

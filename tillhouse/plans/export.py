@@ -10,7 +10,7 @@ from tillhouse.functions.money import amount, cents
 from tillhouse.operators.frames import stack
 from tillhouse.session import side_by_side, trial_folder, write_and_read
 from tillhouse.sources import declared
-from tillhouse.sources.declared import ENTITIES, Source, entity_files, require_sources
+from tillhouse.sources.declared import ENTITIES, Source, entity_files, read_sources
 
 _CHECKSUM_COLUMNS = {
     declared.PRODUCTS: "base_price_usd",
@@ -40,12 +40,12 @@ def export_entity_files(
     """
     files = entity_files(source_dir)
     datasets = entity_files(target or trial_folder(spark), "{entity}")
-    require_sources(spark, files)
+    sent = read_sources(spark, files)
     require_apart(spark, datasets.values(), files.values())
     require_replaceable(spark, datasets.values())
 
     def export(source: Source) -> DataFrame:
-        written = write_and_read(source.read(spark, source_dir), datasets[source])
+        written = write_and_read(sent[source], datasets[source])
         return _control_totals(source, written)
 
     return stack(side_by_side(spark, export, ENTITIES))

@@ -13,7 +13,15 @@ from tillhouse.files import require_apart
 from tillhouse.operators.frames import stack
 from tillhouse.plans.warehouse import SOURCES, Warehouse
 from tillhouse.session import side_by_side
-from tillhouse.sources.declared import ENTITIES, FILE_NAMES, Source, entity_files, require_sources
+from tillhouse.sources.declared import (
+    ENTITIES,
+    FILE_NAMES,
+    Source,
+    SourceError,
+    entity_files,
+    files_of,
+    read_sources,
+)
 
 
 def raw_name(source: Source) -> str:
@@ -29,17 +37,16 @@ def load(
 ) -> dict[Source, DataFrame]:
     """Replace the five raw tables, giving them upper-case column names, and return them.
 
-    All files are checked first, so a missing one leaves every table as it was.
+    All files are checked first, so a missing or unreadable one leaves every table as it was.
     """
     spark = warehouse.spark
     files = entity_files(source_dir, file_names)
-    require_sources(spark, files)
+    sent = read_sources(spark, files)
     raw = warehouse.raw()
     require_apart(spark, [raw.folder], files.values())
 
     def land(source: Source) -> DataFrame:
-        rows = source.read_file(spark, files[source])
-        return raw.store(raw_name(source), rows.toDF(*_raw_columns(source).names))
+        return raw.store(raw_name(source), sent[source].toDF(*_raw_columns(source).names))
 
     return dict(zip(ENTITIES, side_by_side(spark, land, ENTITIES)))
 
@@ -52,10 +59,19 @@ def loaded_tables(warehouse: Warehouse) -> dict[Source, str]:
     return {source: raw.qualify(raw_name(source)) for source in ENTITIES}
 
 
+def raw_rows(warehouse: Warehouse, source_dir: str | None, source: Source) -> DataFrame:
+    """A source from its files in `source_dir` or, without one, from the warehouse's raw layer."""
+    if source_dir is not None:
+        return source.read(warehouse.spark, source_dir)
+    return warehouse.raw().open(raw_name(source), _raw_columns(source)).toDF(*source.columns)
+
+
 def attached_sources(warehouse: Warehouse, environment: str, source_dir: str) -> dict[Source, str]:
     """Catalog names for source files read where they lie, such as a sample for development."""
-    files = entity_files(source_dir)
-    require_sources(warehouse.spark, files)
+    spark, files = warehouse.spark, entity_files(source_dir)
+    for source, path in files.items():
+        if not all(map(source.is_native, source.layouts(spark, files_of(spark, path)))):
+            raise SourceError(f"The timestamps of {path} have to be loaded before a build")
     schema = warehouse.layer(environment, SOURCES)
     return {s: schema.attach(raw_name(s), path, s.schema) for s, path in files.items()}
 

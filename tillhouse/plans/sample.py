@@ -11,7 +11,7 @@ from tillhouse.models.orders import each_customer
 from tillhouse.operators.joins import with_key_in
 from tillhouse.session import trial_folder, write_and_read
 from tillhouse.sources import declared
-from tillhouse.sources.declared import Source, entity_files, require_sources
+from tillhouse.sources.declared import Source, entity_files, read_sources
 
 _LOTS = 1_000_000
 _COUNTS = ("order_rows", "line_rows", "payment_rows")
@@ -32,15 +32,14 @@ def write_sample(
     if not 0 <= share <= 1:
         raise ValueError(f"The share must be from 0 to 1, not {share}")
     files, outputs = entity_files(source_dir), entity_files(target).values()
-    require_sources(spark, files)
+    sent = read_sources(spark, files)
     require_apart(spark, outputs, files.values())
     require_replaceable(spark, outputs)
 
     def write_related(source: Source, written: DataFrame, key: str) -> DataFrame:
-        rows = with_key_in(source.read(spark, source_dir), written, key)
-        return write_and_read(rows, source.path(target))
+        return write_and_read(with_key_in(sent[source], written, key), source.path(target))
 
-    drawn = declared.CUSTOMERS.read(spark, source_dir).where(_is_drawn(share, seed))
+    drawn = sent[declared.CUSTOMERS].where(_is_drawn(share, seed))
     customers = write_and_read(drawn, declared.CUSTOMERS.path(target))
     orders = write_related(declared.ORDERS, customers, "customer_id")
     lines = write_related(declared.ORDER_LINES, orders, "order_id")

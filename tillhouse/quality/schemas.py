@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, types
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tillhouse.operators.frames import listing, stack
+from tillhouse.operators.frames import as_rows, stack
 from tillhouse.session import side_by_side
 from tillhouse.sources import declared
-from tillhouse.sources.declared import Source
+from tillhouse.sources.declared import Source, files_of
+from tillhouse.sources.layouts import Layout, is_text, layouts_of
 
 ABSENT = "absent"
 
 # A contract names a family of types, whatever the width or zone.
 _FAMILIES = {
-    "string": types.StringType,
-    "boolean": types.BooleanType,
-    "integer": types.IntegralType,
-    "float": types.FractionalType,
-    "timestamp": (types.TimestampType, types.TimestampNTZType),
+    "string": is_text,
+    "boolean": pa.types.is_boolean,
+    "integer": pa.types.is_integer,
+    "float": lambda kind: pa.types.is_floating(kind) or pa.types.is_decimal(kind),
+    "timestamp": pa.types.is_timestamp,
 }
 
 # Each file that is checked, and the source whose contract it has to keep.
@@ -38,47 +39,53 @@ _REMOVED_FIELDS = {declared.ORDERS: ("order_total", "num_items")}
 _NULLABLE = ("delivered_at",)
 
 
-def _family(kind: types.DataType) -> str:
-    matching = (name for name, members in _FAMILIES.items() if isinstance(kind, members))
-    return next(matching, kind.simpleString())
-
-
-def check_schema(
-    name: str, rows: DataFrame, schema: types.StructType, removed: Sequence[str] = ()
-) -> DataFrame:
-    """One row per column of `schema` and `removed` field, with what `rows` holds in its place."""
-    wanted = {field.name: _family(field.dataType) for field in schema}
-    wanted |= dict.fromkeys(removed, ABSENT)
-    found = {field.name.lower(): _family(field.dataType) for field in rows.schema}
-    columns = [
-        {"column_name": column, "declared_type": family, "found_type": found.get(column, ABSENT)}
-        for column, family in wanted.items()
+def _family(kind: pa.DataType | None) -> str:
+    if kind is None:
+        return ABSENT
+    return next((name for name, includes in _FAMILIES.items() if includes(kind)), str(kind))
+
+
+def _findings(spark: SparkSession, layout: Layout, contract: Source) -> DataFrame:
+    """For each column that the contract names, its type and its nulls in files of one layout."""
+    wanted = {name: _family(to_arrow_type(kind)) for name, kind in contract.columns.items()}
+    wanted |= dict.fromkeys(_REMOVED_FIELDS.get(contract, ()), ABSENT)
+    records = [
+        {
+            "column_name": F.lit(name),
+            "declared_type": F.lit(family),
+            "found_type": F.lit(_family(layout.columns.get(name))),
+            "null_rows": F.count_if(F.isnull(name) if name in layout.columns else F.lit(False)),
+        }
+        for name, family in wanted.items()
     ]
-    counts = (
-        f"count_if(`{column}` IS NULL) AS `{column}`"
-        if column in found
-        else f"bigint(NULL) AS `{column}`"
-        for column in wanted
-    )
-    nulls = rows.selectExpr(*counts).unpivot([], list(wanted), "column_name", "null_rows")
-    status = (
-        F.when(F.col("declared_type") != F.col("found_type"), "wrong_type")
-        .when((F.col("null_rows") > 0) & ~F.col("column_name").isin(*_NULLABLE), "has_nulls")
-        .otherwise("pass")
-    )
-    report = listing(rows.sparkSession, columns).join(nulls, "column_name")
-    return report.select(F.lit(name).alias("table_name"), "*", status.alias("status"))
+    rows = spark.read.parquet(*layout.files) if layout.files else spark.range(0)
+    return rows.agg(as_rows(records))
 
 
 def contract_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the sources' column types, forbidden nulls and removed fields.
 
     The files are read as they are stored, so a missing or mistyped column is a finding rather
-    than an error.
+    than an error. Where the files of a source differ, a type that breaks the contract is reported.
     """
 
     def check(source: Source) -> DataFrame:
-        contract, rows = _CONTRACT_OF[source], source.read_as_stored(spark, source_dir)
-        return check_schema(source.name, rows, contract.schema, _REMOVED_FIELDS.get(contract, ()))
+        layouts = layouts_of(spark, files_of(spark, source.path(source_dir))) or [Layout({}, [])]
+        found = stack(_findings(spark, layout, _CONTRACT_OF[source]) for layout in layouts)
+        return found.withColumn("table_name", F.lit(source.name))
 
-    return stack(side_by_side(spark, check, _CONTRACT_OF))
+    found, wanted = F.col("found_type"), F.col("declared_type")
+    status = (
+        F.when(found != wanted, "wrong_type")
+        .when((F.col("null_rows") > 0) & ~F.col("column_name").isin(*_NULLABLE), "has_nulls")
+        .otherwise("pass")
+    )
+    return (
+        stack(side_by_side(spark, check, _CONTRACT_OF))
+        .groupBy("table_name", "column_name", "declared_type")
+        .agg(
+            F.coalesce(F.min(F.when(found != wanted, found)), wanted).alias("found_type"),
+            F.sum("null_rows").alias("null_rows"),
+        )
+        .withColumns({"null_rows": F.when(found != ABSENT, F.col("null_rows")), "status": status})
+    )

@@ -3,14 +3,19 @@
 A source is one Parquet file, or one folder of Parquet files, called `<name>.parquet` in the
 source folder. Its first column is its id. Extracts are sometimes sent twice, so a row may be
 repeated; rows with the same id are always exact copies. Any other column may be null.
+
+Every file is checked before it is read, so that no job writes a result from an incomplete extract.
+Timestamps may be stored natively, in nanoseconds or as text; finer digits than microseconds are
+cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -23,7 +28,11 @@ from pyspark.sql.types import (
 )
 
 from tillhouse.files import Location
+from tillhouse.functions.dates import from_nanoseconds
+from tillhouse.functions.text import is_missing_timestamp, read_timestamp
+from tillhouse.operators.frames import empty, stack
 from tillhouse.session import side_by_side
+from tillhouse.sources.layouts import Layout, is_nanoseconds, is_text, layouts_of
 
 # What the files of the five entities are called, unless a load is told otherwise.
 FILE_NAMES = "raw_{entity}.parquet"
@@ -63,21 +72,86 @@ class Source:
         return self.read_file(spark, self.path(source_dir))
 
     def read_file(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(path)
-
-    def read_as_stored(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        """The file with the columns it really has, for checking them against the declared ones."""
-        return spark.read.parquet(self.path(source_dir))
+        """The file or folder at `path` in the declared columns, or else `SourceError`."""
+        layouts = self.layouts(spark, files_of(spark, path))
+        if all(map(self.is_native, layouts)):
+            return spark.read.schema(self.schema).parquet(path)
+        return self.read_layouts(spark, layouts)
+
+    def layouts(self, spark: SparkSession, files: Sequence[str]) -> list[Layout]:
+        """Some of the source's files by layout. Raises `SourceError` if any lacks a column."""
+        layouts = layouts_of(spark, files)
+        gaps = [
+            f"column {name} of {layout.files[0]}"
+            for layout in layouts
+            for name in self.columns
+            if name not in layout.columns
+        ]
+        if gaps:
+            raise SourceError(f"Missing from the sources: {', '.join(gaps)}")
+        return layouts
+
+    def is_native(self, layout: Layout) -> bool:
+        """Whether Spark can read the files in the declared columns as they are."""
+        return not self._times(layout, is_text) and not self._times(layout, is_nanoseconds)
+
+    def read_layouts(self, spark: SparkSession, layouts: Sequence[Layout]) -> DataFrame:
+        """The rows of those files. Raises `SourceError` if a timestamp's text cannot be read."""
+
+        def read(layout: Layout) -> DataFrame:
+            stored = spark.read.schema(self._as_stored(layout)).parquet(*layout.files)
+            for name in self._times(layout, is_text):
+                if bad := stored.where(_is_unreadable(name)).first():
+                    raise SourceError(f"Unreadable {name} in {self.name} {bad[0]}: {bad[name]!r}")
+            return self._as_declared(stored, layout)
+
+        return stack([empty(spark, self.schema), *map(read, layouts)])
 
     def stream(self, spark: SparkSession, source_dir: str, batch_bytes: int) -> DataFrame:
-        """The source's files as they arrive, up to `batch_bytes` (or else one file) at a time."""
-        if not Location(spark, self.path(source_dir)).exists():
-            raise SourceError(f"Missing from the sources: {self.path(source_dir)}")
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        """The source's files as they arrive, up to `batch_bytes` (or else one file) at a time.
+
+        The files that are there at the start are checked. All must store their timestamps alike.
+        """
+        layouts = self.layouts(spark, files_of(spark, self.path(source_dir))) or [Layout({}, [])]
+        schema = self._as_stored(layouts[0])
+        if any(self._as_stored(layout) != schema for layout in layouts):
+            raise SourceError(f"The files of {self.path(source_dir)} differ in their timestamps")
+        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
         # By default a file is skipped if it is a week older than the newest one seen.
         reader = reader.option("maxFileAge", "36500d")
         # A stream accepts a folder or a pattern; as a pattern the source may be a single file.
-        return reader.parquet(f"{source_dir}/{{{self.name}.parquet}}")
+        arriving = reader.parquet(f"{source_dir}/{{{self.name}.parquet}}")
+        return self._as_declared(arriving, layouts[0])
+
+    def _times(self, layout: Layout, is_stored_so: Callable[..., bool]) -> list[str]:
+        times = (name for name in layout.columns if self.columns.get(name) == TIME)
+        return [name for name in times if is_stored_so(layout.columns[name])]
+
+    def _as_stored(self, layout: Layout) -> StructType:
+        as_text = dict.fromkeys(self._times(layout, is_text), TEXT)
+        as_numbers = dict.fromkeys(self._times(layout, is_nanoseconds), WHOLE)
+        return Source(self.name, self.columns | as_text | as_numbers).schema
+
+    def _as_declared(self, stored: DataFrame, layout: Layout) -> DataFrame:
+        def parsed(name: str) -> Column:
+            complaint = F.raise_error(F.concat(F.lit(f"Unreadable {name} in {self.name}: "), name))
+            return F.when(_is_unreadable(name), complaint).otherwise(read_timestamp(name))
+
+        times = {name: parsed(name) for name in self._times(layout, is_text)}
+        times |= {name: from_nanoseconds(name) for name in self._times(layout, is_nanoseconds)}
+        return stored.withColumns(times)
+
+
+def _is_unreadable(column: str) -> Column:
+    return ~is_missing_timestamp(column) & read_timestamp(column).isNull()
+
+
+def files_of(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet files at `path`. Raises `SourceError` if there is no such file or folder."""
+    location = Location(spark, path)
+    if not location.exists():
+        raise SourceError(f"Missing from the sources: {path}")
+    return [file.path for file in location.data_files()]
 
 
 CUSTOMERS = Source(
@@ -163,19 +237,16 @@ def entity_files(source_dir: str, file_names: str = FILE_NAMES) -> dict[Source,
     return {s: f"{source_dir}/{file_names.format(entity=s.entity)}" for s in ENTITIES}
 
 
-def require_sources(spark: SparkSession, files: Mapping[Source, str]) -> None:
-    """Raise `SourceError`, naming all that is missing, unless every source is there and whole.
-
-    Spark would read a declared column that a file lacks as nulls, without a word.
-    """
+def read_sources(spark: SparkSession, files: Mapping[Source, str]) -> dict[Source, DataFrame]:
+    """The rows of several sources; or else one `SourceError` that names all that is wrong."""
 
-    def gaps(source: Source) -> list[str]:
-        path = files[source]
-        if not Location(spark, path).exists():
-            return [path]
-        stored = {name.lower() for name in spark.read.parquet(path).columns}
-        return [f"column {name} of {path}" for name in source.columns if name not in stored]
+    def attempt(source: Source) -> DataFrame | SourceError:
+        try:
+            return source.read_file(spark, files[source])
+        except SourceError as problem:
+            return problem
 
-    missing = [gap for found in side_by_side(spark, gaps, files) for gap in found]
-    if missing:
-        raise SourceError(f"Missing from the sources: {', '.join(missing)}")
+    results = side_by_side(spark, attempt, files)
+    if problems := [str(result) for result in results if isinstance(result, SourceError)]:
+        raise SourceError("; ".join(problems))
+    return dict(zip(files, results))
