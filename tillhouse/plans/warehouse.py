@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.files import Location
+from tillhouse.models import descriptions
 from tillhouse.session import shared_folder, trial_name
 from tillhouse.sinks import catalog
 from tillhouse.sinks.table import Table
@@ -41,6 +42,12 @@ class MissingTableError(RuntimeError):
     """A job needs a table that has not been loaded or built."""
 
 
+def _comments(name: str) -> catalog.Comments:
+    if name not in descriptions.MODELS:
+        return catalog.Comments()
+    return catalog.Comments(descriptions.MODELS[name], descriptions.COLUMNS)
+
+
 @dataclass(frozen=True)
 class Schema:
     """A schema in the catalog, and the folder that holds its tables. Both are made when needed."""
@@ -81,13 +88,14 @@ class Schema:
     ) -> str:
         """Enter existing Parquet data in the catalog, and return the table's full name."""
         catalog.create_schema(self.spark, self.name, self.folder)
-        catalog.publish_table(self.spark, self.qualify(name), path, columns, partition_by)
-        return self.qualify(name)
+        table = self.qualify(name)
+        catalog.publish_table(self.spark, table, path, columns, partition_by, _comments(name))
+        return table
 
     def define(self, name: str, query: str) -> DataFrame:
         """Create or replace the view `name`, and return its rows."""
         catalog.create_schema(self.spark, self.name, self.folder)
-        catalog.publish_view(self.spark, self.qualify(name), query)
+        catalog.publish_view(self.spark, self.qualify(name), query, _comments(name))
         return self.spark.table(self.qualify(name))
 
     def _publish(self, name: str, table: Table) -> None:

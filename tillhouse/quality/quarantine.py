@@ -52,19 +52,15 @@ def screen_orders(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
 def quarantine_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Split the orders into an accepted and a quarantine table, and return each one's outcome.
 
-    The two tables of the raw layer are the two partitions of one write. They are replaced
-    together, so no stop can leave an order in both or in neither.
+    The two are views of the two partitions of one table in the raw layer. A single switch replaces
+    both, so no stop can leave an order in both or in neither.
     """
     screened = screen_orders(
         declared.ORDERS.read(spark, source_dir), staging.CUSTOMERS.read(spark, source_dir)
     )
-    destination = F.when(F.col("is_accepted"), ACCEPTED).otherwise(QUARANTINE)
-    routed = screened.withColumn("destination", destination)
-
     raw = Warehouse.at(spark, target).raw()
-    table = raw.table(SCREENED, routed.schema, partition_by=["destination"])
-    table.overwrite(routed)
-    layouts = {ACCEPTED: declared.ORDERS.schema, QUARANTINE: screened.drop("is_accepted").schema}
-    for name, columns in layouts.items():
-        raw.attach(name, f"{table.folder}/destination={name}", columns)
-    return table.read().select("order_id", "copies", "reasons", "is_accepted")
+    stored = raw.store(SCREENED, screened, partition_by=["is_accepted"])
+    header, table = ", ".join(declared.ORDERS.columns), raw.qualify(SCREENED)
+    raw.define(ACCEPTED, f"SELECT {header} FROM {table} WHERE is_accepted")
+    raw.define(QUARANTINE, f"SELECT {header}, copies, reasons FROM {table} WHERE NOT is_accepted")
+    return stored.select("order_id", "copies", "reasons", "is_accepted")

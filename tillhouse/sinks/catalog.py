@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,21 @@ from pyspark.sql.types import StructType
 
 from tillhouse.files import Location
 from tillhouse.functions.text import quoted_sql
+from tillhouse.session import with_setting
+
+_LISTS_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
+
+@dataclass(frozen=True)
+class Comments:
+    """The descriptions of a table or view, and of any of its columns by name."""
+
+    table: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
+def _comment(text: str | None) -> str:
+    return f"COMMENT {quoted_sql(text)}" if text else ""
 
 
 def _location(spark: SparkSession, path: str) -> str:
@@ -34,8 +50,16 @@ def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {_location(spark, folder)}")
 
 
-def publish_view(spark: SparkSession, name: str, query: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+def publish_view(spark: SparkSession, name: str, query: str, comments: Comments) -> None:
+    """Make `name` a view of `query`. One that already is is left alone, and so stays readable."""
+    entry = _describe(spark, name)
+    if entry.get("view_text") == query.strip():
+        return
+    if entry.get("type") == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    names = spark.sql(query).columns
+    columns = ", ".join(f"`{column}` {_comment(comments.columns.get(column))}" for column in names)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) {_comment(comments.table)} AS {query}")
 
 
 def _describe(spark: SparkSession, name: str) -> dict:
@@ -57,37 +81,30 @@ def publish_table(
     name: str,
     path: str,
     schema: StructType,
-    partition_by: Sequence[str] = (),
+    partition_by: Sequence[str],
+    comments: Comments,
 ) -> None:
-    """Point the external table `name` at finished Parquet data.
+    """Point the external table `name` at Parquet data, in one step unless its columns change.
 
-    A managed table of that name would lose its files, so it is not replaced.
+    Its partitions are found in the folder and not listed in the catalog, so they all move with the
+    location. A managed table of that name would lose its files, so it is not replaced.
     """
     entry = _describe(spark, name)
     if entry.get("type") == "MANAGED":
         raise ValueError(f"{name} is a managed table that this warehouse did not make")
-    has_partitions = partition_by or entry.get("partition_columns")
-    if entry and not has_partitions and spark.table(name).schema == schema:
+    types = {column.name: column.dataType.simpleString() for column in schema}
+    same_partitions = entry.get("partition_columns", []) == list(partition_by)
+    if entry and same_partitions and dict(spark.table(name).dtypes) == types:
         spark.sql(f"ALTER TABLE {name} SET {_location(spark, path)}")
-    else:
-        _replace_entry(spark, name, path, schema, partition_by)
-
+        return
 
-def _replace_entry(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]
-) -> None:
-    """Complete the entry under a working name, so that nobody sees only some of its partitions.
-
-    Dropping an external table leaves its files alone.
-    """
-    draft = f"{name}__next"
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    columns = (f"`{c}` {kind} {_comment(comments.columns.get(c))}" for c, kind in types.items())
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {draft}")
-    spark.sql(
-        f"CREATE TABLE {draft} ({columns}) USING parquet {partitions} {_location(spark, path)}"
-    )
-    if partition_by:
-        spark.catalog.recoverPartitions(draft)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+    if entry:
+        # Dropping an external table leaves its files alone.
+        spark.sql(f"DROP TABLE {name}")
+    with with_setting(spark, _LISTS_PARTITIONS, "false"):
+        spark.sql(
+            f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet {partitions} "
+            f"{_comment(comments.table)} {_location(spark, path)}"
+        )
