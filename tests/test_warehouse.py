@@ -5,20 +5,28 @@ from __future__ import annotations
 import math
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_as_defined, assert_same, keyed, records, run_sql
+from tests.compare import assert_as_defined, assert_same, keyed, plan_of, records, run_sql
 from tests.rows import as_table, at, clean_sources, deliver, order, write_sources
 from tests.stops import stopped_before_commit
-from tillhouse.plans.build import build_warehouse
-from tillhouse.plans.environments import compare_environments, dq_warehouse_report, open_marts
+from tillhouse.definitions import definition
+from tillhouse.plans.build import build_warehouse, fct_orders
+from tillhouse.plans.environments import (
+    compare_environments,
+    dq_warehouse_report,
+    open_marts,
+    warehouse_freshness,
+)
 from tillhouse.plans.export import export_entity_files
 from tillhouse.plans.load import load_raw_tables
 from tillhouse.plans.nightly import nightly_refresh
 from tillhouse.plans.sample import dev_customer_sample
 from tillhouse.plans.warehouse import MissingTableError, environment_name
+from tillhouse.quality.quarantine import quarantine_orders
 from tillhouse.session import side_by_side
 from tillhouse.sources import declared
 from tillhouse.sources.declared import SourceError
@@ -29,6 +37,16 @@ def clean_dir(tmp_path):
     return write_sources(tmp_path / "clean", clean_sources())
 
 
+def assert_published(spark, name, source_dir):
+    """The catalog has the model's rows, with any partition column last, and describes them."""
+    expected = run_sql(definition(name.partition(".")[2]), source_dir)
+    published = spark.table(name)
+    assert sorted(published.columns) == sorted(expected.column_names)
+    assert_same(published.select(expected.column_names), expected)
+    assert spark.catalog.getTable(name).description
+    assert any("comment" in column.metadata for column in published.schema)
+
+
 def test_an_export_loads_back_as_the_same_rows(spark, awkward_dir, clean_dir, tmp_path, target):
     export = str(tmp_path / "new" / "export")
     for source_dir in (clean_dir, awkward_dir):
@@ -71,7 +89,7 @@ def test_environments_are_built_apart_from_each_other(spark, awkward_dir, clean_
         name = f"DEV_{model['schema_name']}.{model['model']}"
         is_view = spark.catalog.getTable(name).tableType == "VIEW"
         assert is_view == (model["materialization"] == "view")
-        assert_as_defined(spark.table(name), model["model"], awkward_dir)
+        assert_published(spark, name, awkward_dir)
 
     assert len(side_by_side(spark, check, models)) == 10
     assert_as_defined(dq_warehouse_report(spark, awkward_dir, target), "dq_report", awkward_dir)
@@ -97,7 +115,38 @@ def test_a_stopped_refresh_is_simply_run_again(spark, awkward_dir, clean_dir, ta
 
     spark.sql("DROP TABLE PROD_MARTS.fct_orders")
     open_marts(spark, target)
-    assert_as_defined(spark.table("PROD_MARTS.fct_orders"), "fct_orders", awkward_dir)
+    assert_published(spark, "PROD_MARTS.fct_orders", awkward_dir)
+
+
+def test_readers_find_whole_tables_between_any_two_catalog_calls(spark, tmp_path, target):
+    def publish(name, good, bad):
+        sources = clean_sources() | {declared.ORDERS: [order(good), order(bad, status="lost")]}
+        for job in (fct_orders, quarantine_orders):
+            job(spark, write_sources(tmp_path / name, sources), target)
+
+    def run_then_read(statement, **inputs):
+        result = run(statement, **inputs)
+        if statement.startswith(("ALTER", "CREATE", "DROP")):
+            tables = ("DEV_MARTS.fct_orders", "RAW.ORDERS_ACCEPTED", "RAW.ORDERS_QUARANTINE")
+            found = (keyed(spark.table(table), "order_id", "status") for table in tables)
+            seen.add(tuple("".join(sorted(ids)) for ids in found))
+        return result
+
+    publish("first", good="a", bad="b")
+    run, seen = spark.sql, set()
+    with patch.object(spark, "sql", run_then_read):
+        publish("second", good="b", bad="a")
+    assert seen == {("ab", "a", "b"), ("ab", "b", "a")}
+
+
+def test_a_mart_and_freshness_come_from_the_raw_layer_without_a_source_folder(
+    spark, awkward_dir, target
+):
+    load_raw_tables(spark, awkward_dir, target)
+    assert_as_defined(warehouse_freshness(spark, target), "source_freshness", awkward_dir)
+    assert_as_defined(fct_orders(spark, None, target), "fct_orders", awkward_dir)
+    march = spark.table("DEV_MARTS.fct_orders").where("placed_month = '2024-03-01'")
+    assert "PartitionFilters: [isnotnull(placed_month" in plan_of(march)
 
 
 def test_a_build_needs_a_loaded_raw_layer(spark, target):

@@ -49,6 +49,7 @@ CHECKS: dict[Job, str] = {
     suites.dq_relationships: _FAILED_TEST,
     environments.dq_warehouse_report: _FAILED_TEST,
     freshness.source_freshness: "status = 'error'",
+    environments.warehouse_freshness: "status = 'error'",
     schemas.contract_schema_check: "status != 'pass'",
     contracts.contract_check_master_data: _BROKEN_RULE,
     contracts.contract_check_orders: _BROKEN_STRICT_RULE,

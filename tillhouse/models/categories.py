@@ -7,67 +7,44 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import amount, cents
 from tillhouse.models.staging import Staged
-from tillhouse.shop import CATEGORIES
 
 # What `order_contents` needs of a line, with the id that tells it from a similar one.
 CONTENT_COLUMNS = ("order_line_id", "order_id", "category", "quantity", "line_total")
 
 
 def _by_category(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_id", "category").agg(F.sum(cents("line_total")).alias("cents"))
+    return lines.groupBy("order_id", "category").agg(
+        F.sum(cents("line_total")).alias("cents"),
+        F.sum("quantity").alias("items"),
+        F.count("*").alias("lines"),
+    )
 
 
-def _precedence(revenue: Column, category: Column) -> Column:
+def _precedence() -> Column:
     """Sorts an order's categories: unknown revenue, then greater revenue, then name, null last."""
-    return F.struct(
-        (-revenue).alias("less"), category.isNull().alias("unnamed"), category.alias("category")
-    )
+    return F.struct(-F.col("cents"), F.isnull("category"), "category")
 
 
 def rank_categories(lines: DataFrame) -> DataFrame:
     """Number the categories of each order from 1, the primary category first."""
-    best_first = _precedence(F.col("cents"), F.col("category"))
-    place = F.row_number().over(Window.partitionBy("order_id").orderBy(best_first))
+    place = F.row_number().over(Window.partitionBy("order_id").orderBy(_precedence()))
     return _by_category(lines).select(
         "order_id", "category", amount("cents").alias("category_revenue"), place.alias("rn")
     )
 
 
-def _standing(category: str) -> Column:
-    """Aggregate: the precedence of one listed category, null if the order has no line of it."""
-    is_its_line = F.col("category") == category
-    revenue = F.sum(F.when(is_its_line, F.col("cents")))
-    return F.when(F.bool_or(is_its_line), _precedence(revenue, F.lit(category)))
-
-
 def order_contents(lines: DataFrame) -> DataFrame:
-    """Each order's totals together with its primary category.
-
-    The shop's listed categories are summed side by side, so their lines cross the network once,
-    as one row per order. Only the lines of other categories are grouped by category first.
-    """
-    lines = lines.where(F.col("order_id").isNotNull())
-    category = F.col("category")
-    totals = (
-        lines.withColumn("cents", cents("line_total"))
+    """Each order's totals together with its primary category, rolled up from its categories."""
+    return (
+        _by_category(lines.where(F.col("order_id").isNotNull()))
         .groupBy("order_id")
         .agg(
             amount(F.sum("cents")).alias("order_total"),
-            F.sum("quantity").alias("total_items"),
-            F.count("*").alias("total_lines"),
-            F.least(*map(_standing, CATEGORIES)).alias("best_listed"),
+            F.sum("items").alias("total_items"),
+            F.sum("lines").alias("total_lines"),
+            F.min(_precedence())["category"].alias("primary_category"),
         )
     )
-    others = (
-        _by_category(lines.where(category.isNull() | ~category.isin(*CATEGORIES)))
-        .groupBy("order_id")
-        .agg(F.min(_precedence(F.col("cents"), category)).alias("best_other"))
-    )
-    return (
-        totals.join(others, "order_id", "left")
-        .withColumn("primary_category", F.least("best_listed", "best_other")["category"])
-        .drop("best_listed", "best_other")
-    )
 
 
 def order_category_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,4 +54,5 @@ def order_category_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The category that each order is filed under, with the revenue that put it first."""
-    return order_category_ranking(spark, source_dir).where(F.col("rn") == 1)
+    ranking = order_category_ranking(spark, source_dir)
+    return ranking.where(F.col("order_id").isNotNull() & (F.col("rn") == 1))

@@ -43,8 +43,13 @@ WITH account AS (
     WHERE customer_id IS NOT NULL
     UNION ALL
     SELECT customer_id, NULL, NULL, NULL, NULL
-    FROM (SELECT DISTINCT customer_id FROM {sales})
-    ANTI JOIN (SELECT DISTINCT customer_id FROM {customers}) USING (customer_id)
+    FROM (
+        SELECT customer_id, false AS is_known FROM {sales}
+        UNION ALL
+        SELECT customer_id, true FROM {customers} WHERE customer_id IS NOT NULL
+    )
+    GROUP BY customer_id
+    HAVING NOT bool_or(is_known)
 )
 SELECT sale.order_id, sale.customer_id, sale.country, sale.currency,
        sale.status, sale.placed_at, sale.delivered_at,
@@ -139,8 +144,13 @@ def intermediate_models(sales: DataFrame, customers: DataFrame) -> dict[str, Dat
     return {name: run(query, sales=sales, customers=customers) for name, query in _MODELS.items()}
 
 
+def totalled_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of `orders` with the value, items and number of their lines."""
+    return with_totals(orders, total_lines_by_order(lines))
+
+
 def read_sales(shop: Staged) -> DataFrame:
-    return with_totals(shop.orders, total_lines_by_order(shop.lines))
+    return totalled_sales(shop.orders, shop.lines)
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, days_between, midnight, month_of, week_of
 from tillhouse.functions.money import amount, cents
 from tillhouse.models.categories import order_contents
-from tillhouse.models.intermediate import enrich_orders, summarise_customers, with_totals
+from tillhouse.models.intermediate import (
+    enrich_orders,
+    summarise_customers,
+    totalled_sales,
+    with_totals,
+)
 from tillhouse.models.orders import is_delivered
 from tillhouse.operators.joins import lookup
 from tillhouse.shop import HIGH_VALUE_REVENUE
@@ -118,10 +123,12 @@ class Mart:
     build: Callable[[DataFrame, DataFrame], DataFrame]
     revenue_column: str
     partition_by: tuple[str, ...] = ()
+    # The least that it needs of the orders and lines, when it is built on its own.
+    sales: Callable[[DataFrame, DataFrame], DataFrame] = categorised_sales
 
 
-# The catalog lists partition columns last and in this order, so it must be that of the facts.
-FCT_ORDERS = Mart("fct_orders", order_facts, "order_total", ("placed_month_number", "placed_year"))
-DIM_CUSTOMERS = Mart("dim_customers", customer_dimension, "total_revenue")
+# A filter on `placed_month` skips the other months' files. The catalog lists that column last.
+FCT_ORDERS = Mart("fct_orders", order_facts, "order_total", ("placed_month",))
+DIM_CUSTOMERS = Mart("dim_customers", customer_dimension, "total_revenue", sales=totalled_sales)
 SALES_DAILY = Mart("mart_sales_daily", daily_sales, "total_revenue")
 MARTS = (FCT_ORDERS, DIM_CUSTOMERS, SALES_DAILY)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.models import intermediate, marts, staging
 from tillhouse.models.marts import Mart, categorised_sales
-from tillhouse.models.staging import Staged
 from tillhouse.operators.frames import stack
-from tillhouse.plans.load import attached_sources, loaded_tables
+from tillhouse.plans.load import attached_sources, loaded_tables, raw_rows
 from tillhouse.plans.warehouse import DEV, INTERMEDIATE, MARTS, STAGING, Warehouse, environment_name
 from tillhouse.session import scratch_table, side_by_side
 from tillhouse.sources.declared import Source
@@ -45,15 +44,19 @@ def build(
         customers=staging_schema.qualify(staging.CUSTOMERS.name),
         lines=staging_schema.qualify(staging.ORDER_LINES.name),
     )
-    views = {name: intermediate_schema.define(name, query) for name, query in queries.items()}
+    for name, query in queries.items():
+        intermediate_schema.define(name, query)
 
     mart_schema = warehouse.layer(environment, MARTS)
     sales = scratch_table(
         categorised_sales(staged[staging.ORDERS.name], staged[staging.ORDER_LINES.name])
     )
+    customers = staged[staging.CUSTOMERS.name]
+    # The same rows as the views have, without summing up the lines again.
+    views = intermediate.intermediate_models(sales.drop("primary_category"), customers)
 
     def store(mart: Mart) -> BuiltModel:
-        rows = mart.build(sales, staged[staging.CUSTOMERS.name])
+        rows = mart.build(sales, customers)
         return BuiltModel(mart.name, MARTS, mart_schema.store(mart.name, rows, mart.partition_by))
 
     return [
@@ -91,33 +94,34 @@ def build_warehouse(
     return _inventory(build(warehouse, environment, raw_tables), environment)
 
 
-def _rebuild(mart: Mart, rows: DataFrame, target: str | None, environment: str) -> DataFrame:
-    schema = Warehouse.at(rows.sparkSession, target).layer(environment, MARTS)
-    return schema.store(mart.name, rows, mart.partition_by)
+def _rebuild(
+    mart: Mart, warehouse: Warehouse, source_dir: str | None, environment: str
+) -> DataFrame:
+    """Replace one mart from the files in `source_dir` or, without one, from the raw layer."""
+    orders, lines, customers = (
+        model.stage(raw_rows(warehouse, source_dir, model.source))
+        for model in (staging.ORDERS, staging.ORDER_LINES, staging.CUSTOMERS)
+    )
+    rows = mart.build(mart.sales(orders, lines), customers)
+    return warehouse.layer(environment, MARTS).store(mart.name, rows, mart.partition_by)
 
 
 def fct_orders(
-    spark: SparkSession, source_dir: str, target: str | None = None, environment: str = DEV
+    spark: SparkSession, source_dir: str | None, target: str | None = None, environment: str = DEV
 ) -> DataFrame:
     """Rebuild the order facts: totals, delivery times, calendar fields and primary category."""
-    shop = Staged(spark, source_dir)
-    rows = marts.order_facts(categorised_sales(shop.orders, shop.lines), shop.customers)
-    return _rebuild(marts.FCT_ORDERS, rows, target, environment)
+    return _rebuild(marts.FCT_ORDERS, Warehouse.at(spark, target), source_dir, environment)
 
 
 def dim_customers(
-    spark: SparkSession, source_dir: str, target: str | None = None, environment: str = DEV
+    spark: SparkSession, source_dir: str | None, target: str | None = None, environment: str = DEV
 ) -> DataFrame:
     """Rebuild the customer dimension: every customer with their order behaviour and segment."""
-    shop = Staged(spark, source_dir)
-    rows = marts.customer_dimension(intermediate.read_sales(shop), shop.customers)
-    return _rebuild(marts.DIM_CUSTOMERS, rows, target, environment)
+    return _rebuild(marts.DIM_CUSTOMERS, Warehouse.at(spark, target), source_dir, environment)
 
 
 def mart_sales_daily(
-    spark: SparkSession, source_dir: str, target: str | None = None, environment: str = DEV
+    spark: SparkSession, source_dir: str | None, target: str | None = None, environment: str = DEV
 ) -> DataFrame:
     """Rebuild the daily sales of delivered orders by country, currency and primary category."""
-    shop = Staged(spark, source_dir)
-    rows = marts.daily_sales(categorised_sales(shop.orders, shop.lines), shop.customers)
-    return _rebuild(marts.SALES_DAILY, rows, target, environment)
+    return _rebuild(marts.SALES_DAILY, Warehouse.at(spark, target), source_dir, environment)

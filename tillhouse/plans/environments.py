@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.models import marts, staging
-from tillhouse.models.intermediate import intermediate_models, total_lines_by_order, with_totals
+from tillhouse.models.intermediate import intermediate_models, totalled_sales
 from tillhouse.models.marts import Mart, categorised_sales
 from tillhouse.operators.frames import empty, stack
-from tillhouse.plans.load import loaded_tables
+from tillhouse.plans.load import raw_rows
 from tillhouse.plans.warehouse import DEV, MARTS, PROD, Warehouse
 from tillhouse.quality.data_tests import run_tests
+from tillhouse.quality.freshness import check_freshness
 from tillhouse.quality.reconciliation import compare_builds
 from tillhouse.quality.suites import ALL_TESTS
+from tillhouse.shop import CHECK_TIME
+from tillhouse.sources.declared import ENTITIES
 
 
 def _columns(spark: SparkSession, mart: Mart) -> StructType:
@@ -33,6 +38,14 @@ def open_marts(spark: SparkSession, target: str, environment: str = PROD) -> dic
     }
 
 
+def warehouse_freshness(
+    spark: SparkSession, target: str, check_time: datetime = CHECK_TIME
+) -> DataFrame:
+    """Tell whether the newest rows that were loaded into the raw layer are recent enough."""
+    warehouse = Warehouse(spark, target)
+    return check_freshness({s: raw_rows(warehouse, None, s) for s in ENTITIES}, check_time)
+
+
 def dq_warehouse_report(
     spark: SparkSession, source_dir: str | None, target: str, environment: str = DEV
 ) -> DataFrame:
@@ -40,13 +53,12 @@ def dq_warehouse_report(
 
     `source_dir` is the folder that it was built from; without one, that is the raw layer.
     """
-    if source_dir is None:
-        raw = loaded_tables(Warehouse(spark, target))
-        staged = {m.name: m.stage(spark.table(raw[m.source])) for m in staging.STAGING_MODELS}
-    else:
-        staged = {m.name: m.read(spark, source_dir) for m in staging.STAGING_MODELS}
-    totals = total_lines_by_order(staged[staging.ORDER_LINES.name])
-    sales = with_totals(staged[staging.ORDERS.name], totals)
+    warehouse = Warehouse(spark, target)
+    staged = {
+        model.name: model.stage(raw_rows(warehouse, source_dir, model.source))
+        for model in staging.STAGING_MODELS
+    }
+    sales = totalled_sales(staged[staging.ORDERS.name], staged[staging.ORDER_LINES.name])
     views = staged | intermediate_models(sales, staged[staging.CUSTOMERS.name])
     return run_tests(ALL_TESTS, views | open_marts(spark, target, environment))
 
