@@ -154,6 +154,26 @@ def test_every_payment_outcome(shop):
     assert keyed(report, "order_id", "outcome") == {name: name for name in paid}
 
 
+@pytest.mark.parametrize(
+    ("status", "paid", "outcome", "broken"),
+    [
+        ("delivered", [payment("1", 4.0), payment("1", 6.0)], "matched", {}),
+        ("delivered", [payment("1", 4.0)], "underpaid", {"amount_matches_lines": 1}),
+        ("delivered", [payment("1", None)], "underpaid", {"amount_matches_lines": 1}),
+        ("delivered", [payment("1"), payment("1")], "overpaid", {"amount_matches_lines": 2}),
+        ("delivered", [payment(None)], "unpaid", {"order_known": 1}),
+        ("cancelled", [payment("1")], "unexpected_payment", {"order_delivered": 1}),
+        (None, [payment("1")], "unexpected_payment", {"order_delivered": 1}),
+    ],
+)
+def test_the_payment_rules_agree_with_the_reconciliation(shop, status, paid, outcome, broken):
+    orders, lines = shop.orders(order("1", status=status)), shop.lines(line("1"))
+    payments = shop.payments(*paid)
+    report = contracts.check_payments(payments, contracts.summarise_orders(orders, lines))
+    assert keyed(report.where("violations > 0"), "rule", "violations") == broken
+    assert reconcile_payments(orders, lines, payments).first().outcome == outcome
+
+
 def test_the_bridge_attributes_revenue_to_each_kind_of_repeat(shop):
     bridge = bridge_revenue(
         shop.orders(*[order("1")] * 3),

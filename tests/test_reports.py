@@ -7,8 +7,9 @@ from datetime import date, timedelta
 import pytest
 
 from tests.compare import keyed, records
-from tests.rows import at, customer, line, order, payment, product
+from tests.rows import at, customer, line, order, payment, product, version
 from tillhouse.analytics import cohorts, customers, demand, identity, payments, products, sales
+from tillhouse.incremental import changes
 from tillhouse.shop import Period
 
 
@@ -34,12 +35,18 @@ def test_a_double_charge_is_neither_a_split_payment_nor_a_repeated_row(shop):
     charges = [
         *(payment("double", 20.0) for _ in range(3)),
         *(payment("refunded", 20.0, status=status) for status in ("completed", "refunded")),
+        *(payment("cancelled", 20.0) for _ in range(2)),
         *(payment("split", 10.0) for _ in range(2)),
         *[payment("repeated", 20.0)] * 2,
     ]
-    lines = shop.lines(*(line(name, 20.0) for name in ("double", "refunded", "split", "repeated")))
-    found = payments.find_double_charges(shop.payments(*charges), lines)
-    assert keyed(found, "order_id", ("charges", "owed")) == {"double": (3, 40), "refunded": (2, 0)}
+    lines = shop.lines(*(line(name, 20.0) for name in {charge["order_id"] for charge in charges}))
+    orders = shop.orders(order("double"), *[order("cancelled", status="Cancelled")] * 2)
+    found = payments.find_double_charges(shop.payments(*charges), orders, lines)
+    assert keyed(found, "order_id", ("charges", "owed")) == {
+        "double": (3, 40),
+        "refunded": (2, 0),
+        "cancelled": (2, 40),
+    }
 
 
 def test_churn_begins_on_the_day_after_the_limit(shop):
@@ -139,3 +146,119 @@ def test_identity_follows_chains_of_emails_and_names(shop):
     )
     clusters = identity.cluster_accounts(accounts)
     assert keyed(clusters, "customer_id", "cluster_id") == {"a": "a", "b": "a", "c": "a", "d": "d"}
+
+
+@pytest.fixture(scope="module")
+def trade(shop):
+    """Three sales and a cancellation in March. An order and one of its lines are sent twice."""
+    orders = [
+        *[order("1")] * 2,
+        order("2", placed_at=at("2024-03-08")),
+        order("3", "bob", country="UK", currency="GBP", placed_at=at("2024-03-07")),
+        order("4", "cat", status="cancelled", placed_at=at("2024-03-09")),
+    ]
+    lines = [
+        *[line("1", 30.0, quantity=3)] * 2,
+        line("1", 10.0, product_id="lamp", category="Home"),
+        line("2", 10.0),
+        line("3", 7.9),
+        line("4", 99.0),
+    ]
+    return shop.orders(*orders), shop.lines(*lines)
+
+
+def test_an_order_counts_in_each_of_its_categories(trade):
+    figures = ("orders", "lines", "items_sold", "revenue", "revenue_share")
+    assert keyed(sales.sales_by_category(*trade), ("category", "currency"), figures) == {
+        ("Kitchen", "USD"): (2, 2, 4, 40, 0.8),
+        ("Home", "USD"): (1, 1, 1, 10, 0.2),
+        ("Kitchen", "GBP"): (1, 1, 1, 7.9, 1),
+    }
+
+
+def test_each_level_of_the_overview_has_its_own_orders_and_buyers(trade):
+    figures = ("orders", "buyers", "items_sold", "revenue_usd")
+    assert keyed(sales.roll_up_sales(*trade), ("level", "country", "category"), figures) == {
+        ("category", "US", "Kitchen"): (2, 1, 4, 40),
+        ("category", "US", "Home"): (1, 1, 1, 10),
+        ("category", "UK", "Kitchen"): (1, 1, 1, 10),
+        ("country", "US", None): (2, 1, 5, 50),
+        ("country", "UK", None): (1, 1, 1, 10),
+        ("month", None, None): (3, 2, 6, 60),
+        ("total", None, None): (3, 2, 6, 60),
+    }
+
+
+def test_a_sale_leaves_each_moving_sum_on_its_day(trade):
+    trend = sales.daily_trend(*trade, Period(date(2024, 3, 1), date(2025, 2, 28)))
+    sums = ("revenue", "revenue_7d", "revenue_28d", "revenue_ytd", "revenue_year_ago")
+    found = keyed(trend.where("currency = 'USD'"), "day", sums)
+    assert len(found) == 365
+    assert found[date(2024, 3, 7)] == (0, 40, 40, 40, None)
+    assert found[date(2024, 3, 8)] == (10, 10, 50, 50, None)
+    assert found[date(2024, 3, 29)] == (0, 0, 10, 50, None)
+    assert found[date(2025, 2, 28)] == (0, 0, 0, 0, 40)
+
+
+def test_a_cancellation_is_no_sale_and_an_unsold_product_has_no_rate(shop, trade):
+    summary = products.summarise_products(shop.products(product(), product("vase")), *trade)
+    figures = ("delivered_lines", "items_sold", "revenue_usd", "cancellation_rate", "last_sold_at")
+    assert keyed(summary, "product_id", figures) == {
+        "mug": (3, 5, 50, 0.25, at("2024-03-08")),
+        "vase": (0, 0, 0, None, None),
+    }
+
+
+def test_a_cohort_includes_those_who_never_order(shop):
+    accounts = shop.customers(*map(customer, ("ann", "ann", "bob", "cat", "dan")))
+    orders = placed("ann", "2023-01-31", "2023-03-01", "2023-03-02") + placed("bob", "2023-03-31")
+    retention = cohorts.retention_by_cohort(accounts, shop.orders(*orders))
+    figures = ("active_customers", "cohort_size", "retention_rate")
+    assert keyed(retention, "months_since", figures) == {0: (1, 4, 0.25), 2: (2, 4, 0.5)}
+
+
+def test_customers_move_between_segments_as_their_orders_add_up(shop):
+    orders = placed("ann", "2023-06-01", "2024-06-01") + placed("bob", "2024-01-01", "2025-01-01")
+    moves = customers.count_migrations(
+        shop.customers(*map(customer, ("ann", "bob", "cat"))),
+        shop.orders(*orders),
+        shop.lines(*(line(row["order_id"], 250.0) for row in orders)),
+        date(2024, 1, 1),
+        date(2025, 1, 1),
+    )
+    assert keyed(moves, ("from_segment", "to_segment"), ("customers", "share")) == {
+        ("one_time", "high_value"): (1, 1),
+        ("no_orders", "one_time"): (1, 0.5),
+        ("no_orders", "no_orders"): (1, 0.5),
+    }
+
+
+@pytest.fixture(scope="module")
+def amendments(shop):
+    """Order 1 is sent unchanged and then cancelled, order 2 moves to April, and order 5 is new."""
+    return shop.order_updates(
+        *[version(order("1", status="cancelled"), 1, "2024-04-02")] * 2,
+        version(order("1"), 2, "2024-04-01"),
+        version(order("2", placed_at=at("2024-04-08")), 3, "2024-04-09"),
+        version(order("5", status="pending"), 4, "2024-04-09"),
+    )
+
+
+def test_updates_are_counted_against_the_version_before_them(trade, amendments):
+    steps = changes.count_transitions(trade[0], amendments)
+    figures = ("is_new_order", "updates", "unchanged", "moved")
+    assert keyed(steps, ("from_status", "to_status"), figures) == {
+        ("delivered", "delivered"): (False, 2, 1, 1),
+        ("delivered", "cancelled"): (False, 1, 0, 0),
+        (None, "pending"): (True, 1, 0, 0),
+    }
+
+
+def test_revenue_is_restated_in_the_month_left_and_the_month_entered(trade, amendments):
+    restated = changes.restate_revenue(trade[0], amendments, trade[1])
+    figures = ("reported_revenue", "current_revenue", "restatement")
+    assert keyed(restated, ("month", "currency"), figures) == {
+        (date(2024, 3, 1), "USD"): (50, 0, -50),
+        (date(2024, 3, 1), "GBP"): (7.9, 7.9, 0),
+        (date(2024, 4, 1), "USD"): (0, 10, 10),
+    }

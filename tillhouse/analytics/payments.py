@@ -10,7 +10,7 @@ from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import amount
 from tillhouse.models.orders import each_payment, is_cancelled, order_values, valued_orders
 from tillhouse.models.staging import Staged
-from tillhouse.operators.joins import lookup, with_key_in
+from tillhouse.operators.joins import flag_known, lookup, with_key_in
 from tillhouse.session import scratch_table
 from tillhouse.shop import PAYMENT_STATUSES
 
@@ -51,11 +51,12 @@ def payments_by_method(payments: DataFrame) -> DataFrame:
     )
 
 
-def find_double_charges(payments: DataFrame, lines: DataFrame) -> DataFrame:
+def find_double_charges(payments: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose full value was charged more than once in one currency, under different ids.
 
     Equal instalments of a split payment are not the full value, and a row that was merely sent
-    twice is one charge. `owed` is what is left to give back once refunded charges are set aside.
+    twice is one charge. `owed` is what is left to give back once refunded charges are set aside:
+    all but one of the others, or all of them if the order was cancelled.
     """
     settled = F.col("status").isin(*PAYMENT_STATUSES) & (F.col("amount") > 0)
     charges = each_payment(payments.where(settled), "order_id", "currency", "status", "paid_at")
@@ -70,8 +71,11 @@ def find_double_charges(payments: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("charges") > 1)
     )
     values = order_values(with_key_in(lines, repeated, "order_id"))
-    surplus = F.greatest(F.col("charges") - F.col("refunded_charges") - 1, F.lit(0))
-    return lookup(repeated, values, ["order_id", "cents"], "semi").select(
+    cancelled = with_key_in(orders.where(is_cancelled()), repeated, "order_id")
+    in_full = lookup(repeated, values, ["order_id", "cents"], "semi")
+    due = (~F.col("is_cancelled")).cast("int")
+    surplus = F.greatest(F.col("charges") - F.col("refunded_charges") - due, F.lit(0))
+    return flag_known(in_full, cancelled, "order_id", "is_cancelled").select(
         "order_id",
         "currency",
         amount("cents").alias("amount"),
@@ -97,4 +101,4 @@ def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def double_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the orders that were charged in full more than once, with the refund still owed."""
     shop = Staged(spark, source_dir)
-    return find_double_charges(shop.payments, shop.lines)
+    return find_double_charges(shop.payments, shop.orders, shop.lines)

@@ -10,14 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import shop
-from tillhouse.functions.aggregates import or_zero
 from tillhouse.functions.dates import days_between, within
 from tillhouse.functions.money import cents, cents_per_usd, times
-from tillhouse.models.orders import each_customer, each_order, is_delivered, valued_orders
+from tillhouse.models.orders import (
+    each_customer,
+    each_order,
+    each_payment,
+    is_delivered,
+    valued_orders,
+)
 from tillhouse.models.staging import Staged
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.quality.rules import check_rules, check_unique, if_present
+from tillhouse.session import scratch_table
 from tillhouse.shop import TRADING_PERIOD, Period
 
 # The agreed ranges, both ends included: catalogue prices in US dollars, and items on a line.
@@ -91,8 +97,16 @@ def header_rules() -> dict[str, Column]:
     }
 
 
+def summarise_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order once with its status, currency, `lines` and `cents`, for checks to look up."""
+    return valued_orders(orders, lines, "status", "currency")
+
+
 def check_orders(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders are unique, keep the header rules and have at least one line."""
+    """Orders are unique, keep the header rules and have at least one line.
+
+    Of `lines` only the `order_id` is needed, so one row for each order with lines will do.
+    """
     rows = flag_known(with_account(orders, customers), lines, "order_id", "has_lines")
     rules = header_rules() | {"has_lines": if_present(F.col("has_lines"), "order_id")}
     return stack([check_unique(orders, "order_id"), check_rules(rows, rules)])
@@ -131,21 +145,29 @@ def check_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame)
     return stack([check_unique(lines, "order_line_id"), check_rules(rows, rules)])
 
 
-def check_payments(payments: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Payments are unique, and each settles a delivered order in full and in its currency."""
-    due = valued_orders(
-        orders,
-        lines,
-        is_delivered().alias("is_due"),
+def check_payments(payments: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Payments are unique, and settle a delivered order in full and in its currency.
+
+    An order may be paid in parts, so it is the sum of its payments that has to match. A payment
+    without an order or amount settles nothing, and nor does one for an order without a status.
+    `summaries` comes from `summarise_orders`.
+    """
+    paid = each_payment(payments, "order_id").groupBy("order_id").agg(F.sum("cents").alias("paid"))
+    due = summaries.join(paid, "order_id").select(
+        "order_id",
+        "cents",
+        "paid",
+        is_delivered().eqNullSafe(True).alias("is_due"),
         F.col("currency").alias("order_currency"),
-        _found("has_header"),
     )
-    has_header = F.col("has_header").isNotNull()
+    has_header = F.col("is_due").isNotNull()
+    is_settled = F.col("amount").isNotNull() & (F.col("paid") == F.col("cents"))
+    same_currency = F.col("currency").eqNullSafe(F.col("order_currency"))
     rules = {
-        "order_known": if_present(has_header, "order_id"),
+        "order_known": has_header,
         "order_delivered": F.col("is_due"),
-        "amount_matches_lines": F.when(has_header, cents("amount") == or_zero("cents")),
-        "currency_matches_order": F.col("currency") == F.col("order_currency"),
+        "amount_matches_lines": F.when(has_header, is_settled),
+        "currency_matches_order": F.when(has_header, same_currency),
         "method_accepted": F.col("payment_method").isin(*shop.PAYMENT_METHODS),
         "status_accepted": F.col("status").isin(*shop.PAYMENT_STATUSES),
     }
@@ -182,17 +204,21 @@ def contract_check_order_lines(spark: SparkSession, source_dir: str) -> DataFram
 def contract_check_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the payments that do not settle a delivered order in full, or use unlisted codes."""
     staged = Staged(spark, source_dir)
-    return check_payments(staged.payments, staged.orders, staged.lines)
+    return check_payments(staged.payments, summarise_orders(staged.orders, staged.lines))
 
 
 def contract_report(
     spark: SparkSession, source_dir: str, period: Period = TRADING_PERIOD
 ) -> DataFrame:
     """Check the business rules of all five entities, as one report for the source systems."""
+    staged = Staged(spark, source_dir)
+    summaries = scratch_table(summarise_orders(staged.orders, staged.lines))
+    with_lines = summaries.where(F.col("lines") > 0)
     reports = [
-        contract_check_master_data(spark, source_dir, period),
-        _of_entity("orders", contract_check_orders(spark, source_dir)),
-        _of_entity("order_lines", contract_check_order_lines(spark, source_dir)),
-        _of_entity("payments", contract_check_payments(spark, source_dir)),
+        _of_entity("customers", check_customers(staged.customers, period)),
+        _of_entity("products", check_products(staged.products)),
+        _of_entity("orders", check_orders(staged.orders, staged.customers, with_lines)),
+        _of_entity("order_lines", check_order_lines(staged.lines, summaries, staged.products)),
+        _of_entity("payments", check_payments(staged.payments, summaries)),
     ]
     return stack(reports).select("entity", "rule", _severity(), "checked", "violations")
