@@ -12,10 +12,12 @@ from tests.awkward import awkward_sources
 from tests.compare import assert_as_defined, keyed, records
 from tests.rows import at, deliver, line, order, payment
 from tests.stops import stopped_before_commit
+from tillhouse.files import Location
 from tillhouse.jobs import JOBS
 from tillhouse.models import staging
 from tillhouse.session import side_by_side
 from tillhouse.sources.declared import ORDER_LINES, ORDERS, PAYMENTS
+from tillhouse.streaming.ledger import SETTLE_AFTER
 from tillhouse.streaming.line_streams import follow_category_sales
 from tillhouse.streaming.order_streams import stream_customer_summary, stream_order_bursts
 from tillhouse.streaming.payment_streams import stream_order_payment_match
@@ -137,6 +139,20 @@ def test_a_batch_is_compared_only_with_the_months_it_touches(shop, tmp_path):
     assert keyed(nearby, "order_id", "batch") == {"march": 0, "undated": 0}
 
 
+def test_a_ledger_keeps_few_folders_over_fifty_batches_and_a_stop(spark, tmp_path):
+    def batch(number):
+        return spark.range(number, number + 2).selectExpr("id", "DATE '2024-03-01' AS day")
+
+    ledger = StreamJob(spark, str(tmp_path)).ledger(batch(0).schema, ["id"], "day")
+    for number in range(50):
+        if number == SETTLE_AFTER:
+            with patch.object(Location, "touch", side_effect=OSError), pytest.raises(OSError):
+                ledger.admit(batch(number), number)
+        ledger.admit(batch(number), number)
+    assert [row["id"] for row in records(ledger.read(), "id")] == list(range(51))
+    assert len(list(tmp_path.rglob("year_month=*"))) == SETTLE_AFTER + 1
+
+
 def test_a_polling_stream_takes_up_files_that_arrive_while_it_runs(spark, tmp_path):
     def step(batch, number):
         if number > 0:

@@ -15,15 +15,15 @@ One job at a time may write to a table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.files import Location
 from tillhouse.operators.frames import empty, stack
-from tillhouse.operators.joins import lookup, with_key_in
+from tillhouse.operators.joins import lookup, picked_by_key
 
 NEVER_WRITTEN = -1
 
@@ -33,6 +33,7 @@ FOLD_AFTER = 32
 _MARKER = "_version_"
 _VERSION = "_version"
 _REMOVED = "_removed"
+_PART = "part"
 
 
 class Table:
@@ -44,8 +45,8 @@ class Table:
         self.spark = spark
         self.schema = StructType([StructField(field.name, field.dataType) for field in schema])
         self.partition_by = list(partition_by)
-        root = Location(spark, path)
-        self._copies = (f"{root}/blue", f"{root}/green")
+        self.path = str(Location(spark, path))
+        self._copies = (f"{self.path}/blue", f"{self.path}/green")
 
     @property
     def folder(self) -> str:
@@ -67,14 +68,18 @@ class Table:
         """Replace the whole table. `rows` may be read from the table itself."""
         self._write_copy(rows, self.version + 1)
 
+    def _stored_schema(self) -> StructType:
+        return self.schema
+
     def _read_copy(self, folder: str) -> DataFrame:
+        schema = self._stored_schema()
         if not self._marked(folder):
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
     def _write_copy(self, rows: DataFrame, version: int) -> None:
         (spare,) = set(self._copies) - {self.folder}
-        writer = rows.to(self.schema).write.option("partitionOverwriteMode", "STATIC")
+        writer = rows.to(self._stored_schema()).write.option("partitionOverwriteMode", "STATIC")
         writer.mode("overwrite").partitionBy(*self.partition_by).parquet(spare)
         self._mark(spare, version)
 
@@ -90,13 +95,22 @@ class KeyedTable(Table):
     """A table that also takes upserts, which write only the rows they bring.
 
     An upsert replaces all stored rows of its keys. Null is a key like any other.
+
+    `part` is an integer expression with few values, such as the month in the key. The table is
+    partitioned by it, and a read by keys sees only the parts that it gives for those keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        part: Column | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, [] if part is None else [_PART])
         self.key = list(key)
+        self._part = part
 
     @property
     def version(self) -> int:
@@ -106,12 +120,13 @@ class KeyedTable(Table):
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with `keys`, only those of the keys that occur there."""
         folder = self.folder
-        rows = self._only(self._read_copy(folder), keys)
+        only = self._restriction(keys)
+        rows = only(self._read_copy(folder))
         versions = self._changed_versions(folder)
         if not versions:
-            return rows
-        changes = self._only(self._read_changes(folder, versions), keys)
-        # As a struct, the key gets a shuffle apart from that of `_only`, so a hot one can be split.
+            return rows.select(*self.schema.names)
+        changes = only(self._with_part(self._read_changes(folder, versions)))
+        # As a struct, the key gets a shuffle apart from that of `only`, so a hot one can be split.
         key = F.struct(*self.key).alias("_key")
         newest = changes.groupBy(key).agg(F.max(_VERSION).alias("_newest"))
         rows = lookup(stack([rows, changes]).select("*", key), newest, "_key")
@@ -122,7 +137,7 @@ class KeyedTable(Table):
         folder = self.folder
         versions = self._changed_versions(folder)
         if not versions:
-            return self._read_copy(folder)
+            return self._read_copy(folder).select(*self.schema.names)
         return self._present(self._read_changes(folder, versions[-1:]))
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> None:
@@ -149,8 +164,24 @@ class KeyedTable(Table):
         reader = self.spark.read.schema(schema).option("basePath", f"{folder}/_changes")
         return reader.parquet(*(f"{folder}/_changes/{_VERSION}={version}" for version in versions))
 
-    def _only(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-        return rows if keys is None else with_key_in(rows, keys, self.key, nulls_match=True)
+    def _stored_schema(self) -> StructType:
+        parts = (StructField(name, IntegerType()) for name in self.partition_by)
+        return StructType([*self.schema, *parts])
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict.fromkeys(self.partition_by, self._part))
+
+    def _write_copy(self, rows: DataFrame, version: int) -> None:
+        super()._write_copy(self._with_part(rows), version)
+
+    def _restriction(self, keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        if keys is None:
+            return lambda rows: rows
+        in_parts = F.lit(True)
+        if self._part is not None:
+            parts = [part for (part,) in keys.select(self._part).distinct().collect()]
+            in_parts = F.col(_PART).isin(parts)
+        return lambda rows: picked_by_key(rows.where(in_parts), keys, self.key, nulls_match=True)
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(_REMOVED).eqNullSafe(True)).select(*self.schema.names)

@@ -4,31 +4,35 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.files import Location
-from tillhouse.functions.dates import day_of
-from tillhouse.operators.frames import empty
-from tillhouse.operators.joins import lookup, with_key_in
+from tillhouse.functions.dates import day_of, month_number
+from tillhouse.operators.frames import empty, stack
+from tillhouse.operators.joins import lookup, picked_by_key
 from tillhouse.session import write_and_read
 
 BATCH = "batch"
 _MONTH = "year_month"
 
+# Once this many batches have a folder of their own, their rows are settled by month.
+SETTLE_AFTER = 8
 
-def _month_number(day: Column) -> Column:
-    """202403 for March 2024, and 0 without a date."""
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+# Marks the settled rows as complete up to the batch whose number follows.
+_MARKER = "_before_"
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A Parquet table that holds each row of a stream once, by batch and by the month of `time`.
+    """A Parquet table that holds each row of a stream once, by the month of `time`.
 
     A copy has the same time as its original, so a batch is compared only with the months that it
     touches. Its cost follows the recent past rather than the whole history.
+
+    The latest batches lie in folders of their own, so that one can be written again. Those folders
+    are reused in turn, which keeps their number bounded however long the stream runs.
     """
 
     spark: SparkSession
@@ -40,33 +44,54 @@ class Ledger:
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows that no earlier batch brought, and return them.
 
-        A batch that is given again replaces what it stored before.
+        Batches come in order from 0. The last one may be given again, and replaces what it stored.
         """
+        if batch >= self._first_recent() + SETTLE_AFTER:
+            self._settle()
         rows = rows.distinct()
         if batch > 0:
             rows = write_and_read(rows, f"{self.path}_incoming")
             earlier = self.around(rows).where(F.col(BATCH) < batch)
             # An anti join with the ledger itself would shuffle it, however small the batch.
-            copies = with_key_in(earlier.select(*self.key), rows, self.key, nulls_match=True)
+            copies = picked_by_key(earlier.select(*self.key), rows, self.key, nulls_match=True)
             rows = lookup(rows, copies, self.key, "anti", nulls_match=True)
-        folder = f"{self.path}/{BATCH}={batch}"
-        writer = rows.withColumn(_MONTH, _month_number(day_of(self.time))).write
-        writer.option("partitionOverwriteMode", "STATIC").parquet(folder, "overwrite", _MONTH)
-        return self._stored(folder).select(*self.schema.names)
+        folder = f"recent/slot={batch % SETTLE_AFTER}"
+        labels = {BATCH: F.lit(batch).cast("long"), _MONTH: month_number(day_of(self.time))}
+        writer = rows.withColumns(labels).write.option("partitionOverwriteMode", "STATIC")
+        writer.parquet(f"{self.path}/{folder}", "overwrite", _MONTH)
+        return self._folder(folder).select(*self.schema.names)
 
     def read(self) -> DataFrame:
-        return self._stored(self.path).select(*self.schema.names)
+        return self._stored().select(*self.schema.names)
 
     def around(self, rows: DataFrame, days: int = 0) -> DataFrame:
         """The stored rows, with their `batch`, of every month within `days` of one of `rows`."""
         day = day_of(self.time)
-        near = F.array(*(_month_number(F.date_add(day, n)) for n in range(-days, days + 1)))
+        near = F.array(*(month_number(F.date_add(day, n)) for n in range(-days, days + 1)))
         # One value per calendar month, however many rows there are.
         months = [month for (month,) in rows.select(F.explode(near)).distinct().collect()]
-        return self._stored(self.path).where(F.col(_MONTH).isin(months)).drop(_MONTH)
-
-    def _stored(self, folder: str) -> DataFrame:
+        return self._stored().where(F.col(_MONTH).isin(months)).drop(_MONTH)
+
+    def _settle(self) -> None:
+        """Add the recent rows to the settled ones, but for any that a stopped attempt has added."""
+        first = self._first_recent()
+        is_due = F.col(BATCH) >= first
+        recent, added = self._folder("recent").where(is_due), self._folder("settled").where(is_due)
+        missing = lookup(recent, added, self.key, "anti", nulls_match=True)
+        missing.hint("rebalance", _MONTH).write.parquet(f"{self.path}/settled", "append", _MONTH)
+        Location(self.spark, f"{self.path}/{_MARKER}{first + SETTLE_AFTER}").touch()
+
+    def _first_recent(self) -> int:
+        markers = Location(self.spark, f"{self.path}/{_MARKER}*").matches()
+        return max((int(marker.rpartition(_MARKER)[2]) for marker in markers), default=0)
+
+    def _stored(self) -> DataFrame:
+        is_recent = F.col(BATCH) >= self._first_recent()
+        settled, recent = self._folder("settled"), self._folder("recent")
+        return stack([settled.where(~is_recent), recent.where(is_recent)])
+
+    def _folder(self, name: str) -> DataFrame:
         schema = StructType(list(self.schema)).add(BATCH, "long").add(_MONTH, "integer")
-        if not Location(self.spark, folder).exists():
+        if not Location(self.spark, f"{self.path}/{name}").exists():
             return empty(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(folder)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(*schema.names)

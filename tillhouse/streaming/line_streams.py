@@ -13,7 +13,7 @@ from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import amount, cents
 from tillhouse.models import staging
 from tillhouse.models.orders import each_order, is_delivered
-from tillhouse.operators.joins import lookup, with_key_in
+from tillhouse.operators.joins import lookup, picked_by_key
 from tillhouse.sinks.totals import add_to
 from tillhouse.streaming.runner import BATCH_BYTES, StreamJob
 
@@ -26,7 +26,7 @@ _TOTALS = f"{_GROUP}, lines bigint, items_sold bigint, cents bigint"
 def _sold(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines of delivered orders, each with the group that it counts in."""
     # The orders are cut down to those of the batch before any of them is shuffled.
-    named = with_key_in(orders.where(is_delivered()), lines, "order_id")
+    named = picked_by_key(orders.where(is_delivered()), lines, "order_id")
     headers = each_order(named, day_of("placed_at").alias("day"), "country", "currency")
     sold = lookup(lines, headers, "order_id", "inner")
     return sold.select(*_KEY, "order_line_id", "quantity", cents("line_total").alias("cents"))
@@ -41,7 +41,7 @@ def follow_category_sales(
     """
     lines = lines.select("order_line_id", "order_id", "category", "quantity", "line_total")
     ledger = job.ledger(StructType.fromDDL(_SOLD_LINES), ["order_line_id"], "day")
-    table = job.table(StructType.fromDDL(_TOTALS), _KEY)
+    table = job.table(StructType.fromDDL(_TOTALS), _KEY, day="day")
 
     def add_lines(batch: DataFrame, number: int) -> None:
         sales = (
@@ -69,4 +69,4 @@ def stream_daily_sales(
     """Keep the daily sales of each category current as order lines arrive."""
     job = StreamJob.named("category_sales", spark, target, poll_seconds)
     lines = staging.ORDER_LINES.stream(spark, source_dir, batch_bytes)
-    return follow_category_sales(job, lines, lambda: staging.ORDERS.read(spark, source_dir))
+    return follow_category_sales(job, lines, staging.ORDERS.reader(spark, source_dir))

@@ -115,7 +115,7 @@ def follow_bursts(job: StreamJob, orders: DataFrame) -> DataFrame:
     """
     orders = orders.where(has_buyer()).select("order_id", "customer_id", "status", "placed_at")
     ledger = job.ledger(orders.schema, ["order_id"], "placed_at")
-    table = job.table(StructType.fromDDL(_BURSTS), ["customer_id", "month"])
+    table = job.table(StructType.fromDDL(_BURSTS), ["customer_id", "month"], day="month")
 
     def add_orders(batch: DataFrame, number: int) -> None:
         new = ledger.admit(batch, number).withColumn("month", month_of("placed_at"))

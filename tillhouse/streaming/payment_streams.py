@@ -15,7 +15,7 @@ from tillhouse.functions.dates import day_of, seconds_between
 from tillhouse.models import staging
 from tillhouse.models.orders import is_delivered
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import flag_known, lookup, with_key_in
+from tillhouse.operators.joins import flag_known, lookup, picked_by_key
 from tillhouse.session import materialize
 from tillhouse.shop import PAYMENT_METHODS, PAYMENT_STATUSES
 from tillhouse.sinks.totals import add_to
@@ -85,7 +85,7 @@ def match_payments(job: StreamJob, orders: DataFrame, payments: DataFrame) -> Da
         related = new.withColumn("is_new", F.lit(True))
         if number > 0:
             earlier = ledger.around(new, PAYMENT_DUE_DAYS).where(F.col(BATCH) < number)
-            partners = with_key_in(earlier, new, "order_id").withColumn("is_new", F.lit(False))
+            partners = picked_by_key(earlier, new, "order_id").withColumn("is_new", F.lit(False))
             related = stack([related, partners])
         matches = materialize(_new_matches(related))
         changes = stack([matches, _unmatched_rows(new, matches)])
@@ -96,7 +96,7 @@ def match_payments(job: StreamJob, orders: DataFrame, payments: DataFrame) -> Da
 
 def _count_failures(payments: DataFrame, new: DataFrame, orders: DataFrame) -> DataFrame:
     """A batch's counts per day. `new` has its payments that were never seen before, once each."""
-    named = with_key_in(orders, payments, "order_id")
+    named = picked_by_key(orders, payments, "order_id")
     tested = (
         flag_known(payments, named, "order_id", "has_order")
         .groupBy("day")
@@ -153,4 +153,4 @@ def stream_payment_quality(
     """Apply the payment tests to every arriving row, so that a bad feed shows the same day."""
     job = StreamJob.named("payment_quality", spark, target, poll_seconds)
     payments = staging.PAYMENTS.stream(spark, source_dir, batch_bytes)
-    return follow_payment_quality(job, payments, lambda: staging.ORDERS.read(spark, source_dir))
+    return follow_payment_quality(job, payments, staging.ORDERS.reader(spark, source_dir))

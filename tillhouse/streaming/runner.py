@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import month_number
 from tillhouse.session import trial_folder
 from tillhouse.sinks.table import KeyedTable
 from tillhouse.streaming.ledger import Ledger
@@ -39,8 +40,10 @@ class StreamJob:
     def ledger(self, schema: StructType, key: Sequence[str], time: str) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/ledger", schema, tuple(key), time)
 
-    def table(self, schema: StructType, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/table", schema, key)
+    def table(self, schema: StructType, key: Sequence[str], day: str | None = None) -> KeyedTable:
+        """The stream's result. With a date in its key, a batch reads only its own months."""
+        part = None if day is None else month_number(day)
+        return KeyedTable(self.spark, f"{self.folder}/table", schema, key, part)
 
     def run(self, stream: DataFrame, step: Step) -> None:
         """Call `step` with each batch and its number. After a stop the last batch may recur."""
