@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
+import pytest
+
 from tests.awkward import awkward_sources
 from tests.compare import assert_as_defined, keyed
-from tests.rows import at, customer, deliver, line, order, version
+from tests.rows import at, customer, deliver, line, order, version, write_sources
 from tests.stops import stopped_before_commit
 from tillhouse.incremental.current_orders import CurrentOrders, upsert_orders
 from tillhouse.incremental.customer_history import CustomerHistory, attach_versions
-from tillhouse.incremental.daily_sales import DailySales, contents_for, incremental_sales_daily
+from tillhouse.incremental.daily_sales import DailySales, incremental_sales_daily
+from tillhouse.jobs import JOBS
 from tillhouse.models.staging import Staged
 from tillhouse.sources import declared
 
@@ -21,7 +27,7 @@ def overlapping_batches(feed):
 
 def test_orders_take_updates_in_any_order_and_a_replay_writes_nothing(shop, awkward_dir, tmp_path):
     orders = CurrentOrders(shop.spark, str(tmp_path))
-    orders.start(Staged(shop.spark, awkward_dir).orders)
+    orders.add_originals(Staged(shop.spark, awkward_dir).orders)
     first, second = overlapping_batches(declared.ORDER_UPDATES)
     for batch in (first, second, first):
         orders.merge(shop.order_updates(*batch))
@@ -31,13 +37,39 @@ def test_orders_take_updates_in_any_order_and_a_replay_writes_nothing(shop, awkw
 
 def test_a_later_run_needs_only_the_new_updates(shop, tmp_path):
     target = str(tmp_path / "tables")
-    CurrentOrders(shop.spark, target).start(shop.orders(order("1"), order("2")))
+    CurrentOrders(shop.spark, target).add_originals(shop.orders(order("1"), order("2")))
     cancelled = version(order("1", status="Cancelled"), 7, "2024-03-02")
     deliver(tmp_path, declared.ORDER_UPDATES, [cancelled])
     current = upsert_orders(shop.spark, str(tmp_path), target)
     assert keyed(current, "order_id", "status") == {"1": "cancelled", "2": "delivered"}
 
 
+@pytest.mark.parametrize(
+    "name", ["upsert_orders", "incremental_sales_daily", "customer_history_snapshot"]
+)
+def test_a_rerun_on_grown_sources_equals_a_fresh_build(spark, awkward_dir, tmp_path, name):
+    tables, target = awkward_sources(), str(tmp_path / "tables")
+    halved = {source: tables[source][::2] for source in declared.ENTITIES}
+    JOBS[name](spark, write_sources(tmp_path / "extract", tables | halved), target, batches=1)
+    without_updates = {source: tables[source] for source in declared.ENTITIES}
+    rerun = JOBS[name](spark, write_sources(tmp_path / "extract", without_updates), target)
+    assert_as_defined(rerun, name, awkward_dir)
+
+
+def test_files_that_were_taken_are_not_read_again(spark, tmp_path):
+    arguments = (spark, str(tmp_path), str(tmp_path / "tables"))
+    deliver(tmp_path, declared.ORDER_UPDATES, [])
+    deliver(tmp_path, declared.ORDERS, [order("1")])
+    upsert_orders(*arguments)
+    # The file is corrupted on purpose, in a way that leaves its size and time as they were.
+    (taken,) = Path(declared.ORDERS.path(str(tmp_path))).iterdir()
+    before = taken.stat()
+    taken.write_bytes(bytes(before.st_size))
+    os.utime(taken, ns=(before.st_atime_ns, before.st_mtime_ns))
+    deliver(tmp_path, declared.ORDERS, [order("2"), order("1")])
+    assert set(keyed(upsert_orders(*arguments), "order_id", "status")) == {"1", "2"}
+
+
 def test_sales_resume_after_a_stop_between_their_two_tables(spark, awkward_dir, tmp_path):
     with stopped_before_commit("sales", version=1):
         incremental_sales_daily(spark, awkward_dir, str(tmp_path), batches=3)
@@ -55,8 +87,7 @@ def test_only_the_days_that_orders_leave_or_come_to_are_written(shop, tmp_path):
     sales = DailySales(shop.spark, str(tmp_path))
     sales.start(shop.orders(*orders), lines)
     moved = [version(on_day(name, 4), n, "2024-04-01") for n, name in enumerate(["moves", "alone"])]
-    updates = shop.order_updates(*moved)
-    sales.merge(updates, contents_for(updates, lines))
+    sales.merge(shop.order_updates(*moved))
 
     assert keyed(sales.read(), "date", ("total_orders", "total_revenue")) == {
         at("2024-03-01"): (1, None),
@@ -69,7 +100,7 @@ def test_only_the_days_that_orders_leave_or_come_to_are_written(shop, tmp_path):
 
 def test_history_takes_updates_in_any_order(shop, awkward_dir, tmp_path):
     history = CustomerHistory(shop.spark, str(tmp_path))
-    history.start(Staged(shop.spark, awkward_dir).customers)
+    history.add_originals(Staged(shop.spark, awkward_dir).customers)
     for batch in overlapping_batches(declared.CUSTOMER_UPDATES):
         history.merge(shop.customer_updates(*batch))
     assert_as_defined(history.read(), "customer_history_snapshot", awkward_dir)
@@ -77,7 +108,7 @@ def test_history_takes_updates_in_any_order(shop, awkward_dir, tmp_path):
 
 def test_a_late_update_turns_an_unchanged_state_into_a_version(shop, tmp_path):
     history = CustomerHistory(shop.spark, str(tmp_path))
-    history.start(shop.customers(customer()))
+    history.add_originals(shop.customers(customer()))
     same_again = customer(email="ANN@example.com")
     history.merge(shop.customer_updates(version(same_again, 1, "2024-03-01")))
     assert history.read().count() == 1

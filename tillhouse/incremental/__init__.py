@@ -1,6 +1,6 @@
 """Tables that are kept current by merging later versions of rows, instead of reloading them.
 
 Every merge gives the same table however the updates are batched, ordered or replayed, so a job
-that was stopped is simply run again. Only the first run reads the original rows. For later runs
-the feed may hold just the updates since then, or repeat any of the earlier ones.
+that was stopped is simply run again. A later run reads only those files of original rows that are
+new or rewritten, and the feed may hold just the updates since then, or repeat earlier ones.
 """

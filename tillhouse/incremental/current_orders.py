@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.incremental.feed import DEFAULT_BATCHES, as_originals, in_batches, superseding
+from tillhouse.incremental.intake import Intake
+from tillhouse.models import staging
 from tillhouse.models.staging import Staged
+from tillhouse.operators.joins import picked_by_key
 from tillhouse.session import trial_folder
 from tillhouse.sinks.table import KeyedTable
 from tillhouse.sources.declared import ORDERS, TIME, WHOLE
@@ -17,15 +21,15 @@ class CurrentOrders:
     """A stored table with one row per order."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = KeyedTable(spark, f"{target}/current_orders", _VERSIONED_ORDER, ["order_id"])
+        # An update always beats an original, so a batch has to be compared with updates alone.
+        is_updated = F.col("update_id").isNotNull().cast("int")
+        path = f"{target}/current_orders"
+        self.table = KeyedTable(spark, path, _VERSIONED_ORDER, ["order_id"], part=is_updated)
 
-    def is_started(self) -> bool:
-        return self.table.exists()
-
-    def start(self, orders: DataFrame) -> None:
-        """Fill the table with the staged orders, unless an earlier run has."""
-        if not self.is_started():
-            self.table.overwrite(as_originals(orders, "order_id"))
+    def add_originals(self, orders: DataFrame) -> None:
+        """Store those of the staged orders that the table does not have in any version."""
+        known = picked_by_key(self.table.read().select("order_id"), orders, "order_id")
+        self.table.upsert(as_originals(orders, "order_id").join(known, "order_id", "anti"))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of staged updates. Only the orders that change are written."""
@@ -43,10 +47,11 @@ def upsert_orders(
     An update replaces the whole row, nulls included, or adds an order. Nothing is deleted, and
     an older version never overwrites a newer one.
     """
-    shop = Staged(spark, source_dir)
+    updates = Staged(spark, source_dir).order_updates
     orders = CurrentOrders(spark, target or trial_folder(spark))
-    if not orders.is_started():
-        orders.start(shop.orders)
-    for batch in in_batches(shop.order_updates, batches):
+    with Intake(spark, source_dir, orders.table).new_rows(staging.ORDERS) as originals:
+        if originals is not None:
+            orders.add_originals(originals)
+    for batch in in_batches(updates, batches):
         orders.merge(batch)
     return orders.read()

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.feed import DEFAULT_BATCHES, as_originals, in_batches, newest
+from tillhouse.incremental.intake import Intake
+from tillhouse.models import staging
 from tillhouse.models.orders import each_order
 from tillhouse.models.staging import Staged
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ordered import Following, Preceding, RunningSum, in_order
-from tillhouse.session import trial_folder
+from tillhouse.session import scratch_table, trial_folder
 from tillhouse.sinks.table import KeyedTable
 from tillhouse.sources import declared
 
@@ -49,14 +51,15 @@ class CustomerHistory:
     def __init__(self, spark: SparkSession, target: str) -> None:
         self.table = KeyedTable(spark, f"{target}/customer_history", _STATES, ["customer_id"])
 
-    def is_started(self) -> bool:
-        return self.table.exists()
-
-    def start(self, customers: DataFrame) -> None:
-        """Store the staged customers as first versions, unless an earlier run has."""
-        if not self.is_started():
+    def add_originals(self, customers: DataFrame) -> None:
+        """Store the staged customers as first versions, ahead of any updates that came sooner."""
+        originals = as_originals(customers, "customer_id")
+        if self.table.exists():
+            known = self.table.read(keys=customers).where(F.col("extracted_at").isNull())
+            self.merge(scratch_table(originals.join(known, "customer_id", "anti")))
+        else:
             first = {"version": F.lit(1), "valid_to": F.lit(None).cast(declared.TIME)}
-            self.table.overwrite(as_originals(customers, "customer_id").withColumns(first))
+            self.table.overwrite(originals.withColumns(first))
 
     def merge(self, updates: DataFrame) -> None:
         """Fit a batch of staged updates in, rewriting only the customers it names."""
@@ -117,11 +120,12 @@ def customer_history_snapshot(
     A null `valid_from` means from the beginning. `valid_to` is exclusive, and null for the
     current version. Of updates extracted at the same instant only the last counts.
     """
-    shop = Staged(spark, source_dir)
+    updates = Staged(spark, source_dir).customer_updates
     history = CustomerHistory(spark, target or trial_folder(spark))
-    if not history.is_started():
-        history.start(shop.customers)
-    for batch in in_batches(shop.customer_updates, batches):
+    with Intake(spark, source_dir, history.table).new_rows(staging.CUSTOMERS) as originals:
+        if originals is not None:
+            history.add_originals(originals)
+    for batch in in_batches(updates, batches):
         history.merge(batch)
     return history.read()
 

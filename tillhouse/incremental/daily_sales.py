@@ -2,7 +2,7 @@
 
 A changed order takes back what its previous version added, and adds what the new one does. Sums
 are in whole cents, so this is exact, and it touches only the days that the order left or came
-to. The other orders of those days are not read again.
+to. The other orders of those days are not read again, and lines only when new ones have come.
 """
 
 from __future__ import annotations
@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.aggregates import sum_or_zero
-from tillhouse.functions.dates import day_of, midnight
+from tillhouse.functions.dates import day_of, midnight, month_number
 from tillhouse.functions.money import amount, cents
 from tillhouse.incremental.feed import DEFAULT_BATCHES, as_originals, in_batches, superseding
+from tillhouse.incremental.intake import Intake
+from tillhouse.models import staging
 from tillhouse.models.categories import CONTENT_COLUMNS, order_contents
 from tillhouse.models.orders import is_delivered
 from tillhouse.models.staging import Staged
-from tillhouse.operators.copies import colocate
 from tillhouse.operators.frames import as_rows
-from tillhouse.operators.joins import with_key_in
+from tillhouse.operators.joins import picked_by_key
 from tillhouse.session import scratch_table, trial_folder
 from tillhouse.sinks.table import KeyedTable
 from tillhouse.sinks.totals import add_to
@@ -28,12 +29,15 @@ from tillhouse.sinks.totals import add_to
 _KEY = ("date", "country", "currency", "primary_category")
 _GROUP = "date timestamp_ntz, country string, currency string, primary_category string"
 
-# What an order adds to the sales, and what the version that it replaced had added; each is null
-# unless that version was delivered.
-_SALE = f"struct<{_GROUP}, cents bigint, items bigint>"
+# An order counts `under` its day, country and currency, which is null unless it is delivered, with
+# the `contents` of its lines. Those are kept even while there is no header. `before` has both as
+# they were until the row was last written.
+_UNDER = "under struct<date timestamp_ntz, country string, currency string>"
+_CONTENTS = "contents struct<primary_category string, cents bigint, items bigint>"
+_SALE = f"struct<{_UNDER}, {_CONTENTS}>"
 _ORDERS = f"""
-    order_id string, update_id bigint, extracted_at timestamp_ntz,
-    sale {_SALE}, replaced_sale {_SALE}
+    order_id string, update_id bigint, extracted_at timestamp_ntz, has_header boolean,
+    {_UNDER}, {_CONTENTS}, before {_SALE}
 """
 
 # A sum is unknown rather than 0 while no order has a value for it, so such orders are counted.
@@ -43,30 +47,28 @@ _SALES = f"""
 """
 
 
-def contents_for(updates: DataFrame, lines: DataFrame) -> DataFrame:
-    """The totals and primary category of the orders in `updates`, from one scan of the lines."""
-    their_lines = with_key_in(lines.select(*CONTENT_COLUMNS), updates, "order_id")
-    return scratch_table(order_contents(scratch_table(their_lines.distinct())))
+def _contents(lines: DataFrame) -> DataFrame:
+    contents = F.struct(
+        "primary_category", cents("order_total").alias("cents"), F.col("total_items").alias("items")
+    )
+    once = lines.select(*CONTENT_COLUMNS).distinct()
+    return order_contents(once).select("order_id", contents.alias("contents"))
 
 
-def _with_sale(versions: DataFrame, contents: DataFrame) -> DataFrame:
-    sale = F.struct(
-        midnight(day_of("placed_at")).alias("date"),
-        "country",
-        "currency",
-        "primary_category",
-        cents("order_total").alias("cents"),
-        F.col("total_items").alias("items"),
-    )
-    valued = versions.join(contents, "order_id", "left")
-    return valued.withColumn("sale", F.when(is_delivered(), sale))
+def _as_headers(versions: DataFrame) -> DataFrame:
+    under = F.struct(midnight(day_of("placed_at")).alias("date"), "country", "currency")
+    return versions.withColumns({"has_header": F.lit(True), "under": F.when(is_delivered(), under)})
+
+
+def _sale() -> Column:
+    return F.struct("under", "contents")
 
 
 def _net_change(orders: DataFrame) -> DataFrame:
     """What newly stored orders add to the groups that they are in, and take from those left."""
     entries = [
-        {"sign": F.lit(1), "entry": F.col("sale")},
-        {"sign": F.lit(-1), "entry": F.col("replaced_sale")},
+        {"sign": F.lit(1), "entry": _sale()},
+        {"sign": F.lit(-1), "entry": F.col("before")},
     ]
     sign = F.col("sign")
 
@@ -79,8 +81,8 @@ def _net_change(orders: DataFrame) -> DataFrame:
 
     return (
         orders.select(as_rows(entries))
-        .where(F.col("entry").isNotNull())
-        .select("sign", "entry.*")
+        .where(F.col("entry.under").isNotNull())
+        .select("sign", "entry.under.*", "entry.contents.*")
         .groupBy(*_KEY)
         .agg(F.sum(sign).alias("total_orders"), *net("cents"), *net("items"))
     )
@@ -96,28 +98,38 @@ class DailySales:
     def __init__(self, spark: SparkSession, target: str) -> None:
         orders, sales = StructType.fromDDL(_ORDERS), StructType.fromDDL(_SALES)
         self.orders = KeyedTable(spark, f"{target}/daily_sales/orders", orders, ["order_id"])
-        self.sales = KeyedTable(spark, f"{target}/daily_sales/sales", sales, _KEY)
-
-    def is_started(self) -> bool:
-        return self.orders.exists()
+        month = month_number(day_of("date"))
+        self.sales = KeyedTable(spark, f"{target}/daily_sales/sales", sales, _KEY, part=month)
 
     def start(self, orders: DataFrame, lines: DataFrame) -> None:
-        """Build both tables from the staged orders and lines, unless an earlier run has."""
-        if not self.is_started():
-            all_lines = colocate(lines.select(*CONTENT_COLUMNS), "order_id").distinct()
-            originals = _with_sale(as_originals(orders, "order_id"), order_contents(all_lines))
-            self.orders.overwrite(originals.withColumn("replaced_sale", F.lit(None).cast(_SALE)))
+        """Build both tables, which must not exist yet, from the staged orders and lines."""
+        headers = _as_headers(as_originals(orders, "order_id"))
+        rows = headers.join(_contents(lines), "order_id", "full")
+        self._write(rows.withColumn("before", F.lit(None).cast(_SALE)))
+
+    def merge(self, updates: DataFrame) -> None:
+        """Apply a batch of staged updates, and refresh the days that orders came to or left."""
+        stored = {name: F.col(f"replaced.{name}") for name in ("under", "contents")}
+        changed = superseding(self.orders, updates).withColumns(stored)
+        self._write(_as_headers(changed.withColumn("before", _sale())))
+
+    def add_originals(self, orders: DataFrame) -> None:
+        """Count those of the staged orders that no header has come for yet."""
+        stored = self.orders.read(keys=orders).select("order_id", "has_header", "under", "contents")
+        joined = as_originals(orders, "order_id").join(stored, "order_id", "left")
+        self._write(_as_headers(joined.where(F.isnull("has_header")).withColumn("before", _sale())))
+
+    def add_lines(self, new_lines: DataFrame, all_lines: DataFrame) -> None:
+        """Value the orders of `new_lines` again from `all_lines`, so that copies count once."""
+        theirs = picked_by_key(all_lines, new_lines, "order_id")
+        fresh = scratch_table(_contents(theirs).withColumnRenamed("contents", "fresh"))
+        joined = fresh.join(self.orders.read(keys=fresh), "order_id", "left")
+        changed = joined.where(~F.col("fresh").eqNullSafe(F.col("contents")))
+        self._write(changed.withColumns({"before": _sale(), "contents": F.col("fresh")}))
+
+    def _write(self, orders: DataFrame) -> None:
         self.catch_up()
-
-    def merge(self, updates: DataFrame, contents: DataFrame) -> None:
-        """Apply a batch of staged updates, and refresh the days that orders came to or left.
-
-        `contents` comes from `contents_for`, for this batch or for the whole feed.
-        """
-        self.catch_up()
-        changed = superseding(self.orders, updates)
-        changed = changed.withColumn("replaced_sale", F.col("replaced.sale"))
-        self.orders.upsert(_with_sale(changed, contents))
+        self.orders.upsert(orders)
         self.catch_up()
 
     def catch_up(self) -> None:
@@ -144,13 +156,18 @@ def incremental_sales_daily(
     count once.
     """
     shop = Staged(spark, source_dir)
-    sales = DailySales(spark, target or trial_folder(spark))
-    if sales.is_started():
-        sales.catch_up()
-    else:
-        sales.start(shop.orders, shop.lines)
     updates = shop.order_updates
-    contents = contents_for(updates, shop.lines)
+    sales = DailySales(spark, target or trial_folder(spark))
+    intake = Intake(spark, source_dir, sales.orders)
+    with intake.new_rows(staging.ORDERS) as orders, intake.new_rows(staging.ORDER_LINES) as lines:
+        if not sales.orders.exists():
+            sales.start(orders, lines)
+        else:
+            if orders is not None:
+                sales.add_originals(orders)
+            if lines is not None:
+                sales.add_lines(lines, shop.lines)
     for batch in in_batches(updates, batches):
-        sales.merge(batch, contents)
+        sales.merge(batch)
+    sales.catch_up()
     return sales.read()
