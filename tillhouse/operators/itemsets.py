@@ -24,10 +24,13 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 
     `a`, the rarer item, and `b` are structs of an item's `name` and its number of `holders`.
     """
+    listed, sat_out, large = _split_members(baskets, min_baskets)
+    counted = scratch_table(_pairs_in(listed).groupBy("a", "b").count())
+    missed = _missed_pairs(counted.drop("count"), sat_out, large).withColumn("count", F.lit(1))
     pairs = (
-        _pair_occurrences(baskets, min_baskets)
+        stack([counted, missed])
         .groupBy("a", "b")
-        .agg(F.count("*").alias("together"))
+        .agg(F.sum("count").alias("together"))
         .where(F.col("together") >= min_baskets)
     )
     return baskets.describe(baskets.describe(pairs, "a"), "b")
@@ -42,19 +45,15 @@ def frequent_sets(baskets: Baskets, min_baskets: int, min_items: int = 2) -> Dat
     """
     if min_items < 2:
         raise ValueError(f"A set has at least two items, not {min_items}")
-    candidates = _pair_occurrences(baskets, min_baskets).select(
-        "basket", F.array("a").alias("stem"), F.col("b").alias("last")
-    )
+    listed, sat_out, large = _split_members(baskets, min_baskets)
+    found = scratch_table(_pairs_in(listed))
+    pairs = stack([found, _missed_pairs(found.select("a", "b").distinct(), sat_out, large)])
+    candidates = pairs.select("basket", F.array("a").alias("stem"), F.col("b").alias("last"))
     levels = []
     while not levels or not levels[-1].isEmpty():
         frequent = scratch_table(with_count(candidates, ["stem", "last"], "together", min_baskets))
         levels.append(frequent)
-        siblings = frequent.select("basket", "stem", F.col("last").alias("next"))
-        candidates = (
-            frequent.join(siblings, ["basket", "stem"])
-            .where(F.col("last") < F.col("next"))
-            .select("basket", _whole_set().alias("stem"), F.col("next").alias("last"))
-        )
+        candidates = _extended(frequent)
     sets = stack(levels).select(_whole_set().alias("items"), "together")
     wanted = sets.where(F.size("items") >= min_items).distinct()
     # Each list below is as long as its set.
@@ -70,12 +69,24 @@ def _whole_set() -> Column:
     return F.concat("stem", F.array("last"))
 
 
+def _extended(frequent: DataFrame) -> DataFrame:
+    """The sets of one more item, from those of a basket that have the same stem."""
+    families = frequent.select(F.struct("basket", "stem").alias("family"), "last")
+    siblings = with_count(families, ["family"], "size", at_least=2)
+    return (
+        tiled_join(siblings, siblings.withColumnRenamed("last", "next"), "family", "size")
+        .where(F.col("last") < F.col("next"))
+        .select("family.*", "last", "next")
+        .select("basket", _whole_set().alias("stem"), F.col("next").alias("last"))
+    )
+
+
 def _as_side(members: DataFrame, side: str) -> DataFrame:
     return members.withColumnRenamed("item", side)
 
 
-def _pair_occurrences(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """Every (`basket`, `a`, `b`) of each pair that shares `min_baskets`, and some of rarer pairs.
+def _split_members(baskets: Baskets, min_baskets: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members whose pairs are listed, those that sit out, and all those of large baskets.
 
     This is prefix filtering. Of the baskets that hold a frequent pair, the smallest cannot be
     among the `min_baskets - 1` largest of either item. Each item therefore sits those out while
@@ -87,12 +98,19 @@ def _pair_occurrences(baskets: Baskets, min_baskets: int) -> DataFrame:
     largest = top(large, min_baskets - 1, ["item"], [F.desc("size"), "basket"])
     sat_out = largest.select("basket", "item")
     listed = stack([members.where(~is_large), large.join(sat_out, ["basket", "item"], "anti")])
+    return listed, sat_out, large
+
+
+def _pairs_in(members: DataFrame) -> DataFrame:
+    met = tiled_join(_as_side(members, "a"), _as_side(members, "b"), "basket", "size")
+    return met.where(F.col("a") < F.col("b")).select("basket", "a", "b")
+
 
-    met = tiled_join(_as_side(listed, "a"), _as_side(listed, "b"), "basket", "size")
-    found = scratch_table(met.where(F.col("a") < F.col("b")).select("basket", "a", "b"))
+def _missed_pairs(pairs: DataFrame, sat_out: DataFrame, large: DataFrame) -> DataFrame:
+    """Each further `basket` that holds one of the distinct `pairs`, as one of its items sat out."""
 
     def missed(absent: str, other: str) -> DataFrame:
-        possible = lookup(found.drop("basket"), _as_side(sat_out, absent), absent, "inner")
+        possible = lookup(pairs, _as_side(sat_out, absent), absent, "inner")
         return possible.join(_as_side(large, other), ["basket", other], "semi")
 
-    return stack([found, stack([missed("a", "b"), missed("b", "a")]).distinct()])
+    return stack([missed("a", "b"), missed("b", "a")]).distinct()

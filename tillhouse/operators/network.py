@@ -40,9 +40,10 @@ def count_neighbours(baskets: Baskets) -> DataFrame:
     met_in_huge = F.arrays_overlap("circle", "other_circle").eqNullSafe(True)
     met = (
         tiled_join(rest, others, "basket", "size")
-        .where((F.col("item") != F.col("other")) & ~met_in_huge)
+        .where((F.col("item") < F.col("other")) & ~met_in_huge)
         .select("item", "other")
         .distinct()
+        .select(F.explode(F.array("item", "other")).alias("item"))
     )
     counts = [met.withColumn("met", F.lit(1)), lookup(circles, _reach(circles), "circle")]
     return stack(counts).groupBy("item").agg(F.sum("met").alias("neighbours"))
@@ -82,6 +83,8 @@ def page_rank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
         sums = _measure(state, damping)
         if sums.error is None or sums.error <= tolerance / (1 + tolerance):
             return state.select("item", "score")
+        if not math.isfinite(sums.error):
+            raise ArithmeticError(f"PageRank broke down before it was within {tolerance}")
         memory, last_norm = sums.norm / last_norm, sums.norm
         stride = sums.norm / (sums.curvature - memory * sums.norm / stride)
         direction = F.col("residual") + memory * F.col("direction")
