@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import datetime, time
+from functools import partial
 from itertools import islice
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -13,8 +15,8 @@ import pyarrow as pa
 import pytest
 
 from tests.awkward import awkward_sources
-from tests.compare import assert_as_defined, defined_rows
-from tests.rows import clean_sources, line, order, write_sources
+from tests.compare import assert_as_defined, defined_rows, keyed
+from tests.rows import clean_sources, line, order, product, write_sources
 from tillhouse.jobs import JOBS
 from tillhouse.learning import buyers, forecast, recommendations
 from tillhouse.session import side_by_side
@@ -49,9 +51,14 @@ def run_models(spark, source_dir_of):
     return dict(zip(MODELS, side_by_side(spark, run, MODELS)))
 
 
+@pytest.fixture(scope="module", params=["small_dir", "large_dir"])
+def sample_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def learned(spark, large_dir):
-    return run_models(spark, lambda _: large_dir)
+def learned(spark, sample_dir):
+    return run_models(spark, lambda _: sample_dir)
 
 
 @pytest.fixture(scope="module")
@@ -146,8 +153,8 @@ def test_buyers_are_nearest_to_their_own_cluster(learned, on_awkward_rows):
         assert (distances_to_means(rows)[0].idxmin(axis=1) == rows.cluster).mean() >= 0.95
 
 
-def test_recommendations_are_bought_more_often_than_best_sellers(learned, large_dir):
-    history, future = purchases(large_dir)
+def test_recommendations_are_bought_more_often_than_best_sellers(learned, sample_dir):
+    history, future = purchases(sample_dir)
     owners = Counter(product for owned in history.values() for product in owned)
     chart = sorted(owners, key=lambda product: (-owners[product], product))
     by_chart = 0
@@ -171,6 +178,38 @@ def test_every_buyer_gets_ten_new_products_unless_they_run_out(on_awkward_rows,
         assert set(picks.product_id) <= sold - owned
 
 
+@pytest.mark.parametrize("min_orders", [1, 2])
+def test_recommendations_are_the_best_under_all_rules(shop, min_orders):
+    chance, names = Random(2), [f"p{n:02}" for n in range(30)]
+    sizes = {(f"o{n}", f"c{n % 25}"): 1 + n % 25 // 2 for n in range(99)}
+    baskets = {ids: set(chance.sample(names, size)) for ids, size in sizes.items()}
+    owned = defaultdict(set)
+    for (_, buyer), basket in baskets.items():
+        owned[buyer] |= basket
+    owners = Counter(name for products in owned.values() for name in products)
+    sold = set(owners)
+    together = Counter((a, b) for basket in baskets.values() for a in basket for b in basket)
+
+    def standing(buyer, name):
+        rules = ((together[given, name], together[given, given]) for given in owned[buyer])
+        best = max((both / held for both, held in rules if both >= min_orders), default=0)
+        return -(owners[name] / len(owned) + best), -owners[name], name
+
+    found = recommendations.recommend(
+        shop.orders(*(order(*ids) for ids in baskets)),
+        shop.lines(*(line(ids[0], product_id=name) for ids in baskets for name in baskets[ids])),
+        shop.products(*map(product, names)),
+        recommendations.CUT_OFF,
+        count=2,
+        min_orders=min_orders,
+    )
+    assert keyed(found, ("customer_id", "rank"), "product_id") == {
+        (buyer, rank): name
+        for buyer in owned
+        for rank, name in zip((1, 2), sorted(sold - owned[buyer], key=partial(standing, buyer)))
+    }
+
+
 @pytest.mark.parametrize("name", OUTCOMES)
 def test_what_is_not_learned_is_exact(on_awkward_rows, awkward_dir, name):
     known = on_awkward_rows[name].drop(columns=MODELS[name][1])

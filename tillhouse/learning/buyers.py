@@ -1,7 +1,8 @@
 """What each buyer will do next: whether they will order again, and for how much.
 
 Both models learn from snapshots. A snapshot describes a buyer as of an earlier date, together
-with what they did in the days that followed; the last one ends at the cut-off.
+with what they did in the days that followed. They go back from the cut-off, one horizon at a time,
+to the buyer's first order.
 """
 
 from __future__ import annotations
@@ -17,14 +18,12 @@ from tillhouse.functions.money import sum_in_usd
 from tillhouse.learning.linear import STABLE_DECIMALS, fit_probability, fit_rate
 from tillhouse.models.orders import each_order, has_buyer, placed_before, purchases
 from tillhouse.models.staging import Staged
+from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 from tillhouse.shop import CHURN_AFTER_DAYS
 
 CUT_OFF = date(2024, 7, 1)
 
-# With a horizon of 90 days, the training snapshots cover one year, and so every season.
-_TRAINING_SNAPSHOTS = 4
-
 # A buyer's own orders outweigh the shop's average order value once there are more than this.
 _PRIOR_ORDERS = 5
 
@@ -37,13 +36,16 @@ def _snapshots(
     orders: DataFrame, cut_off: date, horizon: int, extra: Sequence[Column] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The training snapshots, and the snapshot at the cut-off, with the `extra` aggregates."""
-    steps = F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_SNAPSHOTS)))
     before = F.col("days_before")
+    dated = orders.withColumn("days_before", days_between("placed_at", on_date(cut_off)))
+    earliest = F.floor((F.max(before) - 1) / horizon).cast("int").alias("last_step")
+    buyers = dated.groupBy("customer_id").agg(earliest).where(F.col("last_step") >= 0)
+    # An order is in every snapshot after it, and in the outcome of the one before it.
+    last_step = F.least("last_step", F.ceil(before / horizon).cast("int"))
     snapshots = materialize(
-        orders.withColumn("step", steps)
-        .withColumn("days_before", days_between("placed_at", on_date(cut_off)))
+        lookup(dated.where(before > -horizon), buyers, "customer_id", "inner")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
         .withColumn("days_before", before - F.col("step") * horizon)
-        .where(before > -horizon)
         .groupBy("customer_id", "step")
         .agg(
             F.count_if(_is_past()).alias("orders"),
@@ -53,7 +55,6 @@ def _snapshots(
             F.count_if(~_is_past()).alias("later_orders"),
             *extra,
         )
-        .where(F.col("orders") > 0)
     )
     return snapshots.where(F.col("step") > 0), snapshots.where(F.col("step") == 0)
 

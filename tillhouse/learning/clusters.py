@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -20,8 +21,11 @@ from tillhouse.shop import REPORTING_DATE
 
 _TRAITS = ("recency_days", "frequency", "revenue_usd")
 
-# K-means runs on a grid with this many cells per standard deviation. A cell stands for the mean of
-# its buyers and weighs as much as they do. The grid stays the same size as buyers are added.
+# K-means has settled once no centre moves further than this, in standard deviations.
+_TOLERANCE = 0.005
+
+# It starts from the centres of a grid with this many cells per standard deviation, which leaves
+# few passes to make over the buyers themselves. A cell weighs as much as its buyers do.
 _CELLS_PER_UNIT = 25
 _GRID_PARTITIONS = 8
 
@@ -41,25 +45,40 @@ def _standardised(buyers: DataFrame) -> list[Column]:
     ]
 
 
-def _centres(
+def _mean(point: Sequence[Column]) -> Column:
+    return F.array(*(F.round(F.avg(axis), STABLE_DECIMALS) for axis in point))
+
+
+def _starting_centres(
     buyers: DataFrame, point: Sequence[Column], clusters: int, seed: int
 ) -> list[list[float]]:
     cell = F.array(*(F.floor(axis * _CELLS_PER_UNIT) for axis in point))
-    mean = F.array(*(F.round(F.avg(axis), STABLE_DECIMALS) for axis in point))
     # The starting centres are drawn partition by partition, so the layout is made repeatable.
     grid = materialize(
         buyers.groupBy(cell.alias("cell"))
-        .agg(F.count("*").alias("count"), mean.alias("mean"))
+        .agg(F.count("*").alias("count"), _mean(point).alias("mean"))
         .repartition(_GRID_PARTITIONS, "cell")
         .sortWithinPartitions("cell")
         .withColumn("features", array_to_vector("mean"))
     )
     if len(few := grid.take(clusters + 1)) <= clusters:
         return sorted(cell["mean"] for cell in few) or [[0.0] * len(point)]
-    learner = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=0.005)
+    learner = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=_TOLERANCE)
     return sorted(c.round(STABLE_DECIMALS).tolist() for c in learner.fit(grid).clusterCenters())
 
 
+def _settled_centres(
+    buyers: DataFrame, point: Sequence[Column], centres: list[list[float]]
+) -> list[list[float]]:
+    """Lloyd's algorithm on every buyer's own point. A centre left without buyers is dropped."""
+    while True:
+        means = dict(buyers.groupBy(_nearest(point, centres)).agg(_mean(point)).collect())
+        moved = max((math.dist(centres[n], mean) for n, mean in means.items()), default=0)
+        centres = sorted(means.values()) or centres
+        if moved <= _TOLERANCE:
+            return centres
+
+
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
     def distance(centre: Sequence[float]) -> Column:
         return sum((axis - value) ** 2 for axis, value in zip(point, centre))
@@ -85,7 +104,8 @@ def cluster_buyers(
         )
     )
     point = _standardised(buyers)
-    return buyers.withColumn("cluster", _nearest(point, _centres(buyers, point, clusters, seed)))
+    centres = _settled_centres(buyers, point, _starting_centres(buyers, point, clusters, seed))
+    return buyers.withColumn("cluster", _nearest(point, centres))
 
 
 def customer_behaviour_clusters(

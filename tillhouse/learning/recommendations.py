@@ -1,9 +1,12 @@
 """Products to recommend to each buyer, from what goes with the products they already have.
 
-A product's score for a buyer is the share of all buyers who have it, plus the confidence of each
-association rule that leads to it from one of the buyer's products. The best scores are found
-exactly without scoring the whole catalogue: a product that no rule leads to can only make the
-list by being among the most popular ones that the buyer lacks.
+A product's score for a buyer is the share of all buyers who have it, plus the confidence of the
+strongest association rule that leads to it from one of the buyer's products.
+
+Every rule counts, yet few are looked at. A product's rules are ranked by the score they give, and
+cut into bands of doubling length. The first bands and the best sellers give each buyer a full list.
+A later band is opened only if its best rule would enter that list, which takes a buyer who already
+has most of what the first band offers.
 
 Along the way a product is known by its `place` in the chart of popularity, and a buyer by a
 number, since there are many candidates for each and their ids are long.
@@ -13,107 +16,133 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.models.orders import each_order, has_buyer, is_delivered, placed_before
 from tillhouse.models.staging import Staged
 from tillhouse.operators.baskets import number_baskets
-from tillhouse.operators.copies import join_distinct
 from tillhouse.operators.frames import as_rows, numbers_up_to, stack
 from tillhouse.operators.itemsets import frequent_pairs
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, tiled_join
 from tillhouse.operators.ordered import in_order, row_number, top
 from tillhouse.session import scratch_table
 
 CUT_OFF = date(2024, 10, 1)
 
-# What it takes for "baskets with this product also hold that one" to be more than chance.
-_RULE_MIN_BASKETS = 2
-_RULE_MIN_CONFIDENCE = 0.02
-
-# Confidences are whole millionths, so that they add up to the same score in any order.
-_CERTAIN = 1_000_000
+_OFFER = ["buyer", "place", "score"]
 
 
 def _history(orders: DataFrame, lines: DataFrame, cut_off: date) -> DataFrame:
     """One row per delivered order before the cut-off and product on it, with the buyer."""
     delivered = orders.where(is_delivered() & has_buyer() & placed_before(cut_off))
-    bought = lines.select("order_id", "product_id").dropna()
-    return join_distinct(bought, each_order(delivered, "customer_id"), "order_id", "inner")
+    bought = lines.select("order_id", "product_id").dropna().distinct()
+    return lookup(bought, each_order(delivered, "customer_id"), "order_id", "inner")
+
+
+def _chart(owned: DataFrame, n_buyers: int) -> DataFrame:
+    """Every product bought, with its share of buyers as `score` and its `place` by that."""
+    products = owned.groupBy("product_id").agg((F.count("*") / max(n_buyers, 1)).alias("score"))
+    ordered = in_order(products.withColumn("less", -F.col("score")), [], ["less", "product_id"])
+    return ordered.with_measures(place=row_number()).rows.select("product_id", "place", "score")
 
 
-def _chart(owned: DataFrame) -> DataFrame:
-    """Every product that was bought, with its `buyers` and its `place` by their number."""
-    products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    sortable = products.withColumns({"all": F.lit(True), "descending": F.negative("buyers")})
-    ordered = in_order(sortable, ["all"], ["descending", "product_id"])
-    return ordered.with_measures(place=row_number()).rows.select("product_id", "buyers", "place")
+def _standing() -> Column:
+    """Lower for a better product: by score, then by popularity."""
+    return F.struct((-F.col("score")).alias("less"), "place")
 
 
-def _rules(history: DataFrame, chart: DataFrame) -> DataFrame:
-    """For a `given` place, the `confidence` that one of its baskets holds another `place`."""
-    contents = lookup(history, chart, "product_id", "inner").select("order_id", "place")
+def _rules(history: DataFrame, chart: DataFrame, min_orders: int, first_band: int) -> DataFrame:
+    """The `score` that a `given` place lends another `place`, and that rule's `band`."""
+    contents = lookup(history, chart, "product_id", "inner")
+    baskets = number_baskets(contents.select("order_id", F.struct("place", "score")))
     both_ways = [
         {
-            "given": F.col(f"{given}.name"),
-            "place": F.col(f"{other}.name"),
-            "share": F.col("together") / F.col(f"{given}.holders"),
+            "given": F.col(f"{given}.name.place"),
+            "place": F.col(f"{other}.name.place"),
+            "score": F.col(f"{other}.name.score") + F.col("together") / F.col(f"{given}.holders"),
         }
         for given, other in (("a", "b"), ("b", "a"))
     ]
-    return (
-        frequent_pairs(number_baskets(contents), _RULE_MIN_BASKETS)
-        .select(as_rows(both_ways))
-        .where(F.col("share") >= _RULE_MIN_CONFIDENCE)
-        .select("given", "place", (F.col("share") * _CERTAIN).cast("bigint").alias("confidence"))
-    )
+    rules = frequent_pairs(baskets, min_orders).select(as_rows(both_ways))
+    ordered = in_order(rules.withColumn("less", -F.col("score")), ["given"], ["less", "place"])
+    band = F.greatest(F.ceil(F.log2(F.col("rank") / first_band)), F.lit(0)).alias("band")
+    return ordered.with_measures(rank=row_number()).rows.select("given", band, "place", "score")
 
 
-def _candidates(
-    buyers: DataFrame, owned: DataFrame, chart: DataFrame, rules: DataFrame, count: int
-) -> DataFrame:
-    """The places that may be among a `buyer`'s best `count`, with their `confidence` in all."""
-    listed = lookup(lookup(owned, chart, "product_id", "inner"), buyers, "customer_id", "inner")
-    has = scratch_table(listed.select("buyer", F.col("place").alias("given")))
-    depths = buyers.select("buyer", (F.col("products") + count).alias("depth"))
-    evidence = [
-        has.join(rules, "given"),
-        numbers_up_to(depths, "depth", "place"),
-        has.select("buyer", F.col("given").alias("place"), F.lit(True).alias("is_owned")),
-    ]
-    return (
-        stack(evidence)
+def _best(offers: DataFrame, has: DataFrame, count: int) -> DataFrame:
+    """The `count` best of the places offered to each buyer that they lack, with their `rank`."""
+    owned = has.select("buyer", F.col("given").alias("place"), F.lit(True).alias("is_owned"))
+    lacking = (
+        stack([offers, owned])
         .groupBy("buyer", "place")
-        .agg(sum_or_zero("confidence").alias("confidence"), F.count("is_owned").alias("owned"))
+        .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
+    return top(lacking.select(_OFFER), count, ["buyer"], [F.desc("score"), "place"])
+
+
+def _first_offers(has: DataFrame, chart: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """The first band of each of a buyer's products, and enough best sellers to fill their list."""
+    depths = has.groupBy("buyer").agg((F.count("*") + count).alias("depth"))
+    best_sellers = lookup(numbers_up_to(depths, "depth", "place"), chart, "place", "inner")
+    by_rule = lookup(has, rules.where(F.col("band") == 0), "given", "inner")
+    return stack([best_sellers, by_rule]).select(_OFFER)
+
+
+def _later_offers(has: DataFrame, rules: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The rules of later bands that beat the last entry, or `bar`, of a buyer's full list."""
+    later = rules.where(F.col("band") > 0).withColumn("key", F.struct("given", "band"))
+    bands = later.groupBy("given", "key").agg(
+        F.min(_standing()).alias("best"), F.count("*").alias("size")
+    )
+    bars = lists.where(F.col("rank") == count).select("buyer", _standing().alias("bar"))
+    within_reach = lookup(lookup(has, bars, "buyer", "inner"), bands, "given", "inner")
+    opened = within_reach.where(F.col("best") < F.col("bar")).select("buyer", "bar", "key", "size")
+    contents = lookup(later, bands.select("key", "size"), "key", "inner")
+    met = tiled_join(opened, contents, "key", "size")
+    return met.where(_standing() < F.col("bar")).select(_OFFER)
 
 
 def recommend(
-    orders: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date, count: int
+    orders: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    cut_off: date,
+    count: int,
+    min_orders: int,
 ) -> DataFrame:
-    """For each buyer, `count` catalogue products that they had not bought by the cut-off."""
+    """For each buyer, `count` catalogue products that they had not bought by the cut-off.
+
+    `min_orders` is the model's support: two products make a rule if that many orders hold both.
+    """
     history = scratch_table(_history(orders, lines, cut_off))
     listed = lookup(history, products.select("product_id"), "product_id", "semi")
     owned = scratch_table(listed.select("customer_id", "product_id").distinct())
-    chart = scratch_table(_chart(owned))
-    sizes = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
-    buyers = scratch_table(sizes.withColumn("buyer", F.monotonically_increasing_id()))
-
-    rules = scratch_table(_rules(history, chart))
-    candidates = _candidates(buyers, owned, chart, rules, count)
-    scored = candidates.join(chart.select("place", "buyers"), "place")
-    score = F.col("confidence") / _CERTAIN + F.col("buyers") / buyers.count()
-    best = top(scored, count, ["buyer"], [score.desc(), "place"]).select("buyer", "rank", "place")
-    named = best.join(buyers, "buyer").join(chart, "place")
+    buyers = scratch_table(
+        owned.select("customer_id").distinct().withColumn("buyer", F.monotonically_increasing_id())
+    )
+    chart = scratch_table(_chart(owned, buyers.count()))
+    numbered = lookup(lookup(owned, chart, "product_id", "inner"), buyers, "customer_id", "inner")
+    has = scratch_table(numbered.select("buyer", F.col("place").alias("given")))
+    rules = scratch_table(_rules(history, chart, min_orders, first_band=2 * count))
+
+    lists = scratch_table(_best(_first_offers(has, chart, rules, count), has, count))
+    best = _best(stack([lists, _later_offers(has, rules, lists, count)]), has, count)
+    named = lookup(best.join(buyers, "buyer"), chart.drop("score"), "place", "inner")
     return named.select("customer_id", "rank", "product_id")
 
 
 def product_recommendations(
-    spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF, count: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    cut_off: date = CUT_OFF,
+    count: int = 10,
+    min_orders: int = 2,
 ) -> DataFrame:
-    """Pick for each buyer the products they are most likely to want next."""
+    """Pick for each buyer the products they are most likely to want next.
+
+    With `min_orders` 1 a single shared order makes a rule too, which predicts a little worse.
+    """
     shop = Staged(spark, source_dir)
-    return recommend(shop.orders, shop.lines, shop.products, cut_off, count)
+    return recommend(shop.orders, shop.lines, shop.products, cut_off, count, min_orders)
