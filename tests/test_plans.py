@@ -7,27 +7,40 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.compare import assert_as_defined
-from tests.rows import customer, deliver, line, order
+from tests.compare import assert_as_defined, plan_of
+from tests.rows import at, customer, deliver, line, order, version
+from tillhouse.incremental.current_orders import CurrentOrders
+from tillhouse.incremental.daily_sales import DailySales
 from tillhouse.jobs import JOBS
+from tillhouse.learning import recommendations
 from tillhouse.models.intermediate import int_orders_enriched
+from tillhouse.models.marts import categorised_sales, order_facts
 from tillhouse.models.orders import order_values, valued_orders
 from tillhouse.models.staging import Staged
 from tillhouse.operators.frames import empty
-from tillhouse.operators.joins import lookup, with_key_in
+from tillhouse.operators.joins import lookup, picked_by_key, with_key_in
+from tillhouse.session import scratch_table
 from tillhouse.sources.declared import CUSTOMERS, ORDER_LINES, ORDERS
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan; once the rows have been collected, as it was finally run."""
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def shuffle_keys(rows: DataFrame) -> list[list[str]]:
     shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(rows))
     return [sorted(re.findall(r"(\w+)#", keys)) for keys in shuffles]
 
 
+def rows_made_by(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """A metric of each such operator in the plan that was run."""
+    pending, values = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == operator:
+            values.append(node.metrics().apply(metric).value())
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return values
+
+
 @pytest.fixture(scope="module")
 def quick_to_split(spark):
     """A session in which a few kilobytes make a hot partition, with Spark's own rules for it."""
@@ -53,10 +66,60 @@ def test_the_lines_are_not_read_for_a_view_that_needs_no_totals(spark, small_dir
     assert plan_of(enriched.select("order_id", "city")).count("FileScan") == scans - 1
 
 
-def test_valuing_orders_shuffles_each_table_once(spread_out, small_dir):
+def test_orders_meet_their_values_without_another_shuffle(spread_out, small_dir):
     shop = Staged(spread_out, small_dir)
     valued = valued_orders(shop.orders, shop.lines, "customer_id")
-    assert shuffle_keys(valued) == [["order_id"], ["order_id"]]
+    assert shuffle_keys(valued) == [["order_id"], *shuffle_keys(order_values(shop.lines))]
+
+
+def test_building_a_report_starts_no_job(spark, small_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "building")
+    JOBS["category_breakdown"](spark, small_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("building") == []
+
+
+def test_the_order_facts_read_the_lines_once(spread_out, small_dir):
+    shop = Staged(spread_out, small_dir)
+    facts = order_facts(categorised_sales(shop.orders, shop.lines), shop.customers)
+    assert len(re.findall(r"FileScan parquet \[[^]]*line_total", plan_of(facts))) == 1
+    assert len(shuffle_keys(facts)) == 7
+
+
+def test_updates_are_compared_with_earlier_updates_only(shop, tmp_path):
+    orders = CurrentOrders(shop.spark, str(tmp_path))
+    orders.add_originals(shop.orders(order("1")))
+    stored = orders.table.read(keys=shop.order_updates(version(order("1"), 1, "2024-04-01")))
+    assert re.search(r"PartitionFilters: \[.*\(part#\d+ = 1\)", plan_of(stored))
+    assert stored.isEmpty()
+
+
+def test_daily_totals_are_read_for_the_months_of_a_batch_only(shop, tmp_path):
+    sales = DailySales(shop.spark, str(tmp_path))
+    sales.start(shop.orders(order("1"), order("2", placed_at=at("2023-01-01"))), shop.lines())
+    march = sales.read().where("year(date) = 2024")
+    assert re.search(r"PartitionFilters: \[.*= 202403\)", plan_of(sales.sales.read(keys=march)))
+
+
+def test_a_table_is_thinned_before_it_is_shuffled_for_a_batch(spread_out):
+    picked = picked_by_key(spread_out.range(300_000), spread_out.range(0, 300_000, 100), "id")
+    assert len(picked.collect()) == 3000
+    assert max(rows_made_by(picked, "Exchange", "shuffleRecordsWritten")) <= 3010
+
+
+def test_two_huge_orders_do_not_multiply_the_recommender_s_rows(spread_out):
+    # Two buyers have all 600 products, so each product has 599 rules. 3,000 others have one each.
+    has = spread_out.range(4200).selectExpr(
+        "if(id < 1200, id DIV 600, id) AS buyer", "id % 600 + 1 AS given"
+    )
+    chart = spread_out.range(1, 601).selectExpr("id AS product_id", "id AS place", "1e-3 AS score")
+    history = has.toDF("order_id", "product_id")
+    rules = scratch_table(recommendations._rules(history, chart, min_orders=2, first_band=20))
+    first = recommendations._first_offers(has, chart, rules, 10)
+    later = recommendations._later_offers(has, rules, recommendations._best(first, has, 10), 10)
+    assert rules.count() == 600 * 599
+    assert first.count() + later.count() <= 31 * 4200
 
 
 def test_the_lines_of_a_hot_order_are_summed_before_they_meet(spread_out, awkward_dir):

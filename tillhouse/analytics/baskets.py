@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.models.orders import each_order, is_delivered
 from tillhouse.models.staging import Staged
 from tillhouse.operators.baskets import Baskets, number_baskets
-from tillhouse.operators.copies import join_distinct
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.network import count_neighbours, page_rank
 
 
@@ -17,7 +17,7 @@ def delivered_baskets(orders: DataFrame, lines: DataFrame) -> Baskets:
     """The products, known or not, on the lines of each delivered order."""
     bought = lines.select("order_id", "product_id").dropna()
     delivered = each_order(orders.where(is_delivered()))
-    return number_baskets(join_distinct(bought, delivered, "order_id", "inner"))
+    return number_baskets(lookup(bought.distinct(), delivered, "order_id", "inner"))
 
 
 def find_pairs(baskets: Baskets, min_orders: int) -> DataFrame:

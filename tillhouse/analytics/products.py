@@ -10,7 +10,6 @@ from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import amount, cents, from_usd, sum_in_usd, times
 from tillhouse.models.orders import each_order, is_cancelled, is_convertible, is_delivered, lines_of
 from tillhouse.models.staging import Staged
-from tillhouse.operators.copies import join_distinct
 from tillhouse.operators.frames import each_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import RunningSum, in_order, row_number, top
@@ -24,7 +23,7 @@ def price_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     product's price is unknown, or if its order has no currency with an exchange rate.
     """
     wanted = lines.select("order_line_id", "order_id", "product_id", "quantity", "unit_price")
-    ordered = join_distinct(wanted, each_order(orders, "currency"), "order_id", "left")
+    ordered = lookup(wanted.distinct(), each_order(orders, "currency"), "order_id")
     price = from_usd(cents("base_price_usd"))
     return lookup(ordered, products.select("product_id", "base_price_usd"), "product_id").select(
         "order_line_id",

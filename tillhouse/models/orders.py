@@ -3,8 +3,8 @@
 Repeated rows are exact copies, so it is enough to deduplicate the columns a job uses. A row that
 was sent a million times is thinned on the map side, before any shuffle.
 
-Orders and customers come out partitioned by their id, and lines by their order unless one order
-is hot. Grouping or joining by that id then needs no further shuffle.
+Orders, their values and customers come out partitioned by their id. Grouping or joining by that id
+then needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import or_zero
 from tillhouse.functions.dates import moment
 from tillhouse.functions.money import cents
-from tillhouse.operators.copies import colocate, join_distinct
+from tillhouse.operators.joins import lookup
 from tillhouse.shop import CURRENCIES
 
 
@@ -56,7 +56,7 @@ def _in_cents(lines: DataFrame, *columns: str) -> DataFrame:
 
 def lines_of(headers: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
     """Once per line of the distinct `headers`: its value as `cents`, `columns`, and its header."""
-    return join_distinct(_in_cents(lines, *columns), headers, "order_id", "inner")
+    return lookup(_in_cents(lines, *columns).distinct(), headers, "order_id", "inner")
 
 
 def each_payment(payments: DataFrame, *columns: Column | str) -> DataFrame:
@@ -72,7 +72,7 @@ def each_customer(customers: DataFrame, *columns: Column | str) -> DataFrame:
 def order_values(lines: DataFrame) -> DataFrame:
     """Per `order_id`, its number of `lines` and their `cents`, null if none has a total."""
     return (
-        colocate(_in_cents(lines), "order_id")
+        _in_cents(lines)
         .distinct()
         .groupBy("order_id")
         .agg(F.sum("cents").alias("cents"), F.count("*").alias("lines"))

@@ -13,7 +13,6 @@ from tillhouse.models.categories import CONTENT_COLUMNS
 from tillhouse.models.marts import categorised_sales, order_facts
 from tillhouse.models.orders import each_order, each_payment, is_delivered, order_values
 from tillhouse.models.staging import Staged
-from tillhouse.operators.copies import colocate
 from tillhouse.operators.frames import as_rows, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
@@ -64,7 +63,7 @@ def reconcile_payments(orders: DataFrame, lines: DataFrame, payments: DataFrame)
 def bridge_revenue(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Per currency, the steps from delivered revenue counted once to the revenue in the marts."""
     values = (
-        colocate(lines.where(F.col("order_id").isNotNull()), "order_id")
+        lines.where(F.col("order_id").isNotNull())
         .groupBy("order_line_id", "order_id", cents("line_total").alias("cents"))
         .count()
         .groupBy("order_id")
