@@ -7,12 +7,10 @@ import pytest
 from tests.compare import defined_rows, keyed, records
 from tillhouse.analytics import sketches
 
-pytestmark = pytest.mark.parametrize("sources", ["awkward_dir", "large_dir", "empty_dir"])
 
-
-@pytest.fixture
-def source_dir(request, sources):
-    return request.getfixturevalue(sources)
+@pytest.fixture(params=["awkward_dir", "large_dir", "empty_dir"])
+def source_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 def test_active_buyers_are_within_five_percent(spark, source_dir):
@@ -49,3 +47,11 @@ def test_no_best_seller_is_missed(spread_out, source_dir):
         assert row["total_lines"] == total
         assert lines[row["product_id"]] >= 0.004 * total
         assert abs(row["estimated_lines"] - lines[row["product_id"]]) <= 0.001 * total
+
+
+def test_best_sellers_stand_out_when_the_sketch_overflows(spread_out):
+    # Three products have 1% of the rows each. The other 388,000 have one row, for 14,000 counters.
+    product = "CAST(if(id % 100 < 3, id % 100, id + 100) AS STRING) AS product_id"
+    lines = spread_out.range(400_000, numPartitions=4).selectExpr(product)
+    found = keyed(sketches.estimate_best_sellers(lines, 0.005), "product_id", "estimated_lines")
+    assert found == pytest.approx({"0": 4000, "1": 4000, "2": 4000}, abs=400_000 * 0.005 / 20)
