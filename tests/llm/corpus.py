@@ -35,7 +35,7 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame, *outputs: str) -> DataFrame:
-    """Add a column with the value 'mine' for each working name, each of `outputs` and an odd name."""
+    """Add the value 'mine' under each working name, each of `outputs` and an odd name."""
     return rows.withColumns(dict.fromkeys([*CLASHING, "a.b c", *outputs], F.lit("mine")))
 
 

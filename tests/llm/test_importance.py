@@ -18,7 +18,14 @@ from tests.llm.corpus import (
     table,
     with_clashes,
 )
-from tillhouse.llm.importance import N_BUCKETS, fit, log_weight, ngram_counts, resample, with_quality
+from tillhouse.llm.importance import (
+    N_BUCKETS,
+    fit,
+    log_weight,
+    ngram_counts,
+    resample,
+    with_quality,
+)
 
 
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spread_out):
@@ -27,7 +34,8 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spread_out):
     sizes = [chance.randint(20, 200) for _ in is_good]
     texts = [prose(chance, n) if good else junk(chance, n, n) for n, good in zip(sizes, is_good)]
     labels = table(spread_out, [(n, int(is_good[n]), 0) for n in range(200)], LABELS)
-    kept = keyed(with_quality(numbered(spread_out, texts), labels, max_examples=100), "doc_id", "kept")
+    judged = with_quality(numbered(spread_out, texts), labels, max_examples=100)
+    kept = keyed(judged, "doc_id", "kept")
     assert sum(kept[n] == is_good[n] for n in range(200, 600)) >= 396
 
 

@@ -50,7 +50,7 @@ def related_texts() -> list[str | None]:
     for _ in range(15):
         chain.append(edited(chance, chain[-1], 1))
     quoting = [f"{passage} {prose(chance, n)}" for n in range(1, 40, 3)]
-    # At three words to a shingle, these have 8 to 11 shingles, and 9 of 10 is exactly the threshold.
+    # These have 8 to 11 shingles of three words, and 9 of 10 is exactly the threshold.
     nested = [" ".join("abcdefghijklm"[:length]) for length in range(10, 14)]
     tiny = [None, "", " \n", "Hi", "hi", "hi there", "HI\tthere ", "É", "é", "ho " * 40, "ho " * 9]
     texts = [*cloud, *chain, *quoting, *nested, *tiny, long, edited(chance, long, 200), *cloud[:3]]

@@ -97,7 +97,7 @@ def test_the_plan_does_not_depend_on_the_order_of_rows(spark, mix):
 
 def test_odd_rows_and_weights(spark):
     long = "word " * 100_000
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, long, "y"), (3, "d", "unlisted")]
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, long, "y"), (3, "d", "w")]
     weights = table(spark, [("x", 1.0), ("x", 9.0), ("y", 1.0), ("y", None), ("z", 5.0)], WEIGHTS)
     found = records(plan_mix(table(spark, rows, SOURCED), weights).usage(), "doc_id")
     assert [row["taken"] for row in found] == [6, 6, 100_006 - 15, 0, 3]
