@@ -49,6 +49,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each run of equal values starts and ends."""
+    return pairwise([*np.flatnonzero(changes(values)), len(values)])
+
+
 def to_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binary values laid end to end, and their offsets."""
     values = values.cast(pa.large_binary())
@@ -66,7 +71,7 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Whole texts in order, a few megabytes at a time, with nulls as empty texts."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    for first, end in pairwise([*np.flatnonzero(changes(starts // _SLICE_BYTES)), len(texts)]):
+    for first, end in runs(starts // _SLICE_BYTES):
         yield texts[first:end].fill_null("")
 
 

@@ -35,7 +35,7 @@ def line_hashes(text: Column | str) -> Column:
 def boilerplate_lines(
     docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """The `line` hashes that are on over `max_share` of a `site`'s pages, and on `min_pages` or more.
+    """The `line` hashes on over `max_share` of a `site`'s pages, and on at least `min_pages`.
 
     The second bound keeps a small site from losing lines that it has only once or twice. `n_pages`
     counts the pages with the line, however often each has it, and `share` is their part of all.

@@ -2,8 +2,8 @@
 
 Two generative models over hashed n-grams are fitted, one to text of the wanted kind and one to the
 raw corpus. A document's importance weight is the ratio of its likelihoods under the two, and taking
-the k largest log weights after adding Gumbel noise samples k documents by weight without replacement
-(Xie et al., "Data selection for language models via importance resampling", 2023).
+the k largest log weights after adding Gumbel noise samples k documents by weight without
+replacement (Xie et al., "Data selection for language models via importance resampling", 2023).
 
 Besides words and word pairs, the n-grams cover the shapes of words. Those tell shouting, symbol
 litter and stuttering from prose even where the words themselves have never been seen.
@@ -34,7 +34,7 @@ MAX_EXAMPLES = 100_000
 # bucket with little evidence favours neither.
 _PRIOR_COUNT = 20
 
-# A word's first and last byte count towards its shape as they are, but all letters and digits alike.
+# What a word's first or last byte adds to its shape: itself, unless it is of a letter or digit.
 _EDGE_SHAPES = np.array([0 if b > 127 or chr(b).isalnum() else b for b in range(256)], np.uint64)
 
 
@@ -145,7 +145,7 @@ def resample(
 def with_quality(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0
 ) -> DataFrame:
-    """`resample` the documents towards those that `labels` calls clean: `quality` 1 and not `toxic`.
+    """`resample` the documents towards those labelled clean: `quality` 1 and not `toxic`.
 
     The target model is fitted on a random sample of up to `max_examples` of them, whose ids are
     broadcast; the raw model covers all documents. At least the share that is clean among the
@@ -154,7 +154,8 @@ def with_quality(
     select for, and every document with words is kept.
     """
     is_clean = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    verdicts = labels.dropna(subset="quality").groupBy("doc_id").agg(F.every(is_clean).alias("clean"))
+    by_document = labels.dropna(subset="quality").groupBy("doc_id")
+    verdicts = by_document.agg(F.every(is_clean).alias("clean"))
     with workspace(docs.sparkSession) as store:
         labelled = store(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
         clean_share = labelled.agg(F.avg(F.col("clean").cast("double"))).first()[0] or 0.0

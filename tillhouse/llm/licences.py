@@ -116,7 +116,7 @@ def _postings(templates: list[dict], rarity: Mapping[str, float], rank: int) ->
 
 
 def _matches(tokens: Column, templates: list[dict], rarity: Mapping[str, float]) -> Column:
-    """A vote is one number for a start and a notice, which lets Spark intersect votes by hashing."""
+    """A vote is one number for a start and a notice, so Spark intersects votes by hashing."""
     rarest, second = (_postings(templates, rarity, rank) for rank in (0, 1))
     indexed, n_notices = sorted({*rarest, *second}), len(templates)
 

@@ -1,8 +1,8 @@
 """Mixing sources to target weights, as shards of fixed-length blocks of words.
 
 Each source's documents are laid end to end and cut into blocks. Every output shard draws how many
-of its slots each source fills, and a source fills its slots with blocks in a pseudorandom order that
-is new for each pass over it. The blocks are then joined to their slots by number.
+of its slots each source fills, and a source fills its slots with blocks in a pseudorandom order
+that is new for each pass over it. The blocks are then joined to their slots by number.
 
 Shards draw in runs, each from its own share of every source's quota. So runs are independent tasks,
 a single shard varies as a multinomial draw does, and the whole mix still meets each target to the
@@ -42,7 +42,8 @@ class Recipe:
     """How much to take, and in what units.
 
     The mix has `budget` times the words of all documents, or fewer if no source could be read more
-    than `max_epochs` times. A block has `block_words` words, and a shard about `shard_blocks` blocks.
+    than `max_epochs` times. A block has `block_words` words, and a shard about `shard_blocks`
+    blocks.
     """
 
     budget: float = 1.0
@@ -63,8 +64,9 @@ class Mix:
     """A planned mix of `docs`. Make one with `plan_mix`.
 
     `targets` has each `source` with its `source_size` and `target` in words. `slots` says which
-    `block` of a source fills each `shard` and `slot`, in which `epoch`, and with what `length`. Only
-    a source's last block, and the last that is taken from it, can be shorter than the recipe says.
+    `block` of a source fills each `shard` and `slot`, in which `epoch`, and with what `length`.
+    Only a source's last block, and the last that is taken from it, can be shorter than the recipe
+    says.
     """
 
     docs: DataFrame
@@ -77,11 +79,10 @@ class Mix:
         """Each row without its text, with its `size`, `source_size`, `target` and words `taken`."""
         taken = self._pieces().groupBy(_DOCUMENT).agg(F.sum("n_words").alias("taken"))
         rows = lookup(self.layout, taken, _DOCUMENT, nulls_match=True)
-        rows = lookup(rows, self.targets, "source", nulls_match=True)
+        rows = lookup(rows, self.targets, "source", nulls_match=True).withColumn("text", F.lit(""))
         figures = {name: F.col(name) for name in ("size", "source_size", "target")}
-        return taken_back(
-            rows.withColumn("text", F.lit(None)), self.docs, _WORKED_ON, **figures, taken=or_zero("taken")
-        ).drop("text")
+        used = taken_back(rows, self.docs, _WORKED_ON, **figures, taken=or_zero("taken"))
+        return used.drop("text")
 
     def documents(self) -> DataFrame:
         """A row for each `epoch` that takes from a document, with the words it takes as `text`."""
@@ -97,7 +98,7 @@ class Mix:
         return taken_back(cut, self.docs, _WORKED_ON, epoch=F.col("epoch"))
 
     def blocks(self) -> DataFrame:
-        """Each `shard` and `slot` with its `source`, and in `parts` each `doc_id` and `text` it holds."""
+        """Each `shard` and `slot` with its `source`, and its `parts` as `doc_id` and `text`."""
         piece = F.struct("shard", "slot", "first_word", "n_words")
         by_document = self._pieces().groupBy(*_DOCUMENT, "doc_id", "digest")
         cut = self._with_texts(by_document.agg(F.collect_list(piece).alias("pieces"))).select(
@@ -110,7 +111,8 @@ class Mix:
 
     def _pieces(self) -> DataFrame:
         """The `n_words` from `first_word` on that a slot takes from a document."""
-        start, end, length = F.col("offset"), F.col("offset") + F.col("size"), self.recipe.block_words
+        length = self.recipe.block_words
+        start, end = F.col("offset"), F.col("offset") + F.col("size")
         spanned = F.explode(F.sequence(quotient(start, length), quotient(end - 1, length)))
         placed = self.layout.where("size > 0").withColumn("block", spanned)
         first = F.greatest(start, F.col("block") * length)
@@ -174,7 +176,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 def _laid_end_to_end(sized: DataFrame, seed: int) -> DataFrame:
     """Add the `offset` of each document with words in its source, which is in a shuffled order."""
     lots = sized.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "digest"))
-    ends = in_order(lots, ["source"], ["lot", "doc_id"]).with_measures(end=RunningSum(F.col("size")))
+    ordered = in_order(lots, ["source"], ["lot", "doc_id"])
+    ends = ordered.with_measures(end=RunningSum(F.col("size")))
     offset = F.when(F.col("size") > 0, F.col("end") - F.col("size"))
     return ends.rows.select(*sized.columns, offset.alias("offset"))
 
@@ -212,7 +215,8 @@ def _slots(targets: DataFrame, recipe: Recipe) -> DataFrame:
 
     draw = F.col("draw") - 1
     epoch, place = quotient(draw, n_blocks), draw % n_blocks
-    # A source's draws are spaced evenly over the runs, from a random start so that small ones spread.
+    left_in_epoch = F.least(size, quota - epoch * size) - place * length
+    # A source's draws are spaced evenly over the runs, from a random start to spread small ones.
     progress = (draw + uniform(F.lit(seed), "source")) / F.col("n_draws")
     draws = numbers_up_to(quotas, "n_draws", "draw").select(
         F.floor(progress * n_runs).alias("run"),
@@ -221,7 +225,7 @@ def _slots(targets: DataFrame, recipe: Recipe) -> DataFrame:
         place.alias("place"),
         quotient(size, length).alias("n_full"),
         F.xxhash64(F.lit(seed), "source", epoch).alias("key"),
-        F.least(F.lit(length), F.least(size, quota - epoch * size) - place * length).alias("length"),
+        F.least(F.lit(length), left_in_epoch).alias("length"),
     )
     return draws.groupBy("run").applyInArrow(
         lambda run: fill_shards(run, shards_per_run, seed), SLOT_SCHEMA

@@ -1,14 +1,14 @@
 """Rules that reject junk text, with cutoffs that provably spare most good documents.
 
-Two base rules are fixed. The others each compare one signal with a cutoff that is chosen per stratum
-from labelled documents, so that with the stated confidence they together reject no more than a
-given share of the good documents, in every stratum at once.
+Two base rules are fixed. The others each compare one signal with a cutoff that is chosen per
+stratum from labelled documents, so that with the stated confidence they together reject no more
+than a given share of the good documents, in every stratum at once.
 
 The guarantee is a distribution-free tolerance region (Tukey, "Non-parametric estimation II", 1947).
 If the rules together cut no deeper than the m most extreme of n good examples, then the chance that
-they reject over a share `a` of all good documents is at most P(Binomial(n, a) < m). So m is taken as
-large as that exact bound allows, and is shared out among the rules. That corrects for testing many
-rules and cutoffs; a Bonferroni correction covers the strata.
+they reject over a share `a` of all good documents is at most P(Binomial(n, a) < m). So m is taken
+as large as that exact bound allows, and is shared out among the rules. That corrects for testing
+many rules and cutoffs; a Bonferroni correction covers the strata.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import or_zero
 from tillhouse.llm.expressions import (
     WORD,
     bind,
@@ -66,11 +65,11 @@ _LEVELS = 1000
 def with_counts(docs: DataFrame) -> DataFrame:
     """Add the `COUNTS` of each whole text, all 0 for a null one, and `base_failed`.
 
-    `word_chars` counts the code points in words, `n_symbols` those among `#*$%&|<>` and `n_capitals`
-    the upper-case letters. `n_lines` counts the lines with a word, and `n_dup_lines` those of them
-    that equal an earlier line. `n_repeat_words` counts the words in a run of eight that occurs twice
-    or more, and `n_stutters` the words that equal the one before. A text fails the base rules if it
-    has under 20 words, or if over 30% of them are in repeated runs.
+    `word_chars` counts the code points in words, `n_symbols` those among `#*$%&|<>` and
+    `n_capitals` the upper-case letters. `n_lines` counts the lines with a word, and `n_dup_lines`
+    those of them that equal an earlier line. `n_repeat_words` counts the words in a run of eight
+    that occurs twice or more, and `n_stutters` the words that equal the one before. A text fails
+    the base rules if it has under 20 words, or if over 30% of them are in repeated runs.
     """
     text = or_empty("text")
 

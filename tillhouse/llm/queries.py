@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a corpus folder, with a row of findings per input row.
 
-The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `labels.parquet` (doc_id,
-quality, toxic) for some of those documents, and `pages.parquet` (page_id, url, html).
+The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `labels.parquet`
+(doc_id, quality, toxic) for some of those documents, and `pages.parquet` (page_id, url, html).
 """
 
 from __future__ import annotations
@@ -113,5 +113,6 @@ def licence_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing 90% of their three-word shingles."""
-    grouped = with_groups(read_table(spark, corpus_dir, "documents"), shingle_words=3, threshold=0.9)
+    docs = read_table(spark, corpus_dir, "documents")
+    grouped = with_groups(docs, shingle_words=3, threshold=0.9)
     return grouped.select("doc_id", "n_shingles", "component_id")

@@ -1,8 +1,8 @@
 """Exact substring deduplication by a suffix sort that stops at a fixed depth.
 
-Suffixes that are still tied after `window` bytes are exactly the repeated windows, so no full suffix
-array is needed (compare Lee et al., "Deduplicating training data makes language models better",
-2022). The sort is a most-significant-digit radix sort within buckets that Spark deals out.
+Suffixes that are still tied after `window` bytes are exactly the repeated windows, so no full
+suffix array is needed (compare Lee et al., "Deduplicating training data makes language models
+better", 2022). The sort is a most-significant-digit radix sort within buckets that Spark deals out.
 
 Dealing out every suffix would shuffle a hundred times the corpus. Buckets are therefore chosen by a
 window's anchor (see `suffixes`), which lets neighbouring windows travel together, and a first pass
@@ -42,8 +42,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_limit: int = 20_00
 
     Earlier means a smaller `doc_id`, or an earlier start in the same text. Windows may overlap but
     never cross texts, and all are judged on the input. The added columns are `n_bytes`, the maximal
-    `removed_spans` as byte offsets from `start` up to `end`, and the `kept_bytes`. Those are binary,
-    as a cut may fall inside a character.
+    `removed_spans` as byte offsets from `start` up to `end`, and the `kept_bytes`. Those are
+    binary, as a cut may fall inside a character.
 
     A null text is empty. Rows with the same id and text are one document and get the same answer;
     different texts under one id are ordered by their hash. A row without an id has no place in the
@@ -79,7 +79,7 @@ def _document() -> dict[str, Column]:
 
 
 def _anchor_lengths(window: int) -> list[int]:
-    """A short anchor makes few segments, a long one small buckets. The last is the window itself."""
+    """A short anchor makes few segments, a long one small buckets. The last is the window."""
     return sorted({max(window // 3, 1), max(window * 4 // 5, 1), window})
 
 

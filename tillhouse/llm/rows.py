@@ -60,7 +60,7 @@ def set_aside(rows: DataFrame, worked_on: Collection[str]) -> DataFrame:
 def taken_back(
     rows: DataFrame, original: DataFrame, worked_on: Collection[str], **added: Column
 ) -> DataFrame:
-    """Undo `set_aside(original, worked_on)`, with `added` in place of any columns of their names."""
+    """Undo `set_aside(original, worked_on)`, with `added` replacing columns of their names."""
     return rows.select(
         *(
             F.col(name if name in worked_on else f"{REST}._{place}").alias(name)

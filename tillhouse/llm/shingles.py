@@ -1,8 +1,8 @@
 """What a task of the Jaccard join does: shingle sets, their order by rarity, and their comparison.
 
-A shingle is a 64-bit hash. Its leading bits select one of a fixed number of cells, and documents are
-counted per cell. That table has the same size for any corpus, and never makes a frequent shingle look
-rare. The join is exact under any order; a good order only keeps its candidates few.
+A shingle is a 64-bit hash. Its leading bits select one of a fixed number of cells, and documents
+are counted per cell. That table has the same size for any corpus, and never makes a frequent
+shingle look rare. The join is exact under any order; a good order only keeps its candidates few.
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ def summarise(
 
 
 def similarities(ones: pa.Array, others: pa.Array, width: int, threshold: Fraction) -> pa.Array:
-    """The Jaccard similarity of each pair of texts with words; null where it is below the threshold."""
+    """The Jaccard similarity of each pair of texts with words; null below the threshold."""
     pairs = zip(shingle_sets(ones, width), shingle_sets(others, width))
     return pa.array([_similarity(one, other, threshold) for one, other in pairs], pa.float64())
 
@@ -134,7 +134,10 @@ def _similarity(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> floa
 
 
 def overlap_bound(one: np.ndarray, other: np.ndarray) -> int:
-    """The suffix filter: cut two sorted sets at the same pivots; each part shares at most its smaller side."""
+    """The suffix filter: how many shingles two sorted sets can share at most.
+
+    Both are cut at the same pivots, and two parts cannot share more than the smaller one has.
+    """
     cuts = np.arange(0, len(one), _PIVOT_SPACING)
     opposite = np.searchsorted(other, one[cuts])
     return np.minimum(np.diff(cuts, append=len(one)), np.diff(opposite, append=len(other))).sum()

@@ -7,7 +7,6 @@ pass ends in a table, which outlives any executor, and gives up its shuffle file
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -15,33 +14,15 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import Location
-from tillhouse.session import scratch_folder, shared_folder
+from tillhouse.session import scratch_folder, shared_folder, with_setting
 
 Store = Callable[[DataFrame], DataFrame]
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The values of that setting which writes in progress have replaced, the session's own first.
-_replaced: dict[SparkSession, list[str]] = {}
-_lock = threading.Lock()
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    with _lock:
-        _replaced.setdefault(spark, []).append(spark.conf.get(_CLEANUP))
-        spark.conf.set(_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _lock:
-            spark.conf.set(_CLEANUP, _replaced[spark].pop())
-            if not _replaced[spark]:
-                del _replaced[spark]
-
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    with _releasing_shuffles(rows.sparkSession):
+    with with_setting(rows.sparkSession, _CLEANUP, "true"):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -10,7 +10,6 @@ A row of text has the `doc_id` and `variant` of its document, its `start` there,
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from tillhouse.llm.batches import (
     from_bytes,
     offsets_of,
     ranges,
+    runs,
     scramble,
     to_bytes,
 )
@@ -66,7 +66,7 @@ def cut_segments(texts: Batches, window: int, anchor: int) -> Iterator[pa.Record
 
 
 def find_repeats(segments: Batches, window: int) -> Iterator[pa.RecordBatch]:
-    """The spans of windows that equal an earlier one, from segments sorted by anchor and position."""
+    """The spans of windows that equal an earlier one, from segments by anchor and position."""
     for batch in _whole_anchors(segments):
         is_first, is_copy = _firsts_and_copies(batch)
         yield batch.select(SPAN).filter(is_copy)
@@ -120,7 +120,7 @@ def _chunks(texts: Batches, window: int) -> Iterator[tuple[pa.RecordBatch, np.nd
         owners, starts = _moved(batch, rows, skipped), offsets[rows] + skipped
         ends = np.minimum(starts + _CHUNK_BYTES + window - 1, offsets[rows + 1])
         laid = offsets_of(ends - starts)
-        for first, last in pairwise([*np.flatnonzero(changes(laid[:-1] // _CHUNK_BYTES)), len(rows)]):
+        for first, last in runs(laid[:-1] // _CHUNK_BYTES):
             parts = [data[start:end] for start, end in zip(starts[first:last], ends[first:last])]
             yield owners[first:last], np.concatenate(parts), laid[first : last + 1] - laid[first]
 

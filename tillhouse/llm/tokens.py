@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding of a corpus, with the same ids as the model's own library.
 
-A text is cut wherever no piece can span two bytes, which is before every word at least. Each distinct
-word of a batch is segmented once, by `viterbi`. Nothing is shuffled, and the vocabulary is broadcast.
+A text is cut wherever no piece can span two bytes, which is before every word at least. Each
+distinct word of a batch is segmented once, by `viterbi`. Nothing is shuffled, and the vocabulary is
+broadcast.
 """
 
 from __future__ import annotations
@@ -118,7 +119,8 @@ def decode_ids(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
         pieces = np.searchsorted(piece_offsets, starts, "right") - 1
         is_added = (data[starts] == ord(" ")) & np.isin(ids[pieces], vocabulary.key_ids)
         added, starts = np.union1d(added, starts[is_added]), starts + 1
-        is_open = is_added & (starts == piece_offsets[pieces + 1]) & (starts < ends) & vocabulary.trims
+        is_used_up = is_added & (starts == piece_offsets[pieces + 1])
+        is_open = is_used_up & (starts < ends) & vocabulary.trims
     return from_bytes(np.delete(data, added), offsets - np.searchsorted(added, offsets))
 
 

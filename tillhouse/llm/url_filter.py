@@ -122,7 +122,7 @@ def _deciding_rules(probes: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _innermost(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The probes whose `key` starts with a key of `prefixes` in its `group`; `prefix` is the longest.
+    """The probes whose `key` starts with any of `prefixes` in its `group`; `prefix` is the longest.
 
     The sweep pushes a prefix where its interval opens and pops it where it closes. The height of
     that stack is a running sum, and its top is the prefix that was last pushed at that height.

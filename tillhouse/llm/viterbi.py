@@ -2,18 +2,16 @@
 
 In a unigram model an edge scores as its piece does. A byte-pair model has no such scores, but its
 encoding is the one segmentation in which no two neighbouring pieces would merge across their border
-(Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). An edge then scores 0 if its piece
-stays apart from the best piece before it and minus infinity otherwise, and the best path is the
-model's own encoding.
+(Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). An edge then scores 0 if its
+piece stays apart from the best piece before it and minus infinity otherwise, and the best path is
+the model's own encoding.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 
-from tillhouse.llm.batches import GOLDEN, changes
+from tillhouse.llm.batches import GOLDEN, runs
 from tillhouse.llm.vocabulary import ABSENT, Vocabulary
 
 _MEMO_BITS = 20
@@ -27,11 +25,11 @@ class Segmenter:
         self._memo = np.full(1 << _MEMO_BITS, -1, np.int64)
 
     def segment(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For the `code_points` of words laid end to end, the piece that ends at each, or `ABSENT`."""
+        """The piece, or `ABSENT`, that ends at each of the `code_points` of some words."""
         pieces = np.empty(len(codes), np.int32)
         lengths = np.diff(offsets)
         by_length = np.argsort(lengths)
-        for first, end in pairwise([*np.flatnonzero(changes(lengths[by_length])), len(lengths)]):
+        for first, end in runs(lengths[by_length]):
             words = by_length[first:end]
             places = offsets[words] + np.arange(lengths[words[0]])[:, None]
             pieces[places] = self._best_paths(codes[places])
@@ -74,7 +72,7 @@ class Segmenter:
         return np.where(allowed, np.float32(0), np.float32(-np.inf)).reshape(ids.shape)
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """`_replay`, through a table of fixed size that holds a pair and its answer in one number."""
+        """`_replay`, through a fixed table that holds a pair and its answer in one number."""
         pairs = left.astype(np.int64) << 31 | right
         slots = (pairs.view(np.uint64) * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
         known = self._memo[slots]

@@ -41,7 +41,7 @@ class Vocabulary:
     key_ids: np.ndarray
     sieve: np.ndarray
     longest: int
-    # By id: the score, the hash, the factor that moves a hash past the piece, and the decoded bytes.
+    # By id: score, hash, the factor that moves a hash past the piece, and decoded bytes.
     scores: np.ndarray
     hashes: np.ndarray
     shifts: np.ndarray
