@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import random
+from bisect import bisect_right
 from collections import Counter
-from fractions import Fraction
 from itertools import accumulate, pairwise
 
 import pytest
@@ -70,7 +70,7 @@ def test_counts_equal_the_plain_version(spark):
 def test_the_binomial_bound_is_exact(spark):
     def exact(n):
         terms = (math.comb(n, k) * 19 ** (n - k) for k in range(n // 20 + 1))
-        return sum(Fraction(tail, 20**n) <= Fraction(1, 80) for tail in accumulate(terms))
+        return bisect_right(list(accumulate(terms)), 20**n // 80)
 
     sizes = [0, 1, 85, 86, 500, 20_000]
     rows = table(spark, [(n,) for n in sizes], "n long")
