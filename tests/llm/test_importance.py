@@ -46,13 +46,13 @@ def test_a_weight_is_the_likelihood_ratio_of_the_whole_text(spark):
     weighed = numbered(spark, texts).withColumn("weight", log_weight("text", log_ratios))
     for row in records(weighed):
         counts = ngram_counts(numbered(spark, [row["text"]]))
-        assert counts.sum() == 3 * len(row["text"].split())
+        assert counts.sum() == 5 * len(row["text"].split())
         assert row["weight"] == pytest.approx(counts @ log_ratios)
 
 
 def test_documents_are_sampled_in_proportion_to_their_weights(spark):
-    # A word has three n-grams, so under these ratios each word triples the weight.
-    log_ratios = np.full(N_BUCKETS, math.log(3) / 3)
+    # A word has five n-grams, so under these ratios each word triples the weight.
+    log_ratios = np.full(N_BUCKETS, math.log(3) / 5)
     docs = numbered(spark, ["light", "heavy one"] * 10_000)
     kept = records(resample(docs, log_ratios, max_share=0.05).where("kept"), "doc_id")
     assert len(kept) == 1000

@@ -62,8 +62,10 @@ def test_encodings_are_those_of_the_library(spark, small_dir, documents):
     assert all(row["round_trips"] for row in found)
 
 
-def test_the_classifier_is_right_on_held_out_labels(spark, large_dir):
-    docs, labels = (queries.read_table(spark, large_dir, name) for name in ("documents", "labels"))
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_classifier_is_right_on_held_out_labels(spark, data_dir, size):
+    folder = f"{data_dir}/{size}"
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     judged = with_quality(docs, labels.where("doc_id % 2 = 0"))
     held_out = judged.join(labels.where("doc_id % 2 = 1 AND toxic = 0"), "doc_id")
     shares = held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")

@@ -103,9 +103,9 @@ class Words:
         shifted[self.offsets[self.offsets < len(values)]] = 0
         return shifted
 
-    def ngrams(self, values: np.ndarray, n: int) -> np.ndarray:
-        """For each word, a hash of its value and those of up to n - 1 words before it."""
+    def ngrams(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """For n from 1 on, a hash for each word of its value and those of the n - 1 before it."""
         hashes = scramble(values)
-        for _ in range(n - 1):
+        while True:
+            yield hashes
             hashes = scramble(self.previous(hashes) * GOLDEN + values)
-        return hashes

@@ -11,8 +11,10 @@ litter and stuttering from prose even where the words themselves have never been
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,10 @@ from tillhouse.operators.ordered import in_order, row_number
 N_BUCKETS = 1 << 16
 MAX_EXAMPLES = 100_000
 
+# The longest n-grams of words, and of their shapes.
+_WORD_ORDER = 2
+_SHAPE_ORDER = 3
+
 # The target model is drawn towards the raw one by this many n-grams in each bucket, so that a
 # bucket with little evidence favours neither.
 _PRIOR_COUNT = 20
@@ -49,9 +55,9 @@ def _shapes(words: Words) -> np.ndarray:
 
 def _buckets(words: Words, n_buckets: int) -> Iterator[np.ndarray]:
     """For each kind of n-gram, the bucket of the one that ends at each word."""
-    hashes = words.hashes()
-    for ngrams in (hashes, words.ngrams(hashes, 2), words.ngrams(_shapes(words) + 1, 2)):
-        yield ((ngrams >> 32) * n_buckets >> 32).view(np.int64)
+    for values, longest in ((words.hashes(), _WORD_ORDER), (_shapes(words) + 1, _SHAPE_ORDER)):
+        for ngrams in islice(words.ngrams(values), longest):
+            yield ((ngrams >> 32) * n_buckets >> 32).view(np.int64)
 
 
 def _count_buckets(batches: Iterable[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
@@ -148,18 +154,28 @@ def with_quality(
     """`resample` the documents towards those labelled clean: `quality` 1 and not `toxic`.
 
     The target model is fitted on a random sample of up to `max_examples` of them, whose ids are
-    broadcast; the raw model covers all documents. At least the share that is clean among the
-    labelled documents is kept. A label with a null quality is ignored, a null `toxic` means no, and
-    an id with several labels is clean if all say so. Without any clean example there is nothing to
-    select for, and every document with words is kept.
+    broadcast; the raw model covers all documents. The share kept is at least that of quality 1
+    among the labelled documents, less two standard errors. A label with a null quality is ignored,
+    a null `toxic` means no, and an id with several labels takes the worst. Without any clean
+    example there is nothing to select for, and every document with words is kept.
     """
-    is_clean = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    by_document = labels.dropna(subset="quality").groupBy("doc_id")
-    verdicts = by_document.agg(F.every(is_clean).alias("clean"))
+    is_good, is_harmless = F.col("quality") == 1, ~F.col("toxic").eqNullSafe(1)
+    verdicts = (
+        labels.dropna(subset="quality")
+        .groupBy("doc_id")
+        .agg(F.every(is_good).alias("good"), F.every(is_good & is_harmless).alias("clean"))
+    )
     with workspace(docs.sparkSession) as store:
         labelled = store(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
-        clean_share = labelled.agg(F.avg(F.col("clean").cast("double"))).first()[0] or 0.0
+        min_share = _low_estimate(*labelled.agg(F.count_if("good"), F.count("*")).first())
         drawn = labelled.where("clean").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
         examples = docs.join(F.broadcast(drawn.limit(max_examples)), "doc_id", "semi")
         log_ratios = fit(examples, docs)
-    return resample(docs, log_ratios, min_share=clean_share, seed=seed)
+    return resample(docs, log_ratios, min_share=min_share, seed=seed)
+
+
+def _low_estimate(hits: int, trials: int) -> float:
+    if not trials:
+        return 0.0
+    share = hits / trials
+    return share - 2 * math.sqrt(share * (1 - share) / trials)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """
     for part in in_slices(texts):
         words = Words.of(pc.ascii_lower(part))
-        hashes = words.ngrams(words.hashes(), width)
+        hashes = next(islice(words.ngrams(words.hashes()), width - 1, None))
         for first, end in pairwise(words.offsets.tolist()):
             shingles = np.sort(hashes[max(first, min(first + width, end) - 1) : end])
             yield shingles[changes(shingles)]
