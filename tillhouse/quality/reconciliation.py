@@ -136,7 +136,7 @@ def rebuild_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Staged(spark, source_dir)
     lines = shop.lines.select(*CONTENT_COLUMNS)
     as_sent = (shop.orders, lines, shop.customers)
-    once = [rows.distinct() for rows in (shop.orders, colocate(lines, "order_id"), shop.customers)]
+    once = [rows.distinct() for rows in (shop.orders, lines, shop.customers)]
 
     def build(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
         return order_facts(categorised_sales(orders, lines), customers)
