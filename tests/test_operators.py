@@ -169,7 +169,8 @@ def test_neighbours_equal_brute_force(baskets, contents):
     assert by_name(baskets, count_neighbours(baskets), "neighbours") == expected
 
 
-def test_page_rank_is_within_its_tolerance_of_the_solution(baskets, contents):
+def test_page_rank_is_within_its_tolerance_of_the_solution(baskets, contents, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.network._SLICE_ROWS", 5)
     items, weights = link_weights(contents)
     system = np.eye(len(items)) - 0.85 * weights / weights.sum(axis=0)
     solution = dict(zip(items, np.linalg.solve(system, np.full(len(items), 0.15))))

@@ -9,17 +9,20 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup, tiled_join, with_count
-from tillhouse.session import scratch_folder, scratch_table, write_and_read
+from tillhouse.session import scratch_folder, scratch_table, shuffle_partitions, write_and_read
+
+# The members of one item or basket are dealt into slices of about this many.
+_SLICE_ROWS = 100_000
 
 
 def _linked(baskets: Baskets) -> DataFrame:
-    return baskets.members.where(F.col("size") > 1).select("basket", "item", "size")
+    return baskets.members.where(F.col("size") > 1)
 
 
 def count_neighbours(baskets: Baskets) -> DataFrame:
@@ -29,7 +32,7 @@ def count_neighbours(baskets: Baskets) -> DataFrame:
     in the same huge baskets form a `circle`, and meet whole other circles there. Only the other
     baskets are gone through item by item, for the neighbours that no huge basket has brought.
     """
-    members = _linked(baskets)
+    members = _linked(baskets).drop("holders")
     is_huge = F.col("size") > math.isqrt(members.count())
     # There is room for no more huge baskets than that square root, which bounds these lists.
     circle = F.sort_array(F.collect_list("basket")).alias("circle")
@@ -75,11 +78,34 @@ def page_rank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must be from 0 to below 1, and the tolerance above 0")
     members = _linked(baskets)
-    state = _first_guess(members, damping)
-    folder = scratch_folder(members.sparkSession)
+    by_item, by_basket = _dealt(members, "item", "holders"), _dealt(members, "basket", "size")
+    try:
+        return _solve(_first_guess(members, damping), by_item, by_basket, damping, tolerance)
+    finally:
+        by_item.unpersist()
+        by_basket.unpersist()
+
+
+def _dealt(members: DataFrame, key: str, rows: str) -> DataFrame:
+    """The members, kept partitioned by `key` and `slice` so that no pass shuffles them again."""
+    own_slice = F.pmod(F.xxhash64("basket", "item"), F.ceil(F.col(rows) / _SLICE_ROWS))
+    partitions = shuffle_partitions(members.sparkSession)
+    sliced = members.withColumn("slice", own_slice).repartition(partitions, key, "slice")
+    return sliced.sortWithinPartitions(key, "slice").persist()
+
+
+def _every_slice(rows: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(rows) / _SLICE_ROWS) - 1)).alias("slice")
+
+
+def _solve(
+    state: DataFrame, by_item: DataFrame, by_basket: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    folder = scratch_folder(state.sparkSession)
     last_norm, stride = float("inf"), 1.0
     for turn in count():
-        state = write_and_read(_with_effect(state, members, damping), f"{folder}/state_{turn % 2}")
+        state = _with_effect(state, by_item, by_basket, damping)
+        state = write_and_read(state, f"{folder}/state_{turn % 2}")
         sums = _measure(state, damping)
         if sums.error is None or sums.error <= tolerance / (1 + tolerance):
             return state.select("item", "score")
@@ -102,7 +128,7 @@ def page_rank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
 def _first_guess(members: DataFrame, damping: float) -> DataFrame:
     """Scores in proportion to each item's links, or `strength`; they equal their own inflow."""
     links = F.sum(F.col("size") - 1).cast("double").alias("strength")
-    items = scratch_table(members.groupBy("item").agg(links))
+    items = scratch_table(members.groupBy("item", "holders").agg(links))
     (mean,) = items.agg(F.avg("strength")).first()
     guess = F.col("strength") / (mean or 1.0)
     return items.withColumns(
@@ -116,17 +142,24 @@ def _first_guess(members: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _with_effect(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
+def _with_effect(
+    state: DataFrame, by_item: DataFrame, by_basket: DataFrame, damping: float
+) -> DataFrame:
     """Add `effect`, which is residual - damping * inflow(residual).
 
     Items offer their value, divided by their strength, to each of their baskets. An item's inflow
     is what its baskets were offered in all, less its own offers.
     """
     offer = F.col("residual") / F.col("strength")
-    offered = members.join(state.select("item", offer.alias("offer")), "item")
-    pools = offered.groupBy("basket").agg(F.sum("offer").alias("pool"))
+    offers = state.select("item", _every_slice("holders"), offer.alias("offer"))
+    pools = (
+        by_item.join(offers, ["item", "slice"])
+        .groupBy("basket", "size")
+        .agg(F.sum("offer").alias("pool"))
+        .select("basket", _every_slice("size"), "pool")
+    )
     received = (
-        lookup(members.drop("size"), pools, "basket", "inner")
+        by_basket.join(pools, ["basket", "slice"])
         .groupBy("item")
         .agg(F.sum("pool").alias("pooled"), F.count("*").alias("pools"))
     )
