@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_sources
 from tests.compare import assert_as_defined, keyed, records
-from tests.rows import at, deliver, line, order, payment
+from tests.rows import as_table, at, deliver, line, order, payment
 from tests.stops import stopped_before_commit
 from tillhouse.files import Location
 from tillhouse.jobs import JOBS
@@ -165,6 +166,19 @@ def test_a_polling_stream_takes_up_files_that_arrive_while_it_runs(spark, tmp_pa
         job.run(ORDERS.stream(spark, str(tmp_path), batch_bytes=1), step)
 
 
+def test_a_file_that_arrives_without_a_column_stops_a_polling_stream(spark, tmp_path):
+    def step(batch, number):
+        taken.append(number)
+        incomplete = as_table(ORDERS, [order("later")]).drop_columns("status")
+        pq.write_table(incomplete, f"{ORDERS.path(str(tmp_path))}/later.parquet")
+
+    deliver(tmp_path, ORDERS, [order("first")])
+    job, taken = StreamJob(spark, str(tmp_path / "job"), poll_seconds=1), []
+    with pytest.raises(StreamingQueryException, match="column status of .*later.parquet"):
+        job.run(job.arrivals(staging.ORDERS, str(tmp_path), batch_bytes=1), step)
+    assert taken == [0]
+
+
 def test_a_table_that_is_ahead_of_its_checkpoint_is_not_added_to(shop, tmp_path):
     deliver(tmp_path, ORDERS, [order("1")])
     job, stored = StreamJob(shop.spark, str(tmp_path / "job")), shop.orders(order("2"))

@@ -123,6 +123,17 @@ class Source:
         arriving = reader.parquet(f"{source_dir}/{{{self.name}.parquet}}")
         return self._as_declared(arriving, layouts[0])
 
+    def watch(self, spark: SparkSession, source_dir: str) -> Callable[[], None]:
+        """A function that checks the columns of the files that have come since it last ran."""
+        checked = set(files_of(spark, self.path(source_dir)))
+
+        def check() -> None:
+            new = [file for file in files_of(spark, self.path(source_dir)) if file not in checked]
+            self.layouts(spark, new)
+            checked.update(new)
+
+        return check
+
     def _times(self, layout: Layout, is_stored_so: Callable[..., bool]) -> list[str]:
         times = (name for name in layout.columns if self.columns.get(name) == TIME)
         return [name for name in times if is_stored_so(layout.columns[name])]

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.files import Location
 
-# The driver reads this many footers at once. Executors take over from there, if Arrow can reach
+# This many footers are read at once, in threads. Executors take over from there, if Arrow can reach
 # the file system as they do, without credentials of its own.
 _FOOTERS_AT_ONCE = 64
 _OPEN_TO_ARROW = ("file:", "hdfs:")
@@ -49,7 +49,7 @@ def layouts_of(spark: SparkSession, files: Sequence[str]) -> list[Layout]:
     if len(files) > _FOOTERS_AT_ONCE and files[0].startswith(_OPEN_TO_ARROW):
         schemas = _read_on_executors(spark, files)
     else:
-        schemas = _read_on_driver(spark, files)
+        schemas = _read_in_threads(spark, files)
     grouped = defaultdict(list)
     for file, schema in schemas:
         grouped[tuple((field.name.lower(), _plain(field.type)) for field in schema)].append(file)
@@ -62,7 +62,7 @@ def _plain(kind: pa.DataType) -> pa.DataType:
     return kind.value_type if pa.types.is_dictionary(kind) else kind
 
 
-def _read_on_driver(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, pa.Schema]]:
+def _read_in_threads(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, pa.Schema]]:
     def read(file: str) -> pa.Schema:
         location = Location(spark, file)
         length = int.from_bytes(location.last_bytes(_TRAILER_BYTES)[:4], "little")
@@ -83,6 +83,6 @@ def _read_on_executors(spark: SparkSession, files: Sequence[str]) -> list[tuple[
 
     listed = spark.createDataFrame(pa.table({"file": files}))
     spread = listed.repartition(len(files) // _FOOTERS_AT_ONCE)
-    # One row per file, like the list of files that Spark itself keeps on the driver.
+    # One row per file, like the list that Spark itself makes to plan a scan.
     rows = spread.mapInArrow(read, "file string, schema binary").collect()
     return [(file, pa.ipc.read_schema(pa.py_buffer(schema))) for file, schema in rows]

@@ -68,5 +68,5 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep the daily sales of each category current as order lines arrive."""
     job = StreamJob.named("category_sales", spark, target, poll_seconds)
-    lines = staging.ORDER_LINES.stream(spark, source_dir, batch_bytes)
+    lines = job.arrivals(staging.ORDER_LINES, source_dir, batch_bytes)
     return follow_category_sales(job, lines, staging.ORDERS.reader(spark, source_dir))

@@ -133,7 +133,7 @@ def stream_load_orders(
 ) -> DataFrame:
     """Ingest arriving order files into a staged table that holds each order exactly once."""
     job = StreamJob.named("staged_orders", spark, target, poll_seconds)
-    return ingest_orders(job, staging.ORDERS.stream(spark, source_dir, batch_bytes))
+    return ingest_orders(job, job.arrivals(staging.ORDERS, source_dir, batch_bytes))
 
 
 def stream_customer_summary(
@@ -145,7 +145,7 @@ def stream_customer_summary(
 ) -> DataFrame:
     """Keep each customer's order counts, first and last order and repeat flag current."""
     job = StreamJob.named("customer_summary", spark, target, poll_seconds)
-    return follow_customers(job, staging.ORDERS.stream(spark, source_dir, batch_bytes))
+    return follow_customers(job, job.arrivals(staging.ORDERS, source_dir, batch_bytes))
 
 
 def stream_order_bursts(
@@ -157,4 +157,4 @@ def stream_order_bursts(
 ) -> DataFrame:
     """Spot customers who place several orders in quick succession, such as double submissions."""
     job = StreamJob.named("order_bursts", spark, target, poll_seconds)
-    return follow_bursts(job, staging.ORDERS.stream(spark, source_dir, batch_bytes))
+    return follow_bursts(job, job.arrivals(staging.ORDERS, source_dir, batch_bytes))

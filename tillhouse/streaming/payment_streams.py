@@ -139,8 +139,8 @@ def stream_order_payment_match(
 ) -> DataFrame:
     """Match arriving orders and payments, to show the orders that were not paid within a day."""
     job = StreamJob.named("payment_matches", spark, target, poll_seconds)
-    orders = staging.ORDERS.stream(spark, source_dir, batch_bytes)
-    return match_payments(job, orders, staging.PAYMENTS.stream(spark, source_dir, batch_bytes))
+    orders = job.arrivals(staging.ORDERS, source_dir, batch_bytes)
+    return match_payments(job, orders, job.arrivals(staging.PAYMENTS, source_dir, batch_bytes))
 
 
 def stream_payment_quality(
@@ -152,5 +152,5 @@ def stream_payment_quality(
 ) -> DataFrame:
     """Apply the payment tests to every arriving row, so that a bad feed shows the same day."""
     job = StreamJob.named("payment_quality", spark, target, poll_seconds)
-    payments = staging.PAYMENTS.stream(spark, source_dir, batch_bytes)
+    payments = job.arrivals(staging.PAYMENTS, source_dir, batch_bytes)
     return follow_payment_quality(job, payments, staging.ORDERS.reader(spark, source_dir))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import month_number
+from tillhouse.models.staging import StagingModel
 from tillhouse.session import trial_folder
 from tillhouse.sinks.table import KeyedTable
 from tillhouse.streaming.ledger import Ledger
@@ -30,6 +31,7 @@ class StreamJob:
     spark: SparkSession
     folder: str
     poll_seconds: int | None = None
+    _checks: list[Callable[[], None]] = field(default_factory=list)
 
     @classmethod
     def named(
@@ -37,6 +39,11 @@ class StreamJob:
     ) -> StreamJob:
         return cls(spark, f"{target or trial_folder(spark)}/{name}", poll_seconds)
 
+    def arrivals(self, model: StagingModel, source_dir: str, batch_bytes: int) -> DataFrame:
+        """A source as a staged stream. Files that come while it runs are checked as well."""
+        self._checks.append(model.source.watch(self.spark, source_dir))
+        return model.stream(self.spark, source_dir, batch_bytes)
+
     def ledger(self, schema: StructType, key: Sequence[str], time: str) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/ledger", schema, tuple(key), time)
 
@@ -47,12 +54,18 @@ class StreamJob:
 
     def run(self, stream: DataFrame, step: Step) -> None:
         """Call `step` with each batch and its number. After a stop the last batch may recur."""
+
+        def checked_step(batch: DataFrame, number: int) -> None:
+            for check in self._checks:
+                check()
+            step(batch, number)
+
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         if self.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        query = writer.foreachBatch(step).start()
+        query = writer.foreachBatch(checked_step).start()
         try:
             query.awaitTermination()
         finally:
