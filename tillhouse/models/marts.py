@@ -1,7 +1,7 @@
 """Marts: the wide tables that dashboards read. Amounts stay in the order's own currency.
 
-Every mart is a function of the same two inputs, the categorised sales and the staged customers,
-so a build sums up the order lines, by far the largest table, only once.
+The marts of a build are functions of the same two inputs, the categorised sales and the staged
+customers, so it sums up the order lines, by far the largest table, only once.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.dates import day_of, days_between, midnight, month_of, week_of
-from tillhouse.functions.money import amount, cents
+from tillhouse.functions.money import amount, cents, cents_per_usd
 from tillhouse.models.categories import order_contents
 from tillhouse.models.intermediate import (
     enrich_orders,
@@ -21,7 +22,7 @@ from tillhouse.models.intermediate import (
     totalled_sales,
     with_totals,
 )
-from tillhouse.models.orders import is_delivered
+from tillhouse.models.orders import each_order, is_delivered
 from tillhouse.operators.joins import lookup
 from tillhouse.shop import HIGH_VALUE_REVENUE
 from tillhouse.sources import declared
@@ -55,6 +56,20 @@ def order_facts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def line_facts(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Each line once, with its order's header and its product's listed category, if any."""
+    header = ("customer_id", "country", "currency", "status", "placed_at")
+    listed = products.select("product_id", F.col("category").alias("catalogue_category"))
+    with_header = lookup(lines.distinct(), each_order(orders, *header), "order_id")
+    return lookup(with_header, listed, "product_id").select(
+        *lines.columns,
+        *header,
+        day_of("placed_at").alias("placed_date"),
+        "catalogue_category",
+        (F.col("line_total") / (cents_per_usd() / 100)).alias("line_total_usd"),
+    )
+
+
 def segment(orders: Column, revenue: Column) -> Column:
     """A customer's segment. One order is 'one_time' however large it is."""
     return (
@@ -126,6 +141,14 @@ class Mart:
     # The least that it needs of the orders and lines, when it is built on its own.
     sales: Callable[[DataFrame, DataFrame], DataFrame] = categorised_sales
 
+    def control_totals(self, rows: DataFrame) -> DataFrame:
+        """The number of the mart's rows, and their revenue summed across currencies."""
+        return rows.agg(
+            F.lit(self.name).alias("mart"),
+            F.count("*").alias("row_count"),
+            amount(sum_or_zero(cents(self.revenue_column))).alias("revenue_checksum"),
+        )
+
 
 # A filter on `placed_month` skips the other months' files. The catalog lists that column last.
 FCT_ORDERS = Mart("fct_orders", order_facts, "order_total", ("placed_month",))

@@ -66,7 +66,15 @@ def build(
     ]
 
 
-def _inventory(models: Sequence[BuiltModel], environment: str) -> DataFrame:
+def build_from(warehouse: Warehouse, environment: str, source_dir: str | None) -> list[BuiltModel]:
+    """`build` over the files in `source_dir` or, without one, over the raw layer."""
+    if source_dir is None:
+        return build(warehouse, environment, loaded_tables(warehouse))
+    return build(warehouse, environment, attached_sources(warehouse, environment, source_dir))
+
+
+def inventory(models: Sequence[BuiltModel], environment: str) -> DataFrame:
+    """Each model with its layer, its form and its number of rows."""
     return stack(
         model.rows.agg(
             F.lit(model.name).alias("model"),
@@ -86,12 +94,7 @@ def build_warehouse(
 
     The models read the files in `source_dir` or, without one, the warehouse's own raw layer.
     """
-    warehouse = Warehouse.at(spark, target)
-    if source_dir is None:
-        raw_tables = loaded_tables(warehouse)
-    else:
-        raw_tables = attached_sources(warehouse, environment, source_dir)
-    return _inventory(build(warehouse, environment, raw_tables), environment)
+    return inventory(build_from(Warehouse.at(spark, target), environment, source_dir), environment)
 
 
 def _rebuild(
@@ -125,3 +128,16 @@ def mart_sales_daily(
 ) -> DataFrame:
     """Rebuild the daily sales of delivered orders by country, currency and primary category."""
     return _rebuild(marts.SALES_DAILY, Warehouse.at(spark, target), source_dir, environment)
+
+
+def fct_order_lines(
+    spark: SparkSession, source_dir: str | None, target: str | None = None, environment: str = DEV
+) -> DataFrame:
+    """Rebuild the line facts, which tie orders and customers to products. Copies count once."""
+    warehouse = Warehouse.at(spark, target)
+    lines, orders, products = (
+        model.stage(raw_rows(warehouse, source_dir, model.source))
+        for model in (staging.ORDER_LINES, staging.ORDERS, staging.PRODUCTS)
+    )
+    facts = marts.line_facts(lines, orders, products)
+    return warehouse.layer(environment, MARTS).store("fct_order_lines", facts)

@@ -12,7 +12,7 @@ from tillhouse.models.intermediate import intermediate_models, totalled_sales
 from tillhouse.models.marts import Mart, categorised_sales
 from tillhouse.operators.frames import empty, stack
 from tillhouse.plans.load import raw_rows
-from tillhouse.plans.warehouse import DEV, MARTS, PROD, Warehouse
+from tillhouse.plans.warehouse import DEV, MARTS, PROD, Schema, Warehouse
 from tillhouse.quality.data_tests import run_tests
 from tillhouse.quality.freshness import check_freshness
 from tillhouse.quality.reconciliation import compare_builds
@@ -29,13 +29,15 @@ def _columns(spark: SparkSession, mart: Mart) -> StructType:
     return mart.build(categorised_sales(orders, lines), customers).schema
 
 
+def open_mart(schema: Schema, mart: Mart) -> DataFrame:
+    """A stored mart. Raises `MissingTableError` if it has not been built."""
+    return schema.open(mart.name, _columns(schema.spark, mart), mart.partition_by)
+
+
 def open_marts(spark: SparkSession, target: str, environment: str = PROD) -> dict[str, DataFrame]:
     """The stored marts by name. From then on they are also tables in this session's catalog."""
     schema = Warehouse(spark, target).layer(environment, MARTS)
-    return {
-        mart.name: schema.open(mart.name, _columns(spark, mart), mart.partition_by)
-        for mart in marts.MARTS
-    }
+    return {mart.name: open_mart(schema, mart) for mart in marts.MARTS}
 
 
 def warehouse_freshness(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -33,22 +34,25 @@ def _raw_columns(source: Source) -> StructType:
 
 
 def load(
-    warehouse: Warehouse, source_dir: str, file_names: str = FILE_NAMES
+    warehouse: Warehouse,
+    source_dir: str,
+    file_names: str = FILE_NAMES,
+    sources: Sequence[Source] = ENTITIES,
 ) -> dict[Source, DataFrame]:
-    """Replace the five raw tables, giving them upper-case column names, and return them.
+    """Replace the raw tables of `sources`, giving them upper-case column names, and return them.
 
     All files are checked first, so a missing or unreadable one leaves every table as it was.
     """
     spark = warehouse.spark
     files = entity_files(source_dir, file_names)
-    sent = read_sources(spark, files)
+    sent = read_sources(spark, {source: files[source] for source in sources})
     raw = warehouse.raw()
     require_apart(spark, [raw.folder], files.values())
 
     def land(source: Source) -> DataFrame:
         return raw.store(raw_name(source), sent[source].toDF(*_raw_columns(source).names))
 
-    return dict(zip(ENTITIES, side_by_side(spark, land, ENTITIES)))
+    return dict(zip(sources, side_by_side(spark, land, sources)))
 
 
 def loaded_tables(warehouse: Warehouse) -> dict[Source, str]:
@@ -63,7 +67,9 @@ def raw_rows(warehouse: Warehouse, source_dir: str | None, source: Source) -> Da
     """A source from its files in `source_dir` or, without one, from the warehouse's raw layer."""
     if source_dir is not None:
         return source.read(warehouse.spark, source_dir)
-    return warehouse.raw().open(raw_name(source), _raw_columns(source)).toDF(*source.columns)
+    raw, name, columns = warehouse.raw(), raw_name(source), _raw_columns(source)
+    raw.open(name, columns)
+    return source.read_file(warehouse.spark, raw.table(name, columns).folder)
 
 
 def attached_sources(warehouse: Warehouse, environment: str, source_dir: str) -> dict[Source, str]:

@@ -13,8 +13,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import sum_or_zero
-from tillhouse.functions.money import amount, cents
 from tillhouse.models.marts import MARTS
 from tillhouse.operators.frames import stack
 from tillhouse.plans.build import build
@@ -68,14 +66,7 @@ def _log_findings(label: str, report: DataFrame, layout: str) -> None:
 
 
 def _mart_summary(models: Mapping[str, DataFrame], results: DataFrame) -> DataFrame:
-    totals = stack(
-        models[mart.name].agg(
-            F.lit(mart.name).alias("mart"),
-            F.count("*").alias("row_count"),
-            amount(sum_or_zero(cents(mart.revenue_column))).alias("revenue_checksum"),
-        )
-        for mart in MARTS
-    )
+    totals = stack(mart.control_totals(models[mart.name]) for mart in MARTS)
     tests = results.groupBy(F.col("model").alias("mart")).agg(
         F.count("*").alias("tests_run"), F.count_if(F.col("failures") > 0).alias("tests_failed")
     )

@@ -11,19 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import moment, seconds_between
 from tillhouse.operators.frames import stack
 from tillhouse.shop import CHECK_TIME
-from tillhouse.sources import declared
-from tillhouse.sources.declared import Source
+from tillhouse.sources.declared import CLOCKS, Source
 
 WARN_AFTER_HOURS = 24
 ERROR_AFTER_HOURS = 48
 
-# The column that tells when a source's row came about.
-_CLOCKS = {
-    declared.CUSTOMERS: "registered_at",
-    declared.ORDERS: "placed_at",
-    declared.PAYMENTS: "paid_at",
-}
-
 
 def check_freshness(tables: Mapping[Source, DataFrame], check_time: datetime) -> DataFrame:
     """The age of each source's newest row at `check_time`, as 'pass', 'warn' or 'error'.
@@ -32,7 +24,7 @@ def check_freshness(tables: Mapping[Source, DataFrame], check_time: datetime) ->
     """
     newest = stack(
         tables[source].agg(F.lit(source.entity).alias("source"), F.max(clock).alias("newest_at"))
-        for source, clock in _CLOCKS.items()
+        for source, clock in CLOCKS.items()
     )
     age = seconds_between("newest_at", moment(check_time)).cast("double") / 3600
     status = F.when(age <= WARN_AFTER_HOURS, "pass").when(age <= ERROR_AFTER_HOURS, "warn")
@@ -43,4 +35,4 @@ def source_freshness(
     spark: SparkSession, source_dir: str, check_time: datetime = CHECK_TIME
 ) -> DataFrame:
     """Tell whether the newest rows are recent enough: a warning after a day, an error after two."""
-    return check_freshness({s: s.read(spark, source_dir) for s in _CLOCKS}, check_time)
+    return check_freshness({s: s.read(spark, source_dir) for s in CLOCKS}, check_time)

@@ -53,7 +53,7 @@ def create_schema(spark: SparkSession, name: str, folder: str) -> None:
 def publish_view(spark: SparkSession, name: str, query: str, comments: Comments) -> None:
     """Make `name` a view of `query`. One that already is is left alone, and so stays readable."""
     entry = _describe(spark, name)
-    if entry.get("view_text") == query.strip():
+    if entry.get("view_text") == query.strip() and _is_described(entry, comments):
         return
     if entry.get("type") == "EXTERNAL":
         spark.sql(f"DROP TABLE {name}")
@@ -70,6 +70,13 @@ def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(description)
 
 
+def _is_described(entry: dict, comments: Comments) -> bool:
+    """Whether a catalog entry has all these comments. It may have others besides."""
+    wanted = [(entry, comments.table)]
+    wanted += [(column, comments.columns.get(column["name"])) for column in entry["columns"]]
+    return all(text in (None, described.get("comment")) for described, text in wanted)
+
+
 def is_published(spark: SparkSession, name: str, path: str) -> bool:
     """Whether the catalog has a table `name` that reads the folder `path`."""
     location = _describe(spark, name).get("location")
@@ -84,7 +91,7 @@ def publish_table(
     partition_by: Sequence[str],
     comments: Comments,
 ) -> None:
-    """Point the external table `name` at Parquet data, in one step unless its columns change.
+    """Point the external table `name` at Parquet data, in one step unless its definition changes.
 
     Its partitions are found in the folder and not listed in the catalog, so they all move with the
     location. A managed table of that name would lose its files, so it is not replaced.
@@ -94,7 +101,8 @@ def publish_table(
         raise ValueError(f"{name} is a managed table that this warehouse did not make")
     types = {column.name: column.dataType.simpleString() for column in schema}
     same_partitions = entry.get("partition_columns", []) == list(partition_by)
-    if entry and same_partitions and dict(spark.table(name).dtypes) == types:
+    same_columns = entry and same_partitions and dict(spark.table(name).dtypes) == types
+    if same_columns and _is_described(entry, comments):
         spark.sql(f"ALTER TABLE {name} SET {_location(spark, path)}")
         return
 

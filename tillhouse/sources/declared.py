@@ -229,6 +229,9 @@ PAYMENTS = Source(
 )
 ENTITIES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES, PAYMENTS)
 
+# The entities with timestamps, and the column that tells when a row came about.
+CLOCKS = {CUSTOMERS: "registered_at", ORDERS: "placed_at", PAYMENTS: "paid_at"}
+
 # Later versions of whole rows. The later extracted_at is newer, then the greater update_id.
 ORDER_UPDATES = Source(
     "order_updates", {"update_id": WHOLE, **ORDERS.columns, "extracted_at": TIME}
