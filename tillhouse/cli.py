@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.files import Location
 from tillhouse.jobs import CHECKS, JOBS, Job
+from tillhouse.plans.release import ReleaseRefusedError
 from tillhouse.plans.warehouse import MissingTableError
 from tillhouse.session import build_session, materialize
 from tillhouse.shop import Period
@@ -31,6 +32,7 @@ _HELP = {
     "source_dir": "the folder of the source files",
     "target": "the folder in which the job keeps its tables",
     "environment": "the environment to build in",
+    "models": "the models that have changed, separated by commas",
     "file_names": "what the source files are called",
     "check_time": "the time at which the sources should be fresh, in UTC unless it has a zone",
     "period": "the days to cover, as FIRST..LAST",
@@ -123,6 +125,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, output, show = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
     try:
         return _report(job, _result(job, options, output), show)
+    except ReleaseRefusedError as refusal:
+        log.error("%s", refusal)
+        return CHECK_FAILED
     except (SourceError, MissingTableError, ValueError) as problem:
         log.error("%s", problem)
     except Exception:

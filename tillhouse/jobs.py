@@ -20,7 +20,18 @@ from tillhouse.analytics import (
 from tillhouse.incremental import changes, current_orders, customer_history, daily_sales
 from tillhouse.learning import buyers, cancellations, clusters, forecast, recommendations
 from tillhouse.models import categories, intermediate, staging
-from tillhouse.plans import build, environments, export, load, nightly, sample
+from tillhouse.plans import (
+    build,
+    dictionary,
+    environments,
+    export,
+    load,
+    nightly,
+    release,
+    sample,
+    selection,
+    timed,
+)
 from tillhouse.quality import (
     contracts,
     freshness,
@@ -61,11 +72,16 @@ CHECKS: dict[Job, str] = {
 
 _WAREHOUSE = (
     nightly.nightly_refresh,
+    release.publish_clean_marts,
     load.load_raw_tables,
+    timed.load_timed_sources,
     build.build_warehouse,
     build.fct_orders,
     build.dim_customers,
     build.mart_sales_daily,
+    build.fct_order_lines,
+    selection.rebuild_models,
+    dictionary.publish_model_catalog,
     environments.compare_environments,
     export.export_entity_files,
     sample.dev_customer_sample,

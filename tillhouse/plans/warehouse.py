@@ -27,6 +27,8 @@ from tillhouse.sinks.table import Table
 
 RAW = "RAW"
 SOURCES = "SOURCES"
+CLEAN = "CLEAN"
+QUARANTINE = "QUARANTINE"
 STAGING = "STAGING"
 INTERMEDIATE = "INTERMEDIATE"
 MARTS = "MARTS"
