@@ -53,7 +53,7 @@ _PAIRS_PER_POSTING = 1000
 
 _PAIR = ["one", "other"]
 _PARITY = [f"parity_{word}" for word in range(PARITY_WORDS)]
-_PROFILE = ["node", "size", "reach", "suffix", *_PARITY]
+_PROFILE = ["node", "position", "size", "reach", "suffix", *_PARITY]
 
 
 def with_groups(
@@ -137,8 +137,8 @@ def with_link_counts(
 class _Index:
     """The distinct texts as nodes, and a posting for each prefix `token` that several nodes have.
 
-    A posting carries its node's profile: its `size`, its parities, the number of shingles after its
-    prefix as `suffix`, and the number from its first shared token onwards as `reach`.
+    A posting has the token's `position` and the node's profile: its `size`, its parities, the number
+    of shingles after its prefix as `suffix`, and the number from its first shared token on as `reach`.
     """
 
     width: int
@@ -179,7 +179,8 @@ class _Index:
 
         Each filter is an upper bound on the overlap. A set overlaps by no more than its reach,
         which bounds both the difference in length and the position of the first shared token.
-        Outside the shared prefix tokens it overlaps by no more than the longer suffix.
+        Beyond the shared prefix tokens it overlaps by no more than what follows the last of them,
+        nor by more than the longer suffix.
         """
         one, other = map(F.col, _PAIR)
         both = one.size + other.size
@@ -193,12 +194,13 @@ class _Index:
             suffices(F.least(one.reach, other.reach), both)
             & suffices(F.shiftright(both - differing, 1), both)
         )
+        following = F.least(one.size - one.position, other.size - other.position) - 1
         pairs = plausible.groupBy(one.node.alias("one"), other.node.alias("other")).agg(
             F.count("*").alias("shared"),
-            F.max(F.greatest(one.suffix, other.suffix)).alias("suffix"),
+            F.min(F.least(following, F.greatest(one.suffix, other.suffix))).alias("rest"),
             F.max(both).alias("sizes"),
         )
-        return pairs.where(suffices(F.col("shared") + F.col("suffix"), F.col("sizes")))
+        return pairs.where(suffices(F.col("shared") + F.col("rest"), F.col("sizes")))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, with their `similarity`. Many pairs may have the same `other`."""
@@ -215,13 +217,14 @@ class _Index:
 def _postings(summaries: DataFrame, store: Store) -> DataFrame:
     entries = summaries.select("node", F.posexplode("prefix").alias("position", "token"))
     repeated = store(entries.groupBy("token").count().where("count > 1").select("token"))
+    entry = F.struct("token", "position")
     shared = (
         lookup(entries, repeated, "token", "semi")
         .groupBy("node")
-        .agg(F.min("position").alias("first"), F.collect_list("token").alias("tokens"))
+        .agg(F.min("position").alias("first"), F.collect_list(entry).alias("entries"))
     )
     return summaries.join(shared, "node").select(
-        F.explode("tokens").alias("token"),
+        F.inline("entries"),
         "node",
         "size",
         (F.col("size") - F.col("first")).alias("reach"),
@@ -267,8 +270,8 @@ def _all_links(index: _Index, store: Store) -> DataFrame:
 
 
 def _meetings_with_centres(postings: DataFrame, attempt: int) -> DataFrame:
-    """Each posting with one other of its token: at first the least unusual text, then any."""
-    unusual = F.col("size") - F.col("reach") if attempt == 0 else F.lit(0)
+    """Each posting with one other of its token: at first that with the fewest rarer shingles, then any."""
+    unusual = F.col("position") if attempt == 0 else F.lit(0)
     profile = F.struct(*_PROFILE)
     ranked = F.struct(unusual, F.xxhash64(F.lit(attempt), "node"), profile.alias("profile"))
     centres = postings.groupBy("token").agg(F.min(ranked).profile.alias("other"))
