@@ -1,9 +1,9 @@
 """An exact similarity self-join on word shingles, and the groups of near duplicates that it links.
 
 The method is that of Xiao et al., "Efficient similarity joins for near duplicate detection" (2008).
-With shingles ordered rarest first, two similar texts must share one of their first few. Pairs that do
-are thinned out by their lengths, by the positions of what they share and by bounds on the rest, and
-each remaining pair is verified once. Exact copies are one node throughout.
+With shingles ordered rarest first, two similar texts must share one of their first few. Pairs that
+do are thinned out by their lengths, by the positions of what they share and by bounds on the rest,
+and each remaining pair is verified once. Exact copies are one node throughout.
 
 Groups are found without listing the pairs inside them. Nodes are first compared with one likely
 centre each, which connects most of a large group in linear time. Then every candidate pair between
@@ -46,7 +46,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 # The nodes that share a shingle are compared in square tiles with sides of about this many.
-_TILE = 1024
+_TILE = 256
 
 # Looking for centres stops paying once a posting has no more than this many pairs left to filter.
 _PAIRS_PER_POSTING = 1000
@@ -118,7 +118,7 @@ def similar_pairs(
 def with_link_counts(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add `n_links`, the other rows that a row links to, copies included. Costs as `similar_pairs`."""
+    """Add `n_links`, the other rows that a row links to, at the cost of `similar_pairs`."""
     with workspace(docs.sparkSession) as store:
         index = _Index.build(docs, shingle_words, threshold, store)
         ends = [
@@ -137,8 +137,9 @@ def with_link_counts(
 class _Index:
     """The distinct texts as nodes, and a posting for each prefix `token` that several nodes have.
 
-    A posting has the token's `position` and the node's profile: its `size`, its parities, the number
-    of shingles after its prefix as `suffix`, and the number from its first shared token on as `reach`.
+    A posting has the token's `position` and the node's profile: its `size`, its parities, the
+    number of shingles after its prefix as `suffix`, and the number from its first shared token on
+    as `reach`.
     """
 
     width: int
@@ -270,7 +271,7 @@ def _all_links(index: _Index, store: Store) -> DataFrame:
 
 
 def _meetings_with_centres(postings: DataFrame, attempt: int) -> DataFrame:
-    """Each posting with one other of its token: at first that with the fewest rarer shingles, then any."""
+    """Each posting with one other of its token: that with the earliest position, later any."""
     unusual = F.col("position") if attempt == 0 else F.lit(0)
     profile = F.struct(*_PROFILE)
     ranked = F.struct(unusual, F.xxhash64(F.lit(attempt), "node"), profile.alias("profile"))
@@ -282,8 +283,8 @@ def _meetings_with_centres(postings: DataFrame, attempt: int) -> DataFrame:
 def _between_groups(postings: DataFrame, roots: DataFrame) -> DataFrame:
     """The postings of tokens that span several groups.
 
-    A posting `is_outsider` unless it belongs to the largest `group` of its token. Every pair between
-    two groups has an outsider, so pairs within the largest are never formed.
+    A posting `is_outsider` unless it belongs to the largest `group` of its token. Every pair
+    between two groups has an outsider, so pairs within the largest are never formed.
     """
     grouped = lookup(postings, roots, "node").withColumn("group", F.coalesce("root", "node"))
     spanning = (
