@@ -5,14 +5,15 @@ With shingles ordered rarest first, two similar texts must share one of their fi
 do are thinned out by their lengths, by the positions of what they share and by bounds on the rest,
 and each remaining pair is verified once. Exact copies are one node throughout.
 
-Groups are found without listing the pairs inside them. Nodes are first compared with one likely
-centre each, which connects most of a large group in linear time. Then every candidate pair between
-different groups is tried, so no link that could join two groups is lost.
+Groups are found without listing the pairs inside them. Each node is first compared with the
+likeliest centres of its group, which connects most of a large group in linear time. Then every
+candidate pair between different groups is tried, so no link that could join two groups is lost.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -48,6 +49,11 @@ THRESHOLD = 0.8
 # The nodes that share a shingle are compared in square tiles with sides of about this many.
 _TILE = 256
 
+# A node's tokens may have different centres, so one of them is still likely if it is the centre of
+# only one in this many. The node is then compared with the closest few.
+_RIVAL_CENTRES = 4
+_CENTRES_TRIED = 2
+
 # Looking for centres stops paying once a posting has no more than this many pairs left to filter.
 _PAIRS_PER_POSTING = 1000
 
@@ -175,31 +181,35 @@ class _Index:
         """Each `node` with its `digest`, least `doc_id`, number of `copies` and `size`."""
         return self.texts.drop("text").join(self.summaries.select("node", "size"), "node")
 
-    def candidates(self, meetings: DataFrame) -> DataFrame:
-        """The pairs of nodes that the filters leave, from a row of two profiles per shared token.
+    def candidates(self, meetings: DataFrame, tokens_per_row: int = 1) -> DataFrame:
+        """The pairs of nodes that the filters leave, from a row per token that they share.
+
+        A row names the nodes as `one` and `other`, and has their profiles as two `_side`s.
 
         Each filter is an upper bound on the overlap. A set overlaps by no more than its reach,
         which bounds both the difference in length and the position of the first shared token.
         Beyond the shared prefix tokens it overlaps by no more than what follows the last of them,
         nor by more than the longer suffix.
+
+        Where only some of a pair's tokens have a row, each row counts as `tokens_per_row` of them.
         """
-        one, other = map(F.col, _PAIR)
-        both = one.size + other.size
         low, high = self.threshold.as_integer_ratio()
 
         def suffices(overlap: Column, sizes: Column) -> Column:
             return overlap * (low + high) >= sizes * low
 
-        differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in _PARITY)
+        sizes, positions = _on_both_sides("size"), _on_both_sides("position")
+        differing = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in map(_on_both_sides, _PARITY))
         plausible = meetings.where(
-            suffices(F.least(one.reach, other.reach), both)
-            & suffices(F.shiftright(both - differing, 1), both)
+            suffices(F.least(*_on_both_sides("reach")), sum(sizes))
+            & suffices(F.shiftright(sum(sizes) - differing, 1), sum(sizes))
         )
-        following = F.least(one.size - one.position, other.size - other.position) - 1
-        pairs = plausible.groupBy(one.node.alias("one"), other.node.alias("other")).agg(
-            F.count("*").alias("shared"),
-            F.min(F.least(following, F.greatest(one.suffix, other.suffix))).alias("rest"),
-            F.max(both).alias("sizes"),
+        following = F.least(*(size - position - 1 for size, position in zip(sizes, positions)))
+        pairs = plausible.groupBy(_PAIR).agg(
+            (F.count("*") * tokens_per_row).alias("shared"),
+            F.min(F.least(following, F.greatest(*_on_both_sides("suffix")))).alias("rest"),
+            F.max(sum(sizes)).alias("sizes"),
+            F.max(differing).alias("distance"),
         )
         return pairs.where(suffices(F.col("shared") + F.col("rest"), F.col("sizes")))
 
@@ -215,6 +225,19 @@ class _Index:
         return pairs.select(*_PAIR, similarity.alias("similarity")).dropna()
 
 
+def _side(name: str, columns: Sequence[str]) -> list[Column]:
+    """Columns renamed for one side of a self-join.
+
+    They stay apart rather than in a struct: for a filter on many fields of one, Spark's optimizer
+    derives exponentially many constraints.
+    """
+    return [F.col(column).alias(f"{name}_{column}") for column in columns]
+
+
+def _on_both_sides(column: str) -> tuple[Column, Column]:
+    return F.col(f"left_{column}"), F.col(f"right_{column}")
+
+
 def _postings(summaries: DataFrame, store: Store) -> DataFrame:
     entries = summaries.select("node", F.posexplode("prefix").alias("position", "token"))
     repeated = store(entries.groupBy("token").count().where("count > 1").select("token"))
@@ -246,8 +269,8 @@ def _roots(index: _Index, store: Store) -> DataFrame:
 
     unsettled, pairs_before = index.postings, math.inf
     for attempt in count():
-        likely = index.candidates(_meetings_with_centres(unsettled, attempt))
-        links = links.union(new_links(top(likely, 1, ["one"], [F.desc("shared"), "other"])))
+        likely = index.candidates(_meetings_with_centres(unsettled, attempt), _RIVAL_CENTRES)
+        links = links.union(new_links(top(likely, _CENTRES_TRIED, ["one"], ["distance", "other"])))
         roots = connected_components(links)
         unsettled = store(_between_groups(index.postings, roots))
         n_postings, n_pairs = unsettled.agg(F.count("*"), or_zero(F.sum("n_outsiders"))).first()
@@ -273,11 +296,15 @@ def _all_links(index: _Index, store: Store) -> DataFrame:
 def _meetings_with_centres(postings: DataFrame, attempt: int) -> DataFrame:
     """Each posting with one other of its token: that with the earliest position, later any."""
     unusual = F.col("position") if attempt == 0 else F.lit(0)
-    profile = F.struct(*_PROFILE)
-    ranked = F.struct(unusual, F.xxhash64(F.lit(attempt), "node"), profile.alias("profile"))
-    centres = postings.groupBy("token").agg(F.min(ranked).profile.alias("other"))
-    met = lookup(postings.select("token", profile.alias("one")), centres, "token", "inner")
-    return met.where(F.col("one.node") != F.col("other.node"))
+    ranked = F.struct(unusual.alias("unusual"), F.xxhash64(F.lit(attempt), "node"), *_PROFILE)
+    centres = postings.groupBy("token").agg(F.min(ranked).alias("best")).select("token", "best.*")
+    met = lookup(
+        postings.select("token", *_side("left", _PROFILE)),
+        centres.select("token", *_side("right", _PROFILE)),
+        "token",
+        "inner",
+    )
+    return met.withColumnsRenamed({"left_node": "one", "right_node": "other"}).where("one != other")
 
 
 def _between_groups(postings: DataFrame, roots: DataFrame) -> DataFrame:
@@ -306,7 +333,7 @@ def _between_groups(postings: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _meetings_in_tiles(unsettled: DataFrame) -> DataFrame:
     """A row for every token and two of its nodes in different groups, the greater node as `one`."""
-    profile = F.struct("group", "is_outsider", *_PROFILE)
+    tile, profile = ["token", "row", "column"], ["group", "is_outsider", *_PROFILE]
 
     def own_tile(among: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.ceil(F.col(among) / _TILE))
@@ -315,17 +342,22 @@ def _meetings_in_tiles(unsettled: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(among) / _TILE) - 1))
 
     outsiders = unsettled.where("is_outsider").select(
-        "token", own_tile("n_outsiders"), every_tile("n_postings"), profile
+        "token",
+        own_tile("n_outsiders").alias("row"),
+        every_tile("n_postings").alias("column"),
+        *_side("left", profile),
     )
-    everyone = unsettled.select("token", every_tile("n_outsiders"), own_tile("n_postings"), profile)
-    tile, left, right = ["token", "row", "column"], F.col("left"), F.col("right")
-    # Left to itself, Spark would merge the tiles again for being small, or broadcast them.
-    spread = outsiders.toDF(*tile, "left").repartition(
-        shuffle_partitions(unsettled.sparkSession), *tile
+    everyone = unsettled.select(
+        "token",
+        every_tile("n_outsiders").alias("row"),
+        own_tile("n_postings").alias("column"),
+        *_side("right", profile),
     )
-    met = spread.join(everyone.toDF(*tile, "right").hint("merge"), tile)
-    descending = left.node > right.node
-    return met.where((left.group != right.group) & (descending | ~right.is_outsider)).select(
-        F.when(descending, left).otherwise(right).alias("one"),
-        F.when(descending, right).otherwise(left).alias("other"),
+    # Left to itself, Spark would merge the tiles again for being small, or broadcast them.
+    spread = outsiders.repartition(shuffle_partitions(unsettled.sparkSession), *tile)
+    nodes = _on_both_sides("node")
+    return (
+        spread.join(everyone.hint("merge"), tile)
+        .where("left_group != right_group AND (left_node > right_node OR NOT right_is_outsider)")
+        .withColumns({"one": F.greatest(*nodes), "other": F.least(*nodes)})
     )
