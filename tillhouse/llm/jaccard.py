@@ -103,7 +103,7 @@ def drop_near_duplicates(
     needed = ("doc_id", "text")
     grouped = with_groups(set_aside(docs, needed), shingle_words, threshold)
     firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    single = top(firsts.withColumn("digest", digest("text")), 1, ["doc_id", "digest"], ["doc_id"])
+    single = firsts.withColumn("digest", digest("text")).dropDuplicates(["doc_id", "digest"])
     return taken_back(single, docs, needed)
 
 
