@@ -51,8 +51,8 @@ _TILE = 256
 
 # A node's tokens may have different centres, so one of them is still likely if it is the centre of
 # only one in this many. The node is then compared with the closest few.
-_RIVAL_CENTRES = 4
-_CENTRES_TRIED = 2
+_RIVAL_CENTRES = 16
+_CENTRES_TRIED = 4
 
 # Looking for centres stops paying once a posting has no more than this many pairs left to filter.
 _PAIRS_PER_POSTING = 1000
