@@ -47,6 +47,8 @@ _EDGE_SHAPES = np.array([0 if b > 127 or chr(b).isalnum() else b for b in range(
 def _shapes(words: Words) -> np.ndarray:
     """For each word its edges, whether it is in capitals, and whether it repeats the one before."""
     data, offsets = to_bytes(words.distinct)
+    # The empty string may be listed though it is no word. Listed last, it starts past the end.
+    data = np.pad(data, (0, 1))
     capitals = pc.ascii_is_upper(words.distinct).to_numpy(zero_copy_only=False)
     edges = _EDGE_SHAPES[data[offsets[:-1]]] << 8 | _EDGE_SHAPES[data[offsets[1:] - 1]]
     stutters = words.previous(words.ids + 1) == words.ids + 1
@@ -70,7 +72,8 @@ def _count_buckets(batches: Iterable[pa.RecordBatch], n_buckets: int) -> Iterato
     yield pa.record_batch({"bucket": filled, "count": counts[filled]})
 
 
-def _sum_log_ratios(batch: pa.Array, log_ratios: np.ndarray) -> pa.Array:
+def sum_log_ratios(batch: pa.Array, log_ratios: np.ndarray) -> pa.Array:
+    """The `log_weight` of each text in a batch."""
     sums = [pa.array([], pa.float64())]
     for texts in in_slices(batch):
         words = Words.of(texts)
@@ -103,7 +106,7 @@ def fit(target: DataFrame, raw: DataFrame, n_buckets: int = N_BUCKETS) -> np.nda
 
 def log_weight(text: Column | str, log_ratios: np.ndarray) -> Column:
     """The log importance weight of a whole text under a fitted model; null if it has no words."""
-    return F.arrow_udf(lambda texts: _sum_log_ratios(texts, log_ratios), "double")(text)
+    return F.arrow_udf(lambda texts: sum_log_ratios(texts, log_ratios), "double")(text)
 
 
 def resample(
