@@ -12,6 +12,7 @@ from tests.compare import keyed, records
 from tests.llm.corpus import (
     LABELS,
     assert_clashes_survive,
+    edited,
     junk,
     numbered,
     prose,
@@ -27,6 +28,65 @@ from tillhouse.llm.importance import (
     with_quality,
 )
 
+# Terms of abuse that are made up for the test. Each takes any of the endings.
+INSULTS = ("grolk", "snarv", "twirx")
+ENDINGS = ("", "s", "ish", "ing!", "ER,")
+
+
+def abusive(chance, n_words, endings=ENDINGS):
+    words = prose(chance, n_words).split(" ")
+    for place in chance.sample(range(n_words), max(3, n_words // 50)):
+        words[place] = chance.choice(INSULTS) + chance.choice(endings)
+    return " ".join(words)
+
+
+@pytest.fixture(scope="module")
+def judged_for_abuse(spread_out):
+    """The rows of each kind of text. Only those whose kind ends in 'example' have labels."""
+    chance = random.Random(6)
+    copied = f"{abusive(chance, 150)} harbour lantern meadow"
+    kinds = {
+        "clean example": [prose(chance, chance.randint(20, 200)) for _ in range(300)],
+        "toxic example": [abusive(chance, chance.randint(20, 200)) for _ in range(40)],
+        "copied toxic example": [edited(chance, copied, n % 2) for n in range(60)],
+        "clean": [prose(chance, chance.randint(20, 200)) for _ in range(200)],
+        "toxic": [abusive(chance, n) for n in (20, 50, 200, 1000, 50_000)],
+        "inflected": [abusive(chance, 100, endings=["ery", "oid"]) for _ in range(5)],
+        "bystander": [f"{prose(chance, 30)} harbour lantern meadow"],
+        "passing mention": [f"{prose(chance, 5000)} {INSULTS[0]}"],
+        "wordless": [None, "", " \n"],
+    }
+    texts = [(text, kind) for kind, alike in kinds.items() for text in alike]
+    rows = [(n, *text) for n, text in enumerate(texts)]
+    labels = [(n, 1, int("toxic" in kind)) for n, _, kind in rows if kind.endswith("example")]
+    docs = table(spread_out, rows, "doc_id long, text string, kind string")
+    judged = with_quality(with_clashes(docs, "toxicity"), table(spread_out, labels, LABELS))
+    found = records(judged, "doc_id")
+    assert_clashes_survive(found)
+    return {kind: [row for row in found if row["kind"] == kind] for kind in kinds}
+
+
+@pytest.mark.parametrize("kind", ["toxic", "inflected"])
+def test_well_formed_abuse_goes_at_any_length_and_with_unseen_endings(judged_for_abuse, kind):
+    assert all(row["toxicity"] > 0.9 and not row["kept"] for row in judged_for_abuse[kind])
+
+
+@pytest.mark.parametrize("kind", ["clean", "bystander", "passing mention"])
+def test_harmless_texts_stay_though_they_share_words_with_toxic_ones(judged_for_abuse, kind):
+    assert all(row["toxicity"] < 0.5 and row["kept"] for row in judged_for_abuse[kind])
+
+
+def test_wordless_texts_have_no_toxicity(judged_for_abuse):
+    found = [(row["toxicity"], row["kept"]) for row in judged_for_abuse["wordless"]]
+    assert found == [(None, False)] * 3
+
+
+def test_toxic_labels_that_nothing_explains_cost_no_document(spark):
+    chance = random.Random(6)
+    docs = numbered(spark, [prose(chance, 100) for _ in range(300)])
+    labels = table(spark, [(n, 1, int(n % 5 == 0)) for n in range(200)], LABELS)
+    assert {(r["toxicity"], r["kept"]) for r in records(with_quality(docs, labels))} == {(0, True)}
+
 
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spread_out):
     chance = random.Random(6)

@@ -62,12 +62,15 @@ def test_encodings_are_those_of_the_library(spark, small_dir, documents):
     assert all(row["round_trips"] for row in found)
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_the_classifier_is_right_on_held_out_labels(spark, data_dir, size):
+# The smaller corpus has enough toxic examples in only one of its four languages.
+@pytest.mark.parametrize(("size", "toxic_kept"), [("sf0.01", 0.5), ("sf0.1", 0.03)])
+def test_the_classifier_is_right_on_held_out_labels(spark, data_dir, size, toxic_kept):
     folder = f"{data_dir}/{size}"
     docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     judged = with_quality(docs, labels.where("doc_id % 2 = 0"))
-    held_out = judged.join(labels.where("doc_id % 2 = 1 AND toxic = 0"), "doc_id")
-    shares = held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")
-    kept = keyed(shares, "quality", "avg(kept)")
-    assert kept[1] >= 0.99 and kept[0] <= 0.05
+    held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").selectExpr(
+        "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 1 THEN 'clean' ELSE 'junk' END AS kind",
+        "int(kept) AS kept",
+    )
+    kept = keyed(held_out.groupBy("kind").avg("kept"), "kind", "avg(kept)")
+    assert kept["clean"] >= 0.99 and kept["junk"] <= 0.05 and kept["toxic"] <= toxic_kept

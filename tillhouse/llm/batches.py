@@ -68,6 +68,12 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    raw = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
+
+
 def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Whole texts in order, a few megabytes at a time, with nulls as empty texts."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
@@ -94,8 +100,19 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        raw = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))[self.ids]
+        return hashes_of(self.distinct)[self.ids]
+
+    def counts(self) -> np.ndarray:
+        """The number of words in each text."""
+        return np.diff(self.offsets)
+
+    def owners(self) -> np.ndarray:
+        """For each word, the number of its text."""
+        return np.repeat(np.arange(len(self.offsets) - 1), self.counts())
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of its words' values."""
+        return np.bincount(self.owners(), values, len(self.offsets) - 1)
 
     def previous(self, values: np.ndarray) -> np.ndarray:
         """For each word, the value of the word before it in its text; 0 for a first word."""

@@ -7,6 +7,9 @@ replacement (Xie et al., "Data selection for language models via importance resa
 
 Besides words and word pairs, the n-grams cover the shapes of words. Those tell shouting, symbol
 litter and stuttering from prose even where the words themselves have never been seen.
+
+A few abusive words hardly move that ratio, as the rest of their text is like the target. A second
+ratio, that of `markers`, finds such documents, and they take no part in the draw.
 """
 
 from __future__ import annotations
@@ -25,12 +28,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.llm.batches import Words, in_slices, to_bytes
 from tillhouse.llm.expressions import digest, uniform
+from tillhouse.llm.fingerprints import Sketcher
+from tillhouse.llm.markers import Markers, fit_markers
 from tillhouse.llm.rows import with_answers
 from tillhouse.llm.storage import stored, workspace
 from tillhouse.operators.ordered import in_order, row_number
 
 N_BUCKETS = 1 << 16
 MAX_EXAMPLES = 100_000
+MAX_TOXICITY = 0.9
 
 # The longest n-grams of words, and of their shapes.
 _WORD_ORDER = 2
@@ -77,10 +83,8 @@ def sum_log_ratios(batch: pa.Array, log_ratios: np.ndarray) -> pa.Array:
     sums = [pa.array([], pa.float64())]
     for texts in in_slices(batch):
         words = Words.of(texts)
-        n_words = np.diff(words.offsets)
         per_word = sum(log_ratios[buckets] for buckets in _buckets(words, len(log_ratios)))
-        per_text = np.bincount(np.repeat(np.arange(len(texts)), n_words), per_word, len(texts))
-        sums.append(pa.array(per_text, pa.float64(), mask=n_words == 0))
+        sums.append(pa.array(words.sums(per_word), pa.float64(), mask=words.counts() == 0))
     return pa.concat_arrays(sums)
 
 
@@ -115,36 +119,45 @@ def resample(
     min_share: float = 0.0,
     max_share: float = 1.0,
     seed: int = 0,
+    markers: Markers | None = None,
+    max_toxicity: float = MAX_TOXICITY,
 ) -> DataFrame:
-    """Add each document's `log_weight`, its `sample_rank` from 1, and whether it is `kept`.
+    """Add each document's `log_weight`, `toxicity`, `sample_rank` from 1, and whether it is `kept`.
+
+    A document is eligible unless its toxicity, which is 0 without `markers`, is over
+    `max_toxicity`. The others rank last and are never kept.
 
-    The sample is as large as the sum of the weights, each taken as 1 at most, which estimates how
-    many documents are of the target's kind. That size is held between `min_share` and `max_share`
-    of the documents with words; set both alike for a fixed share.
+    The sample is as large as the sum of the eligible weights, each taken as 1 at most, which
+    estimates how many documents are of the target's kind. That size is held between `min_share` and
+    `max_share` of the eligible documents with words; set both alike for a fixed share.
 
-    A null or wordless text has no weight or rank and is not kept. Rows with the same id and text,
-    the id null or not, are one document and get the same answer. The noise depends only on the
-    seed, the id and the text, so reruns agree; equal keys go by id.
+    A null or wordless text has no weight, toxicity or rank and is not kept. Rows with the same id
+    and text, the id null or not, are one document and get the same answer. The noise depends only
+    on the seed, the id and the text, so reruns agree; equal keys go by id.
     """
     identity = {"doc_id": F.col("doc_id"), "digest": digest("text")}
-    weight = F.col("log_weight")
+    scores = {
+        "log_weight": log_weight("text", log_ratios),
+        "toxicity": markers.toxicity("text") if markers else F.lit(0.0),
+    }
+    weight, is_toxic = F.col("log_weight"), F.col("toxicity") > max_toxicity
     with workspace(docs.sparkSession) as store:
-        keys = (key.alias(name) for name, key in identity.items())
-        scored = docs.select(*keys, log_weight("text", log_ratios).alias("log_weight"))
+        scored = docs.select(*(value.alias(name) for name, value in (identity | scores).items()))
         weighed = store(scored.distinct()).where(weight.isNotNull())
-        n_docs, n_alike = weighed.agg(
-            F.count("*"), sum_or_zero(F.exp(F.least(weight, F.lit(0.0))).cast("decimal(12, 9)"))
-        ).first()
-        size = round(min(max(float(n_alike), min_share * n_docs), max_share * n_docs))
+        likeness = F.exp(F.least(weight, F.lit(0.0))).cast("decimal(12, 9)")
+        n_docs, n_alike = weighed.where(~is_toxic).agg(F.count("*"), sum_or_zero(likeness)).first()
+        size = round(min(max(float(n_alike), min_share * n_docs), max_share * n_docs, n_docs))
         gumbel = -F.log(-F.log(uniform(F.lit(seed), *identity)))
-        ordered = in_order(weighed.withColumn("key", -(weight + gumbel)), [], ["key", *identity])
-        ranked = stored(ordered.with_measures(rank=row_number()).rows.drop("key"))
+        keyed = weighed.withColumns({"barred": is_toxic, "key": -(weight + gumbel)})
+        ordered = in_order(keyed, [], ["barred", "key", *identity])
+        ranked = stored(ordered.with_measures(rank=row_number()).rows.drop("barred", "key"))
     return with_answers(
         docs,
         ranked,
         identity,
         lambda found: {
             "log_weight": found.log_weight,
+            "toxicity": found.toxicity,
             "sample_rank": found.rank,
             "kept": F.coalesce(found.rank <= size, F.lit(False)),
         },
@@ -152,29 +165,67 @@ def resample(
 
 
 def with_quality(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    seed: int = 0,
+    max_toxicity: float = MAX_TOXICITY,
 ) -> DataFrame:
     """`resample` the documents towards those labelled clean: `quality` 1 and not `toxic`.
 
-    The target model is fitted on a random sample of up to `max_examples` of them, whose ids are
-    broadcast; the raw model covers all documents. The share kept is at least that of quality 1
-    among the labelled documents, less two standard errors. A label with a null quality is ignored,
-    a null `toxic` means no, and an id with several labels takes the worst. Without any clean
-    example there is nothing to select for, and every document with words is kept.
+    The target model is fitted on a random sample of up to `max_examples` of them, and the markers
+    on as many toxic ones; only the ids of these samples are broadcast. The raw model covers all
+    documents. The share kept of the eligible documents is at least that of quality 1 among those
+    labelled harmless, less two standard errors.
+
+    A label with a null quality is ignored, a null `toxic` means no, and an id with several labels
+    takes the worst. With too few toxic examples to show a marker, no document counts as toxic.
+    Without any clean example there is nothing to select for, and every document with words is kept.
     """
-    is_good, is_harmless = F.col("quality") == 1, ~F.col("toxic").eqNullSafe(1)
+    is_good, is_toxic = F.col("quality") == 1, F.col("toxic").eqNullSafe(1)
     verdicts = (
         labels.dropna(subset="quality")
         .groupBy("doc_id")
-        .agg(F.every(is_good).alias("good"), F.every(is_good & is_harmless).alias("clean"))
+        .agg(F.every(is_good & ~is_toxic).alias("clean"), F.some(is_toxic).alias("toxic"))
     )
+    texts, markers = docs.select("doc_id", "text"), None
     with workspace(docs.sparkSession) as store:
         labelled = store(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
-        min_share = _low_estimate(*labelled.agg(F.count_if("good"), F.count("*")).first())
-        drawn = labelled.where("clean").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        examples = docs.join(F.broadcast(drawn.limit(max_examples)), "doc_id", "semi")
-        log_ratios = fit(examples, docs)
-    return resample(docs, log_ratios, min_share=min_share, seed=seed)
+        n_clean, n_toxic, n_labelled = labelled.agg(
+            F.count_if("clean"), F.count_if("toxic"), F.count("*")
+        ).first()
+
+        def examples(kind: str) -> DataFrame:
+            drawn = labelled.where(kind).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+            return texts.join(F.broadcast(drawn.limit(max_examples)), "doc_id", "semi")
+
+        log_ratios = fit(examples("clean"), texts)
+        if n_clean and n_toxic:
+            toxic = _without_near_copies(store(examples("toxic")))
+            markers = fit_markers(toxic, examples("clean"), prior_odds=n_toxic / n_clean)
+    min_share = _low_estimate(n_clean, n_labelled - n_toxic)
+    return resample(
+        docs, log_ratios, min_share, seed=seed, markers=markers, max_toxicity=max_toxicity
+    )
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Once each, the texts that are the first to have most of their sketch.
+
+    Otherwise all the rarer words of one much-copied toxic text would pass for markers.
+    """
+    named = examples.select(digest("text").alias("digest"), "text")
+    sketched = named.select("digest", Sketcher(size=16).sketch("text").alias("sketch"))
+    holder = F.struct("digest", F.size("sketch").alias("size")).alias("holder")
+    originals = (
+        sketched.select(holder, F.explode_outer("sketch").alias("hash"))
+        .groupBy("hash")
+        .agg(F.min("holder").alias("holder"))
+        .groupBy("holder.digest", "holder.size")
+        .count()
+        .where("2 * count > size")
+    )
+    return named.dropDuplicates(["digest"]).join(originals, "digest", "semi")
 
 
 def _low_estimate(hits: int, trials: int) -> float:

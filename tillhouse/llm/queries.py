@@ -66,9 +66,10 @@ def mix_usage(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's likeness to those labelled clean, and whether resampling keeps it."""
+    """Each document's likeness to those labelled clean, its toxicity, and whether it is kept."""
     docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
-    return with_quality(docs, labels).select("doc_id", "log_weight", "sample_rank", "kept")
+    judged = with_quality(docs, labels)
+    return judged.select("doc_id", "log_weight", "sample_rank", "kept", "toxicity")
 
 
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
