@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import shingles, split_words
 from tillhouse.llm.batches import Words, in_slices
 from tillhouse.llm.importance import sum_log_ratios
+from tillhouse.llm.markers import Markers
 from tillhouse.llm.shingles import shingle_sets
 
 BATCHES = st.lists(st.none() | st.text("aAb é\n\t!\x00\xa0😀", max_size=20), max_size=6)
@@ -50,3 +51,16 @@ def test_a_log_weight_is_that_of_the_text_alone(texts):
     together = sum_log_ratios(as_batch(texts), log_ratios).to_pylist()
     assert together == pytest.approx([weight.as_py() for weight in alone])
     assert [weight is not None for weight in together] == [bool(split_words(t)) for t in texts]
+
+
+@settings(deadline=None, database=None)
+@given(BATCHES)
+@example([None])
+@example(["a !", "a-word-of-over-sixteen-bytes\n"])
+def test_toxicity_is_that_of_the_text_alone_in_any_case(texts):
+    buckets = np.arange(0, 1 << 20, 3)
+    markers = Markers(buckets, np.linspace(0, 1, len(buckets)), excess=0.5, prior_log_odds=-1)
+    alone = [markers.probabilities(as_batch([text and text.lower()]))[0] for text in texts]
+    together = markers.probabilities(as_batch(texts)).to_pylist()
+    assert together == pytest.approx([toxicity.as_py() for toxicity in alone])
+    assert [value is not None for value in together] == [bool(split_words(t)) for t in texts]

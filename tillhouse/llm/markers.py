@@ -2,7 +2,7 @@
 
 A toxic document is ordinary prose in all but a few of its words, so two free-standing n-gram models
 would differ mostly by noise. Here the toxic model is the target model with more probability on its
-markers: the hashed words, and leading character n-grams of words, that significantly more toxic
+markers: the hashed words, and leading byte n-grams of words, that significantly more toxic
 examples have. Each marker in a text speaks for toxicity, and each word a little against it.
 """
 
@@ -12,7 +12,7 @@ import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Words, changes, hashes_of, in_slices
+from tillhouse.llm.batches import Words, changes, in_slices, scramble, to_bytes
 
-# A word is seen whole, and cut to each of these lengths so that its inflections count together.
-_STEM_LENGTHS = (4, 5, 6, 7)
+# A word is seen whole, and cut to so many bytes, eight at most, so that inflections count together.
+_STEM_LENGTHS = (4, 5, 6, 7, 8)
 
 # Each of those forms has buckets of its own. One more bucket, the last, takes every word.
 _FORMS = 1 + len(_STEM_LENGTHS)
-_BUCKETS_PER_FORM = 1 << 18
-_ANY_WORD = _FORMS * _BUCKETS_PER_FORM
+_FORM_BITS = 18
+_ANY_WORD = _FORMS << _FORM_BITS
 _N_BUCKETS = _ANY_WORD + 1
 
 # A marker is in this many toxic examples, and this many times as frequent there as in clean ones.
@@ -54,17 +54,18 @@ class Markers:
 
     def toxicity(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic; null if it has no words."""
-        return F.arrow_udf(lambda texts: self._probabilities(texts), "double")(text)
+        return F.arrow_udf(lambda texts: self.probabilities(texts), "double")(text)
 
-    def _probabilities(self, batch: pa.Array) -> pa.Array:
+    def probabilities(self, batch: pa.Array) -> pa.Array:
+        """The `toxicity` of each text in a batch."""
         evidence = np.zeros(_N_BUCKETS)
         evidence[self.buckets] = self.log_ratios
         found = [pa.array([], pa.float64())]
         for texts in in_slices(batch):
             words = Words.of(texts)
             # The forms of a word are one observation, so only the most telling one counts.
-            per_word = evidence[_buckets(words.distinct)].max(axis=0)[words.ids] - self.excess
-            log_odds = words.sums(per_word) + self.prior_log_odds
+            strongest = reduce(np.maximum, map(evidence.take, _buckets(words.distinct)))
+            log_odds = words.sums(strongest[words.ids] - self.excess) + self.prior_log_odds
             found.append(pa.array(np.exp(-np.logaddexp(0, -log_odds)), mask=words.counts() == 0))
         return pa.concat_arrays(found)
 
@@ -107,27 +108,40 @@ def _lopsidedness(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     return np.where(toxic > both * share, statistic, 0)
 
 
-def _buckets(words: pa.Array) -> np.ndarray:
-    """A row for each form with each word's bucket, whatever its case and its punctuation."""
-    bare = pc.utf8_trim(pc.utf8_lower(words), string.punctuation)
-    forms = [bare, *(pc.utf8_slice_codeunits(bare, 0, length) for length in _STEM_LENGTHS)]
-    hashed = np.stack([hashes_of(form) % _BUCKETS_PER_FORM for form in forms]).view(np.int64)
-    return hashed + np.arange(_FORMS)[:, None] * _BUCKETS_PER_FORM
+def _buckets(words: pa.Array) -> Iterator[np.ndarray]:
+    """For each form, each word's bucket, whatever its case of A to Z and its punctuation.
+
+    A whole word is hashed by its first and last eight bytes.
+    """
+    data, offsets = to_bytes(pc.ascii_trim(pc.ascii_lower(words), string.punctuation))
+    eight_from = np.ndarray(len(data) + 1, ">u8", np.pad(data, (0, 8)), strides=1)
+    lengths = np.minimum(np.diff(offsets), 8)
+
+    def leading(eight: np.ndarray, count: int) -> np.ndarray:
+        return eight >> (8 * (8 - np.minimum(lengths, count))).view(np.uint64)
+
+    first, last = (eight_from[at].astype(np.uint64) for at in (offsets[:-1], offsets[1:] - lengths))
+    whole = scramble(leading(first, 8)) + leading(last, 8)
+    for number, form in enumerate([whole, *(leading(first, count) for count in _STEM_LENGTHS)]):
+        yield (scramble(form) >> 64 - _FORM_BITS).view(np.int64) | number << _FORM_BITS
 
 
 def _count_in_task(
     batches: Iterable[pa.RecordBatch], packed_wanted: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
+    is_wanted = np.unpackbits(packed_wanted).view(bool)
     n_words, n_texts = np.zeros((2, _N_BUCKETS), np.int64)
     for batch in batches:
         for texts in in_slices(batch["text"]):
             words = Words.of(texts)
             owners = words.owners() * _N_BUCKETS
             for buckets in (*_buckets(words.distinct), np.full(len(words.distinct), _ANY_WORD)):
-                places = np.sort(owners + buckets[words.ids])
-                np.add.at(n_words, places % _N_BUCKETS, 1)
+                counted = is_wanted[buckets][words.ids]
+                hits = buckets[words.ids[counted]]
+                places = np.sort(owners[counted] + hits)
+                np.add.at(n_words, hits, 1)
                 np.add.at(n_texts, places[changes(places)] % _N_BUCKETS, 1)
-    filled = np.flatnonzero(n_words * np.unpackbits(packed_wanted, count=_N_BUCKETS))
+    filled = np.flatnonzero(n_words)
     yield pa.record_batch({"bucket": filled, "words": n_words[filled], "texts": n_texts[filled]})
 
 
