@@ -59,6 +59,23 @@ def test_folding_the_changes_keeps_rows_and_version(table, stock, monkeypatch):
     assert keyed(table.read(), "key", "amount") == {"b": 2, None: 3, "c": 6}
 
 
+@pytest.mark.parametrize(("batch_rows", "folded_at"), [(1, 3), (2000, 1)])
+def test_a_large_table_is_rewritten_only_for_large_or_many_changes(
+    table, stock, monkeypatch, batch_rows, folded_at
+):
+    monkeypatch.setattr("tillhouse.sinks.table.FOLD_AFTER", 1)
+    monkeypatch.setattr("tillhouse.sinks.table.MAX_UNFOLDED", 3)
+    expected = {f"item {n}": n for n in range(8000)}
+    table.overwrite(stock(expected))
+    first_copy = table.folder
+    for batch in range(folded_at + 1):
+        change = {f"item {n}": batch - n for n in range(batch_rows)}
+        table.upsert(stock(change))
+        expected |= change
+        assert (table.folder != first_copy) == (batch == folded_at)
+    assert keyed(table.read(), "key", "amount") == expected
+
+
 def test_readers_keep_a_whole_table_through_two_stops_in_a_row(spark, stock, target):
     raw = Warehouse(spark, target).raw()
     raw.store("STOCK", stock({"a": 1}))

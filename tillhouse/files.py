@@ -52,6 +52,10 @@ class Location:
 
         return sorted(walk(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder and below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def last_bytes(self, count: int) -> bytes:
         """The end of this file, or all of it if it is shorter."""
         size = self._files.getFileStatus(self._path).getLen()

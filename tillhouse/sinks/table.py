@@ -27,8 +27,13 @@ from tillhouse.operators.joins import lookup, picked_by_key
 
 NEVER_WRITTEN = -1
 
-# Once this many upserts have gathered, they are folded into a new full copy.
+# Each time that this many more upserts have gathered, they are folded into a new full copy if they
+# make up this share of the table's bytes. Folding then costs a fixed multiple of the upserts.
 FOLD_AFTER = 32
+FOLD_SHARE = 0.1
+
+# A read lists the folder of every upsert, so this many are folded however small they are.
+MAX_UNFOLDED = 1024
 
 _MARKER = "_version_"
 _VERSION = "_version"
@@ -147,12 +152,22 @@ class KeyedTable(Table):
         if version == NEVER_WRITTEN:
             self.overwrite(self._present(rows))
             return
-        if len(self._changed_versions(self.folder)) >= FOLD_AFTER:
+        if self._is_worth_folding():
             self._write_copy(self.read(), version)
         change = f"{self.folder}/_changes/{_VERSION}={version + 1}"
         rows.to(self._change_schema()).write.mode("overwrite").parquet(change)
         self._mark(change, version + 1)
 
+    def _is_worth_folding(self) -> bool:
+        folder = self.folder
+        gathered = len(self._changed_versions(folder))
+        if gathered >= MAX_UNFOLDED:
+            return True
+        if not gathered or gathered % FOLD_AFTER:
+            return False
+        changes, whole = Location(self.spark, f"{folder}/_changes"), Location(self.spark, folder)
+        return changes.size() >= FOLD_SHARE * whole.size()
+
     def _change_schema(self) -> StructType:
         return StructType(list(self.schema)).add(_REMOVED, "boolean")
 
