@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
 from types import NoneType
 from typing import Any, get_args
@@ -30,6 +30,7 @@ log = logging.getLogger("tillhouse")
 
 _HELP = {
     "source_dir": "the folder of the source files",
+    "corpus_dir": "the folder of the corpus tables",
     "target": "the folder in which the job keeps its tables",
     "environment": "the environment to build in",
     "models": "the models that have changed, separated by commas",
@@ -84,10 +85,10 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return option | {"default": parameter.default, "help": f"{meaning} (default: %(default)s)"}
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Run one of the shop's jobs.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
@@ -117,12 +118,12 @@ def _report(job: Job, result: DataFrame, show: int) -> int:
     return SUCCEEDED
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run the job that `arguments` name, print its result, and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    options = vars(_parser().parse_args(arguments))
-    job, output, show = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, output, show = jobs[options.pop("job")], options.pop("output"), options.pop("show")
     try:
         return _report(job, _result(job, options, output), show)
     except ReleaseRefusedError as refusal:
