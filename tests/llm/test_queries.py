@@ -12,7 +12,9 @@ from tests.compare import assert_same, keyed, records, run_sql
 from tests.llm.corpus import split_words
 from tests.llm.test_repeats import plain_removal
 from tests.llm.test_tokens import both_encoders
+from tillhouse.cli import SUCCEEDED, main
 from tillhouse.llm import queries, statements
+from tillhouse.llm.__main__ import JOBS
 from tillhouse.llm.importance import with_quality
 
 
@@ -45,6 +47,13 @@ def test_repeated_passages_equal_the_plain_version(spark, small_dir, documents):
     ]
 
 
+def test_a_job_runs_from_the_command_line(spark, small_dir, documents, tmp_path):
+    options = ["--corpus-dir", small_dir, "--output", str(tmp_path / "out"), "--show", "0"]
+    assert main(["document_sketches", *options], JOBS) == SUCCEEDED
+    written = pq.read_table(tmp_path / "out")["doc_id"].to_pylist()
+    assert sorted(written) == [row["doc_id"] for row in documents]
+
+
 def test_the_mix_meets_its_targets(spark, small_dir, documents):
     found, taken = records(queries.mix_usage(spark, small_dir), "doc_id"), Counter()
     for row in found:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import quality_rules, url_filter
 from tillhouse.llm.boilerplate import strip_boilerplate
+from tillhouse.llm.fingerprints import Sketcher
 from tillhouse.llm.importance import with_quality
 from tillhouse.llm.jaccard import with_groups
 from tillhouse.llm.licences import with_licences
@@ -34,6 +35,12 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def document_sketches(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's fingerprint, and its estimated number of distinct shingles."""
+    sketched = Sketcher().with_fingerprints(read_table(spark, corpus_dir, "documents"))
+    return sketched.select("doc_id", "sketch", "n_shingles")
+
+
 def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which of the `URL_RULES`."""
     pages = read_table(spark, corpus_dir, "pages")
