@@ -6,9 +6,12 @@ the last return the columns that they were given, with `n_chars` brought up to d
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.cli import main
 from tillhouse.llm.boilerplate import strip_boilerplate
 from tillhouse.llm.importance import with_quality
 from tillhouse.llm.jaccard import drop_near_duplicates
@@ -34,8 +37,11 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that recur throughout a source. Every document stays."""
-    return _as_documents(strip_boilerplate(set_aside(docs, _WORKED_ON)), docs)
+    """Take out the lines that recur throughout a source. Every document stays.
+
+    One that recurs as a whole is left as it is, for the next stage to keep a single copy.
+    """
+    return _as_documents(strip_boilerplate(set_aside(docs, _WORKED_ON), may_empty=False), docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +76,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for stage in earlier:
         docs = stored(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def training_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The token ids of a corpus once it is filtered, deduplicated and mixed."""
+    return run(spark, corpus_dir)
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"training_tokens": training_tokens}))

@@ -23,6 +23,14 @@ def test_a_line_goes_only_from_the_sites_where_it_is_over_the_share(spread_out):
     assert [(row["n_lines"], row["n_dropped"]) for row in found[:3]] == [(5, 2), (4, 1), (1, 1)]
 
 
+def test_a_page_that_would_lose_every_word_can_be_left_whole(spark):
+    texts = ["menu\n\nstory\n"] * 3 + ["menu\nown", " ", None]
+    docs = table(spark, [(n, text, "a") for n, text in enumerate(texts)], SOURCED)
+    found = records(strip_boilerplate(docs, may_empty=False), "doc_id")
+    assert [row["text"] for row in found] == [*texts[:3], "own", " ", None]
+    assert [row["n_dropped"] for row in found] == [0, 0, 0, 1, 0, 0]
+
+
 def test_odd_rows_under_another_site_column(spark):
     body = "\n".join(f"line {n}" for n in range(100_000))
     rows = [(1, "x\ny"), (1, "x\ny"), (None, f"{body}\nx"), (2, None), (3, "")]

@@ -26,6 +26,8 @@ from tillhouse.llm.storage import stored
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "to ba ri sa mu"
 CLEAN, JUNK, COPY, NEAR_COPY, LONG = range(90), range(90, 105), 105, 106, 107
+# Enough copies of one document in its source for its only line to count as boilerplate.
+CROWD = range(110, 115)
 
 
 def write_corpus(spark, folder, rows, labels):
@@ -44,6 +46,7 @@ def outputs(spark, tmp_path_factory):
     texts += [texts[0], edited(chance, texts[2], 2), prose(chance, 30_000), None, ""]
     rows = [(n, text, None, ["a", "b", None][n % 3], None) for n, text in enumerate(texts)]
     rows += [rows[4], (None, prose(chance, 150), "en", "b", 0)]
+    rows += [(n, *rows[6][1:]) for n in CROWD]
     labels = [(n, int(n in CLEAN), 0) for n in range(0, COPY, 2)]
     results = [write_corpus(spark, folder, rows, labels)]
     for _, stage in corpus_pipeline.STAGES:
@@ -56,7 +59,7 @@ def ids(rows):
 
 
 def test_junk_and_wordless_documents_go(outputs):
-    assert ids(outputs[1]) == [*sorted([*CLEAN, 4]), COPY, NEAR_COPY, LONG, None]
+    assert ids(outputs[1]) == [*sorted([*CLEAN, 4]), COPY, NEAR_COPY, LONG, *CROWD, None]
 
 
 def test_the_footer_goes_and_nothing_else(outputs):

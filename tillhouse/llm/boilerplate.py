@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import or_zero
-from tillhouse.llm.expressions import bind, digest, lines
+from tillhouse.llm.expressions import WORD, bind, digest, lines
 from tillhouse.llm.rows import with_answers
 from tillhouse.llm.storage import stored
 from tillhouse.operators.joins import lookup
@@ -56,7 +56,11 @@ def boilerplate_lines(
 
 
 def strip_boilerplate(
-    docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    site: str = "source",
+    max_share: float = MAX_SHARE,
+    min_pages: int = MIN_PAGES,
+    may_empty: bool = True,
 ) -> DataFrame:
     """Take the `boilerplate_lines` out of each `text`, and add `n_lines` (before) and `n_dropped`.
 
@@ -64,6 +68,9 @@ def strip_boilerplate(
     Every row is a page, a repeated one or one with a null text too, and none is removed: a page of
     nothing but boilerplate becomes empty, and a null text stays null and has no lines. Blank lines
     stay, as does a line that is on exactly `max_share` of the pages.
+
+    All the lines of a much-copied page are boilerplate by that measure. With `may_empty` false, a
+    page that would lose every word is left whole, so that a later step can keep one of its copies.
     """
     unwanted = stored(boilerplate_lines(docs, site, max_share, min_pages).select("site", "line"))
     page = {"site": F.col(site), "digest": digest("text")}
@@ -78,10 +85,11 @@ def strip_boilerplate(
 
     def outputs(found: Column) -> dict[str, Column]:
         stripped = bind(lines("text"), lambda parts: _without(parts, found.numbers))
+        is_cut = found.isNotNull() & (F.lit(may_empty) | stripped.rlike(WORD))
         return {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(stripped),
+            "text": F.when(is_cut, stripped).otherwise(F.col("text")),
             "n_lines": or_zero(F.array_size(lines("text"))).cast("long"),
-            "n_dropped": or_zero(F.array_size(found.numbers)).cast("long"),
+            "n_dropped": or_zero(F.when(is_cut, F.size(found.numbers))).cast("long"),
         }
 
     return with_answers(docs, dropped, page, outputs)
