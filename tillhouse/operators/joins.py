@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.sifting import filter_place
 from tillhouse.session import shuffle_partitions
 
 # How many rows of one key's left side go to the same task in `tiled_join`.
 _TILE_ROWS = 256
 
-# The filter of `picked_by_key` has at most this many words of 64 bits, whatever the number of keys.
-# It lets about a tenth of the other rows through at 25 million keys.
-_FILTER_WORDS = 1 << 21
-
 
 def lookup(
     rows: DataFrame,
@@ -62,11 +59,7 @@ def picked_by_key(
     The table first passes a broadcast Bloom filter of the batch's keys, so that what is shuffled
     follows the batch even where those keys are too many to broadcast themselves.
     """
-    code = F.xxhash64(*([on] if isinstance(on, str) else on))
-    word, bits = F.pmod(code, F.lit(_FILTER_WORDS)), F.lit(0)
-    for shift in (32, 40, 48):
-        place = F.shiftright(code, shift).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    word, bits = filter_place(F.xxhash64(*([on] if isinstance(on, str) else on)))
     words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
     likely = rows.join(F.broadcast(words), passes, "semi")

@@ -11,7 +11,7 @@ from tillhouse.plans.build import build
 from tillhouse.plans.load import raw_name
 from tillhouse.plans.warehouse import AUDIT, CLEAN, MARTS, PROD, QUARANTINE, Warehouse
 from tillhouse.quality.cleaning import kept, rejected, screen_sources
-from tillhouse.quality.data_tests import run_tests
+from tillhouse.quality.data_tests import confirm_tests
 from tillhouse.quality.suites import ALL_TESTS
 from tillhouse.session import side_by_side
 from tillhouse.sources.declared import ENTITIES, Source, entity_files, read_sources
@@ -46,9 +46,12 @@ def publish_clean_marts(
     built = build(warehouse, candidate, {s: clean.qualify(raw_name(s)) for s in ENTITIES})
     models = {model.name: model.rows for model in built}
     audit = warehouse.layer(candidate, AUDIT)
-    results = audit.store("test_results", run_tests(ALL_TESTS, models))
+    results = audit.store("test_results", confirm_tests(ALL_TESTS, models))
     if failed := results.where(F.col("failures") > 0).count():
         raise ReleaseRefusedError(f"{failed} tests failed; see {audit.qualify('test_results')}")
 
-    side_by_side(spark, lambda m: live.store(m.name, models[m.name], m.partition_by), marts.MARTS)
+    def publish(mart: marts.Mart) -> None:
+        live.store(mart.name, models[mart.name], mart.partition_by, regroup=False)
+
+    side_by_side(spark, publish, marts.MARTS)
     return stack(quarantine)

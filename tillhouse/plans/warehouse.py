@@ -64,13 +64,18 @@ class Schema:
     def table(self, name: str, columns: StructType, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", columns, partition_by)
 
-    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table `name` and return it as stored. The old rows serve until then."""
+    def store(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), *, regroup: bool = True
+    ) -> DataFrame:
+        """Replace the table `name` and return it as stored. The old rows serve until then.
+
+        There is no need to `regroup` rows that come from a table with the same partitions.
+        """
         table = self.table(name, rows.schema, partition_by)
         if table.exists():
             # If a run stopped before publishing, readers are still on the copy to be reused.
             self._publish(name, table)
-        if partition_by:
+        if partition_by and regroup:
             # Without this every task writes a file to every partition. Large ones are split.
             rows = rows.hint("rebalance", *partition_by)
         table.overwrite(rows)

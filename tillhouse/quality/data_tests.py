@@ -8,7 +8,7 @@ keys are counted in the pool of its parent's ids, which spares a join.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import or_zero
 from tillhouse.functions.text import quoted_sql
 from tillhouse.operators.frames import as_rows, listing, stack
+from tillhouse.session import scratch_table
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -71,12 +72,16 @@ def declare(
     return tests
 
 
-def run_tests(tests: Sequence[DataTest], models: Mapping[str, DataFrame]) -> DataFrame:
+def run_tests(
+    tests: Sequence[DataTest], models: Mapping[str, DataFrame], *, by_hash: bool = False
+) -> DataFrame:
     """One row per test with its `failures` and `status`.
 
     `unique` and `accepted_values` count failing values; the other two count failing rows.
+    With `by_hash`, values that are tested for nothing but uniqueness are shuffled as 64-bit hashes.
+    A pass is then still certain, but a failure of `unique` is not; see `confirm_tests`.
     """
-    found = _failures(tests, models).groupBy("number")
+    found = _failures(tests, models, by_hash).groupBy("number")
     counts = found.agg(F.count("*").alias("values"), F.sum("row_count").alias("rows"))
     by_value = F.col("test").isin(UNIQUE, ACCEPTED_VALUES)
     failures = or_zero(F.when(by_value, F.col("values")).otherwise(F.col("rows")))
@@ -89,6 +94,18 @@ def run_tests(tests: Sequence[DataTest], models: Mapping[str, DataFrame]) -> Dat
     )
 
 
+def confirm_tests(tests: Sequence[DataTest], models: Mapping[str, DataFrame]) -> DataFrame:
+    """The exact results of `run_tests`, for a smaller shuffle where the tests are likely to pass.
+
+    All are run by hash, and any uniqueness test that fails is run again on the values themselves.
+    """
+    results = scratch_table(run_tests(tests, models, by_hash=True))
+    in_doubt = (F.col("test") == UNIQUE) & (F.col("failures") > 0)
+    doubted = {(row.model, row.column_name, row.test) for row in results.where(in_doubt).collect()}
+    again = [test for test in tests if (test.model, test.column, test.kind) in doubted]
+    return stack([results.where(~in_doubt), run_tests(again, models)]) if again else results
+
+
 def failing_values(tests: Sequence[DataTest], models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per test and failing `value`, as text, with the number of rows that hold it."""
     return _named(_failures(tests, models), tests, "inner")
@@ -102,16 +119,21 @@ def _named(results: DataFrame, tests: Sequence[DataTest], how: str) -> DataFrame
     return listing(results.sparkSession, names).join(results, "number", how).drop("number")
 
 
-def _failures(tests: Sequence[DataTest], models: Mapping[str, DataFrame]) -> DataFrame:
+def _failures(
+    tests: Sequence[DataTest], models: Mapping[str, DataFrame], by_hash: bool = False
+) -> DataFrame:
     """The failing `value`s of each test, by its `number` in `tests`, with their `row_count`."""
     if len(set(tests)) < len(tests):
         raise ValueError("A test is declared more than once")
     pools = list(dict.fromkeys(test.pool for test in tests))
     children = {number: test for number, test in enumerate(tests) if test.parent}
     involved = dict.fromkeys(name for test in tests for name in (test.model, test.parent) if name)
+    hashed = {test.pool for test in tests if by_hash and test.kind == UNIQUE}
+    # An orphan could hide behind a parent with the same hash.
+    hashed -= {test.pool for test in children.values()}
     tally = (
-        stack(_evidence(name, models[name], pools, children) for name in involved)
-        .groupBy("pool", "value")
+        stack(_evidence(name, models[name], pools, children, hashed) for name in involved)
+        .groupBy("pool", "value", *(["code"] if hashed else []))
         .agg(
             F.count_if(F.col("child").isNull()).alias("own_rows"),
             *(F.count_if(F.col("child") == n).alias(f"rows_{n}") for n in children),
@@ -131,12 +153,19 @@ def _failures(tests: Sequence[DataTest], models: Mapping[str, DataFrame]) -> Dat
 
 
 def _evidence(
-    model: str, rows: DataFrame, pools: Sequence[Pool], children: Mapping[int, DataTest]
+    model: str,
+    rows: DataFrame,
+    pools: Sequence[Pool],
+    children: Mapping[int, DataTest],
+    hashed: Collection[Pool],
 ) -> DataFrame:
     """The values that `model` puts forward: to its own pools, and as a `child` to its parents'."""
 
     def entry(pool: Pool, child: int | str) -> str:
-        value = f"string(`{pool.column}`) AS value"
+        text = f"string(`{pool.column}`)"
+        value = f"{text} AS value, bigint(NULL) AS code"
+        if pool in hashed:
+            value = f"string(NULL) AS value, xxhash64({text}) AS code"
         fields = f"{pools.index(pool)} AS pool, {value}, int({child}) AS child"
         return f"if({pool.suspect}, struct({fields}), NULL)"
 

@@ -104,12 +104,18 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size estimate of the plan that it replaces. A Parquet table tells Spark
     its true size, so a small one is broadcast before the other side of a join is shuffled.
     """
-    return write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    spark = rows.sparkSession
+    return write_and_read(rows, f"{scratch_folder(spark)}/rows", table_codec(spark))
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def table_codec(spark: SparkSession) -> str:
+    """The session's Parquet codec if one is set, or else zstd: Snappy hardly shrinks long ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
+def write_and_read(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
     """Store `rows` as Parquet in place of whatever `path` held, and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

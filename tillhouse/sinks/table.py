@@ -24,6 +24,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tillhouse.files import Location
 from tillhouse.operators.frames import empty, stack
 from tillhouse.operators.joins import lookup, picked_by_key
+from tillhouse.session import table_codec
 
 NEVER_WRITTEN = -1
 
@@ -85,7 +86,7 @@ class Table:
     def _write_copy(self, rows: DataFrame, version: int) -> None:
         (spare,) = set(self._copies) - {self.folder}
         writer = rows.to(self._stored_schema()).write.option("partitionOverwriteMode", "STATIC")
-        writer.mode("overwrite").partitionBy(*self.partition_by).parquet(spare)
+        writer.parquet(spare, "overwrite", self.partition_by, table_codec(self.spark))
         self._mark(spare, version)
 
     def _marked(self, folders: str) -> list[int]:
@@ -155,7 +156,8 @@ class KeyedTable(Table):
         if self._is_worth_folding():
             self._write_copy(self.read(), version)
         change = f"{self.folder}/_changes/{_VERSION}={version + 1}"
-        rows.to(self._change_schema()).write.mode("overwrite").parquet(change)
+        writer = rows.to(self._change_schema()).write
+        writer.parquet(change, "overwrite", compression=table_codec(self.spark))
         self._mark(change, version + 1)
 
     def _is_worth_folding(self) -> bool:
