@@ -9,34 +9,48 @@ A later band is opened only if its best rule would enter that list, which takes
 has most of what the first band offers.
 
 Along the way a product is known by its `place` in the chart of popularity, and a buyer by a
-number, since there are many candidates for each and their ids are long.
+number, since there are many candidates for each and their ids are long. The candidates are many
+times the rows that they come from, so their tasks are counted from the data, not left to Spark.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.orders import each_order, has_buyer, is_delivered, placed_before
+from tillhouse.models.orders import (
+    each_order,
+    has_buyer,
+    is_delivered,
+    ordered_products,
+    placed_before,
+)
 from tillhouse.models.staging import Staged
 from tillhouse.operators.baskets import number_baskets
 from tillhouse.operators.frames import as_rows, numbers_up_to, stack
 from tillhouse.operators.itemsets import frequent_pairs
 from tillhouse.operators.joins import lookup, tiled_join
 from tillhouse.operators.ordered import in_order, row_number, top
-from tillhouse.session import scratch_table
+from tillhouse.session import scratch_table, shuffle_partitions
 
 CUT_OFF = date(2024, 10, 1)
 
 _OFFER = ["buyer", "place", "score"]
 
+# One task makes or ranks up to about this many offers.
+_TASK_OFFERS = 600_000
+
+# So many places of the chart are broadcast, as the first ones are offered to every buyer.
+_CHART_HEAD = 4096
+
 
 def _history(orders: DataFrame, lines: DataFrame, cut_off: date) -> DataFrame:
     """One row per delivered order before the cut-off and product on it, with the buyer."""
     delivered = orders.where(is_delivered() & has_buyer() & placed_before(cut_off))
-    bought = lines.select("order_id", "product_id").dropna().distinct()
+    bought = ordered_products(lines)
     return lookup(bought, each_order(delivered, "customer_id"), "order_id", "inner")
 
 
@@ -70,24 +84,64 @@ def _rules(history: DataFrame, chart: DataFrame, min_orders: int, first_band: in
     return ordered.with_measures(rank=row_number()).rows.select("given", band, "place", "score")
 
 
+def _task_purchases(count: int) -> int:
+    """How many owned products a task takes. Each brings itself, a best seller and a first band."""
+    return math.ceil(_TASK_OFFERS / (2 + 2 * count))
+
+
+def _tasks(has: DataFrame, count: int) -> int:
+    needed = math.ceil(has.count() / _task_purchases(count))
+    return max(needed, shuffle_partitions(has.sparkSession))
+
+
+def _with_slices(rows: DataFrame, has: DataFrame, key: str, count: int) -> DataFrame:
+    """Add the number of `slices` that cut the offers of the row's key to a quarter of a task."""
+    slices = F.ceil(4 * F.count("*") / _task_purchases(count)).alias("slices")
+    # There are at most four such keys for each task, which bounds the broadcast.
+    large = has.groupBy(key).agg(slices).where(F.col("slices") > 1)
+    return rows.join(F.broadcast(large), key, "left").fillna(1, "slices")
+
+
+def _dealt(rows: DataFrame, key: str, by: str, tasks: int) -> DataFrame:
+    """The rows partitioned by `key` and by the `slice` that the column `by` puts them in."""
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(by), "slices")).drop("slices")
+    return sliced.repartition(tasks, key, "slice")
+
+
 def _best(offers: DataFrame, has: DataFrame, count: int) -> DataFrame:
     """The `count` best of the places offered to each buyer that they lack, with their `rank`."""
+    tasks, order = _tasks(has, count), [F.desc("score"), "place"]
     owned = has.select("buyer", F.col("given").alias("place"), F.lit(True).alias("is_owned"))
     lacking = (
-        stack([offers, owned])
-        .groupBy("buyer", "place")
+        _dealt(_with_slices(stack([offers, owned]), has, "buyer", count), "buyer", "place", tasks)
+        .groupBy("buyer", "slice", "place")
         .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    return top(lacking.select(_OFFER), count, ["buyer"], [F.desc("score"), "place"])
+    finalists = top(lacking, count, ["buyer", "slice"], order).select(_OFFER)
+    return top(finalists.repartition(tasks, "buyer"), count, ["buyer"], order)
+
+
+def _best_sellers(has: DataFrame, chart: DataFrame, count: int, tasks: int) -> DataFrame:
+    """For each buyer, as many of the chart's first places as fill their list whatever they have."""
+    depths = has.groupBy("buyer").agg((F.count("*") + count).alias("depth"))
+    in_head = F.col("place") <= _CHART_HEAD
+    places = F.explode(F.sequence(F.lit(1), F.least("depth", F.lit(_CHART_HEAD))))
+    near = depths.repartition(tasks, "buyer").withColumn("place", places)
+    far = numbers_up_to(depths.where(F.col("depth") > _CHART_HEAD), "depth", "place")
+    head = near.join(F.broadcast(chart.select("place", "score").where(in_head)), "place")
+    return stack([head, lookup(far.where(~in_head), chart, "place", "inner")])
 
 
 def _first_offers(has: DataFrame, chart: DataFrame, rules: DataFrame, count: int) -> DataFrame:
     """The first band of each of a buyer's products, and enough best sellers to fill their list."""
-    depths = has.groupBy("buyer").agg((F.count("*") + count).alias("depth"))
-    best_sellers = lookup(numbers_up_to(depths, "depth", "place"), chart, "place", "inner")
-    by_rule = lookup(has, rules.where(F.col("band") == 0), "given", "inner")
-    return stack([best_sellers, by_rule]).select(_OFFER)
+    tasks = _tasks(has, count)
+    owners = _dealt(_with_slices(has, has, "given", count), "given", "buyer", tasks)
+    first_band = _with_slices(rules.where(F.col("band") == 0), has, "given", count)
+    copies = first_band.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    key = ["given", "slice"]
+    by_rule = owners.join(copies.repartition(tasks, *key).hint("merge"), key)
+    return stack([_best_sellers(has, chart, count, tasks), by_rule]).select(_OFFER)
 
 
 def _later_offers(has: DataFrame, rules: DataFrame, lists: DataFrame, count: int) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import or_zero
 from tillhouse.functions.dates import moment
 from tillhouse.functions.money import cents
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sifting import repeated_codes, sift
 from tillhouse.shop import CURRENCIES
 
 
@@ -59,6 +61,13 @@ def lines_of(headers: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
     return lookup(_in_cents(lines, *columns).distinct(), headers, "order_id", "inner")
 
 
+def ordered_products(lines: DataFrame) -> DataFrame:
+    """Each non-null `order_id` and `product_id` once. Only those that may repeat are shuffled."""
+    pairs = lines.select("order_id", "product_id").dropna().select(F.struct("*").alias("pair"))
+    single, doubtful = sift(pairs, {"pair": repeated_codes(pairs, "pair")})
+    return stack([single.select("pair.*"), doubtful.select("pair.*").distinct()])
+
+
 def each_payment(payments: DataFrame, *columns: Column | str) -> DataFrame:
     """`payment_id`, the amount as `cents`, and `columns`, once per payment."""
     return payments.select("payment_id", cents("amount").alias("cents"), *columns).distinct()
