@@ -23,16 +23,35 @@ from tillhouse.models.intermediate import (
     with_totals,
 )
 from tillhouse.models.orders import each_order, is_delivered
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import lookup, sparse_lookup
+from tillhouse.operators.sifting import repeated_codes, sift
+from tillhouse.session import scratch_table
 from tillhouse.shop import HIGH_VALUE_REVENUE
 from tillhouse.sources import declared
 
+# Up to so many lines and headers of one order may go to the same task without being summed first.
+_ORDINARY_ORDER_ROWS = 1000
+
 
 def categorised_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The rows of `orders` with their totals and primary category."""
     return with_totals(orders, order_contents(lines))
 
 
+def stored_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """`categorised_sales` as a scratch table, for the several marts of a build.
+
+    Guarding against a hot order takes three shuffles of the lines. Only the orders that do have
+    very many rows go that way; the others are summed up and joined within a single shuffle.
+    """
+    ids = stack(rows.select("order_id") for rows in (orders, lines))
+    hot = {"order_id": scratch_table(repeated_codes(ids, "order_id", _ORDINARY_ORDER_ROWS))}
+    (orders, hot_orders), (lines, hot_lines) = sift(orders, hot), sift(lines, hot)
+    ordinary = orders.join(order_contents(lines.repartition("order_id")), "order_id", "left")
+    return scratch_table(stack([categorised_sales(hot_orders, hot_lines), ordinary]))
+
+
 def order_facts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Enriched orders with their primary category and the calendar fields of `placed_at`.
 
@@ -120,7 +139,7 @@ def daily_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
     date = midnight(day_of("placed_at")).alias("date")
     return (
-        lookup(sales.where(is_delivered()), repeated, "customer_id")
+        sparse_lookup(sales.where(is_delivered()), repeated, "customer_id")
         .groupBy(date, "country", "currency", "primary_category")
         .agg(
             F.sum(weight).alias("total_orders"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.sifting import filter_place
+from tillhouse.operators.sifting import codes, filter_place, sift
 from tillhouse.session import shuffle_partitions
 
 # How many rows of one key's left side go to the same task in `tiled_join`.
@@ -43,6 +43,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left `lookup` that few of the `rows` have a match in. The others are not shuffled.
+
+    Spark finds out that a computed table is small only after it has shuffled the rows as well.
+    """
+    # With the same filter as in `lookup`, Spark computes the table only once.
+    unmatched, likely = sift(rows, {key: codes(table.where(F.col(key).isNotNull()), key)})
+    return stack([lookup(likely, table, key), unmatched])
+
+
 def with_key_in(
     rows: DataFrame, others: DataFrame, on: str | Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:

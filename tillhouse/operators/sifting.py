@@ -21,9 +21,9 @@ def codes(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(F.xxhash64(key).alias("code"))
 
 
-def repeated_codes(rows: DataFrame, key: str) -> DataFrame:
-    """Each `code` that more than one row has, which includes that of every repeated key."""
-    return codes(rows, key).groupBy("code").count().where(F.col("count") > 1).select("code")
+def repeated_codes(rows: DataFrame, key: str, over: int = 1) -> DataFrame:
+    """Each `code` that more than `over` rows have, which includes that of every such key."""
+    return codes(rows, key).groupBy("code").count().where(F.col("count") > over).select("code")
 
 
 def filter_place(code: Column) -> tuple[Column, Column]:

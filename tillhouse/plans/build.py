@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models import intermediate, marts, staging
-from tillhouse.models.marts import Mart, categorised_sales
+from tillhouse.models.marts import Mart, stored_sales
 from tillhouse.operators.frames import stack
 from tillhouse.plans.load import attached_sources, loaded_tables, raw_rows
 from tillhouse.plans.warehouse import DEV, INTERMEDIATE, MARTS, STAGING, Warehouse, environment_name
-from tillhouse.session import scratch_table, side_by_side
+from tillhouse.session import side_by_side
 from tillhouse.sources.declared import Source
 
 
@@ -48,9 +48,7 @@ def build(
         intermediate_schema.define(name, query)
 
     mart_schema = warehouse.layer(environment, MARTS)
-    sales = scratch_table(
-        categorised_sales(staged[staging.ORDERS.name], staged[staging.ORDER_LINES.name])
-    )
+    sales = stored_sales(staged[staging.ORDERS.name], staged[staging.ORDER_LINES.name])
     customers = staged[staging.CUSTOMERS.name]
     # The same rows as the views have, without summing up the lines again.
     views = intermediate.intermediate_models(sales.drop("primary_category"), customers)

@@ -14,7 +14,6 @@ from tillhouse.plans.environments import open_mart
 from tillhouse.plans.load import raw_rows
 from tillhouse.plans.warehouse import DEV, MARTS, Warehouse
 from tillhouse.quality.freshness import check_freshness
-from tillhouse.session import scratch_table
 from tillhouse.shop import CHECK_TIME
 from tillhouse.sources import declared
 
@@ -69,7 +68,7 @@ def rebuild(
         for model in (staging.ORDERS, staging.ORDER_LINES, staging.CUSTOMERS)
     )
     if outdated := [mart for mart in marts.MARTS if mart.name in affected]:
-        sales = scratch_table(marts.categorised_sales(orders, lines))
+        sales = marts.stored_sales(orders, lines)
         for mart in outdated:
             stored[mart] = schema.store(mart.name, mart.build(sales, customers), mart.partition_by)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import shop
 from tillhouse.models.intermediate import intermediate_models
-from tillhouse.models.marts import MARTS, categorised_sales
+from tillhouse.models.marts import MARTS, stored_sales
 from tillhouse.models.staging import STAGING_MODELS, Staged
 from tillhouse.quality.data_tests import (
     ACCEPTED_VALUES,
@@ -20,7 +20,6 @@ from tillhouse.quality.data_tests import (
     failing_values,
     run_tests,
 )
-from tillhouse.session import scratch_table
 
 STAGING_TESTS = (
     *declare(
@@ -101,7 +100,7 @@ def _staging_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
 def _derived_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The intermediate models and marts as they would be built, without storing them."""
     staged = Staged(spark, source_dir)
-    sales = scratch_table(categorised_sales(staged.orders, staged.lines))
+    sales = stored_sales(staged.orders, staged.lines)
     customers = staged.customers
     marts = {mart.name: mart.build(sales, customers) for mart in MARTS}
     return intermediate_models(sales, customers) | marts

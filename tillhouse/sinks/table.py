@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.files import Location
 from tillhouse.operators.frames import empty, stack
-from tillhouse.operators.joins import lookup, picked_by_key
+from tillhouse.operators.joins import lookup, picked_by_key, sparse_lookup
 from tillhouse.session import table_codec
 
 NEVER_WRITTEN = -1
@@ -135,7 +135,8 @@ class KeyedTable(Table):
         # As a struct, the key gets a shuffle apart from that of `only`, so a hot one can be split.
         key = F.struct(*self.key).alias("_key")
         newest = changes.groupBy(key).agg(F.max(_VERSION).alias("_newest"))
-        rows = lookup(stack([rows, changes]).select("*", key), newest, "_key")
+        join = sparse_lookup if keys is None else lookup
+        rows = join(stack([rows, changes]).select("*", key), newest, "_key")
         return self._present(rows.where(F.col(_VERSION).eqNullSafe(F.col("_newest"))))
 
     def last_written(self) -> DataFrame:
