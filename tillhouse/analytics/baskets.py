@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.orders import each_order, is_delivered
+from tillhouse.models.orders import each_order, is_delivered, ordered_products
 from tillhouse.models.staging import Staged
 from tillhouse.operators.baskets import Baskets, number_baskets
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.network import count_neighbours, page_rank
+from tillhouse.session import scratch_table
 
 
 def delivered_baskets(orders: DataFrame, lines: DataFrame) -> Baskets:
     """The products, known or not, on the lines of each delivered order."""
-    bought = lines.select("order_id", "product_id").dropna()
     delivered = each_order(orders.where(is_delivered()))
-    return number_baskets(lookup(bought.distinct(), delivered, "order_id", "inner"))
+    # A stored number stands in for the order's long id from the first join on.
+    numbered = scratch_table(delivered.withColumn("number", F.monotonically_increasing_id()))
+    contents = lookup(ordered_products(lines), numbered, "order_id", "inner")
+    return number_baskets(contents.select("number", "product_id"))
 
 
 def find_pairs(baskets: Baskets, min_orders: int) -> DataFrame:

@@ -90,8 +90,8 @@ def _dealt(members: DataFrame, key: str, rows: str) -> DataFrame:
     """The members, kept partitioned by `key` and `slice` so that no pass shuffles them again."""
     own_slice = F.pmod(F.xxhash64("basket", "item"), F.ceil(F.col(rows) / _SLICE_ROWS))
     partitions = shuffle_partitions(members.sparkSession)
-    sliced = members.withColumn("slice", own_slice).repartition(partitions, key, "slice")
-    return sliced.sortWithinPartitions(key, "slice").persist()
+    sliced = members.select("basket", "item", "size", own_slice.alias("slice"))
+    return sliced.repartition(partitions, key, "slice").sortWithinPartitions(key, "slice").persist()
 
 
 def _every_slice(rows: str) -> Column:
@@ -128,7 +128,8 @@ def _solve(
 def _first_guess(members: DataFrame, damping: float) -> DataFrame:
     """Scores in proportion to each item's links, or `strength`; they equal their own inflow."""
     links = F.sum(F.col("size") - 1).cast("double").alias("strength")
-    items = scratch_table(members.groupBy("item", "holders").agg(links))
+    pools = F.count("*").alias("pools")
+    items = scratch_table(members.groupBy("item", "holders").agg(links, pools))
     (mean,) = items.agg(F.avg("strength")).first()
     guess = F.col("strength") / (mean or 1.0)
     return items.withColumns(
@@ -152,16 +153,17 @@ def _with_effect(
     """
     offer = F.col("residual") / F.col("strength")
     offers = state.select("item", _every_slice("holders"), offer.alias("offer"))
+    # Summed up for each slice of a basket, the pools arrive where its members already are.
     pools = (
         by_item.join(offers, ["item", "slice"])
-        .groupBy("basket", "size")
+        .select("basket", _every_slice("size"), "offer")
+        .groupBy("basket", "slice")
         .agg(F.sum("offer").alias("pool"))
-        .select("basket", _every_slice("size"), "pool")
     )
     received = (
         by_basket.join(pools, ["basket", "slice"])
         .groupBy("item")
-        .agg(F.sum("pool").alias("pooled"), F.count("*").alias("pools"))
+        .agg(F.sum("pool").alias("pooled"))
     )
     inflow = F.col("pooled") - F.col("pools") * offer
     effect = (F.col("residual") - damping * inflow).alias("effect")
