@@ -28,7 +28,8 @@ def repeated_codes(rows: DataFrame, key: str, over: int = 1) -> DataFrame:
 
 def filter_place(code: Column) -> tuple[Column, Column]:
     """The word of a Bloom filter that stands for `code`, and the bits that it sets there."""
-    word, bits = F.pmod(code, F.lit(_FILTER_WORDS)), F.lit(0)
+    # `pmod` can be null, and the check that Spark adds for that keeps it from reusing a shuffle.
+    word, bits = code.bitwiseAND(_FILTER_WORDS - 1), F.lit(0)
     for shift in (32, 40, 48):
         place = F.shiftright(code, shift).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
